@@ -1,0 +1,215 @@
+"""Numbering and running values over ordered rows, without sorting a hot key in one task.
+
+A window function gives each key to a single task, and a global order to one task altogether. Here
+the order is cut into slices at sampled positions. Windows run per slice, and each slice is then
+offset by a summary of the slices before it. The sample only balances the work: any cut points
+give the same result.
+
+Order columns are integers, dates or timestamps that together identify a row within its key. The
+input is read more than once, so materialize it first if it is costly.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from billwright.operators.joins import forget_partitioning
+from billwright.session import min_slice_rows, shuffle_partitions, task_row_limit
+
+MAX_SLICES = 10_000
+SAMPLES_PER_SLICE = 32
+SLICES_PER_PARTITION = 4
+
+_SLICE = "_slice"
+_POSITION = "_position"
+
+Cuts = list[list[int]]
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Sort all rows and number them from 1 without gaps, in a single shuffle."""
+    return _count_in_order(rows, order, name, F.lit(True), 0)[0]
+
+
+def assign_ids(
+    rows: DataFrame, order: str, name: str, last_id: int, eligible: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Give the eligible rows consecutive ids after `last_id`, and the others null.
+
+    Returns the rows and the last id issued, which the next run continues from.
+    """
+    return _count_in_order(rows, [order], name, F.lit(True) if eligible is None else eligible, last_id)
+
+
+def _count_in_order(
+    rows: DataFrame, order: Sequence[str], name: str, counted: Column, start: int
+) -> tuple[DataFrame, int]:
+    """Slice n goes to partition n and is sorted there, so the result is in global order."""
+    spark = rows.sparkSession
+    row_count = rows.count()
+    wanted = min(row_count // min_slice_rows(spark), shuffle_partitions(spark), MAX_SLICES)
+    position = _position(rows, order)
+    cuts = _sample_cuts(rows, position, row_count, max(wanted, 2))
+    sliced = _with_slice(rows, position, cuts)
+
+    sizes = dict(sliced.where(counted).groupBy(_SLICE).count().collect())
+    *offsets, end = accumulate((sizes.get(n, 0) for n in range(len(cuts) + 1)), initial=start)
+    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    number = F.get(_literal(offsets, "array<bigint>"), _SLICE) + F.count_if(counted).over(so_far)
+    numbered = (
+        sliced.repartitionById(len(offsets), _SLICE)
+        .withColumn(name, F.when(counted, number))
+        .sortWithinPartitions(_SLICE, *order)
+    )
+    return numbered.drop(_SLICE), end
+
+
+@dataclass(frozen=True, eq=False)
+class Timeline:
+    """The rows of each key in order, with the cut points that split the hot keys.
+
+    Once fitted, it applies to any rows that have the same key and order columns.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: Cuts
+
+    @classmethod
+    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+        """Find the keys that fill at least one whole slice. All others stay in one piece."""
+        spark = rows.sparkSession
+        row_count = rows.count()
+        most = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+        slice_count = min(row_count // min_slice_rows(spark), most)
+        if slice_count < 3:
+            return cls(keys, order, [])
+        cuts = _sample_cuts(rows, _position(rows, order, keys), row_count, slice_count)
+        hot = {cut[0] for cut, following in pairwise(cuts) if cut[0] == following[0]}
+        return cls(keys, order, [cut for cut in cuts if cut[0] in hot])
+
+    def with_preceding(
+        self,
+        rows: DataFrame,
+        *,
+        sums: Mapping[str, Column] | None = None,
+        latest: Mapping[str, Column] | None = None,
+        within: Sequence[str] = (),
+    ) -> DataFrame:
+        """Add columns that describe the earlier rows of each row's key, the row itself excluded.
+
+        `sums` add a value up, giving 0 for no rows. `latest` take its last non-null value, if any.
+        `within` names further columns that divide a key's rows into separate sequences. Rows with
+        a null key are kept, but their added values mean nothing.
+        """
+        sums, latest = sums or {}, latest or {}
+        group = [*self.keys, *within]
+
+        def looking_back(window: WindowSpec) -> dict[str, Column]:
+            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+            totals = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
+            return totals | {name: F.last(name, ignorenulls=True).over(earlier) for name in latest}
+
+        values = rows.withColumns({**sums, **latest})
+        if not self.cuts:
+            return values.withColumns(looking_back(Window.partitionBy(*group).orderBy(*self.order)))
+
+        sliced = self._sliced(values)
+        local = sliced.withColumns(
+            looking_back(Window.partitionBy(*group, _SLICE).orderBy(*self.order))
+        )
+        place = F.struct(*self.order)
+        carried = (
+            sliced.where(self._is_hot())
+            .groupBy(*group, _SLICE)
+            .agg(
+                *(F.sum(name).alias(name) for name in sums),
+                *(F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in latest),
+            )
+            .withColumns(looking_back(Window.partitionBy(*group).orderBy(_SLICE)))
+            .select(*group, _SLICE, F.struct(*sums, *latest).alias("_carried"))
+        )
+        completed = {name: F.coalesce(name, f"_carried.{name}") for name in latest}
+        for name in sums:
+            total = F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))
+            completed[name] = total.cast(local.schema[name].dataType)
+        joined = local.join(carried, [*group, _SLICE], "left")
+        return joined.withColumns(completed).select(*values.columns)
+
+    def collect(self, rows: DataFrame, element: Column, name: str) -> DataFrame:
+        """One row per key with its elements in order. Slices are sorted apart and then chained."""
+
+        def in_order(order: Sequence[str], value: Column) -> Column:
+            return F.sort_array(F.collect_list(F.struct(*order, value.alias("_value"))))["_value"]
+
+        if not self.cuts:
+            return rows.groupBy(*self.keys).agg(in_order(self.order, element).alias(name))
+        whole = Timeline(self.keys, self.order, []).collect(rows.where(~self._is_hot()), element, name)
+        chained = (
+            self._sliced(rows.where(self._is_hot()))
+            .groupBy(*self.keys, _SLICE)
+            .agg(in_order(self.order, element).alias(name))
+            .groupBy(*self.keys)
+            .agg(F.flatten(in_order([_SLICE], F.col(name))).alias(name))
+        )
+        return whole.unionByName(chained)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        position = _position(rows, self.order, self.keys)
+        return _with_slice(forget_partitioning(rows), position, self.cuts)
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(sorted({cut[0] for cut in self.cuts}))
+
+
+def task_horizon(calls: DataFrame) -> int | None:
+    """The request id up to which the rows fit one task's row limit; None if all of them do.
+
+    The quantile's error bound keeps the rows before the horizon's own request within the limit.
+    """
+    row_count, limit = calls.count(), task_row_limit(calls.sparkSession)
+    if row_count <= limit:
+        return None
+    share, error = 0.9 * limit / row_count, 0.1 * limit / row_count
+    quantile = F.percentile_approx("request_id", share, math.ceil(1 / error))
+    return calls.agg(F.greatest(quantile, F.min("request_id"))).first()[0]
+
+
+def _position(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> Column:
+    """A row's place as an array of integers: the hash of its key, if any, then its order."""
+    as_number = {"date": F.unix_date, "timestamp": F.unix_micros}
+    types = dict(rows.dtypes)
+    numbers = [as_number.get(types[name], F.col)(name).cast("bigint") for name in order]
+    return F.array(*([F.xxhash64(*keys)] if keys else []), *numbers)
+
+
+def _sample_cuts(rows: DataFrame, position: Column, row_count: int, slice_count: int) -> Cuts:
+    """Ascending positions that divide the rows about evenly, from a sample of bounded size."""
+    fraction = min(1.0, SAMPLES_PER_SLICE * slice_count / max(row_count, 1))
+    sampled = rows.sample(fraction, seed=0).select(position).collect()
+    sample = sorted(place for (place,) in sampled if None not in place)
+    picks = {len(sample) * n // slice_count for n in range(1, slice_count)}
+    return [sample[pick] for pick in sorted(picks)] if sample else []
+
+
+def _with_slice(rows: DataFrame, position: Column, cuts: Cuts) -> DataFrame:
+    """Add the number of cuts at or before each row, by a binary search unrolled into columns."""
+    cut_points = _literal(cuts, "array<array<bigint>>")
+    place, found = F.col(_POSITION), F.col(_SLICE)
+    rows = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        passed = place >= F.get(cut_points, found + (step - 1))
+        rows = rows.withColumn(_SLICE, F.when(passed, found + step).otherwise(found))
+    return rows.drop(_POSITION)
+
+
+def _literal(values: list, data_type: str) -> Column:
+    """A long array as one constant, where `lit` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

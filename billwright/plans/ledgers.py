@@ -1,0 +1,71 @@
+"""Ledgers of outcomes, which make every job that applies calls safe to run again.
+
+A job publishes the outcome of each call together with the call's effects, and skips the calls that
+have one. Batch and streaming invoicing share one ledger, so either can continue the other's work.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from billwright.functions.money import Tariff
+from billwright.operators.invoicing import create_invoices
+from billwright.schemas import INVOICES, PRODUCTS
+from billwright.sources.releases import Release
+from billwright.sources.store import Append, Replace, Store, Upsert, last_id_counter
+from billwright.sources.tables import distinct_calls
+
+INVOICE_OUTCOMES = "invoice_outcomes"
+CHANGE_OUTCOMES = "change_outcomes"
+DOC_OUTCOMES = "doc_outcomes"
+LOAD_OUTCOMES = "load_outcomes"
+
+_INVOICING_RUNS = "invoicing_runs"
+
+
+def pending_requests(store: Store, requested_before: datetime | None = None) -> DataFrame:
+    log = store["invoice_requests"]
+    if requested_before is not None:
+        log = log.where(F.col("requested_at") < requested_before)
+    return distinct_calls(store.unsettled(log, INVOICE_OUTCOMES))
+
+
+def pending_changes(store: Store, *call_names: str) -> DataFrame:
+    return distinct_calls(store.unsettled(store["change_requests"], CHANGE_OUTCOMES), *call_names)
+
+
+def pending_doc_calls(store: Store, *call_names: str) -> DataFrame:
+    return distinct_calls(store.unsettled(store["doc_requests"], DOC_OUTCOMES), *call_names)
+
+
+def ledger_entries(outcomes: DataFrame, target: str) -> Append:
+    """Outcomes in the shape of the maintenance ledgers: the call, its status and the id it hit."""
+    return Append(outcomes.select("request_id", "status", F.col(target).alias("target_id")))
+
+
+def stage_invoicing(
+    store: Store, requests: DataFrame, tariff: Tariff, rewrite_catalogue: bool = True
+) -> Release:
+    """Bill the requests and write the run's files; committing the release makes them count.
+
+    Small, frequent runs pass `rewrite_catalogue=False` to write only the products that sold.
+    """
+    run_no = (store.counter(_INVOICING_RUNS) or 0) + 1
+    last_id = store.last_id(INVOICES)
+    run = create_invoices(requests, store["customers"], store["products"], last_id, tariff)
+    if rewrite_catalogue:
+        stock = Replace(run.products.select(*PRODUCTS.columns))
+    else:
+        stock = Upsert(run.products.where("units_sold > 0").select(*PRODUCTS.columns), PRODUCTS.key)
+    rejected = run.outcomes.where("status != 'CREATED'").select("request_id", "status")
+    return store.stage(
+        {
+            "invoices": Append(run.invoices),
+            "invoice_lines": Append(run.lines),
+            "products": stock,
+            INVOICE_OUTCOMES: Append(run.outcomes.withColumn("run_no", F.lit(run_no))),
+            "rejected_requests": Append(requests.join(rejected, "request_id")),
+        },
+        {last_id_counter(INVOICES): run.last_invoice_id, _INVOICING_RUNS: run_no},
+    )
