@@ -111,14 +111,15 @@ def _read_calls(collection: Table, calls: DataFrame) -> DataFrame:
         setting = _setting(field, J.read_as(value, field.type))
         declared.append(F.when(is_create | F.isnotnull(value), setting))
     settings = F.concat(F.array_compact(F.array(*declared)), undeclared_fields(document, collection))
-    return parsed.select(
+    target = F.when(~is_create, F.col(collection.id)).when(F.col("is_valid"), own_id)
+    return parsed.withColumn("is_valid", ~has_fault).select(
         "request_id",
         "call_name",
         "doc_json",
         "action",
-        F.when(is_create, own_id).otherwise(F.col(collection.id)).alias(collection.id),
+        target.alias(collection.id),
         F.coalesce(~has_bad_key, F.lit(False)).alias("is_well_formed"),
-        (~has_fault).alias("is_valid"),
+        "is_valid",
         settings.alias("settings"),
     )
 
@@ -184,7 +185,7 @@ def _final_documents(collection: Table, stored: DataFrame, placed: DataFrame) ->
         "settings", lambda setting: F.isnull("deleted_by") | (setting["at"] > F.col("deleted_by"))
     )
     changes = (
-        placed.where("status IN ('INSERTED', 'APPLIED', 'DELETED')")
+        placed.where("status = 'DELETED' OR status IN ('INSERTED', 'APPLIED') AND size(settings) > 0")
         .select(key, "request_id", F.inline_outer(F.expr("IF(status = 'DELETED', NULL, settings)")))
         .groupBy(key, "field_name")
         .agg(F.max_by("field_json", "request_id").alias("field_json"), F.max("request_id").alias("at"))

@@ -1,0 +1,106 @@
+"""The worst cases of the operators that work in passes, with a task limit far below their size."""
+
+import random
+from collections import Counter
+from decimal import Decimal
+from itertools import combinations, pairwise
+
+import pytest
+
+from billwright.operators.affinity import products_bought_together
+from billwright.operators.linking import connected_components
+from billwright.operators.rekeying import decide_moves
+from billwright.operators.stock import allocate_stock
+from billwright.session import MIN_SLICE_ROWS, TASK_ROW_LIMIT
+from tests.support import assert_same_rows, records, settings
+
+ORDERS = "request_id bigint, lines array<struct<product_id bigint, quantity decimal(10,2), stock int>>"
+
+
+@pytest.fixture(autouse=True)
+def small_tasks(spark):
+    with settings(spark, {TASK_ROW_LIMIT: 50, MIN_SLICE_ROWS: 10}):
+        yield
+
+
+def test_stock_decisions_that_each_depend_on_the_one_before(spark):
+    chain = [(n, [(n, Decimal(1), 1), (n + 1, Decimal(1), 1)]) for n in range(65)]
+
+    allocated = allocate_stock(spark.createDataFrame(chain, ORDERS))
+
+    assert_same_rows(allocated.select("request_id", "accepted"), [(n, n % 2 == 0) for n in range(65)])
+
+
+def test_stock_of_a_product_that_everybody_wants(spark):
+    rng = random.Random(1)
+    stock = {product: 900 if product == 0 else rng.randrange(80) for product in range(40)}
+    left, orders, expected = dict(stock), [], []
+    for request_id in range(1000):
+        wanted = {product: rng.randint(1, 9) for product in (0, *rng.sample(range(40), 2))}
+        orders.append((request_id, [(p, Decimal(quantity), stock[p]) for p, quantity in wanted.items()]))
+        fits = all(quantity <= left[p] for p, quantity in wanted.items())
+        left |= {p: left[p] - quantity for p, quantity in wanted.items() if fits}
+        expected.append((request_id, fits))
+
+    allocated = allocate_stock(spark.createDataFrame(orders, ORDERS))
+
+    assert_same_rows(allocated.select("request_id", "accepted"), expected)
+
+
+def test_rows_that_keep_trading_a_few_ids(spark):
+    rng = random.Random(2)
+    moves = [(n, "rekey_product", rng.randrange(5), rng.choice([0, 1, 2, 3, 4, None])) for n in range(130)]
+    rows, expected = {0: 0, 1: 1, 2: 2}, []
+    stored = spark.createDataFrame([("rekey_product", key) for key in rows], "call_name string, id bigint")
+    for move in moves:
+        *_, old, new = move
+        if old not in rows or new is None:
+            expected.append((*move, "MISSING_VALUE" if old in rows else "NOT_FOUND", None))
+        elif new != old and new in rows:
+            expected.append((*move, "KEY_IN_USE", None))
+        else:
+            rows[new] = rows.pop(old)
+            expected.append((*move, "REKEYED", rows[new]))
+
+    calls = spark.createDataFrame(moves, "request_id bigint, call_name string, old_id bigint, new_id bigint")
+
+    assert_same_rows(decide_moves(calls, stored), expected)
+
+
+def test_components_of_long_chains_and_a_star(spark):
+    shuffled = random.Random(3).sample(range(1000, 1300), 300)
+    edges = [*pairwise(range(500)), *pairwise(shuffled), *((2400, n) for n in range(2000, 2400)), (-1, -2)]
+
+    groups = {}
+    for node, component in records(connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))):
+        groups.setdefault(component, []).append(node)
+
+    expected = [[-2, -1], range(500), range(1000, 1300), range(2000, 2401)]
+    assert sorted(map(sorted, groups.values())) == list(map(list, expected))
+
+
+@pytest.mark.parametrize(
+    ("large_sizes", "min_together"), [([], 3), ([12], 3), ([60, 50, 50, 30, 9], 3), ([60, 40], 2), ([30], 1)]
+)
+def test_pairs_are_exact_however_large_the_baskets(spark, large_sizes, min_together):
+    rng = random.Random(4)
+    sizes = [*large_sizes, *(rng.randint(1, 6) for _ in range(150))]
+    baskets = [sorted({0, *rng.sample(range(60), size)}) for size in sizes]
+    lines = [(n, product) for n, basket in enumerate(baskets) for product in basket + basket[:1]]
+    together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+
+    pairs = products_bought_together(
+        spark.createDataFrame(lines, "invoice_id bigint, product_id bigint"), min_together, tile_size=8
+    )
+
+    expected = [(*pair, count) for pair, count in together.items() if count >= min_together]
+    assert_same_rows(pairs.select("product_a", "product_b", "together"), expected)
+
+
+def test_a_basket_of_a_whole_catalogue_yields_no_pairs_of_its_own(spark):
+    everything = spark.range(200_000).selectExpr("0L AS invoice_id", "id AS product_id")
+    couples = spark.range(400_000).selectExpr("id DIV 2 + 1", "id % 200000")
+
+    pairs = products_bought_together(everything.union(couples), min_together=3)
+
+    assert records(pairs.groupBy("together").count()) == [(3, 100_000)]

@@ -1,0 +1,81 @@
+"""Sliced numbering and running values equal a plain loop, wherever the cuts fall."""
+
+import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from billwright.operators.sequences import Timeline, assign_ids, task_horizon, with_row_numbers
+from billwright.session import MIN_SLICE_ROWS, TASK_ROW_LIMIT
+from tests.support import assert_same_rows, records, settings
+
+EVENTS = st.lists(
+    st.tuples(
+        st.sampled_from([1, 1, 1, 2, 3, 4]),
+        st.integers(-(2**63), 2**63 - 1),
+        st.none() | st.integers(-5, 5),
+    ),
+    unique_by=lambda event: event[1],
+    min_size=12,
+    max_size=60,
+)
+SCHEMA = "key bigint, at bigint, value int"
+
+
+@examples(max_examples=6, deadline=None, derandomize=True, database=None)
+@given(EVENTS)
+def test_preceding_values(spark, events):
+    expected, earlier = [], {}
+    for key, at, value in sorted(events, key=lambda event: event[1]):
+        values = earlier.setdefault(key, [])
+        expected.append((key, at, value, sum(values), values[-1] if values else None))
+        values += [] if value is None else [value]
+
+    rows = spark.createDataFrame(events, SCHEMA)
+    with settings(spark, {MIN_SLICE_ROWS: 2}):
+        timeline = Timeline.fit(rows, ["key"], ["at"])
+    actual = timeline.with_preceding(rows, sums={"sum": F.col("value")}, latest={"last": F.col("value")})
+
+    assert_same_rows(actual, expected)
+
+
+@examples(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(EVENTS)
+def test_ids_are_consecutive_over_the_eligible_rows(spark, events):
+    eligible = sorted(at for _, at, value in events if value is not None)
+
+    with settings(spark, {MIN_SLICE_ROWS: 2}):
+        rows, last_id = assign_ids(spark.createDataFrame(events, SCHEMA), "at", "id", 2**40, F.isnotnull("value"))
+
+    ids = {at: 2**40 + place for place, at in enumerate(eligible, start=1)}
+    assert_same_rows(rows, [(*event, ids.get(event[1])) for event in events])
+    assert last_id == 2**40 + len(eligible)
+
+
+def test_row_numbers_come_sorted_and_balanced_even_if_one_day_dominates(spark):
+    rows = spark.range(90_000).selectExpr("date_from_unix_date(int(IF(id % 3 = 0, 5, id % 11))) AS day", "id")
+
+    numbered = records(with_row_numbers(rows, ["day", "id"], "n").select("*", F.spark_partition_id()))
+
+    assert numbered == sorted(numbered)
+    assert [row[2] for row in numbered] == list(range(1, 90_001))
+    partitions = [row[3] for row in numbered]
+    assert max(map(partitions.count, set(partitions))) < 20_000
+
+
+def test_only_a_hot_key_is_cut(spark):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "id")
+
+    assert len(Timeline.fit(rows, ["key"], ["id"]).cuts) >= 7
+    assert Timeline.fit(rows.where("key >= 0"), ["key"], ["id"]).cuts == []
+
+
+@pytest.mark.parametrize("first_id", [0, 2**62 + 1])
+def test_the_horizon_keeps_a_task_within_its_limit(spark, first_id):
+    calls = spark.range(first_id, first_id + 5000 * 10_000, 5000).toDF("request_id")
+
+    with settings(spark, {TASK_ROW_LIMIT: 10_000}):
+        assert task_horizon(calls) is None
+    with settings(spark, {TASK_ROW_LIMIT: 100}):
+        assert 70 <= calls.where(F.col("request_id") <= task_horizon(calls)).count() <= 100
