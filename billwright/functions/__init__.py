@@ -1 +1 @@
-"""Column expressions shared by the operators: JSON values, money, text and dates."""
+"""Column expressions shared by the operators: JSON, money, text, dates, arrays and conditions."""

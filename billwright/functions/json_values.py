@@ -1,9 +1,13 @@
 """Strictly typed access to JSON text, built on Spark's VARIANT type.
 
-`from_json` coerces between types and cannot tell an absent key from a null. Here an absent key is
-SQL NULL, a JSON null is a variant null, and a value of the wrong JSON kind is never converted.
+`from_json` coerces between types and cannot tell an absent key from a null. Here a text is parsed
+once, unpacked into a shape whose leaves are variants, and each leaf is then read as its type. An
+absent key is SQL NULL, a JSON null is a variant null, and a value of the wrong JSON kind is never
+converted.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,56 +22,63 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+ANY_VALUE = "variant"
+ANY_OBJECT = "map<string,variant>"
+
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIMESTAMP = _DATE + r"T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)"
 
 
-def with_parsed_json(rows: DataFrame, text_column: str, name: str) -> DataFrame:
-    """Add the text as a variant column; it is SQL NULL unless the whole text is one JSON value.
+def object_shape(keys: Iterable[str]) -> str:
+    """The shape of an object of which only these keys matter."""
+    return f"struct<{','.join(f'{key}:variant' for key in keys)}>"
+
+
+def array_shape(keys: Iterable[str]) -> str:
+    """The shape of an array of such objects. An element that is no object unpacks as NULL."""
+    return f"array<{object_shape(keys)}>"
+
+
+def with_parsed_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
+    """Add a column for `unpack`, which is NULL unless the whole text is one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     the first element of an array whose second is the text's hash, which trailing content displaces.
     The one-element `explode` keeps later filters from being pushed down and parsing the text again.
     """
-    seal = F.xxhash64(text_column)
-    sealed = F.concat(F.lit("["), text_column, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    value = F.when(intact, F.try_variant_get(name, "$[0]", "variant"))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    intact = F.when(F.try_variant_get(name, "$[1]", "bigint") == seal, F.col(name))
     parsed = rows.withColumn(name, F.try_parse_json(sealed))
-    return parsed.select(*rows.columns, F.explode_outer(F.array(value)).alias(name))
-
-
-def member(value: Column | str, key: str) -> Column:
-    """The variant under a key; SQL NULL if the key is absent or the value is no object."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+    return parsed.select(*rows.columns, F.explode_outer(F.array(intact)).alias(name))
 
 
-def members(value: Column | str) -> Column:
-    """An object as a map of variants; NULL for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def unpack(parsed: Column | str, shape: str) -> Column:
+    """A parsed text in the given shape; NULL if it is malformed or JSON of another kind."""
+    return F.try_variant_get(parsed, "$[0]", shape)
 
 
-def elements(value: Column | str) -> Column:
-    """An array as an array of variants; NULL for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def unpack_value(value: Column | str, shape: str) -> Column:
+    """Like `unpack`, for a value inside a text."""
+    return F.try_variant_get(value, "$", shape)
 
 
-def is_object(value: Column | str) -> Column:
-    return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
+def is_null_or_absent(value: Column) -> Column:
+    return value.isNull() | F.is_variant_null(value)
 
 
 def has_type(value: Column, data_type: DataType) -> Column:
-    """Whether a value is of a type, without looking inside objects and arrays."""
+    """Whether a value is of a type, without looking inside objects and arrays; never null."""
     if isinstance(data_type, StructType):
-        return is_object(value)
+        return unpack_value(value, object_shape([])).isNotNull()
     if isinstance(data_type, ArrayType):
-        return F.isnotnull(elements(value))
-    return F.isnotnull(read_as(value, data_type))
+        return unpack_value(value, array_shape([])).isNotNull()
+    return read_as(value, data_type).isNotNull()
 
 
 def read_as(value: Column | str, data_type: DataType) -> Column:
-    """A variant as the given type; NULL if it is absent, null, of another kind or out of range.
+    """A value as the given type; NULL if it is absent, null, of another kind or out of range.
 
     Integers have no fraction or exponent. Decimals are rounded to their scale. Dates and
     timestamps are ISO 8601 strings, the latter with a zone. A struct is read field by field, so a
@@ -87,35 +98,39 @@ def read_as(value: Column | str, data_type: DataType) -> Column:
             return _text_matching(value, _DATE).try_cast("date")
         case TimestampType():
             return _text_matching(value, _TIMESTAMP).try_cast("timestamp")
-        case StructType(fields=fields):
-            return F.struct(
-                *(read_as(member(value, f.name), f.dataType).alias(f.name) for f in fields)
-            )
-        case ArrayType(elementType=element_type):
-            return F.transform(elements(value), lambda element: read_as(element, element_type))
-    raise TypeError(f"JSON has no form for {data_type.simpleString()}")
+        case StructType(names=keys):
+            members = {key: F.try_variant_get(value, f"$.{key}", ANY_VALUE) for key in keys}
+            return _read_struct(members, data_type)
+        case ArrayType(elementType=StructType(names=keys) as element_type):
+            elements = unpack_value(value, array_shape(keys))
+            return F.transform(elements, lambda members: _read_struct(members, element_type))
+    raise TypeError(f"cannot read JSON as {data_type.simpleString()}")
 
 
 def unquote_number(value: Column | str) -> Column:
     """The number inside a string such as "2.50"; NULL for other strings; else the value itself."""
-    quoted = F.schema_of_variant(value) == "STRING"
+    is_quoted = F.schema_of_variant(value) == "STRING"
     number = F.try_parse_json(_text_matching(value, _NUMBER))
-    return F.call_function("if", quoted, number, value)
+    # `if` rather than `when`: Spark evaluates what the branches of a `when` share for every row.
+    return F.call_function("if", is_quoted, number, value)
 
 
 def canonical_json(text: Column) -> Column:
     """One spelling for equal JSON values: sorted keys, no white space, no trailing zeros."""
     value = F.try_parse_json(text)
-    plain = F.try_variant_get(value, "$", "decimal(38,18)")
-    has_plain_form = (F.schema_of_variant(value) == "DOUBLE") & (
-        plain.cast("double") == F.try_variant_get(value, "$", "double")
-    )
-    normal = F.when(has_plain_form, plain.cast("variant")).otherwise(value)
+    plain = unpack_value(value, "decimal(38,18)")
+    has_exponent = F.schema_of_variant(value) == "DOUBLE"
+    has_plain_form = has_exponent & (plain.cast("double") == unpack_value(value, "double"))
+    normal = F.when(has_plain_form, plain.cast(ANY_VALUE)).otherwise(value)
     return F.coalesce(F.to_json(normal), text)
 
 
+def _read_struct(members: Column | dict[str, Column], struct: StructType) -> Column:
+    return F.struct(*(read_as(members[f.name], f.dataType).alias(f.name) for f in struct.fields))
+
+
 def _convert_if(is_of_kind: Column, value: Column | str, data_type: DataType) -> Column:
-    return F.when(is_of_kind, F.try_variant_get(value, "$", data_type.simpleString()))
+    return F.when(is_of_kind, unpack_value(value, data_type.simpleString()))
 
 
 def _text_matching(value: Column | str, pattern: str) -> Column:

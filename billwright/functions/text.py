@@ -1,9 +1,10 @@
-"""Text as the relational tables compare it."""
+"""Text as the relational tables compare it. Documents compare text exactly."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billwright.schemas import RELATIONAL_COLLATION
+# Ignores case, accents and trailing spaces.
+RELATIONAL_COLLATION = "UNICODE_CI_AI_RTRIM"
 
 
 def collated(text: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Which products are invoiced together, and how much more often than by chance."""
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,12 +66,17 @@ def _count_with_large_baskets(entries: DataFrame, tile_size: int, hold_back: int
         .select("invoice_id", "product_id")
     )
     counts = materialize(_count_tiled(entries.join(held, held.columns, "left_anti"), tile_size))
-    shared_held = union_all(
-        counts.join(held.toDF("invoice_id", holder), holder)
-        .join(large.select(*held.columns).toDF("invoice_id", other), ["invoice_id", other], "left_semi")
-        .select("product_a", "product_b", "invoice_id")
-        for holder, other in (("product_a", "product_b"), ("product_b", "product_a"))
-    ).distinct()
+
+    def shared_baskets(holder: str, other: str) -> DataFrame:
+        partners = large.withColumnRenamed("product_id", other)
+        return (
+            counts.join(held.withColumnRenamed("product_id", holder), holder)
+            .join(partners, ["invoice_id", other], "left_semi")
+            .select("product_a", "product_b", "invoice_id")
+        )
+
+    both_ways = permutations(["product_a", "product_b"])
+    shared_held = union_all(shared_baskets(*sides) for sides in both_ways).distinct()
     return (
         counts.unionByName(_count_pairs(shared_held))
         .groupBy("product_a", "product_b")

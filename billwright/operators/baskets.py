@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions import json_values as J
+from billwright.functions.arrays import ordered_list
 from billwright.schemas import ID, QUANTITY
 
-ITEM_COLUMNS = ("item_no", "product_id", "quantity", "missing_field")
+ITEM_KEYS = ("product_id", "quantity")
+ITEM_COLUMNS = ("item_no", *ITEM_KEYS, "missing_field")
 
 
 def build_requests(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """One purchase request per invoice, with its lines as a basket in line order."""
-    item = F.to_json(F.struct("product_id", "quantity")).alias("item")
-    baskets = lines.groupBy("invoice_id").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", item))).alias("items")
-    )
+    items = ordered_list(F.struct(*ITEM_KEYS), ["line_no"])
+    baskets = lines.groupBy("invoice_id").agg(F.to_json(items).alias("items_json"))
     return invoices.join(baskets, "invoice_id", "left").select(
         F.col("invoice_id").alias("request_id"),
         "customer_id",
         "invoice_date",
-        F.concat(F.lit("["), F.concat_ws(",", "items.item"), F.lit("]")).alias("items_json"),
+        F.coalesce("items_json", F.lit("[]")).alias("items_json"),
     )
 
 
@@ -34,27 +34,26 @@ def shred_baskets(requests: DataFrame) -> DataFrame:
     EMPTY_BASKET, or NO_VALID_ITEMS for other JSON that is no array.
     """
     carried = [name for name in requests.columns if name != "items_json"]
-    parsed = J.with_parsed_json(requests, "items_json", "basket")
-    length = F.coalesce(F.array_size("elements"), F.array_size(F.map_keys(J.members("basket"))))
+    is_empty = F.to_json(J.unpack("basket", J.ANY_VALUE)).isin("[]", "{}")
     fault = (
-        F.when(F.isnull("items_json") | (length == 0), "EMPTY_BASKET")
+        F.when(F.array_size("elements") > 0, None)
+        .when(F.isnull("items_json") | is_empty, "EMPTY_BASKET")
         .when(F.isnull("basket"), "MALFORMED_JSON")
-        .when(F.isnull("elements"), "NO_VALID_ITEMS")
+        .otherwise("NO_VALID_ITEMS")
     )
     return (
-        parsed.withColumn("elements", J.elements("basket"))
+        J.with_parsed_json(requests, "items_json", "basket")
+        .withColumn("elements", J.unpack("basket", J.array_shape(ITEM_KEYS)))
         .select(*carried, fault.alias("basket_fault"), "elements")
         .select(*carried, "basket_fault", F.posexplode_outer("elements").alias("place", "element"))
-        .withColumns({key: J.member("element", key) for key in ("product_id", "quantity")})
-        .withColumn("missing_field", F.isnull("product_id") | F.isnull("quantity"))
-        .withColumns({key: J.unquote_number(key) for key in ("product_id", "quantity")})
+        .withColumns({key: J.unquote_number(f"element.{key}") for key in ITEM_KEYS})
         .select(
             *carried,
             "basket_fault",
             (F.col("place") + 1).alias("item_no"),
             J.read_as("product_id", ID).alias("product_id"),
             J.read_as("quantity", QUANTITY).alias("quantity"),
-            "missing_field",
+            (F.isnull("element.product_id") | F.isnull("element.quantity")).alias("missing_field"),
         )
     )
 

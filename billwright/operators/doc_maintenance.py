@@ -3,80 +3,103 @@
 Unlike the relational tables, callers choose the ids, an id can be created again after a delete,
 nothing guards a delete, and a null in a patch overwrites. A patch is an object of top-level fields
 to set. It is well-formed if it names neither the id nor a dotted path.
+
+No document is rebuilt call by call. A call becomes a list of settings, each a field's name and its
+value as JSON text, and a field ends with its last setting after the document's last delete.
+
+Each call gets the first status that applies:
+
+- create: INVALID, DUPLICATE_KEY, INSERTED
+- update and deactivate: BAD_PATCH, NOT_FOUND, INVALID, UNCHANGED, MODIFIED
+- delete: NOT_FOUND, DELETED
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from billwright.functions import json_values as J
-from billwright.operators.documents import undeclared_fields, violations
-from billwright.operators.joins import having_match, lacking_match, with_match_flag
-from billwright.operators.sequences import Timeline
-from billwright.schemas import EXTRAS, Field, Table
+from billwright.functions.conditions import all_of
+from billwright.operators import documents
+from billwright.operators.joins import first_calls, having_match, lacking_match, with_match_flag
+from billwright.operators.timeline import Timeline
+from billwright.schemas import EXTRAS, ID, Field, Table
 from billwright.sources.scratch import materialize
 
 _DEACTIVATION_PATCH = '{"active":false}'
 
 
+@dataclass(frozen=True)
+class MaintainedDocuments:
+    """A collection after a log, each call's status, and the refused calls with their raw text."""
+
+    documents: DataFrame
+    outcomes: DataFrame
+    refused: DataFrame
+
+
 def deactivate_documents(
     collection: Table, stored: DataFrame, calls: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The collection with the named documents inactive, and each call's status.
-
-    The first call on an active document is MODIFIED; others are UNCHANGED or NOT_FOUND.
-    """
+    """The collection with the named documents inactive, and each call's status."""
     key = collection.id
     named = with_match_flag(stored, calls.select(key).distinct(), key, "is_named")
-    documents = named.withColumn("active", F.expr("active AND NOT is_named")).drop("is_named")
-    effective = _first_calls(calls, stored.where("active"), key)
-    flagged = with_match_flag(with_match_flag(calls, stored, key, "found"), effective, "request_id", "first")
-    status = F.when(F.col("first"), "MODIFIED").when(F.col("found"), "UNCHANGED").otherwise("NOT_FOUND")
-    return documents, flagged.select("request_id", status.alias("status"), key)
+    deactivated = named.withColumn("active", F.col("active") & ~F.col("is_named")).drop("is_named")
+
+    effective = first_calls(calls, key).join(stored.where("active"), key, "left_semi")
+    calls = with_match_flag(calls, effective, "request_id", "is_effective")
+    calls = with_match_flag(calls, stored, key, "is_found")
+    status = (
+        F.when(F.col("is_effective"), "MODIFIED")
+        .when(F.col("is_found"), "UNCHANGED")
+        .otherwise("NOT_FOUND")
+    )
+    return deactivated, calls.select("request_id", status.alias("status"), key)
 
 
 def delete_documents(
     collection: Table, stored: DataFrame, calls: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The collection without the named documents, and each call's status: DELETED or NOT_FOUND."""
+    """The collection without the named documents, and each call's status."""
     key = collection.id
-    flagged = with_match_flag(calls, _first_calls(calls, stored, key), "request_id", "first")
-    status = F.when(F.col("first"), "DELETED").otherwise("NOT_FOUND")
-    return lacking_match(stored, calls, key), flagged.select("request_id", status.alias("status"), key)
+    effective = first_calls(calls, key).join(stored, key, "left_semi")
+    status = F.when(F.col("is_effective"), "DELETED").otherwise("NOT_FOUND")
+    outcomes = with_match_flag(calls, effective, "request_id", "is_effective").select(
+        "request_id", status.alias("status"), key
+    )
+    return lacking_match(stored, calls, key), outcomes
 
 
-def maintain_documents(
-    collection: Table, stored: DataFrame, calls: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The collection after a mixed log of create, update, deactivate and delete calls.
+def update_documents(collection: Table, stored: DataFrame, calls: DataFrame) -> MaintainedDocuments:
+    """Apply a log of updates. As no document comes or goes, it saves a pass over a mixed log."""
+    calls = with_match_flag(_read_calls(collection, calls), stored, collection.id, "exists")
+    placed = materialize(calls.withColumns({"life": F.lit(0), "status": _status(collection)}))
+    return _apply(collection, stored, placed, Timeline.fit(placed, collection.id, ["request_id"]))
 
-    The outcomes keep each call's `doc_json` and add the first status that applies:
 
-    - create: INVALID, DUPLICATE_KEY, INSERTED
-    - update and deactivate: BAD_PATCH, NOT_FOUND, INVALID, UNCHANGED, MODIFIED
-    - delete: NOT_FOUND, DELETED
+def maintain_documents(
+    collection: Table, stored: DataFrame, calls: DataFrame
+) -> MaintainedDocuments:
+    """Apply a mixed log of create, update, deactivate and delete calls.
 
-    No document is rebuilt call by call. A call becomes a list of field settings, and a field ends
-    with its last setting after the document's last delete.
+    A document exists after any valid create and is gone after any delete, whether or not that call
+    succeeded. So existence needs only the latest such call, not its outcome. `life` counts the
+    deletes before a call, and keeps an id's successive documents apart.
     """
-    calls = materialize(_read_calls(collection, calls))
-    timeline = Timeline.fit(calls, [collection.id], ["request_id"])
-    placed = materialize(_with_status(collection, stored, calls, timeline))
-    modifying = _modifying_calls(collection, stored, placed, timeline)
-    status = (
-        F.when(F.col("status") != "APPLIED", F.col("status"))
-        .when(F.col("modifies"), "MODIFIED")
-        .otherwise("UNCHANGED")
-    )
-    outcomes = with_match_flag(placed, modifying, "request_id", "modifies").select(
-        "request_id", "call_name", "doc_json", status.alias("status"), collection.id
-    )
-    return _final_documents(collection, stored, placed), outcomes
-
+    calls = with_match_flag(_read_calls(collection, calls), stored, collection.id, "is_stored")
+    calls = materialize(calls)
+    timeline = Timeline.fit(calls, collection.id, ["request_id"])
 
-def _first_calls(calls: DataFrame, documents: DataFrame, key: str) -> DataFrame:
-    earliest = calls.groupBy(key).agg(F.min("request_id").alias("request_id"))
-    return earliest.join(documents, key, "left_semi")
+    is_create, is_delete = F.col("action") == "create", F.col("action") == "delete"
+    exists_after = F.when(is_create & F.col("is_valid"), True).when(is_delete, False)
+    history = timeline.with_preceding(
+        calls, sums={"life": is_delete.cast("int")}, latest={"exists": exists_after}
+    )
+    history = history.withColumn("exists", F.coalesce("exists", "is_stored"))
+    placed = materialize(history.withColumn("status", _status(collection)))
+    return _apply(collection, stored, placed, timeline)
 
 
 def _settable_fields(collection: Table) -> list[Field]:
@@ -91,56 +114,49 @@ def _setting(field: Field, value: Column) -> Column:
 
 def _read_calls(collection: Table, calls: DataFrame) -> DataFrame:
     """Each call on its own: its action, the id it is about, its faults and its settings."""
-    action, document = F.col("action"), F.col("document")
+    action, given = F.col("action"), F.col("given")
     is_create = action == "create"
-    text = F.when(action == "deactivate", _DEACTIVATION_PATCH).otherwise(F.col("doc_json"))
-    calls = calls.withColumn("action", F.substring_index("call_name", "_", 1))
-    parsed = J.with_parsed_json(calls.withColumn("text", text), "text", "document")
 
-    own_id = J.read_as(J.member(document, collection.id), collection.fields[0].type)
-    has_bad_key = F.exists(
-        F.map_keys(J.members(document)), lambda key: (key == collection.id) | key.contains(".")
-    )
-    has_fault = F.exists(
-        violations(document, collection),
-        lambda fault: is_create | (fault["rule"] != "MISSING") | fault["field_path"].contains("."),
+    def is_set(field: Field) -> Column:
+        return is_create | given[field.name].isNotNull()
+
+    is_valid = all_of(
+        ~is_set(field) | documents.fits(given[field.name], field)
+        for field in documents.declared_fields(collection)
     )
-    declared = []
-    for field in _settable_fields(collection):
-        value = J.member(document, field.name)
-        setting = _setting(field, J.read_as(value, field.type))
-        declared.append(F.when(is_create | F.isnotnull(value), setting))
-    settings = F.concat(F.array_compact(F.array(*declared)), undeclared_fields(document, collection))
-    target = F.when(~is_create, F.col(collection.id)).when(F.col("is_valid"), own_id)
-    return parsed.withColumn("is_valid", ~has_fault).select(
-        "request_id",
-        "call_name",
-        "doc_json",
-        "action",
-        target.alias(collection.id),
-        F.coalesce(~has_bad_key, F.lit(False)).alias("is_well_formed"),
-        "is_valid",
-        settings.alias("settings"),
+    is_well_formed = F.forall(
+        F.map_keys("members"), lambda name: (name != collection.id) & ~name.contains(".")
     )
+    declared = [
+        F.when(is_set(field), _setting(field, J.read_as(given[field.name], field.type)))
+        for field in _settable_fields(collection)
+    ]
+    undeclared = documents.undeclared_fields(collection)
+    own_id = F.when(F.col("is_valid"), J.read_as(given[collection.id], ID))
 
+    calls = calls.withColumn("action", F.substring_index("call_name", "_", 1))
+    text = F.when(action == "deactivate", _DEACTIVATION_PATCH).otherwise(F.col("doc_json"))
+    return (
+        documents.parse_documents(calls, text, collection)
+        .withColumn("is_valid", is_valid)
+        .select(
+            "request_id",
+            "call_name",
+            "doc_json",
+            "action",
+            F.when(is_create, own_id).otherwise(F.col(collection.id)).alias(collection.id),
+            is_well_formed.eqNullSafe(True).alias("is_well_formed"),
+            "is_valid",
+            F.concat(F.array_compact(F.array(*declared)), undeclared).alias("settings"),
+        )
+    )
 
-def _with_status(
-    collection: Table, stored: DataFrame, calls: DataFrame, timeline: Timeline
-) -> DataFrame:
-    """Add the status, with APPLIED for accepted patches, and `life`: the deletes before the call.
 
-    A document exists after any valid create and is gone after any delete, whether or not that call
-    succeeded. So existence needs only the latest such call, not its outcome.
-    """
+def _status(collection: Table) -> Column:
+    """A call's status given whether its document `exists`, with APPLIED for an accepted patch."""
     is_create, is_delete = F.col("action") == "create", F.col("action") == "delete"
-    is_valid = F.col("is_valid")
-    history = timeline.with_preceding(
-        calls,
-        sums={"life": is_delete.cast("int")},
-        latest={"left_behind": F.when(is_create & is_valid, True).when(is_delete, False)},
-    )
-    exists = F.coalesce("left_behind", "is_stored")
-    status = (
+    is_valid, exists = F.col("is_valid"), F.col("exists")
+    return (
         F.when(is_create & ~is_valid, "INVALID")
         .when(is_create, F.when(exists, "DUPLICATE_KEY").otherwise("INSERTED"))
         .when(~is_delete & ~F.col("is_well_formed"), "BAD_PATCH")
@@ -149,72 +165,105 @@ def _with_status(
         .when(~is_valid, "INVALID")
         .otherwise("APPLIED")
     )
-    flagged = with_match_flag(history, stored, collection.id, "is_stored")
-    return flagged.select(*calls.columns, "life", status.alias("status"))
+
+
+def _apply(
+    collection: Table, stored: DataFrame, placed: DataFrame, timeline: Timeline
+) -> MaintainedDocuments:
+    modifying = _modifying_calls(collection, stored, placed, timeline)
+    status = (
+        F.when(F.col("status") != "APPLIED", F.col("status"))
+        .when(F.col("modifies"), "MODIFIED")
+        .otherwise("UNCHANGED")
+    )
+    outcomes = with_match_flag(placed, modifying, "request_id", "modifies")
+    brings_text = F.col("action").isin("create", "update")
+    return MaintainedDocuments(
+        documents=_with_changes(collection, stored, _final_settings(collection, placed)),
+        outcomes=outcomes.select("request_id", status.alias("status"), collection.id),
+        refused=placed.where(brings_text & ~F.col("status").isin("INSERTED", "APPLIED")),
+    )
 
 
 def _modifying_calls(
     collection: Table, stored: DataFrame, placed: DataFrame, timeline: Timeline
 ) -> DataFrame:
-    """The ids of the calls that set some field to another value than it had just before."""
+    """The ids of the patches that set some field to another value than it had just before.
+
+    The stored values take part as settings without a request id, which sort before all calls.
+    """
     key, fields = collection.id, _settable_fields(collection)
     as_stored = F.concat(F.array(*(_setting(f, F.col(f.name)) for f in fields)), "extras")
-    opening = having_match(stored, placed.where("status = 'APPLIED' AND life = 0"), key).select(
-        key, F.lit(0).alias("life"), F.lit(None).alias("request_id"), F.inline(as_stored)
-    )
-    later = placed.where("status IN ('INSERTED', 'APPLIED')").select(
-        key, "life", "request_id", F.inline("settings")
+    patched = having_match(stored, placed.where("status = 'APPLIED' AND life = 0"), key)
+    opening = patched.select(key, F.lit(0).alias("life"), F.inline(as_stored))
+    later = placed.where("status IN ('INSERTED', 'APPLIED')").selectExpr(
+        key, "life", "request_id", "status = 'APPLIED' AS is_patch", "inline(settings)"
     )
+
     text = F.col("field_json")
     is_declared = F.col("field_name").isin([field.name for field in fields])
-    settings = later.unionByName(opening).withColumn(
+    settings = later.unionByName(opening, allowMissingColumns=True).withColumn(
         "field_json", F.when(is_declared, text).otherwise(J.canonical_json(text))
     )
     return (
         timeline.with_preceding(settings, latest={"before": text}, within=["life", "field_name"])
-        .where(~text.eqNullSafe(F.col("before")))
+        .where(F.col("is_patch") & ~text.eqNullSafe(F.col("before")))
         .select("request_id")
         .distinct()
     )
 
 
-def _final_documents(collection: Table, stored: DataFrame, placed: DataFrame) -> DataFrame:
-    key, fields = collection.id, _settable_fields(collection)
-    is_delete = F.isnull("field_name")
-    surviving = F.filter(
-        "settings", lambda setting: F.isnull("deleted_by") | (setting["at"] > F.col("deleted_by"))
-    )
-    changes = (
-        placed.where("status = 'DELETED' OR status IN ('INSERTED', 'APPLIED') AND size(settings) > 0")
-        .select(key, "request_id", F.inline_outer(F.expr("IF(status = 'DELETED', NULL, settings)")))
-        .groupBy(key, "field_name")
-        .agg(F.max_by("field_json", "request_id").alias("field_json"), F.max("request_id").alias("at"))
-        .groupBy(key)
+def _final_settings(collection: Table, placed: DataFrame) -> DataFrame:
+    """Per id that a call changed: its last delete, and a map of the fields `changed` since then.
+
+    A delete takes part as a setting without a name. Settings are reduced to one per field before
+    they are gathered, so a document that is patched very often costs no more than another.
+    """
+    is_delete = F.col("status") == "DELETED"
+    sets_fields = F.col("status").isin("INSERTED", "APPLIED") & (F.size("settings") > 0)
+    deleted_by = F.col("deleted_by")
+    surviving = F.filter("settings", lambda s: deleted_by.isNull() | (s["set_by"] > deleted_by))
+    changed = F.map_from_arrays("settings.field_name", "settings.field_json")
+    return (
+        placed.where(is_delete | sets_fields)
+        .select(collection.id, "request_id", F.inline_outer(F.when(~is_delete, F.col("settings"))))
+        .groupBy(collection.id, "field_name")
+        .agg(
+            F.max_by("field_json", "request_id").alias("field_json"),
+            F.max("request_id").alias("set_by"),
+        )
+        .groupBy(collection.id)
         .agg(
-            F.max(F.when(is_delete, F.col("at"))).alias("deleted_by"),
-            F.collect_list(F.struct("field_name", "field_json", "at")).alias("settings"),
+            F.max(F.when(F.isnull("field_name"), F.col("set_by"))).alias("deleted_by"),
+            F.collect_list(F.struct("field_name", "field_json", "set_by")).alias("settings"),
         )
         .withColumn("settings", surviving)
-        .withColumn("changed", F.map_from_arrays("settings.field_name", "settings.field_json"))
+        .select(collection.id, "deleted_by", changed.alias("changed"))
     )
 
-    def is_changed(name: Column) -> Column:
-        return F.isnotnull(F.try_element_at("changed", name))
+
+def _with_changes(collection: Table, stored: DataFrame, final_settings: DataFrame) -> DataFrame:
+    """The documents afterwards. One with no settings since its last delete is gone."""
+    fields = _settable_fields(collection)
+    declared = [field.name for field in fields]
+
+    def new_text(name: Column) -> Column:
+        return F.try_element_at("changed", name)
 
     def value(field: Field) -> Column:
-        name = F.lit(field.name)
-        changed = F.get(F.from_json(F.try_element_at("changed", name), ArrayType(field.type)), 0)
-        return F.when(is_changed(name), changed).otherwise(F.col(field.name)).alias(field.name)
+        text = new_text(F.lit(field.name))
+        changed = F.get(F.from_json(text, ArrayType(field.type)), 0)
+        return F.when(text.isNull(), F.col(field.name)).otherwise(changed).alias(field.name)
 
-    declared = [field.name for field in fields]
     new_extras = F.map_entries(F.map_filter("changed", lambda name, _: ~name.isin(declared)))
     kept_extras = F.filter(
         F.coalesce("extras", F.array()),
-        lambda extra: F.isnull("deleted_by") & ~is_changed(extra["field_name"]),
+        lambda extra: F.isnull("deleted_by") & new_text(extra["field_name"]).isNull(),
     )
-    extras = F.sort_array(F.concat(kept_extras, new_extras.cast(EXTRAS.type)))
+    merged_extras = F.sort_array(F.concat(kept_extras, new_extras.cast(EXTRAS.type)))
+    extras = F.when(F.isnull("changed"), F.col("extras")).otherwise(merged_extras)
     return (
-        stored.join(changes, key, "full")
+        stored.join(final_settings, collection.id, "full")
         .where("changed IS NULL OR size(changed) > 0")
-        .select(key, *map(value, fields), F.coalesce(extras, "extras").alias("extras"))
+        .select(collection.id, *map(value, fields), extras.alias("extras"))
     )

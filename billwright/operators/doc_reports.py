@@ -7,8 +7,9 @@ day of sale, text compares exactly, and results keep their nesting.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwright.operators.joins import lacking_match
-from billwright.operators.sequences import with_row_numbers
+from billwright.functions.arrays import unnest
+from billwright.operators.joins import lacking_match, with_match_count
+from billwright.operators.numbering import with_row_numbers
 
 
 def customers_with_phones(customer_docs: DataFrame) -> DataFrame:
@@ -42,10 +43,8 @@ def customers_without_invoices(customer_docs: DataFrame, invoice_docs: DataFrame
 
 
 def invoice_counts(customer_docs: DataFrame, invoice_docs: DataFrame) -> DataFrame:
-    counts = invoice_docs.groupBy("customer.customer_id").count()
-    return customer_docs.join(counts, "customer_id", "left").select(
-        *customer_docs.columns, F.coalesce("count", F.lit(0)).alias("invoice_count")
-    )
+    invoiced = invoice_docs.select("customer.customer_id")
+    return with_match_count(customer_docs, invoiced, "customer_id", "invoice_count")
 
 
 def invoices_by_name(invoice_docs: DataFrame, first_name: str, last_name: str) -> DataFrame:
@@ -57,7 +56,7 @@ def invoices_by_name(invoice_docs: DataFrame, first_name: str, last_name: str) -
 def invoiced_products(invoice_docs: DataFrame) -> DataFrame:
     """Every sold product id, under a brand and name from its lowest invoice id."""
     return (
-        sold_items(invoice_docs, ["invoice_id"], ["product_id", "brand", "product_name"])
+        unnest(invoice_docs, "items", ["product_id", "brand", "product_name"], ["invoice_id"])
         .groupBy("product_id")
         .agg(F.min(F.struct("invoice_id", "brand", "product_name")).alias("snapshot"))
         .select("product_id", "snapshot.brand", "snapshot.product_name")
@@ -84,12 +83,3 @@ def invoices_by_date(invoice_docs: DataFrame) -> DataFrame:
 def uninvoiced_products(product_docs: DataFrame, invoice_docs: DataFrame) -> DataFrame:
     sold = invoice_docs.select(F.explode("items.product_id").alias("product_id"))
     return lacking_match(product_docs, sold, "product_id")
-
-
-def sold_items(invoice_docs: DataFrame, header: list[str], item_fields: list[str]) -> DataFrame:
-    """One row per item, with some header columns and some of the item's fields.
-
-    Exploding `items` itself would read every item field; zipping the wanted ones reads only those.
-    """
-    arrays = invoice_docs.select(*header, *(f"items.{name}" for name in item_fields))
-    return arrays.select(*arrays.columns[: len(header)], F.inline(F.arrays_zip(*item_fields)))

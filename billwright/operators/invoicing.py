@@ -3,9 +3,16 @@
 A request has a unique `request_id`, `requested_at`, `customer_id` and `items_json`. Its status is
 the first of these that applies, and only CREATED changes anything:
 
-MALFORMED_JSON, EMPTY_BASKET, INVALID_CUSTOMER (null, unknown or inactive), NO_VALID_ITEMS (no
-array), INVALID_ITEM (a key is missing, or a product or summed quantity is unusable),
-NON_POSITIVE_QUANTITY, UNKNOWN_PRODUCT, INSUFFICIENT_STOCK, AMOUNT_OVERFLOW, CREATED.
+- MALFORMED_JSON: the basket is text but not JSON
+- EMPTY_BASKET: there is no basket, or it is `[]` or `{}`
+- INVALID_CUSTOMER: the customer is null, unknown or inactive
+- NO_VALID_ITEMS: the basket is no array
+- INVALID_ITEM: an element lacks a key, or a product id or a summed quantity is unusable
+- NON_POSITIVE_QUANTITY: a product's quantities add up to zero or less
+- UNKNOWN_PRODUCT: a product is not in the catalogue
+- INSUFFICIENT_STOCK: a product does not fit the stock that earlier invoices have left
+- AMOUNT_OVERFLOW: a subtotal or total is too large to be stored
+- CREATED
 """
 
 from dataclasses import dataclass
@@ -13,16 +20,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billwright.functions.arrays import unnest
 from billwright.functions.dates import utc_day
 from billwright.functions.money import STANDARD_TARIFF, Tariff, or_zero, overflows
 from billwright.operators import baskets, pricing, stock
 from billwright.operators.joins import with_match_flag
-from billwright.operators.sequences import assign_ids
+from billwright.operators.numbering import assign_ids
 from billwright.schemas import AMOUNT, INVOICE_LINES, INVOICES
 from billwright.sources.scratch import materialize
 
 _TOTALS = ("net_total", "vat", "gross_total")
-_LINE_FIELDS = ("product_id", "quantity", "stock", "unit_price", "discount_pct", "subtotal")
+_STOCK_FIELDS = ("product_id", "quantity", "stock")
 
 
 @dataclass(frozen=True)
@@ -46,72 +54,91 @@ def quote_requests(
     """Check and price each request on its own. Those that pass have the status VALID.
 
     The priced `lines` stay nested in their request, by ascending product id, so that no later step
-    has to join them back.
+    has to join them back. They are no longer than the request's own text. If `too_large` is set,
+    the amounts that cannot be stored are null.
     """
-    items = baskets.consolidate_items(baskets.shred_baskets(requests))
+    items = baskets.consolidate_items(baskets.shred_baskets(flag_barred(requests, customers)))
     catalogue = products.select("product_id", F.col("price").alias("unit_price"), "stock")
     lines = pricing.with_line_amounts(items.join(catalogue, "product_id", "left"), tariff)
-    is_invalid = F.expr("missing_field OR product_id IS NULL OR quantity IS NULL")
-    summed = lines.groupBy("request_id", "requested_at", "customer_id", "basket_fault").agg(
+
+    subtotal = F.col("subtotal")
+    line = F.struct(
+        *_STOCK_FIELDS, "unit_price", "discount_pct", subtotal.try_cast(AMOUNT).alias("subtotal")
+    )
+    is_invalid = F.col("missing_field") | F.isnull("product_id") | F.isnull("quantity")
+    request_columns = ["request_id", "requested_at", "customer_id", "is_barred", "basket_fault"]
+    summed = lines.groupBy(*request_columns).agg(
         F.bool_or(is_invalid).alias("has_invalid_item"),
         F.min("quantity").alias("least_quantity"),
         F.bool_or(F.isnull("unit_price")).alias("has_unknown_product"),
-        F.bool_or(overflows(F.col("subtotal"))).alias("has_large_line"),
-        F.sum("subtotal").alias("net_total"),
-        F.sort_array(F.collect_list(F.struct(*_LINE_FIELDS))).alias("lines"),
-    )
-    quotes = with_match_flag(
-        pricing.with_vat(summed, tariff), customers.where("active"), "customer_id", "may_buy"
+        F.bool_or(overflows(subtotal)).alias("has_large_line"),
+        F.sum(subtotal).alias("net_total"),
+        F.sort_array(F.collect_list(line)).alias("lines"),
     )
+
     basket_fault = F.col("basket_fault")
     status = (
         F.when(basket_fault.isin("MALFORMED_JSON", "EMPTY_BASKET"), basket_fault)
-        .when(~F.col("may_buy"), "INVALID_CUSTOMER")
-        .when(F.isnotnull(basket_fault), basket_fault)
+        .when(F.col("is_barred"), "INVALID_CUSTOMER")
+        .when(basket_fault.isNotNull(), basket_fault)
         .when(F.col("has_invalid_item"), "INVALID_ITEM")
         .when(F.col("least_quantity") <= 0, "NON_POSITIVE_QUANTITY")
         .when(F.col("has_unknown_product"), "UNKNOWN_PRODUCT")
         .otherwise("VALID")
     )
-    return quotes.select(
+    return pricing.with_vat(summed, tariff).select(
         "request_id",
         status.alias("status"),
         "customer_id",
         utc_day("requested_at").alias("invoice_date"),
-        *_TOTALS,
+        *(F.col(name).try_cast(AMOUNT).alias(name) for name in _TOTALS),
         (F.col("has_large_line") | overflows(F.col("gross_total"))).alias("too_large"),
         "lines",
     )
 
 
+def flag_barred(requests: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add `is_barred`: whether the customer is null, unknown or inactive.
+
+    Only the ids go through the join on the customer. The baskets stay partitioned by request.
+    """
+    barred = requests.join(customers.where("active"), "customer_id", "left_anti")
+    return with_match_flag(requests, barred, "request_id", "is_barred")
+
+
 def validate_requests(requests: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The first check that each request fails, or VALID. Stock and prices are not looked at."""
     return quote_requests(requests, customers, products).select("request_id", "status")
 
 
-def reserve_stock(requests: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def allocate_stock(requests: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """For each valid request: whether it gets its stock, and else the lowest product it lacks."""
-    quotes = quote_requests(requests, customers, products)
-    orders = materialize(quotes.where("status = 'VALID'").select("request_id", "lines"))
-    allocated = stock.with_short_product(stock.allocate_stock(orders))
-    return allocated.select("request_id", "accepted", "short_product_id")
+    valid = quote_requests(requests, customers, products).where("status = 'VALID'")
+    orders = materialize(valid.select("request_id", *(f"lines.{name}" for name in _STOCK_FIELDS)))
+    lines = orders.select("request_id", F.inline(F.arrays_zip(*_STOCK_FIELDS)))
+    return orders.join(stock.find_shortages(lines), "request_id", "left").select(
+        "request_id", F.isnull("short_product_id").alias("accepted"), "short_product_id"
+    )
 
 
 def decide_requests(
     requests: DataFrame, customers: DataFrame, products: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
-    """The quotes with their final status. Requests that failed validation have no lines."""
+    """The quotes with their final status."""
     is_valid, too_large = F.col("status") == "VALID", F.col("too_large")
-    quotes = quote_requests(requests, customers, products, tariff)
-    lines = F.when(is_valid, F.col("lines")).otherwise(F.array())
-    allocated = stock.allocate_stock(materialize(quotes.withColumn("lines", lines)), ~too_large)
+    quotes = materialize(quote_requests(requests, customers, products, tariff))
+    lines = unnest(quotes.where(is_valid), "lines", _STOCK_FIELDS, ["request_id", "too_large"])
     status = (
         F.when(~is_valid, F.col("status"))
-        .when(~F.col("accepted"), "INSUFFICIENT_STOCK")
+        .when(F.isnotnull("short_product_id"), "INSUFFICIENT_STOCK")
         .when(too_large, "AMOUNT_OVERFLOW")
         .otherwise("CREATED")
     )
-    return allocated.withColumn("status", status).drop("accepted", "too_large")
+    return (
+        quotes.join(stock.find_shortages(lines, takes_stock=~too_large), "request_id", "left")
+        .withColumn("status", status)
+        .drop("short_product_id", "too_large")
+    )
 
 
 def create_invoices(
@@ -124,40 +151,39 @@ def create_invoices(
     """Decide the requests and number the created invoices consecutively after `last_invoice_id`."""
     is_created = F.col("status") == "CREATED"
     decided = decide_requests(requests, customers, products, tariff)
-    numbered, last_id = assign_ids(decided, "request_id", "invoice_id", last_invoice_id, is_created)
-    header = [F.when(is_created, F.col(f.name)).cast(f.type).alias(f.name) for f in INVOICES.fields]
+    numbered, last_invoice_id = assign_ids(
+        decided, ["request_id"], "invoice_id", last_invoice_id, eligible=is_created
+    )
+    header = [F.when(is_created, F.col(name)).alias(name) for name in INVOICES.columns]
     settled = materialize(numbered.select("request_id", "status", *header, "lines"))
 
     created = settled.where(is_created)
     lines = (
         created.select("invoice_id", F.posexplode("lines").alias("place", "line"))
         .select("invoice_id", (F.col("place") + 1).alias("line_no"), "line.*")
-        .withColumn("subtotal", F.col("subtotal").cast(AMOUNT))
         .select(*INVOICE_LINES.columns)
     )
+    sold = unnest(created, "lines", ["product_id", "quantity"], carried=[])
     return InvoicingRun(
         outcomes=settled.drop("lines"),
         invoices=created.select(*INVOICES.columns),
         lines=lines,
-        products=stock.decrement_stock(products, lines),
-        last_invoice_id=last_id,
+        products=stock.decrement_stock(products, sold),
+        last_invoice_id=last_invoice_id,
     )
 
 
 def close_stock(products: DataFrame, decided: DataFrame) -> DataFrame:
     """The catalogue after the decided requests, with each product's sales and refused demand."""
-
-    def lines_with(status: str) -> DataFrame:
-        return decided.where(F.col("status") == status).select(F.inline("lines"))
-
+    lines = unnest(decided, "lines", ["product_id", "quantity"], carried=["status"])
     refused = (
-        lines_with("INSUFFICIENT_STOCK")
+        lines.where("status = 'INSUFFICIENT_STOCK'")
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("refused_quantity"))
     )
     opened = products.withColumn("opening_stock", F.col("stock"))
     return (
-        stock.decrement_stock(opened, lines_with("CREATED"))
+        stock.decrement_stock(opened, lines.where("status = 'CREATED'"))
         .join(refused, "product_id", "left")
         .withColumn("refused_quantity", or_zero("refused_quantity"))
     )

@@ -1,4 +1,8 @@
-"""Join building blocks that stay balanced when one key holds a large share of the rows."""
+"""Join building blocks that stay balanced when one key holds a large share of the rows.
+
+Nothing here forces a broadcast. Spark broadcasts a side once it has measured it to be small, and
+otherwise shuffles both sides and splits the partition of a hot key over several tasks.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -27,13 +31,13 @@ def join_summary(
 
 
 def having_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in `others`, where repeats collapse before they are shuffled."""
-    return join_summary(rows, others.select(key).distinct(), key, "left_semi").select(*rows.columns)
+    """The rows, one per key, whose key is in `others`. Repeats collapse before the shuffle."""
+    return rows.join(others.select(key).distinct(), key, "left_semi").select(*rows.columns)
 
 
 def lacking_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key does not occur in `others`."""
-    return join_summary(rows, others.select(key).distinct(), key, "left_anti").select(*rows.columns)
+    """The rows, one per key, whose key is not in `others`."""
+    return rows.join(others.select(key).distinct(), key, "left_anti").select(*rows.columns)
 
 
 def with_match_flag(rows: DataFrame, unique_keys: DataFrame, key: str, flag: str) -> DataFrame:
@@ -42,14 +46,25 @@ def with_match_flag(rows: DataFrame, unique_keys: DataFrame, key: str, flag: str
     return flagged.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
-def with_first_call(calls: DataFrame, key: str, eligible: Column | None = None) -> DataFrame:
-    """Add `is_first`: whether a call is the earliest eligible one that names its key.
+def with_match_count(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
+    """Add to rows, one per key, how many of `others` have their key; 0 if none does."""
+    counts = others.groupBy(key).agg(F.count("*").alias(name))
+    counted = rows.join(counts, key, "left")
+    return counted.select(*rows.columns, F.coalesce(name, F.lit(0)).alias(name))
+
+
+def count_children(children: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
+    """How many children each given parent has. If the parents are few, Spark filters first."""
+    return having_match(children.groupBy(key).agg(F.count("*").alias(name)), parents, key)
+
+
+def first_calls(calls: DataFrame, key: str, eligible: Column | None = None) -> DataFrame:
+    """Each key with the `request_id` of the earliest eligible call that names it.
 
-    The winners are joined back by request id, so the calls of a hot key never meet in one task.
+    Joining these back by request id marks the winners without gathering a hot key's calls.
     """
     contenders = calls if eligible is None else calls.where(eligible)
-    winners = contenders.groupBy(key).agg(F.min("request_id").alias("request_id"))
-    return with_match_flag(calls, winners, "request_id", "is_first")
+    return contenders.groupBy(key).agg(F.min("request_id").alias("request_id"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

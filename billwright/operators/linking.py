@@ -1,5 +1,6 @@
 """Grouping customer records that are connected through shared phone numbers."""
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,25 +17,9 @@ from billwright.sources.scratch import materialize
 def link_customers_by_phone(
     customers: DataFrame, phones: DataFrame, invoices: DataFrame
 ) -> DataFrame:
-    """Each customer with the lowest id, the size and the spend of their group.
-
-    Two customers are linked if they have the same area code and the same digits. Each holder of a
-    number is linked only to its lowest holder, so n holders give n - 1 links rather than all pairs.
-    """
-    number = ["area_code", "digits"]
-    holders = (
-        phones.select("customer_id", "area_code", digits("phone_number").alias("digits"))
-        .where("digits != ''")
-        .join(customers, "customer_id", "left_semi")
-    )
-    shared = (
-        holders.groupBy(*number)
-        .agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))
-        .where("lowest < highest")
-    )
-    links = join_summary(holders, shared, number, "inner").select("customer_id", "lowest")
-    components = connected_components(links).toDF("customer_id", "component")
-
+    """Each customer with the lowest id, the size and the spend of their group."""
+    components = connected_components(phone_links(customers, phones))
+    components = components.withColumnRenamed("node", "customer_id")
     spend = invoices.groupBy("customer_id").agg(F.sum("gross_total").alias("spent"))
     groups = (
         components.join(spend, "customer_id", "left")
@@ -57,42 +42,56 @@ def link_customers_by_phone(
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def phone_links(customers: DataFrame, phones: DataFrame) -> DataFrame:
+    """Links between customers who have the same area code and the same digits.
+
+    Each holder of a number is linked only to its lowest holder, so the links grow with the holders
+    and not with their pairs.
+    """
+    number = ["area_code", "digits"]
+    holders = (
+        phones.select("customer_id", "area_code", digits("phone_number").alias("digits"))
+        .where("digits != ''")
+        .join(customers, "customer_id", "left_semi")
+    )
+    shared = (
+        holders.groupBy(*number)
+        .agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))
+        .where("lowest < highest")
+    )
+    return join_summary(holders, shared, number, "inner").select("lowest", "customer_id")
+
+
+def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     """Label each `node` that has a neighbour with one node of its `component`.
 
-    Each pass merges every node into its first-ranked neighbour, which shrinks the graph by a
-    constant share, so even a long chain takes few passes. Ranking by id collapses stars and ranking
-    by a hash shortens chains, so the passes alternate. Union-find finishes what fits one task.
+    The edges are spread evenly over tasks of bounded size, also those of a single hub. Each task
+    finds the components of its own edges, and each node merges into one of the roots it was given.
+    Choosing that root by a fresh hash shrinks even a long chain by a constant share. The smaller
+    graph between the chosen roots is then labelled in the same way.
     """
     edges = materialize(edges.toDF("a", "b").where("a != b"))
-    merges: list[DataFrame] = []
-    while edges.count() > task_row_limit(edges.sparkSession):
-        rank = F.xxhash64("other", F.lit(len(merges))) if len(merges) % 2 else F.col("other")
-        leaders = materialize(
-            edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-            .groupBy("node")
-            .agg(F.min_by("other", rank).alias("leader"))
-        )
-        merges.append(leaders)
-        for end in ("a", "b"):
-            edges = join_summary(edges, leaders.toDF(end, f"leader_{end}"), end)
-        edges = materialize(
-            edges.where("leader_a != leader_b")
-            .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
-            .distinct()
-        )
-
-    labels = materialize(_union_find(edges))
-    for leaders in reversed(merges):
-        merged = leaders.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = materialize(merged.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
+    tasks = max(1, math.ceil(edges.count() / task_row_limit(edges.sparkSession)))
+    roots = _local_roots(edges.repartitionByRange(tasks, "a", "b"))
+    if tasks == 1:
+        return materialize(roots.toDF("node", "component"))
+
+    leader = F.min_by("root", F.xxhash64("root", F.lit(level))).alias("leader")
+    leaders = materialize(roots.groupBy("node").agg(leader))
+    for end in ("a", "b"):
+        edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
+    between_leaders = edges.select(
+        F.least("leader_a", "leader_b"), F.greatest("leader_a", "leader_b")
+    )
+    labels = connected_components(between_leaders.distinct(), level + 1)
+    labelled = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+    return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 
 
-def _union_find(edges: DataFrame) -> DataFrame:
-    """The components of a graph whose size the caller has checked."""
+def _local_roots(edges: DataFrame) -> DataFrame:
+    """Per partition, each `node` with the lowest node that the partition's edges connect it to."""
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
 
         def root(node: int) -> int:
@@ -107,6 +106,6 @@ def _union_find(edges: DataFrame) -> DataFrame:
                 parent[max(root_a, root_b)] = min(root_a, root_b)
         if parent:
             nodes = list(parent)
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
+            yield pa.record_batch({"node": nodes, "root": [root(node) for node in nodes]})
 
-    return edges.repartition(1).mapInArrow(label, "node bigint, component bigint")
+    return edges.mapInArrow(union_find, "node bigint, root bigint")

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwright.operators.sequences import Timeline
+from billwright.functions.arrays import ordered_list
+from billwright.operators.timeline import Timeline
 
 
 def lookup_by_key(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -21,12 +22,11 @@ def lookup_nested(
 ) -> DataFrame:
     """Attach to each parent all its children as one ordered array, empty if it has none.
 
-    A parent's array has to fit one row, which Spark limits to 2 GB. Beyond that, use
-    `lookup_pages`.
+    The children of a dominant parent are sorted in slices, but its array still has to fit one row,
+    which Spark limits to 2 GB. Beyond that, use `lookup_pages`.
     """
     children = children.where(F.isnotnull(key))
-    child = F.struct(*(column for column in children.columns if column != key))
-    nested = Timeline.fit(children, [key], order).collect(children, child, name)
+    nested = Timeline.fit(children, key, order).gather(children, _child(children, key), name)
     return parents.join(nested, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
@@ -45,13 +45,17 @@ def lookup_pages(
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
     children = children.where(F.isnotnull(key))
-    child = F.struct(*(column for column in children.columns if column != key))
-    paged = (
-        Timeline.fit(children, [key], order)
-        .with_preceding(children, sums={"page_no": F.lit(1)})
-        .withColumn("page_no", F.expr(f"page_no DIV {page_size:d} + 1"))
-    )
-    pages = Timeline([key, "page_no"], order, cuts=[]).collect(paged, child, name)
-    return parents.join(pages.hint("rebalance"), key, "left").withColumns(
-        {"page_no": F.coalesce("page_no", F.lit(1)), name: F.coalesce(name, F.array())}
+    timeline = Timeline.fit(children, key, order)
+    pages = (
+        timeline.with_preceding(children, sums={"place": F.lit(1)})
+        .withColumn("page_no", F.expr(f"place DIV {page_size:d} + 1"))
+        .groupBy(key, "page_no")
+        .agg(ordered_list(_child(children, key), order).alias(name))
     )
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    empty_pages = childless.withColumns({"page_no": F.lit(1), name: F.array()})
+    return parents.join(pages, key).unionByName(empty_pages)
+
+
+def _child(children: DataFrame, key: str) -> Column:
+    return F.struct(*(name for name in children.columns if name != key))

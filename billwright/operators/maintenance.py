@@ -5,15 +5,22 @@ named like the table's. A refused call gets a status and changes nothing; the re
 goes on. In an update a null argument keeps the current value, so nothing can be cleared.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwright.operators.joins import join_summary, union_all, with_first_call, with_match_flag
-from billwright.operators.sequences import Timeline, assign_ids
-from billwright.schemas import CUSTOMERS, Table
+from billwright.functions.conditions import any_of
+from billwright.operators.joins import (
+    count_children,
+    first_calls,
+    join_summary,
+    union_all,
+    with_match_flag,
+)
+from billwright.operators.numbering import assign_ids
+from billwright.operators.timeline import Timeline
+from billwright.schemas import CUSTOMERS, ID, Table
 from billwright.sources.scratch import materialize
 
 
@@ -34,7 +41,7 @@ def create_rows(table: Table, calls: DataFrame, last_id: int) -> tuple[DataFrame
     required = [f.name for f in table.attributes if not f.nullable and f.default is None]
     status = (
         F.when(_too_long(table), "TOO_LONG")
-        .when(_any(f"{name} IS NULL" for name in required), "MISSING_VALUE")
+        .when(any_of(map(F.isnull, required)), "MISSING_VALUE")
         .when(_bad_value(table), "BAD_VALUE")
         .otherwise("CREATED")
     )
@@ -44,10 +51,40 @@ def create_rows(table: Table, calls: DataFrame, last_id: int) -> tuple[DataFrame
         for f in table.attributes
     ]
     screened = calls.withColumn("status", status).select("request_id", "status", *values)
-    numbered, last_id = assign_ids(materialize(screened), "request_id", table.id, last_id, is_created)
+    numbered, last_id = assign_ids(
+        materialize(screened), ["request_id"], table.id, last_id, eligible=is_created
+    )
     return numbered.select("request_id", "status", *table.columns), last_id
 
 
+def update_rows(table: Table, rows: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The updated table, and each call's status with the row as it stood right after the call.
+
+    Refusals are TOO_LONG, NOT_FOUND and BAD_VALUE, in that order.
+    """
+    names = [field.name for field in table.attributes]
+    given = {f.name: F.col(f.name).cast(f.type) for f in table.attributes}
+    accepted = {f"earlier_{name}": F.when(_is_acceptable(table), given[name]) for name in names}
+    history = Timeline.fit(calls, table.id, ["request_id"]).with_preceding(calls, latest=accepted)
+
+    is_updated = F.col("status") == "UPDATED"
+    after_call = [
+        F.when(is_updated, F.coalesce(given[name], f"earlier_{name}", f"stored.{name}")).alias(name)
+        for name in names
+    ]
+    outcomes = materialize(
+        history.join(rows.select(table.id, F.struct(*names).alias("stored")), table.id, "left")
+        .withColumn("status", _update_status(table, exists=F.isnotnull("stored")))
+        .select("request_id", "status", table.id, *after_call)
+    )
+
+    row = F.struct(*table.columns)
+    last_state = F.max_by(row, "request_id").alias("last_state")
+    updated = outcomes.where(is_updated).groupBy(table.id).agg(last_state)
+    merged = rows.join(updated, table.id, "left").select(F.coalesce("last_state", row).alias("row"))
+    return merged.select("row.*"), outcomes
+
+
 def latest_values(table: Table, updates: DataFrame) -> DataFrame:
     """Fold the acceptable updates of each id into one, in an aggregation that also streams.
 
@@ -57,65 +94,40 @@ def latest_values(table: Table, updates: DataFrame) -> DataFrame:
         F.max_by(f.name, F.when(F.isnotnull(f.name), F.col("request_id"))).alias(f"new_{f.name}")
         for f in table.attributes
     ]
-    return (
-        updates.where(_is_acceptable(table) & F.isnotnull(table.id))
-        .groupBy(table.id)
-        .agg(*newest, F.count("*").alias("applied_updates"), F.max("request_id").alias("last_request_id"))
+    acceptable = updates.where(_is_acceptable(table) & F.isnotnull(table.id))
+    return acceptable.groupBy(table.id).agg(
+        *newest, F.count("*").alias("applied_updates"), F.max("request_id").alias("last_request_id")
     )
 
 
-def overwrite_values(table: Table, rows: DataFrame, latest: DataFrame, how: str = "left") -> DataFrame:
+def overwrite_values(
+    table: Table, rows: DataFrame, latest: DataFrame, how: str = "left"
+) -> DataFrame:
     """Merge `latest_values` into the rows; an inner join gives only the rows that were updated."""
-    values = {f.name: F.coalesce(F.col(f"new_{f.name}").cast(f.type), f.name) for f in table.attributes}
-    values["applied_updates"] = F.coalesce("applied_updates", F.lit(0))
-    merged = rows.join(latest, table.id, how).withColumns(values)
-    return merged.select(*table.columns, "applied_updates", "last_request_id")
-
-
-def update_rows(table: Table, rows: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The updated table, and each call's status with the row as it stood right after the call.
-
-    Refusals are TOO_LONG, NOT_FOUND and BAD_VALUE, in that order.
-    """
-    given = {
-        f"earlier_{f.name}": F.when(_is_acceptable(table), F.col(f.name).cast(f.type))
-        for f in table.attributes
-    }
-    history = Timeline.fit(calls, [table.id], ["request_id"]).with_preceding(calls, latest=given)
-    stored = rows.select(table.id, F.struct(*(f.name for f in table.attributes)).alias("stored"))
-    is_updated = F.col("status") == "UPDATED"
-    after = [
-        F.when(
-            is_updated,
-            F.coalesce(F.col(f.name).cast(f.type), f"earlier_{f.name}", f"stored.{f.name}"),
-        ).alias(f.name)
+    values = [
+        F.coalesce(F.col(f"new_{f.name}").cast(f.type), f.name).alias(f.name)
         for f in table.attributes
     ]
-    outcomes = materialize(
-        history.join(stored, table.id, "left")
-        .withColumn("status", _update_status(table, F.isnotnull("stored")))
-        .select("request_id", "status", table.id, *after)
-    )
-    final = (
-        outcomes.where(is_updated)
-        .groupBy(table.id)
-        .agg(F.max_by(F.struct(*table.columns), "request_id").alias("final"))
-    )
-    row = F.coalesce("final", F.struct(*table.columns)).alias("row")
-    return rows.join(final, table.id, "left").select(row).select("row.*"), outcomes
+    applied_updates = F.coalesce("applied_updates", F.lit(0)).alias("applied_updates")
+    merged = rows.join(latest, table.id, how)
+    return merged.select(table.id, *values, applied_updates, "last_request_id")
 
 
 def deactivate_customers(customers: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The customers with those named set inactive, and each call's status and resulting row."""
-    named = with_match_flag(customers, calls.select("customer_id").distinct(), "customer_id", "named")
-    remaining = named.withColumn("active", F.expr("active AND NOT named")).drop("named")
+    named = calls.select("customer_id").distinct()
+    deactivated = (
+        with_match_flag(customers, named, "customer_id", "is_named")
+        .withColumn("active", F.col("active") & ~F.col("is_named"))
+        .drop("is_named")
+    )
     outcomes = (
         calls.select("request_id", "customer_id")
         .join(customers.withColumn("active", F.lit(False)), "customer_id", "left")
         .withColumn("status", F.when(F.isnull("active"), "NOT_FOUND").otherwise("DEACTIVATED"))
         .select("request_id", "status", *CUSTOMERS.columns)
     )
-    return remaining, outcomes
+    return deactivated, outcomes
 
 
 def decide_deletes(
@@ -129,15 +141,22 @@ def decide_deletes(
     calls = calls.select("request_id", "call_name", table.id)
     blocking = count_children(blockers, calls, table.id, "blocking_rows")
     targets = _lifetimes(table, rows).join(blocking, table.id, "left")
-    located = join_summary(calls, targets, table.id)
     is_blocked = _exists_at_call() & F.isnotnull("blocking_rows")
+    located = materialize(
+        join_summary(calls, targets, table.id).select(
+            *calls.columns,
+            (_exists_at_call() & ~is_blocked).alias("is_deletable"),
+            F.when(is_blocked, F.col("blocking_rows")).otherwise(0).alias("blocking_rows"),
+        )
+    )
+    effective = first_calls(located, table.id, eligible=F.col("is_deletable"))
     status = (
-        F.when(F.col("is_first"), "DELETED").when(is_blocked, blocked_status).otherwise("NOT_FOUND")
+        F.when(F.col("is_effective"), "DELETED")
+        .when(F.col("blocking_rows") > 0, blocked_status)
+        .otherwise("NOT_FOUND")
     )
-    return with_first_call(located, table.id, _exists_at_call() & ~is_blocked).select(
-        *calls.columns,
-        status.alias("status"),
-        F.when(is_blocked, F.col("blocking_rows")).otherwise(0).alias("blocking_rows"),
+    return with_match_flag(located, effective, "request_id", "is_effective").select(
+        *calls.columns, status.alias("status"), "blocking_rows"
     )
 
 
@@ -147,12 +166,6 @@ def without_deleted(rows: DataFrame, outcomes: DataFrame, key: str) -> DataFrame
     return rows.join(deleted, key, "left_anti").select(*rows.columns)
 
 
-def count_children(children: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
-    """How many children each given parent has. If the parents are few, Spark filters first."""
-    counts = children.groupBy(key).agg(F.count("*").alias(name))
-    return counts.join(parents.select(key).distinct(), key, "left_semi")
-
-
 def maintain_rows(
     table: Table, rows: DataFrame, calls: DataFrame, last_id: int, invoices: DataFrame | None = None
 ) -> Maintained:
@@ -161,60 +174,61 @@ def maintain_rows(
     Ids are never reused, so a row exists for one interval of the log. Creates fix its start,
     deletes its end, and the updates in between fold into one aggregate. No call is replayed.
     """
-    arguments = calls.select("request_id", "call_name", *table.columns)
 
     def calls_to(*actions: str) -> DataFrame:
-        return arguments.where(F.substring_index("call_name", "_", 1).isin(*actions))
+        chosen = calls.where(F.substring_index("call_name", "_", 1).isin(*actions))
+        return chosen.select("request_id", "call_name", *table.columns)
 
     creates, last_id = create_rows(table, calls_to("create"), last_id)
     creates = materialize(creates)
     created = creates.where("status = 'CREATED'").withColumnRenamed("request_id", "created_by")
-    everyone = rows.unionByName(created.drop("status"), allowMissingColumns=True)
-    outcomes, survivors = [creates], everyone
+    everyone = survivors = rows.unionByName(created.drop("status"), allowMissingColumns=True)
+    decided = [creates]
 
     if invoices is not None:
-        deletes = materialize(
-            decide_deletes(table, everyone, calls_to("delete"), invoices, "HAS_INVOICES")
-        )
+        deletes = decide_deletes(table, everyone, calls_to("delete"), invoices, "HAS_INVOICES")
         ends = deletes.where("status = 'DELETED'").selectExpr(table.id, "request_id AS deleted_by")
         survivors = without_deleted(everyone, deletes, table.id)
         everyone = everyone.join(ends, table.id, "left")
-        outcomes.append(deletes)
+        decided.append(deletes)
 
+    updates = materialize(_decide_updates(table, everyone, calls_to("update", "deactivate")))
+    latest = latest_values(table, updates.where("status IN ('UPDATED', 'DEACTIVATED')"))
+    decided.append(updates)
+    return Maintained(
+        rows=overwrite_values(table, survivors, latest).drop("last_request_id"),
+        outcomes=union_all(part.select("request_id", "status", table.id) for part in decided),
+        last_id=last_id,
+    )
+
+
+def _decide_updates(table: Table, rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add the status of each call, after turning deactivations into updates of `active`."""
     is_deactivation = F.col("call_name").startswith("deactivate")
-    as_update = {
+    arguments = {
         f.name: F.when(is_deactivation, 0 if f.name == "active" else None).otherwise(F.col(f.name))
         for f in table.attributes
     }
-    updates = calls_to("update", "deactivate").withColumns(as_update)
-    status = F.when(is_deactivation & _exists_at_call(), "DEACTIVATED").otherwise(
-        _update_status(table, _exists_at_call())
-    )
-    located = join_summary(updates, _lifetimes(table, everyone), table.id)
-    updates = materialize(located.select(*updates.columns, status.alias("status")))
-    applied = updates.where("status IN ('UPDATED', 'DEACTIVATED')")
-    return Maintained(
-        rows=overwrite_values(table, survivors, latest_values(table, applied)).drop("last_request_id"),
-        outcomes=union_all(o.select("request_id", "status", table.id) for o in (*outcomes, updates)),
-        last_id=last_id,
-    )
+    exists = _exists_at_call()
+    status = F.when(is_deactivation & exists, "DEACTIVATED")
+    status = status.otherwise(_update_status(table, exists))
+    located = join_summary(calls.withColumns(arguments), _lifetimes(table, rows), table.id)
+    return located.select(*calls.columns, status.alias("status"))
 
 
 def _lifetimes(table: Table, rows: DataFrame) -> DataFrame:
     """Each id with the calls that create and delete it, where the rows name such calls."""
     bounds = [
-        name if name in rows.columns else F.lit(None).cast("bigint").alias(name)
+        name if name in rows.columns else F.lit(None).cast(ID).alias(name)
         for name in ("created_by", "deleted_by")
     ]
     return rows.select(table.id, F.lit(True).alias("is_known"), *bounds)
 
 
 def _exists_at_call() -> Column:
-    return F.expr(
-        "is_known IS NOT NULL"
-        " AND (created_by IS NULL OR created_by < request_id)"
-        " AND (deleted_by IS NULL OR deleted_by > request_id)"
-    )
+    request_id = F.col("request_id")
+    is_outside = any_of([request_id < F.col("created_by"), request_id > F.col("deleted_by")])
+    return F.isnotnull("is_known") & ~is_outside
 
 
 def _update_status(table: Table, exists: Column) -> Column:
@@ -231,13 +245,8 @@ def _is_acceptable(table: Table) -> Column:
 
 
 def _too_long(table: Table) -> Column:
-    return _any(f"length({f.name}) > {f.max_length}" for f in table.fields if f.max_length)
+    return any_of(F.length(f.name) > f.max_length for f in table.fields if f.max_length)
 
 
 def _bad_value(table: Table) -> Column:
-    return _any(f"NOT ({f.check})" for f in table.fields if f.check)
-
-
-def _any(conditions: Iterable[str]) -> Column:
-    """Whether one of the SQL conditions is true; never null."""
-    return F.expr(f"({' OR '.join(conditions) or 'false'}) IS TRUE")
+    return any_of(~f.check(F.col(f.name)) for f in table.fields if f.check)

@@ -19,11 +19,17 @@ def hourly_counts(
     first time. Every delivery counts as a redelivery, and each unseen request takes one back.
     """
     hour = utc_hour("requested_at").alias("hour_start")
+    is_malformed = F.isnotnull("items_json") & F.isnull("basket")
     checked = with_parsed_json(unseen, "items_json", "basket").select(
-        hour, "customer_id", F.expr("items_json IS NOT NULL AND basket IS NULL").alias("malformed")
+        hour, "customer_id", is_malformed.cast("int").alias("malformed")
     )
-    first_seen = with_match_flag(checked, customers.where("active"), "customer_id", "may_buy").selectExpr(
-        "hour_start", "1 AS requests", "-1 AS redeliveries", "int(malformed)", "int(NOT may_buy) AS barred"
+    checked = with_match_flag(checked, customers.where("active"), "customer_id", "may_buy")
+    first_seen = checked.select(
+        "hour_start",
+        F.lit(1).alias("requests"),
+        F.lit(-1).alias("redeliveries"),
+        "malformed",
+        (~F.col("may_buy")).cast("int").alias("barred"),
     )
     delivered = deliveries.select(hour, F.lit(1).alias("redeliveries"))
     steps = first_seen.unionByName(delivered, allowMissingColumns=True).fillna(0)

@@ -10,8 +10,8 @@ from billwright.schemas import CUSTOMER_SNAPSHOT, EMBEDDED_PHONE, ITEM_SNAPSHOT
 def nest_customers(customers: DataFrame, phones: DataFrame) -> DataFrame:
     """Each customer with their phones embedded, by area code and number; empty if none."""
     phone = F.struct(*(field.name for field in EMBEDDED_PHONE))
-    embedded = phones.groupBy("customer_id").agg(F.sort_array(F.collect_list(phone)).alias("phones"))
-    nested = customers.join(embedded, "customer_id", "left")
+    embedded = F.sort_array(F.collect_list(phone)).alias("phones")
+    nested = customers.join(phones.groupBy("customer_id").agg(embedded), "customer_id", "left")
     return nested.withColumn("phones", F.coalesce("phones", F.array()))
 
 

@@ -1,71 +1,57 @@
-"""Suggesting to each customer products they have not bought yet."""
+"""Suggesting to each customer products they have not bought yet.
+
+The model is a set of rules "who buys this also buys that", learned from the invoices, on top of
+each product's popularity. No customer is scored against the whole catalogue, yet the best products
+under this model are found exactly: one that no rule leads to can only win by its popularity, so it
+is among the first few best sellers that the customer has not bought.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.operators.affinity import products_bought_together
-from billwright.operators.joins import join_summary
+from billwright.operators.joins import having_match, with_match_count
+from billwright.operators.numbering import with_row_numbers
 from billwright.sources.scratch import materialize
 
-# A rule "who buys this also buys that" needs this many shared invoices and this confidence.
+# A rule needs this many shared invoices and this confidence.
 MIN_TOGETHER = 2
 MIN_CONFIDENCE = 0.02
 # Imagined invoices without the companion, which damp the confidence of rarely sold products.
 CONFIDENCE_DAMPING = 10
-# Best sellers fill up short lists: this many of them are offered for each wanted suggestion.
-BEST_SELLERS_PER_SUGGESTION = 3
 
 # Weights are whole millionths, so that their sums do not depend on the order of the rows.
 _WEIGHT_SCALE = 1_000_000
-
-
-def companion_rules(lines: DataFrame) -> DataFrame:
-    """Rules from a `bought_id` to a `product_id`; `weight` is how often the one brings the other."""
-    confidence = F.col("together") / (F.col("invoices") + CONFIDENCE_DAMPING)
-    both_ways = """stack(2, product_a, invoices_a, product_b, product_b, invoices_b, product_a)
-        AS (bought_id, invoices, product_id)"""
-    return (
-        products_bought_together(lines, MIN_TOGETHER)
-        .selectExpr(both_ways, "together")
-        .where(confidence >= MIN_CONFIDENCE)
-        .select("bought_id", "product_id", _weight(confidence))
-    )
+# A customer who has bought very much gets their best sellers from several tasks, this many each.
+_PLACES_PER_ROW = 10_000
 
 
 def recommend_products(
     invoices: DataFrame, lines: DataFrame, products: DataFrame, top: int
 ) -> DataFrame:
-    """Up to `top` catalogue products per invoiced customer, best first by `rank_no`.
+    """The `top` catalogue products for each invoiced customer, best first by `rank_no`.
 
-    A product's `score` adds up the confidence of the rules that lead to it from what the customer
-    has bought, plus, for a best seller, the share of all customers who bought it.
+    A product's `score` is the share of all customers who bought it, plus the confidence of each
+    rule that leads to it from what this customer has bought. Products never sold are not suggested.
     """
-    bought = materialize(
-        lines.join(invoices, "invoice_id").select("customer_id", "product_id").distinct()
-    )
-    rules = materialize(companion_rules(lines).join(products, "product_id", "left_semi"))
-    by_rule = join_summary(bought.toDF("customer_id", "bought_id"), rules, "bought_id", "inner")
-
+    if top < 1:
+        raise ValueError("top must be at least 1")
+    purchases = lines.join(invoices, "invoice_id").select("customer_id", "product_id")
+    bought = materialize(purchases.distinct())
     customers = invoices.select("customer_id").distinct()
-    share = F.col("count") / max(customers.count(), 1)
-    best_sellers = (
-        bought.groupBy("product_id")
-        .count()
-        .join(products, "product_id", "left_semi")
-        .orderBy(F.desc("count"), "product_id")
-        .limit(BEST_SELLERS_PER_SUGGESTION * top)
-        .agg(F.collect_list(F.struct("product_id", _weight(share))))
-    )
-    by_popularity = customers.withColumn("offers", best_sellers.scalar()).select(
-        "customer_id", F.inline("offers")
-    )
+    ranking = best_sellers(bought, products, customers.count())
+
+    rules = materialize(companion_rules(lines).join(ranking.drop("place"), "product_id"))
+    by_rule = bought.withColumnRenamed("product_id", "bought_id").join(rules, "bought_id")
+    by_popularity = _places_worth_offering(customers, bought, top).join(ranking, "place")
 
+    score = (F.max("popularity") + F.coalesce(F.sum("weight"), F.lit(0))) / _WEIGHT_SCALE
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         by_rule.unionByName(by_popularity, allowMissingColumns=True)
         .unionByName(bought.withColumn("owned", F.lit(True)), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg((F.sum("weight") / _WEIGHT_SCALE).alias("score"), F.count("owned").alias("owned"))
+        .agg(score.alias("score"), F.count("owned").alias("owned"))
         .where("owned = 0")
         .withColumn("rank_no", F.row_number().over(best_first))
         .where(F.col("rank_no") <= top)
@@ -73,5 +59,38 @@ def recommend_products(
     )
 
 
+def companion_rules(lines: DataFrame) -> DataFrame:
+    """Rules from a `bought_id` to a `product_id`; `weight` is how often one brings the other."""
+    confidence = F.col("together") / (F.col("invoices") + CONFIDENCE_DAMPING)
+    both_ways = """stack(2, product_a, invoices_a, product_b, product_b, invoices_b, product_a)
+        AS (bought_id, invoices, product_id)"""
+    return (
+        products_bought_together(lines, MIN_TOGETHER)
+        .selectExpr(both_ways, "together")
+        .where(confidence >= MIN_CONFIDENCE)
+        .select("bought_id", "product_id", _weight(confidence).alias("weight"))
+    )
+
+
+def best_sellers(bought: DataFrame, products: DataFrame, customer_count: int) -> DataFrame:
+    """Every sold catalogue product with its `popularity` and its `place` by that, from 1."""
+    buyers = having_match(bought.groupBy("product_id").count(), products, "product_id")
+    popularity = _weight(F.col("count") / max(customer_count, 1))
+    sold = buyers.select("product_id", popularity.alias("popularity"), (-popularity).alias("order"))
+    return with_row_numbers(materialize(sold), ["order", "product_id"], "place").drop("order")
+
+
+def _places_worth_offering(customers: DataFrame, bought: DataFrame, top: int) -> DataFrame:
+    """For each customer, enough places of the ranking to hold `top` products they do not own."""
+    start, last_place = F.col("start"), F.col("owned") + top
+    end = F.least(start + (_PLACES_PER_ROW - 1), last_place)
+    return (
+        with_match_count(customers, bought, "customer_id", "owned")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_place, F.lit(_PLACES_PER_ROW))))
+        .repartition("customer_id", "start")
+        .select("customer_id", F.explode(F.sequence(start, end)).alias("place"))
+    )
+
+
 def _weight(probability: Column) -> Column:
-    return F.round(probability * _WEIGHT_SCALE).cast("bigint").alias("weight")
+    return F.round(probability * _WEIGHT_SCALE).cast("bigint")

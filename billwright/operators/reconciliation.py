@@ -1,39 +1,17 @@
-"""Audits: stored invoices against the billing rules, and the two stores against each other."""
+"""Where the relational tables and their document copy disagree, and why."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billwright.functions.arrays import distinct_elements, unnest
+from billwright.functions.conditions import names_of_true
 from billwright.functions.dates import utc_day
-from billwright.functions.money import STANDARD_TARIFF, Tariff, line_subtotal, or_zero
-from billwright.operators.doc_reports import sold_items
-from billwright.schemas import AMOUNT, AMOUNT_SUM
+from billwright.functions.money import or_zero
+from billwright.schemas import AMOUNT_SUM
 
 _LINE_VALUES = ["line_no", "product_id", "quantity", "unit_price", "discount_pct", "subtotal"]
 
 
-def audit_invoices(
-    invoices: DataFrame, lines: DataFrame, tariff: Tariff = STANDARD_TARIFF
-) -> DataFrame:
-    """One row per stored amount that is not what the rules make of the stored values it rests on.
-
-    One wrong value is therefore reported once, not again in every total above it.
-    """
-    quantity, net_total = F.col("quantity"), F.col("net_total")
-    on_lines = _deviations(
-        lines,
-        discount_pct=tariff.discount_pct(quantity),
-        subtotal=line_subtotal(quantity, F.col("unit_price"), F.col("discount_pct")),
-    )
-    sums = lines.groupBy("invoice_id").agg(F.sum("subtotal").alias("line_sum"))
-    on_headers = _deviations(
-        invoices.join(sums, "invoice_id", "left").withColumn("line_no", F.lit(None).cast("int")),
-        net_total=or_zero("line_sum"),
-        vat=tariff.vat(net_total),
-        gross_total=net_total + F.col("vat"),
-    )
-    return on_lines.unionByName(on_headers)
-
-
 def reconcile_invoice_stores(
     invoices: DataFrame, lines: DataFrame, invoice_docs: DataFrame
 ) -> DataFrame:
@@ -42,7 +20,7 @@ def reconcile_invoice_stores(
     The differences are ONLY_IN_TABLES, ONLY_IN_DOCUMENTS, DATE, CUSTOMER, TOTALS and LINES. Lines
     and items are compared by netting them against each other, so no invoice is gathered whole.
     """
-    items = sold_items(invoice_docs, ["invoice_id"], _LINE_VALUES)
+    items = unnest(invoice_docs, "items", _LINE_VALUES, carried=["invoice_id"])
     unbalanced = (
         lines.withColumn("side", F.lit(1))
         .unionByName(items.withColumn("side", F.lit(-1)))
@@ -52,25 +30,25 @@ def reconcile_invoice_stores(
         .groupBy("invoice_id")
         .agg(F.lit(True).alias("lines_differ"))
     )
+
     totals = F.struct("net_total", "vat", "gross_total").alias("totals")
-    rows = invoices.select("invoice_id", F.struct("invoice_date", "customer_id", totals).alias("row"))
-    day = utc_day("invoice_date").alias("day")
-    docs = invoice_docs.select("invoice_id", F.struct(day, "customer.customer_id", totals).alias("doc"))
-    conditions = {
-        "ONLY_IN_TABLES": "doc IS NULL",
-        "ONLY_IN_DOCUMENTS": "row IS NULL",
-        "DATE": "row.invoice_date != doc.day",
-        "CUSTOMER": "in_both AND row.customer_id IS DISTINCT FROM doc.customer_id",
-        "TOTALS": "row.totals != doc.totals",
-        "LINES": "in_both AND lines_differ",
+    in_table = F.struct(F.col("invoice_date").alias("day"), "customer_id", totals)
+    in_document = F.struct(utc_day("invoice_date").alias("day"), "customer.customer_id", totals)
+    row, doc = F.col("row"), F.col("doc")
+    in_both = row.isNotNull() & doc.isNotNull()
+    differences = {
+        "ONLY_IN_TABLES": doc.isNull(),
+        "ONLY_IN_DOCUMENTS": row.isNull(),
+        "DATE": row["day"] != doc["day"],
+        "CUSTOMER": in_both & ~row["customer_id"].eqNullSafe(doc["customer_id"]),
+        "TOTALS": row["totals"] != doc["totals"],
+        "LINES": in_both & F.col("lines_differ"),
     }
-    differences = F.array(*(F.when(F.expr(test), name) for name, test in conditions.items()))
     return (
-        rows.join(unbalanced, "invoice_id", "left")
-        .join(docs, "invoice_id", "full")
-        .withColumn("in_both", F.isnotnull("row") & F.isnotnull("doc"))
-        .select("invoice_id", F.explode(differences).alias("difference"))
-        .where(F.isnotnull("difference"))
+        invoices.select("invoice_id", in_table.alias("row"))
+        .join(unbalanced, "invoice_id", "left")
+        .join(invoice_docs.select("invoice_id", in_document.alias("doc")), "invoice_id", "full")
+        .select("invoice_id", F.explode(names_of_true(differences)).alias("difference"))
     )
 
 
@@ -82,12 +60,14 @@ def compare_customer_spend(invoices: DataFrame, invoice_docs: DataFrame) -> Data
         F.col("gross_total").alias("table_spend"),
         F.when(F.isnull("is_published"), F.col("gross_total")).alias("unpublished"),
     )
-    per_name = invoice_docs.groupBy(
-        "customer.customer_id", "customer.first_name", "customer.last_name"
-    ).agg(F.sum("gross_total").alias("doc_spend"))
+    per_name = (
+        invoice_docs.groupBy("customer.customer_id", "customer.first_name", "customer.last_name")
+        .agg(F.sum("gross_total").alias("doc_spend"))
+        .select("customer_id", "doc_spend")
+    )
     amounts = ["table_spend", "doc_spend", "unpublished"]
     return (
-        in_tables.unionByName(per_name.select("customer_id", "doc_spend"), allowMissingColumns=True)
+        in_tables.unionByName(per_name, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             *(or_zero(F.sum(name)).alias(name) for name in amounts),
@@ -104,42 +84,26 @@ def snapshot_drift(invoice_docs: DataFrame, products: DataFrame) -> DataFrame:
     Items are made distinct within their document and then summed up per snapshot, so the catalogue
     is joined to one row per snapshot instead of one per sale.
     """
-    snapshot = ["product_id", "brand", "product_name"]
+    snapshot = ["product_id", "sold_brand", "sold_name"]
     sold = (
-        invoice_docs.select(utc_day("invoice_date").alias("day"), *(f"items.{f}" for f in snapshot))
-        .select("day", F.inline(_distinct_elements(F.arrays_zip(*snapshot))))
-        .toDF("day", "product_id", "sold_brand", "sold_name")
-        .groupBy("product_id", "sold_brand", "sold_name")
+        invoice_docs.select(
+            utc_day("invoice_date").alias("day"),
+            F.col("items.product_id"),
+            F.col("items.brand").alias("sold_brand"),
+            F.col("items.product_name").alias("sold_name"),
+        )
+        .select("day", F.inline(distinct_elements(F.arrays_zip(*snapshot))))
+        .groupBy(*snapshot)
         .agg(
             F.count("*").alias("invoice_count"),
             F.min("day").alias("first_sold"),
             F.max("day").alias("last_sold"),
         )
     )
-    current = products.select(*snapshot).toDF("product_id", "current_brand", "current_name")
+    current = ["current_brand", "current_name"]
+    catalogue = products.select("product_id", "brand", "product_name").toDF("product_id", *current)
     return (
-        sold.join(current, "product_id")
-        .where("sold_brand IS DISTINCT FROM current_brand OR sold_name IS DISTINCT FROM current_name")
-        .select(*sold.columns[:3], "current_brand", "current_name", *sold.columns[3:])
+        sold.join(catalogue, "product_id")
+        .where("NOT (sold_brand <=> current_brand AND sold_name <=> current_name)")
+        .select(*snapshot, *current, "invoice_count", "first_sold", "last_sold")
     )
-
-
-def _distinct_elements(structs: Column) -> Column:
-    """Like `array_distinct`, which for structs compares every pair, but by sorting."""
-
-    def first_of_each_run(ordered: Column) -> Column:
-        return F.filter(ordered, lambda value, place: ~value.eqNullSafe(F.get(ordered, place - 1)))
-
-    return F.flatten(F.transform(F.array(F.sort_array(structs)), first_of_each_run))
-
-
-def _deviations(rows: DataFrame, **expected: Column) -> DataFrame:
-    def comparison(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).cast(AMOUNT).alias("stored_value"),
-            expected[name].cast(AMOUNT_SUM).alias("expected_value"),
-        )
-
-    compared = rows.select("invoice_id", "line_no", F.inline(F.array(*map(comparison, expected))))
-    return compared.where("stored_value != expected_value")

@@ -1,181 +1,147 @@
 """Renumbering customers, products and invoices, with their dependent rows following along.
 
 Calls count one by one in request order: a row may move several times, and a freed id may be taken
-later. Parallel passes settle every call whose two ids no earlier open call can change. The calls
-that wait for one another are replayed in order, no more than the task row limit at a time.
+later. The log is cut into slices that are replayed side by side, each from an assumption about who
+holds its ids when it starts. At first that is the stored state. After each pass the assumptions are
+corrected from what the earlier slices left behind, and once none changes, the result is exactly the
+sequential one.
 
-An open call knows the stored id of the row at its old id (`mover`) and at its target (`blocker`).
-If it cannot move anything it has no `target_id`, and gets `if_found` provided its row exists.
+A wrong assumption misleads only the calls that depend on it, so few passes are needed, and never
+more than there are slices. A slice follows the order of the calls, so a hot id is spread over all.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billwright.operators.joins import join_summary, union_all
-from billwright.operators.maintenance import count_children
-from billwright.operators.sequences import task_horizon
-from billwright.schemas import CHILDREN, CUSTOMERS, INVOICES, PRODUCTS, Table
+from billwright.functions.conditions import choose
+from billwright.operators.joins import count_children, join_summary, union_all
+from billwright.operators.slices import SLICE, Slices
+from billwright.schemas import CHILDREN, CUSTOMERS, ID, INVOICES, PRODUCTS, TEXT, Table
 from billwright.sources.scratch import materialize
 
 REKEY_CALLS = {"rekey_customer": CUSTOMERS, "rekey_product": PRODUCTS, "rekey_invoice": INVOICES}
 
 
-def cascade_key_updates(
-    tables: Mapping[Table, DataFrame], calls: DataFrame
-) -> tuple[dict[Table, DataFrame], DataFrame]:
-    """The five tables with their final ids, and the outcome of each call.
-
-    The status is NOT_FOUND, MISSING_VALUE, KEY_IN_USE or REKEYED. For REKEYED, `stored_id` is the
-    row's id before all calls and `child_rows` the number of rows that follow it.
-    """
-
-    def argument(prefix: str) -> Column:
-        return F.coalesce(
-            *(F.when(_is(call), F.col(prefix + table.id)) for call, table in REKEY_CALLS.items())
-        )
-
-    moves = calls.select(
-        "request_id", "call_name", argument("").alias("old_id"), argument("new_").alias("new_id")
-    )
+def decide_rekeys(tables: Mapping[Table, DataFrame], calls: DataFrame) -> DataFrame:
+    """Each rekey call's `old_id` and `new_id`, decided as `decide_moves` describes."""
+    old_id = choose("call_name", {call: F.col(t.id) for call, t in REKEY_CALLS.items()})
+    new_id = choose("call_name", {call: F.col(f"new_{t.id}") for call, t in REKEY_CALLS.items()})
+    moves = calls.select("request_id", "call_name", old_id.alias("old_id"), new_id.alias("new_id"))
     stored_ids = union_all(
         tables[table].select(F.lit(call).alias("call_name"), F.col(table.id).alias("id"))
         for call, table in REKEY_CALLS.items()
     )
-    decided = materialize(decide_moves(moves, stored_ids))
-
-    renumbered, child_counts = dict(tables), []
-    for call, parent in REKEY_CALLS.items():
-        done = decided.where(_is(call) & F.isnotnull("stored_id"))
-        done = done.withColumnRenamed("stored_id", parent.id)
-        final = done.groupBy(parent.id).agg(F.max_by("new_id", "request_id").alias("final_id"))
-        for table in (parent, *CHILDREN[parent]):
-            renumbered[table] = (
-                join_summary(renumbered[table], final, parent.id)
-                .withColumn(parent.id, F.coalesce("final_id", parent.id))
-                .select(*table.columns)
-            )
-        children = union_all(tables[child].select(parent.id) for child in CHILDREN[parent])
-        counts = count_children(children, done, parent.id, "children")
-        child_counts.append(counts.toDF("stored_id", "children").withColumn("call_name", F.lit(call)))
-
-    child_rows = F.when(F.isnotnull("stored_id"), F.coalesce("children", F.lit(0)))
-    outcomes = join_summary(decided, union_all(child_counts), ["call_name", "stored_id"])
-    return renumbered, outcomes.select(*decided.columns, child_rows.alias("child_rows"))
+    return decide_moves(moves, stored_ids)
 
 
 def decide_moves(moves: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Add `status` and `stored_id` to moves from `old_id` to `new_id` among each call's ids."""
-    no_row = F.lit(None).cast("bigint")
-    waiting = moves.withColumns(
-        {
-            "target_id": F.nullif("new_id", "old_id"),
-            "if_found": F.when(F.isnull("new_id"), "MISSING_VALUE").otherwise("REKEYED"),
-            "mover": no_row,
-            "blocker": no_row,
-            "status": F.lit(None).cast("string"),
-        }
+    """Add a `status` to moves from `old_id` to `new_id`. Each `call_name` has ids of its own.
+
+    The status is NOT_FOUND, MISSING_VALUE, KEY_IN_USE or REKEYED. For REKEYED, `stored_id` is the
+    id that the moved row had before all calls.
+    """
+    moves = materialize(moves)
+    slices = Slices.of_requests(moves)
+    moves = slices.assign(moves)
+    named = moves.select("call_name", F.explode(F.array("old_id", "new_id")).alias("id"), SLICE)
+    assumed = stored_ids.join(named.distinct(), ["call_name", "id"]).withColumns(
+        {"stored_occupant": F.col("id"), "occupant": F.col("id")}
     )
-    waiting = materialize(_with_occupants(waiting, stored_ids.withColumn("occupant", F.col("id"))))
-    settled = []
-
-    def carry_forward(calls: DataFrame) -> DataFrame:
-        calls = materialize(calls)
-        settled.append(calls.where(F.isnotnull("status")))
-        return materialize(_with_occupants(calls.where(F.isnull("status")), _occupants_after(calls)))
-
-    while True:
-        waiting = carry_forward(_settle_independent(waiting))
-        horizon = task_horizon(waiting)
-        if horizon is None:
+    replayed = materialize(_replay_side_by_side(moves, assumed))
+    for _ in range(slices.count - 1):
+        assumed = materialize(_correct_assumptions(assumed, replayed))
+        if assumed.where("was_wrong").isEmpty():
             break
-        is_early = F.col("request_id") <= horizon
-        waiting = carry_forward(_replay(waiting.where(is_early)).union(waiting.where(~is_early)))
-
-    stored_id = F.when(F.col("status") == "REKEYED", F.col("mover")).alias("stored_id")
-    return union_all([*settled, _replay(waiting)]).select(*moves.columns, "status", stored_id)
+        replayed = materialize(_replay_side_by_side(moves, assumed))
+    return replayed.drop(SLICE)
 
 
-def _is(call_name: str) -> Column:
-    return F.col("call_name") == call_name
+def renumber(tables: Mapping[Table, DataFrame], decided: DataFrame) -> dict[Table, DataFrame]:
+    """The five tables with the final ids in parents and children."""
+    renumbered = dict(tables)
+    for call, parent in REKEY_CALLS.items():
+        final_id = F.max_by("new_id", "request_id").alias("final_id")
+        final_ids = _moved_rows(decided, call).groupBy(parent.id).agg(final_id)
+        for table in (parent, *CHILDREN[parent]):
+            renumbered[table] = (
+                join_summary(renumbered[table], final_ids, parent.id)
+                .withColumn(parent.id, F.coalesce("final_id", parent.id))
+                .select(*table.columns)
+            )
+    return renumbered
 
 
-def _with_occupants(calls: DataFrame, occupants: DataFrame) -> DataFrame:
-    """Update `mover` and `blocker` for the ids that have a new occupant, or none any more."""
-    updated = calls
-    for id_column, role in (("old_id", "mover"), ("target_id", "blocker")):
-        news = occupants.selectExpr("call_name", f"id AS {id_column}", "struct(occupant) AS news")
-        updated = (
-            join_summary(updated, news, ["call_name", id_column])
-            .withColumn(role, F.nvl2("news", "news.occupant", role))
-            .select(*calls.columns)
-        )
-    return updated
+def with_child_rows(tables: Mapping[Table, DataFrame], decided: DataFrame) -> DataFrame:
+    """Add `child_rows` to the decided calls: how many rows follow the row that a call moves."""
 
+    def counts_for(call: str, parent: Table) -> DataFrame:
+        children = union_all(tables[child].select(parent.id) for child in CHILDREN[parent])
+        counts = count_children(children, _moved_rows(decided, call), parent.id, "children")
+        return counts.withColumnRenamed(parent.id, "stored_id").withColumn("call_name", F.lit(call))
 
-def _occupants_after(calls: DataFrame) -> DataFrame:
-    """The last occupant of each id that the settled calls moved a row from or to."""
-    return (
-        calls.where("status = 'REKEYED' AND target_id IS NOT NULL")
-        .selectExpr(
-            "call_name", "request_id", "stack(2, target_id, mover, old_id, NULL) AS (id, occupant)"
-        )
-        .groupBy("call_name", "id")
-        .agg(F.max_by("occupant", "request_id").alias("occupant"))
+    counts = union_all(counts_for(call, parent) for call, parent in REKEY_CALLS.items())
+    child_rows = F.when(F.isnotnull("stored_id"), F.coalesce("children", F.lit(0)))
+    counted = join_summary(decided, counts, ["call_name", "stored_id"])
+    return counted.select(*decided.columns, child_rows.alias("child_rows"))
+
+
+def _moved_rows(decided: DataFrame, call: str) -> DataFrame:
+    moved = decided.where((F.col("call_name") == call) & (F.col("status") == "REKEYED"))
+    return moved.withColumnRenamed("stored_id", REKEY_CALLS[call].id)
+
+
+def _replay_side_by_side(moves: DataFrame, assumed: DataFrame) -> DataFrame:
+    """Replay each slice from its assumed `occupant` of each id: the stored id of the row there."""
+
+    def replay(piece: pa.Table, opening: pa.Table) -> pa.Table:
+        occupants = {(row["call_name"], row["id"]): row["occupant"] for row in opening.to_pylist()}
+        calls = piece.sort_by("request_id").to_pylist()
+        for call in calls:
+            old, new = (call["call_name"], call["old_id"]), (call["call_name"], call["new_id"])
+            if old not in occupants:
+                call["status"] = "NOT_FOUND"
+            elif call["new_id"] is None:
+                call["status"] = "MISSING_VALUE"
+            elif new != old and new in occupants:
+                call["status"] = "KEY_IN_USE"
+            else:
+                call["status"] = "REKEYED"
+                call["stored_id"] = occupants[new] = occupants.pop(old)
+        return pa.Table.from_pylist(calls, piece.schema)
+
+    undecided = moves.withColumns(
+        {"status": F.lit(None).cast(TEXT), "stored_id": F.lit(None).cast(ID)}
     )
-
-
-def _settle_independent(calls: DataFrame) -> DataFrame:
-    """Settle the calls that see their ids as they are now.
-
-    A used id keeps its row until the first open call that could move the row away, and a free id
-    stays free until the first that could move a row in.
-    """
-    could_change = F.array(
-        F.when(F.isnotnull("mover"), F.col("old_id")), F.when(F.isnull("blocker"), F.col("target_id"))
+    # Both sides descend from the moves. Renaming gives this one columns of its own.
+    occupied = assumed.where(F.isnotnull("occupant")).toDF(*assumed.columns)
+    slices = undecided.groupBy(SLICE).cogroup(occupied.groupBy(SLICE))
+    return slices.applyInArrow(replay, undecided.schema)
+
+
+def _correct_assumptions(assumed: DataFrame, replayed: DataFrame) -> DataFrame:
+    """For each slice and id that it names, the occupant that the earlier slices left there."""
+    has_moved = (F.col("status") == "REKEYED") & (F.col("old_id") != F.col("new_id"))
+    effects = replayed.select(
+        "call_name",
+        SLICE,
+        F.when(has_moved, F.col("request_id")).alias("moved_by"),
+        F.expr("stack(2, new_id, stored_id, old_id, NULL) AS (id, left_there)"),
     )
-    stable = (
-        calls.where(F.isnotnull("target_id"))
-        .select("call_name", "request_id", F.explode(could_change).alias("id"))
-        .groupBy("call_name", "id")
-        .agg(F.min("request_id"))
+    earlier = Window.partitionBy("call_name", "id").orderBy(SLICE)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    occupant = F.nvl2("last_move", "last_move.left_there", "stored_occupant")
+    return (
+        effects.unionByName(assumed, allowMissingColumns=True)
+        .groupBy("call_name", "id", SLICE)
+        .agg(
+            F.max_by(F.struct("left_there"), "moved_by").alias("last_move"),
+            F.max("stored_occupant").alias("stored_occupant"),
+            F.max("occupant").alias("occupant"),
+        )
+        .withColumn("last_move", F.last("last_move", ignorenulls=True).over(earlier))
+        .withColumns({"occupant": occupant, "was_wrong": ~occupant.eqNullSafe(F.col("occupant"))})
+        .drop("last_move")
     )
-    timed = calls
-    for id_column in ("old_id", "target_id"):
-        until = stable.toDF("call_name", id_column, f"{id_column}_until")
-        timed = join_summary(timed, until, ["call_name", id_column])
-
-    sees_old = F.expr("request_id <= coalesce(old_id_until, request_id)")
-    sees_target = F.expr("request_id <= coalesce(target_id_until, request_id)")
-    is_blocked = sees_target & F.isnotnull("blocker")
-    if_found = F.when(is_blocked, "KEY_IN_USE").otherwise(F.col("if_found"))
-    status = F.when(sees_old & F.isnull("mover"), "NOT_FOUND").when(sees_old & sees_target, if_found)
-    target_id = F.when(~is_blocked, F.col("target_id"))
-    decided = timed.withColumns({"status": status, "if_found": if_found, "target_id": target_id})
-    return decided.select(*calls.columns)
-
-
-def _replay(calls: DataFrame) -> DataFrame:
-    """Settle the earliest open calls one at a time. The caller bounds their number."""
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        occupants: dict[tuple[str, int], int | None] = {}
-        for batch in batches:
-            settled = batch.to_pylist()
-            for call in settled:
-                old, target = ((call["call_name"], call[name]) for name in ("old_id", "target_id"))
-                call["mover"] = occupants.get(old, call["mover"])
-                if call["mover"] is None:
-                    call["status"] = "NOT_FOUND"
-                elif call["target_id"] is None:
-                    call["status"] = call["if_found"]
-                elif occupants.get(target, call["blocker"]) is not None:
-                    call["status"] = "KEY_IN_USE"
-                else:
-                    call["status"] = "REKEYED"
-                    occupants[old], occupants[target] = None, call["mover"]
-            yield pa.RecordBatch.from_pylist(settled, batch.schema)
-
-    return calls.repartition(1).sortWithinPartitions("request_id").mapInArrow(replay, calls.schema)

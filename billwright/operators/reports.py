@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from billwright.functions.money import or_zero
 from billwright.functions.text import collated
-from billwright.operators.joins import having_match, lacking_match
-from billwright.operators.sequences import with_row_numbers
+from billwright.operators.joins import having_match, lacking_match, with_match_count
+from billwright.operators.numbering import with_row_numbers
 
 
 def customers_with_phones(customers: DataFrame, phones: DataFrame) -> DataFrame:
@@ -40,10 +40,7 @@ def customers_without_invoices(customers: DataFrame, invoices: DataFrame) -> Dat
 
 
 def invoice_counts(customers: DataFrame, invoices: DataFrame) -> DataFrame:
-    counts = invoices.groupBy("customer_id").count()
-    return customers.join(counts, "customer_id", "left").select(
-        *customers.columns, F.coalesce("count", F.lit(0)).alias("invoice_count")
-    )
+    return with_match_count(customers, invoices, "customer_id", "invoice_count")
 
 
 def invoices_by_name(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billwright.functions.dates import month_of, utc_day
 from billwright.functions.text import collated
 from billwright.operators.joins import forget_partitioning, join_summary
-from billwright.operators.sequences import Timeline
+from billwright.operators.timeline import Timeline
 from billwright.schemas import AMOUNT_SUM
 from billwright.sources.scratch import materialize
 
@@ -17,20 +17,28 @@ QUANTILE_ACCURACY = 10_000
 
 
 def vat_ledger(invoices: DataFrame) -> DataFrame:
-    """Stored totals and exact customer counts per DAY, MONTH and YEAR, and for ALL invoices."""
-    amounts = ["net_total", "vat", "gross_total"]
+    """Stored totals and exact customer counts per DAY, MONTH and YEAR, and for ALL invoices.
+
+    The amounts add up from one row per day. Only the customer ids go through a large shuffle.
+    """
+    period = ["period_kind", "period_start"]
     periods = """stack(4,
         'DAY', invoice_date,
         'MONTH', trunc(invoice_date, 'month'),
         'YEAR', trunc(invoice_date, 'year'),
         'ALL', NULL) AS (period_kind, period_start)"""
+    amounts = ["net_total", "vat", "gross_total"]
+    sums = [F.sum(name).cast(AMOUNT_SUM).alias(name) for name in amounts]
+    daily = invoices.groupBy("invoice_date").agg(F.count("*").alias("invoice_count"), *sums)
+    buyers = invoices.selectExpr(periods, "customer_id").distinct()
     return (
-        invoices.selectExpr(periods, "customer_id", *amounts)
-        .groupBy("period_kind", "period_start")
+        daily.selectExpr(periods, "invoice_count", *amounts)
+        .unionByName(buyers, allowMissingColumns=True)
+        .groupBy(*period)
         .agg(
-            F.count("*").alias("invoice_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            *(F.sum(name).alias(name) for name in amounts),
+            F.sum("invoice_count").alias("invoice_count"),
+            F.count("customer_id").alias("customer_count"),
+            *sums,
         )
     )
 
@@ -78,14 +86,15 @@ def top_products_per_brand(lines: DataFrame, products: DataFrame, top: int) -> D
         sold.withColumn("rank_no", F.row_number().over(by_revenue))
         .where(F.col("rank_no") <= top)
         .join(totals, "brand")
-        .select("brand", "rank_no", "product_id", "product_name", "net_revenue", share.alias("revenue_share"))
+        .withColumn("revenue_share", share)
+        .select("brand", "rank_no", "product_id", "product_name", "net_revenue", "revenue_share")
     )
 
 
 def customer_statements(invoices: DataFrame) -> DataFrame:
     """Each customer's invoices in date order, with running spend and the days between them."""
     entries = invoices.select("invoice_id", "customer_id", "invoice_date", "gross_total")
-    history = Timeline.fit(entries, ["customer_id"], ["invoice_date", "invoice_id"]).with_preceding(
+    history = Timeline.fit(entries, "customer_id", ["invoice_date", "invoice_id"]).with_preceding(
         entries,
         sums={"earlier_entries": F.lit(1), "earlier_total": F.col("gross_total")},
         latest={"previous_date": F.col("invoice_date")},
@@ -105,9 +114,10 @@ def price_history(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     Each spell is then the stretch between two neighbouring marks.
     """
     order = ["invoice_date", "invoice_id", "line_no"]
-    sales = materialize(lines.join(invoices, "invoice_id").select("product_id", *order, "unit_price"))
+    dated = lines.join(invoices, "invoice_id")
+    sales = materialize(dated.select("product_id", *order, "unit_price"))
     starts = (
-        Timeline.fit(sales, ["product_id"], order)
+        Timeline.fit(sales, "product_id", order)
         .with_preceding(
             sales,
             sums={"sales_before": F.lit(1)},
@@ -122,7 +132,7 @@ def price_history(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     marks = materialize(starts.unionByName(ends, allowMissingColumns=True))
     start = F.struct("unit_price", "previous_price", "invoice_date", "sales_before")
     return (
-        Timeline.fit(marks, ["product_id"], ["sales_before"])
+        Timeline.fit(marks, "product_id", ["sales_before"])
         .with_preceding(marks, sums={"spell_no": F.lit(1)}, latest={"start": start})
         .where("spell_no > 0")
         .selectExpr(

@@ -39,7 +39,10 @@ def segment_customers(invoices: DataFrame, segments: int, seed: int = 0) -> Data
     if count == 0:
         return profiles.withColumn("segment_no", F.lit(1))
 
-    point = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scales)]
+    point = [
+        (log - mean) / deviation if deviation else F.lit(0.0)
+        for log, (mean, deviation) in zip(logs, scales)
+    ]
     placed = profiles.withColumn("point", F.array(*point))
     centres = _fit_centres(placed, count, segments, seed)
     return placed.select(*profiles.columns, _nearest(centres).alias("segment_no"))

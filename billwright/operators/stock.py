@@ -5,81 +5,63 @@ one running sum gives wrong answers: with 10 in stock, requests for 8, 5 and 2 g
 The result here is exactly that of serving the requests one by one:
 
 1. A product with enough stock for all its demand refuses nobody, so its claims are dropped.
-2. Parallel passes refuse each open request that is short even if all open requests before it fail,
-   and accept each that fits even if all of them succeed.
-3. Each pass also serves the earliest open claims in order, up to the task row limit. That cuts
-   through long chains of dependent requests, and it finishes the work once few claims are left.
-
-`orders` have a unique `request_id` and `lines`, an array of structs with `product_id` (each once),
-`quantity` and the product's opening `stock`.
+2. The remaining claims are cut into slices of consecutive requests, which are served side by side.
+   A slice cannot know what earlier slices take, but a running sum over their totals gives the most
+   that they could. It accepts the requests that fit even then, refuses those that are short even
+   if nothing is taken, and leaves the rest open.
+3. The open claims are charged with what was accepted before them, cut again and served again.
+
+The first slice has no doubts, so every pass makes progress, and the slices merge as the open claims
+dwindle. They follow the order of the requests, so a hot product is spread over all of them.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
 from decimal import Decimal
+from itertools import groupby
+from operator import attrgetter
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billwright.operators.joins import join_summary, union_all, with_match_flag
-from billwright.operators.sequences import Timeline, task_horizon
+from billwright.operators.joins import union_all, with_match_flag
+from billwright.operators.slices import SLICE, Slices
 from billwright.sources.scratch import materialize
 
 # Stock is counted in whole units. A quantity up to this would take none, so it cannot be sold.
 HALF_UNIT = Decimal("0.50")
 
 
-def units_taken(quantity: Column) -> Column:
+def units_taken(quantity: str) -> Column:
     """The units by which a sale lowers the stock: 1.50 takes one unit and 1.51 two."""
-    return F.ceil(quantity - F.lit(HALF_UNIT)).cast("bigint")
+    return F.ceil(F.col(quantity) - F.lit(HALF_UNIT)).cast("bigint")
 
 
-def allocate_stock(orders: DataFrame, takes_stock: Column | None = None) -> DataFrame:
-    """Add `accepted`: whether all lines fit what earlier accepted orders have left.
+def find_shortages(lines: DataFrame, takes_stock: Column | None = None) -> DataFrame:
+    """The `request_id` of each refused request, with the lowest product that did not fit.
 
-    An order for which `takes_stock` is false gets its answer but leaves the stock as it is.
+    `lines` have one row per `request_id` and `product_id`, with a positive `quantity` and the
+    product's opening `stock`. A request for which `takes_stock` is false gets its answer but leaves
+    the stock as it is.
     """
-    cannot_fit = F.exists(
-        F.arrays_zip("lines.quantity", "lines.stock"),
-        lambda line: ~_fits(line["quantity"], line["stock"]),
-    )
-    claims = _claims(orders.where(~cannot_fit), F.lit(True) if takes_stock is None else takes_stock)
-    scarce = (
-        claims.groupBy("product_id")
-        .agg((F.sum("needed") > F.max("available")).alias("is_scarce"))
-        .where("is_scarce")
-    )
-    contested = materialize(join_summary(claims, scarce, "product_id", "left_semi"))
-    refused = materialize(orders.where(cannot_fit).select("request_id").union(_refusals(contested)))
-    flagged = with_match_flag(orders, refused, "request_id", "is_refused")
-    return flagged.withColumn("accepted", ~F.col("is_refused")).drop("is_refused")
-
-
-def with_short_product(allocated: DataFrame) -> DataFrame:
-    """Add `short_product_id` to allocated orders: the lowest product that did not fit, if any."""
-    quantity, accepted = F.col("quantity"), F.col("accepted")
-    lines = _order_lines(allocated, "accepted").withColumn(
-        "units", F.when(accepted, units_taken(quantity)).otherwise(0)
-    )
-    closing_stock = F.max("stock") - F.sum("units")
-    ever_short = (F.min(quantity) <= HALF_UNIT) | (F.max(F.when(~accepted, quantity)) > closing_stock)
-    suspects = lines.groupBy("product_id").agg(ever_short.alias("ever_short")).where("ever_short")
-    lines = materialize(join_summary(lines, suspects, "product_id", "left_semi"))
-    shortages = (
-        Timeline.fit(lines, ["product_id"], ["request_id"])
-        .with_preceding(lines, sums={"sold": F.col("units")})
-        .where(~_fits(quantity, F.col("stock") - F.col("sold")))
-        .groupBy("request_id")
-        .agg(F.min("product_id").alias("short_product_id"))
-    )
-    return allocated.join(shortages, "request_id", "left")
+    claims = _claims(lines, F.lit(True) if takes_stock is None else takes_stock)
+    claims = undecided = materialize(_contested(claims))
+    passes = []
+    while True:
+        slices = Slices.of_requests(undecided)
+        served = materialize(_serve_side_by_side(claims, slices))
+        passes.append(served)
+        if slices.count == 1:
+            break
+        undecided = served.where("verdict = 'OPEN'")
+        claims = _charge_accepted(undecided, served).select(*claims.columns)
+    refused = union_all(passes).where("verdict = 'SHORT'")
+    return refused.select("request_id", F.col("product_id").alias("short_product_id"))
 
 
 def decrement_stock(products: DataFrame, sold_lines: DataFrame) -> DataFrame:
     """The products with `stock` lowered by the sold lines, and the `units_sold` of each."""
-    sold = sold_lines.groupBy("product_id").agg(
-        F.sum(units_taken(F.col("quantity"))).alias("units_sold")
-    )
+    sold = sold_lines.groupBy("product_id").agg(F.sum(units_taken("quantity")).alias("units_sold"))
     return (
         products.join(sold, "product_id", "left")
         .withColumn("units_sold", F.coalesce("units_sold", F.lit(0)))
@@ -87,89 +69,86 @@ def decrement_stock(products: DataFrame, sold_lines: DataFrame) -> DataFrame:
     )
 
 
-def _fits(quantity: Column, stock: Column) -> Column:
-    return (quantity > HALF_UNIT) & (quantity <= stock)
+def _claims(lines: DataFrame, takes_stock: Column) -> DataFrame:
+    """The lines in whole units: how many are `needed` in stock, and the `units` a sale takes.
 
-
-def _order_lines(orders: DataFrame, *carried: Column | str) -> DataFrame:
-    fields = ["product_id", "quantity", "stock"]
-    arrays = orders.select("request_id", *carried, *(f"lines.{name}" for name in fields))
-    return arrays.select(*arrays.columns[: -len(fields)], F.inline(F.arrays_zip(*fields)))
-
-
-def _claims(orders: DataFrame, takes_stock: Column) -> DataFrame:
-    """One row per line, in whole units: `needed` to be in stock, `units` taken if accepted.
-
-    `available` is the opening stock less what earlier orders are known to have taken.
+    `available` is the opening stock less what earlier requests are known to have taken.
     """
-    return _order_lines(orders, takes_stock.alias("takes_stock")).select(
+    is_sellable = F.col("quantity") > HALF_UNIT
+    return lines.select(
         "request_id",
         "product_id",
         F.ceil("quantity").cast("bigint").alias("needed"),
-        F.when(F.col("takes_stock"), units_taken(F.col("quantity"))).otherwise(0).alias("units"),
-        F.col("stock").cast("bigint").alias("available"),
+        F.when(takes_stock, units_taken("quantity")).otherwise(0).alias("units"),
+        F.when(is_sellable, F.col("stock")).otherwise(0).cast("bigint").alias("available"),
     )
 
 
-def _refusals(claims: DataFrame) -> DataFrame:
-    """The ids of the requests that are refused, each once."""
-    refusals = []
-    while (horizon := task_horizon(claims)) is not None:
-        timeline = Timeline.fit(claims, ["product_id"], ["request_id"])
-        is_early = F.col("request_id") <= horizon
-        certain = _certain_to_fit(claims, timeline).where(~is_early)
-        verdicts = materialize(_serve_in_order(claims.where(is_early)).unionByName(certain))
-        still_open = materialize(_charge_accepted(claims, verdicts, timeline))
-        refusals.append(verdicts.where("NOT accepted").select("request_id"))
-        refusals.append(still_open.where("is_short").select("request_id").distinct())
-        claims = still_open.where("NOT is_short").drop("is_short")
-    refusals.append(_serve_in_order(claims).where("NOT accepted").select("request_id"))
-    return union_all(refusals)
-
-
-def _certain_to_fit(claims: DataFrame, timeline: Timeline) -> DataFrame:
-    """Accept the requests that fit even if every open request before them is accepted."""
-    return (
-        timeline.with_preceding(claims, sums={"promised": F.col("units")})
-        .groupBy("request_id")
-        .agg(F.bool_and(F.expr("needed <= available - promised")).alias("accepted"))
-        .where("accepted")
+def _contested(claims: DataFrame) -> DataFrame:
+    """The claims that could fail: those that never fit, and those on a product that may run out."""
+    never_fits = F.col("needed") > F.col("available")
+    scarce = (
+        claims.where(~never_fits)
+        .groupBy("product_id")
+        .agg((F.sum("needed") > F.max("available")).alias("is_scarce"))
+        .where("is_scarce")
     )
+    flagged = with_match_flag(claims, scarce, "product_id", "is_scarce")
+    return flagged.where(F.col("is_scarce") | never_fits).drop("is_scarce")
 
 
-def _charge_accepted(claims: DataFrame, verdicts: DataFrame, timeline: Timeline) -> DataFrame:
-    """The claims without a verdict, with `available` lowered by earlier accepted claims.
+def _serve_side_by_side(claims: DataFrame, slices: Slices) -> DataFrame:
+    """Give each claim a `verdict`, and lower `available` by what its own slice took before it.
 
-    `is_short` marks all claims of a request that can no longer fit.
+    All claims of an accepted request are TAKEN and those of an undecided one OPEN. Of a refused
+    request's claims, the one on the lowest product that did not fit is SHORT and the rest RELEASED.
     """
-    taken = F.when(F.col("accepted"), F.col("units"))
-    is_short = F.bool_or(F.expr("needed > available")).over(Window.partitionBy("request_id"))
+
+    def serve(piece: pd.DataFrame) -> pd.DataFrame:
+        piece = piece.sort_values(["request_id", "product_id"])
+        taken, at_stake = defaultdict(int), defaultdict(int)
+        available, verdicts = [], []
+        for _, request in groupby(piece.itertuples(index=False), attrgetter("request_id")):
+            lines, doubtful, short = list(request), [], []
+            for line in lines:
+                most_left = line.available - taken[line.product_id]
+                least_left = most_left - line.earlier_units - at_stake[line.product_id]
+                available.append(most_left)
+                if line.needed > least_left:
+                    doubtful.append(line)
+                if line.needed > most_left:
+                    short.append(line)
+            if short and short[0] is doubtful[0]:
+                verdicts += ["SHORT" if line is short[0] else "RELEASED" for line in lines]
+            else:
+                verdicts += ["OPEN" if doubtful else "TAKEN"] * len(lines)
+            if not short:
+                account = at_stake if doubtful else taken
+                for line in lines:
+                    account[line.product_id] += line.units
+        return piece.assign(available=available, verdict=verdicts)
+
+    sliced = slices.assign(claims).withColumn("verdict", F.lit("OPEN"))
+    if slices.count == 1:
+        sliced = sliced.withColumn("earlier_units", F.lit(0).cast("bigint"))
+    else:
+        sliced = sliced.join(_units_before(sliced, F.col("units")), ["product_id", SLICE])
+    return sliced.groupBy(SLICE).applyInPandas(serve, sliced.schema).drop("earlier_units")
+
+
+def _charge_accepted(undecided: DataFrame, served: DataFrame) -> DataFrame:
+    """Lower the `available` of undecided claims by what the earlier slices have taken."""
+    taken = _units_before(served, F.when(F.col("verdict") == "TAKEN", F.col("units")))
+    charged = undecided.join(taken, ["product_id", SLICE])
+    return charged.withColumn("available", F.col("available") - F.col("earlier_units"))
+
+
+def _units_before(sliced: DataFrame, units: Column) -> DataFrame:
+    """For each product and slice, the `earlier_units` summed over the slices before it."""
+    earlier = Window.partitionBy("product_id").orderBy(SLICE)
+    earlier_units = F.sum("units").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        timeline.with_preceding(claims.join(verdicts, "request_id", "left"), sums={"taken": taken})
-        .where(F.isnull("accepted"))
-        .withColumn("available", F.expr("available - taken"))
-        .select(*claims.columns, is_short.alias("is_short"))
+        sliced.groupBy("product_id", SLICE)
+        .agg(F.sum(units).alias("units"))
+        .select("product_id", SLICE, F.coalesce(earlier_units, F.lit(0)).alias("earlier_units"))
     )
-
-
-def _serve_in_order(claims: DataFrame) -> DataFrame:
-    """Decide the earliest open claims one request at a time. The caller bounds their number."""
-
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        requests: dict[int, list[list[int]]] = {}
-        for batch in batches:
-            for request_id, *claim in zip(*(column.to_numpy().tolist() for column in batch)):
-                requests.setdefault(request_id, []).append(claim)
-        request_ids, verdicts, taken = sorted(requests), [], {}
-        for request_id in request_ids:
-            lines = requests[request_id]
-            fits = all(needed <= left - taken.get(product, 0) for product, needed, _, left in lines)
-            verdicts.append(fits)
-            if fits:
-                for product, _, units, _ in lines:
-                    taken[product] = taken.get(product, 0) + units
-        if request_ids:
-            yield pa.record_batch({"request_id": request_ids, "accepted": verdicts})
-
-    columns = claims.select("request_id", "product_id", "needed", "units", "available")
-    return columns.repartition(1).mapInArrow(serve, "request_id bigint, accepted boolean")

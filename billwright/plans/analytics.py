@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billwright.functions.money import STANDARD_TARIFF, Tariff
 from billwright.operators import (
     affinity,
+    audits,
     forecasting,
     linking,
     recommendation,
@@ -20,7 +21,7 @@ def audit_invoices(
 ) -> DataFrame:
     """Recompute the discounts, subtotals, totals and VAT of all invoices and list deviations."""
     tables = Tables(spark, input_dir)
-    return reconciliation.audit_invoices(tables["invoices"], tables["invoice_lines"], tariff)
+    return audits.audit_invoices(tables["invoices"], tables["invoice_lines"], tariff)
 
 
 def reconcile_invoice_stores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -87,13 +88,16 @@ def products_bought_together(
     spark: SparkSession, input_dir: str, *, min_together: int = 3
 ) -> DataFrame:
     """Find the pairs of products that are invoiced together, with their lift."""
-    return affinity.products_bought_together(Tables(spark, input_dir)["invoice_lines"], min_together)
+    lines = Tables(spark, input_dir)["invoice_lines"]
+    return affinity.products_bought_together(lines, min_together)
 
 
 def link_customers_by_phone(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the customers connected by shared phones, to find duplicates and households."""
     tables = Tables(spark, input_dir)
-    return linking.link_customers_by_phone(tables["customers"], tables["phones"], tables["invoices"])
+    return linking.link_customers_by_phone(
+        tables["customers"], tables["phones"], tables["invoices"]
+    )
 
 
 def forecast_product_demand(spark: SparkSession, input_dir: str) -> DataFrame:

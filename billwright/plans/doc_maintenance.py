@@ -4,15 +4,18 @@ Those that apply calls take the ones without a row in `doc_outcomes`, and keep r
 and patches with their raw text in `doc_quarantine`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.operators import doc_maintenance, documents, nesting
-from billwright.plans.ledgers import DOC_OUTCOMES, ledger_entries, pending_doc_calls
+from billwright.operators.doc_maintenance import MaintainedDocuments
 from billwright.schemas import CUSTOMER_DOCS, INVOICE_DOCS, PRODUCT_DOCS, Table
-from billwright.sources.store import Append, Change, Replace, Store
+from billwright.sources.ledgers import DOC_OUTCOMES, ledger_entries, pending_calls
+from billwright.sources.store import Append, Replace, Store
 
-_REFUSALS = ["INVALID", "DUPLICATE_KEY", "BAD_PATCH", "NOT_FOUND"]
+DOC_QUARANTINE = "doc_quarantine"
 
 
 def doc_create_customers(
@@ -43,14 +46,18 @@ def doc_update_customers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set fields of customer documents; say for each call whether it matched and modified one."""
-    return _maintain(Store(spark, input_dir, output_dir), CUSTOMER_DOCS, "update_customer")
+    store = Store(spark, input_dir, output_dir)
+    _merge(store, doc_maintenance.update_documents, CUSTOMER_DOCS, "update_customer")
+    return _latest_outcomes(store, CUSTOMER_DOCS)
 
 
 def doc_update_products(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set fields of product documents; say for each call whether it matched and modified one."""
-    return _maintain(Store(spark, input_dir, output_dir), PRODUCT_DOCS, "update_product")
+    store = Store(spark, input_dir, output_dir)
+    _merge(store, doc_maintenance.update_documents, PRODUCT_DOCS, "update_product")
+    return _latest_outcomes(store, PRODUCT_DOCS)
 
 
 def doc_deactivate_customers(
@@ -58,10 +65,7 @@ def doc_deactivate_customers(
 ) -> DataFrame:
     """Set customer documents inactive; say for each call whether it matched and modified one."""
     store = Store(spark, input_dir, output_dir)
-    store.require("doc_requests", "customer_docs")
-    calls = pending_doc_calls(store, "deactivate_customer")
-    result = doc_maintenance.deactivate_documents(CUSTOMER_DOCS, store["customer_docs"], calls)
-    return _replace_customers(store, *result)
+    return _retire_customers(store, doc_maintenance.deactivate_documents, "deactivate_customer")
 
 
 def doc_delete_customers(
@@ -69,10 +73,7 @@ def doc_delete_customers(
 ) -> DataFrame:
     """Delete customer documents; their invoices do not prevent it and keep their snapshots."""
     store = Store(spark, input_dir, output_dir)
-    store.require("doc_requests", "customer_docs")
-    calls = pending_doc_calls(store, "delete_customer")
-    result = doc_maintenance.delete_documents(CUSTOMER_DOCS, store["customer_docs"], calls)
-    return _replace_customers(store, *result)
+    return _retire_customers(store, doc_maintenance.delete_documents, "delete_customer")
 
 
 def doc_maintain_customers(
@@ -81,7 +82,7 @@ def doc_maintain_customers(
     """Apply a mixed log of calls on customer documents and return the collection afterwards."""
     store = Store(spark, input_dir, output_dir)
     calls = ("create_customer", "update_customer", "deactivate_customer", "delete_customer")
-    _maintain(store, CUSTOMER_DOCS, *calls)
+    _merge(store, doc_maintenance.maintain_documents, CUSTOMER_DOCS, *calls)
     return store["customer_docs"]
 
 
@@ -90,7 +91,8 @@ def doc_maintain_products(
 ) -> DataFrame:
     """Apply a mixed log of calls on product documents and return the collection afterwards."""
     store = Store(spark, input_dir, output_dir)
-    _maintain(store, PRODUCT_DOCS, "create_product", "update_product")
+    calls = ("create_product", "update_product")
+    _merge(store, doc_maintenance.maintain_documents, PRODUCT_DOCS, *calls)
     return store["product_docs"]
 
 
@@ -98,7 +100,8 @@ def nest_customers(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Refresh the customer documents from the tables, with each customer's phones embedded."""
     store = Store(spark, input_dir, output_dir)
     store.require("customers", "phones", "customer_docs")
-    return _refresh(store, CUSTOMER_DOCS, nesting.nest_customers(store["customers"], store["phones"]))
+    built = nesting.nest_customers(store["customers"], store["phones"])
+    return _refresh(store, CUSTOMER_DOCS, built)
 
 
 def refresh_product_docs(
@@ -125,41 +128,55 @@ def nest_invoices(spark: SparkSession, input_dir: str, output_dir: str | None =
 def _insert(store: Store, call_name: str, success: str) -> DataFrame:
     collection = documents.CREATE_CALLS[call_name]
     store.require("doc_requests", collection.name)
-    calls = pending_doc_calls(store, call_name)
+    calls = pending_calls(store, "doc_requests", call_name)
     outcomes = documents.insert_documents(collection, store[collection.name], calls, success)
-    inserted = outcomes.where(F.col("status") == success).select(*collection.columns)
-    _publish(store, collection, Append(inserted), outcomes)
+    is_inserted = F.col("status") == success
+    store.publish(
+        {
+            collection.name: Append(outcomes.where(is_inserted).select(*collection.columns)),
+            DOC_OUTCOMES: ledger_entries(outcomes, collection.id),
+            DOC_QUARANTINE: _quarantine_entries(outcomes.where(~is_inserted)),
+        }
+    )
     return outcomes
 
 
-def _maintain(store: Store, collection: Table, *call_names: str) -> DataFrame:
+def _merge(
+    store: Store, apply: Callable[..., MaintainedDocuments], collection: Table, *call_names: str
+) -> None:
     store.require("doc_requests", collection.name)
-    calls = pending_doc_calls(store, *call_names)
-    merged, outcomes = doc_maintenance.maintain_documents(collection, store[collection.name], calls)
-    _publish(store, collection, Replace(merged), outcomes)
-    return store.last_written(DOC_OUTCOMES).withColumnRenamed("target_id", collection.id)
-
-
-def _publish(store: Store, collection: Table, change: Change, outcomes: DataFrame) -> None:
-    brings_text = F.col("call_name").rlike("^(create|update)_")
-    refused = outcomes.where(brings_text & F.col("status").isin(_REFUSALS))
+    calls = pending_calls(store, "doc_requests", *call_names)
+    result = apply(collection, store[collection.name], calls)
     store.publish(
         {
-            collection.name: change,
-            DOC_OUTCOMES: ledger_entries(outcomes, collection.id),
-            "doc_quarantine": Append(refused.select("request_id", "call_name", "status", "doc_json")),
+            collection.name: Replace(result.documents),
+            DOC_OUTCOMES: ledger_entries(result.outcomes, collection.id),
+            DOC_QUARANTINE: _quarantine_entries(result.refused),
         }
     )
 
 
-def _replace_customers(store: Store, remaining: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _retire_customers(
+    store: Store, apply: Callable[..., tuple[DataFrame, DataFrame]], call_name: str
+) -> DataFrame:
+    store.require("doc_requests", "customer_docs")
+    calls = pending_calls(store, "doc_requests", call_name)
+    remaining, outcomes = apply(CUSTOMER_DOCS, store["customer_docs"], calls)
     store.publish(
         {"customer_docs": Replace(remaining), DOC_OUTCOMES: ledger_entries(outcomes, "customer_id")}
     )
-    return store.last_written(DOC_OUTCOMES).withColumnRenamed("target_id", "customer_id")
+    return _latest_outcomes(store, CUSTOMER_DOCS)
 
 
 def _refresh(store: Store, collection: Table, built: DataFrame) -> DataFrame:
     merged = nesting.merge_documents(store[collection.name], built, collection.id)
     store.publish({collection.name: Replace(merged.select(*collection.columns))})
     return merged
+
+
+def _quarantine_entries(refused: DataFrame) -> Append:
+    return Append(refused.select("request_id", "call_name", "status", "doc_json"))
+
+
+def _latest_outcomes(store: Store, collection: Table) -> DataFrame:
+    return store.last_written(DOC_OUTCOMES).withColumnRenamed("target_id", collection.id)

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.functions.money import STANDARD_TARIFF, Tariff
-from billwright.operators import baskets, invoicing, pricing, sequences
-from billwright.plans.ledgers import INVOICE_OUTCOMES, pending_requests, stage_invoicing
+from billwright.operators import baskets, invoicing, numbering, pricing
+from billwright.plans.invoicing_runs import stage_invoicing
 from billwright.schemas import INVOICES, PRODUCTS
+from billwright.sources.ledgers import INVOICE_OUTCOMES, last_id, pending_calls, unsettled
+from billwright.sources.releases import Release
+from billwright.sources.scratch import scratch_scope
 from billwright.sources.store import Replace, Store
 from billwright.sources.tables import Tables, distinct_calls
 
 FIRST_RUN_CUTOFF = datetime(2026, 2, 15, tzinfo=timezone.utc)
 
+_BILLING_TABLES = ("invoice_requests", "customers", "products", "invoices", "invoice_lines")
+
 
 def build_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pack the stored invoices back into JSON purchase requests, to reorder or replay them."""
@@ -38,7 +43,9 @@ def number_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return lines.select("request_id", "line_no", "product_id", "quantity")
 
 
-def price_lines(spark: SparkSession, input_dir: str, *, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+def price_lines(
+    spark: SparkSession, input_dir: str, *, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """Quote the sellable lines of every basket with their volume discount."""
     products = Tables(spark, input_dir)["products"]
     return pricing.price_lines(consolidate_items(spark, input_dir), products, tariff)
@@ -62,13 +69,13 @@ def allocate_stock(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the stock to the valid requests first come, first served, all or nothing."""
     tables = Tables(spark, input_dir)
     requests = distinct_calls(tables["invoice_requests"])
-    return invoicing.reserve_stock(requests, tables["customers"], tables["products"])
+    return invoicing.allocate_stock(requests, tables["customers"], tables["products"])
 
 
-def assign_ids(spark: SparkSession, input_dir: str, *, last_id: int = 0) -> DataFrame:
-    """Give the purchase requests gapless ticket numbers after `last_id`, in request order."""
+def assign_ids(spark: SparkSession, input_dir: str, *, last_ticket: int = 0) -> DataFrame:
+    """Give the purchase requests gapless ticket numbers after `last_ticket`, in request order."""
     requests = distinct_calls(Tables(spark, input_dir)["invoice_requests"].select("request_id"))
-    return sequences.assign_ids(requests, "request_id", "ticket_no", last_id)[0]
+    return numbering.assign_ids(requests, ["request_id"], "ticket_no", last_ticket)[0]
 
 
 def create_invoices(
@@ -85,6 +92,7 @@ def create_invoices(
     A later run on the same output continues with the stock and invoice number that this one left.
     """
     store = Store(spark, input_dir, output_dir)
+    store.require(*_BILLING_TABLES)
     _bill_pending(store, tariff, requested_before)
     return store[INVOICE_OUTCOMES].select("request_id", "status", *INVOICES.columns)
 
@@ -98,6 +106,7 @@ def append_invoice_lines(
 ) -> DataFrame:
     """Bill the pending requests and return the stored lines with the new ones appended."""
     store = Store(spark, input_dir, output_dir)
+    store.require(*_BILLING_TABLES)
     _bill_pending(store, tariff)
     return store["invoice_lines"]
 
@@ -115,8 +124,8 @@ def decrement_stock(
     """
     store = Store(spark, input_dir, output_dir)
     store.require("invoice_requests", "customers", "products")
-    products = store["products"]
-    decided = invoicing.decide_requests(pending_requests(store), store["customers"], products, tariff)
+    requests, products = pending_calls(store, "invoice_requests"), store["products"]
+    decided = invoicing.decide_requests(requests, store["customers"], products, tariff)
     closed = invoicing.close_stock(products, decided)
     store.publish({"closing_products": Replace(closed.select(*PRODUCTS.columns))})
     return closed.selectExpr(
@@ -138,17 +147,30 @@ def resume_invoicing(
     it has written its files, and is then started again from what the output folder holds.
     """
     store = Store(spark, input_dir, output_dir)
+    store.require(*_BILLING_TABLES)
     _bill_pending(store, tariff, requested_before)
-    stage_invoicing(store, pending_requests(store), tariff)
+    _stage_pending(store, tariff)
 
-    restarted = Store(spark, input_dir, store.output_dir)
+    restarted = Store(spark, input_dir, store.folder)
     _bill_pending(restarted, tariff)
     outcomes = restarted[INVOICE_OUTCOMES]
     return outcomes.select("request_id", "run_no", "status", "invoice_id", "gross_total")
 
 
 def _bill_pending(store: Store, tariff: Tariff, requested_before: datetime | None = None) -> None:
-    store.require("invoice_requests", "customers", "products", "invoices", "invoice_lines")
-    requests = pending_requests(store, requested_before)
-    if INVOICE_OUTCOMES not in store or not requests.isEmpty():
-        store.commit(stage_invoicing(store, requests, tariff))
+    if release := _stage_pending(store, tariff, requested_before):
+        store.commit(release)
+
+
+def _stage_pending(
+    store: Store, tariff: Tariff, requested_before: datetime | None = None
+) -> Release | None:
+    """Write a run over the pending requests; None if an earlier run has settled them all."""
+    log = store["invoice_requests"]
+    if requested_before is not None:
+        log = log.where(F.col("requested_at") < requested_before)
+    requests = unsettled(store, log, INVOICE_OUTCOMES)
+    if INVOICE_OUTCOMES in store and requests.isEmpty():
+        return None
+    with scratch_scope(store.spark):
+        return stage_invoicing(store, requests, last_id(store, INVOICES), tariff)

@@ -4,33 +4,49 @@ Each takes the calls of its own kinds that have no row in `change_outcomes` yet,
 changed tables together with those outcomes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.operators import maintenance, rekeying
-from billwright.operators.joins import union_all
-from billwright.plans.ledgers import CHANGE_OUTCOMES, ledger_entries, pending_changes
+from billwright.operators.joins import union_all, with_match_count
 from billwright.schemas import CUSTOMERS, INVOICES, PRODUCTS, RELATIONAL_TABLES, Table
-from billwright.sources.scratch import materialize
-from billwright.sources.store import Append, Replace, Store, last_id_counter
-
-
-def create_customers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+from billwright.session import run_together
+from billwright.sources.ledgers import (
+    CHANGE_OUTCOMES,
+    last_id,
+    last_id_counter,
+    ledger_entries,
+    pending_calls,
+)
+from billwright.sources.store import Append, Replace, Store
+
+
+def create_customers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Register customers under consecutive new ids; return each new row or why it was refused."""
     return _create(Store(spark, input_dir, output_dir), CUSTOMERS, "create_customer")
 
 
-def create_products(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def create_products(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add products under consecutive new ids; return each new row or why it was refused."""
     return _create(Store(spark, input_dir, output_dir), PRODUCTS, "create_product")
 
 
-def update_customers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def update_customers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply partial customer updates; return the row as it stood after each call."""
     return _update(Store(spark, input_dir, output_dir), CUSTOMERS, "update_customer")
 
 
-def update_products(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def update_products(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply partial product updates; return the row as it stood after each call."""
     return _update(Store(spark, input_dir, output_dir), PRODUCTS, "update_product")
 
@@ -41,7 +57,7 @@ def deactivate_customers(
     """Bar customers from new invoices while keeping their rows, phones and history."""
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", "customers")
-    calls = pending_changes(store, "deactivate_customer")
+    calls = pending_calls(store, "change_requests", "deactivate_customer")
     customers, outcomes = maintenance.deactivate_customers(store["customers"], calls)
     store.publish(
         {"customers": Replace(customers), CHANGE_OUTCOMES: ledger_entries(outcomes, "customer_id")}
@@ -49,15 +65,15 @@ def deactivate_customers(
     return outcomes
 
 
-def delete_customers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def delete_customers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Delete customers along with their phones, refusing those who have invoices."""
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", "customers", "phones", "invoices")
-    customers, phones = store["customers"], store["phones"]
-    calls = pending_changes(store, "delete_customer")
-    outcomes = materialize(
-        maintenance.decide_deletes(CUSTOMERS, customers, calls, store["invoices"], "HAS_INVOICES")
-    )
+    customers, phones, invoices = store["customers"], store["phones"], store["invoices"]
+    calls = pending_calls(store, "change_requests", "delete_customer")
+    outcomes = maintenance.decide_deletes(CUSTOMERS, customers, calls, invoices, "HAS_INVOICES")
     store.publish(
         {
             "customers": Replace(maintenance.without_deleted(customers, outcomes, "customer_id")),
@@ -67,32 +83,28 @@ def delete_customers(spark: SparkSession, input_dir: str, output_dir: str | None
         _last_ids(store, CUSTOMERS),
     )
     deleted = outcomes.where("status = 'DELETED'").select("request_id", "customer_id")
-    cascaded = _with_phone_count(deleted, phones).select("request_id", "phone_count")
+    cascaded = with_match_count(deleted, phones, "customer_id", "phones").drop("customer_id")
     return outcomes.join(cascaded, "request_id", "left").selectExpr(
-        "request_id", "status", "customer_id", "coalesce(phone_count, 0) AS phones_deleted"
+        "request_id", "status", "customer_id", "coalesce(phones, 0) AS phones_deleted"
     )
 
 
-def delete_restricted(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def delete_restricted(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Delete products and invoices, refusing those that an invoice line needs."""
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", "products", "invoices", "invoice_lines")
-    targets = {"delete_product": PRODUCTS, "delete_invoice": INVOICES}
-    lines = store["invoice_lines"]
-    outcomes = materialize(
-        union_all(
-            maintenance.decide_deletes(
-                table, store[table.name], pending_changes(store, call), lines, "REFERENCED"
-            ).withColumnsRenamed({table.id: "target_id", "blocking_rows": "blocking_lines"})
-            for call, table in targets.items()
-        )
-    )
-    changes = {CHANGE_OUTCOMES: ledger_entries(outcomes, "target_id")}
-    for call, table in targets.items():
-        own = outcomes.where(F.col("call_name") == call).withColumnRenamed("target_id", table.id)
-        changes[table.name] = Replace(maintenance.without_deleted(store[table.name], own, table.id))
+    changes, decided = {}, []
+    for call_name, table in {"delete_product": PRODUCTS, "delete_invoice": INVOICES}.items():
+        rows, calls = store[table.name], pending_calls(store, "change_requests", call_name)
+        own = maintenance.decide_deletes(table, rows, calls, store["invoice_lines"], "REFERENCED")
+        changes[table.name] = Replace(maintenance.without_deleted(rows, own, table.id))
+        decided.append(own.withColumnRenamed(table.id, "target_id"))
+    outcomes = union_all(decided)
+    changes[CHANGE_OUTCOMES] = ledger_entries(outcomes, "target_id")
     store.publish(changes, _last_ids(store, PRODUCTS, INVOICES))
-    return outcomes
+    return outcomes.withColumnRenamed("blocking_rows", "blocking_lines")
 
 
 def cascade_key_updates(
@@ -102,11 +114,12 @@ def cascade_key_updates(
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", *(table.name for table in RELATIONAL_TABLES))
     stored = {table: store[table.name] for table in RELATIONAL_TABLES}
-    calls = pending_changes(store, *rekeying.REKEY_CALLS)
-    renumbered, outcomes = rekeying.cascade_key_updates(stored, calls)
-    changes = {table.name: Replace(rows) for table, rows in renumbered.items()}
-    store.publish({**changes, CHANGE_OUTCOMES: ledger_entries(outcomes, "old_id")})
-    return outcomes
+    calls = pending_calls(store, "change_requests", *rekeying.REKEY_CALLS)
+    decided = rekeying.decide_rekeys(stored, calls)
+    changes = {t.name: Replace(rows) for t, rows in rekeying.renumber(stored, decided).items()}
+    changes[CHANGE_OUTCOMES] = ledger_entries(decided, "old_id")
+    store.publish(changes, _last_ids(store, *rekeying.REKEY_CALLS.values()))
+    return rekeying.with_child_rows(stored, decided)
 
 
 def maintain_customers(
@@ -115,11 +128,10 @@ def maintain_customers(
     """Apply a mixed log of customer calls and return the customers that exist afterwards."""
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", "customers", "phones", "invoices")
-    calls = pending_changes(
-        store, "create_customer", "update_customer", "deactivate_customer", "delete_customer"
-    )
+    call_names = ("create_customer", "update_customer", "deactivate_customer", "delete_customer")
+    calls = pending_calls(store, "change_requests", *call_names)
     result = maintenance.maintain_rows(
-        CUSTOMERS, store["customers"], calls, store.last_id(CUSTOMERS), store["invoices"]
+        CUSTOMERS, store["customers"], calls, last_id(store, CUSTOMERS), store["invoices"]
     )
     phones = maintenance.without_deleted(store["phones"], result.outcomes, "customer_id")
     store.publish(
@@ -130,15 +142,17 @@ def maintain_customers(
         },
         {last_id_counter(CUSTOMERS): result.last_id},
     )
-    return _with_phone_count(store["customers"], store["phones"])
+    return with_match_count(store["customers"], store["phones"], "customer_id", "phone_count")
 
 
-def maintain_products(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply a mixed log of product calls and return the catalogue; past invoices stay as they are."""
+def maintain_products(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply a mixed log of product calls and return the catalogue; past invoices do not change."""
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", "products")
-    calls = pending_changes(store, "create_product", "update_product")
-    result = maintenance.maintain_rows(PRODUCTS, store["products"], calls, store.last_id(PRODUCTS))
+    calls = pending_calls(store, "change_requests", "create_product", "update_product")
+    result = maintenance.maintain_rows(PRODUCTS, store["products"], calls, last_id(store, PRODUCTS))
     store.publish(
         {
             "products": Replace(result.rows.select(*PRODUCTS.columns)),
@@ -151,31 +165,25 @@ def maintain_products(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 def _create(store: Store, table: Table, call_name: str) -> DataFrame:
     store.require("change_requests", table.name)
-    calls = pending_changes(store, call_name)
-    outcomes, last_id = maintenance.create_rows(table, calls, store.last_id(table))
+    calls = pending_calls(store, "change_requests", call_name)
+    outcomes, last_issued = maintenance.create_rows(table, calls, last_id(store, table))
+    created = outcomes.where(F.col("status") == "CREATED").select(*table.columns)
     store.publish(
-        {
-            table.name: Append(outcomes.where("status = 'CREATED'").select(*table.columns)),
-            CHANGE_OUTCOMES: ledger_entries(outcomes, table.id),
-        },
-        {last_id_counter(table): last_id},
+        {table.name: Append(created), CHANGE_OUTCOMES: ledger_entries(outcomes, table.id)},
+        {last_id_counter(table): last_issued},
     )
     return outcomes
 
 
 def _update(store: Store, table: Table, call_name: str) -> DataFrame:
     store.require("change_requests", table.name)
-    calls = pending_changes(store, call_name)
+    calls = pending_calls(store, "change_requests", call_name)
     rows, outcomes = maintenance.update_rows(table, store[table.name], calls)
     store.publish({table.name: Replace(rows), CHANGE_OUTCOMES: ledger_entries(outcomes, table.id)})
     return outcomes
 
 
 def _last_ids(store: Store, *tables: Table) -> dict[str, int]:
-    """Saved along with deletes, so that a deleted row's id is not issued again."""
-    return {last_id_counter(table): store.last_id(table) for table in tables}
-
-
-def _with_phone_count(rows: DataFrame, phones: DataFrame) -> DataFrame:
-    counted = rows.join(phones.groupBy("customer_id").count(), "customer_id", "left")
-    return counted.select(*rows.columns, F.coalesce("count", F.lit(0)).alias("phone_count"))
+    """Saved along with calls that free ids, so that a freed id is not issued again."""
+    ids = run_together(store.spark, [partial(last_id, store, table) for table in tables])
+    return dict(zip(map(last_id_counter, tables), ids))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwright.operators.joins import union_all
-from billwright.sources.store import Replace, Store, run_together
+from billwright.session import run_together
+from billwright.sources.store import Replace, Store
 
 # What the searching reports look for unless told otherwise: two (first, last) names and a brand.
 PHONE_OWNER = ("Velumar", "Dorquez")
@@ -26,12 +27,11 @@ def as_view(rows: DataFrame, name: str) -> DataFrame:
 def write_reports(
     store: Store, reports: Sequence[Report], parameters: Mapping[Report, dict], file_format: str
 ) -> DataFrame:
-    """Publish each report under its own name, replacing earlier ones, and count what was written."""
+    """Publish each report under its own name, replacing earlier ones, and count its rows."""
     spark, input_dir = store.spark, store.input.folder
     names = [report.__name__ for report in reports]
-    results = run_together(
-        spark, [partial(report, spark, input_dir, **parameters.get(report, {})) for report in reports]
-    )
+    plans = [partial(report, spark, input_dir, **parameters.get(report, {})) for report in reports]
+    results = run_together(spark, plans)
     store.publish({name: Replace(rows, file_format) for name, rows in zip(names, results)})
 
     written = union_all(

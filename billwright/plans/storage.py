@@ -64,11 +64,14 @@ def write_table(
     if mode not in changes:
         raise ValueError(f"mode must be 'append' or 'rebuild', not {mode!r}")
     store = Store(spark, input_dir, output_dir)
+    store.require(table)
     store.publish({f"{table}_export": changes[mode](store[table], file_format)})
     return store[f"{table}_export"]
 
 
-def write_clustered(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_clustered(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite both stores for lookups by date, customer, name, brand and product.
 
     Returns the row count, id range and file count of each table and month, read back.

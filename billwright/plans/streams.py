@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.functions.money import STANDARD_TARIFF, Tariff
-from billwright.plans.ledgers import INVOICE_OUTCOMES
 from billwright.schemas import INVOICES
+from billwright.sources.ledgers import INVOICE_OUTCOMES
 from billwright.sources.store import Store
 from billwright.streaming import jobs, landing
 from billwright.streaming.runner import StreamJob
@@ -38,34 +38,53 @@ def stream_invoicing(
 
 
 def stream_request_monitor(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
 ) -> DataFrame:
-    """Count streamed purchase requests per hour, with redeliveries, broken baskets and barred buyers."""
+    """Count streamed purchase requests per hour, with copies, broken baskets and barred buyers."""
     store = Store(spark, input_dir, output_dir)
+    store.require("customers")
     _catch_up(store, jobs.request_monitor, {"invoice_requests": "request_id"}, landing_dir)
     return store[jobs.HOURLY_REQUESTS]
 
 
 def stream_customer_spend(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Keep every customer's invoice count and spend current from a stream of invoices."""
     store = Store(spark, input_dir, output_dir)
+    store.require("customers")
     _catch_up(store, jobs.customer_spend, {"invoices": "invoice_id"}, landing_dir)
     return store[jobs.CUSTOMER_TOTALS]
 
 
 def stream_product_updates(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Keep the catalogue current from partial updates that arrive late, out of order or twice."""
     store = Store(spark, input_dir, output_dir)
+    store.require("products")
     _catch_up(store, jobs.product_updates, {"change_requests": "requested_at"}, landing_dir)
     return store[jobs.CURRENT_PRODUCTS]
 
 
 def stream_invoice_copy(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Build invoice documents from streams of headers and lines, and return the new ones."""
     store = Store(spark, input_dir, output_dir)
@@ -88,6 +107,6 @@ def _catch_up(
     if landing_dir is not None:
         drain(landing_dir)
         return
-    backfill_dir = f"{store.output_dir}/_backfill"
-    for _ in landing.deliver(store.input, arrival_order, backfill_dir, BACKFILL_DELIVERIES):
+    backfill_dir = f"{store.folder}/_backfill"
+    for _ in landing.backfill(store.input, arrival_order, backfill_dir, BACKFILL_DELIVERIES):
         drain(backfill_dir)

@@ -5,8 +5,10 @@ Every rule that a job enforces (types, lengths, defaults, value checks, keys) is
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -21,6 +23,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from billwright.functions.text import collated
+
 ID = LongType()
 INT = IntegerType()
 TEXT = StringType()
@@ -33,16 +37,16 @@ PERCENT = DecimalType(5, 2)
 AMOUNT = DecimalType(12, 2)
 AMOUNT_SUM = DecimalType(22, 2)
 
-# Relational text compares ignoring case, accents and trailing spaces; documents compare exactly.
-RELATIONAL_COLLATION = "UNICODE_CI_AI_RTRIM"
+# The codes that a relational phone's type may have.
+PHONE_TYPES = ["M", "F", "T", "O"]
 
 
 @dataclass(frozen=True)
 class Field:
     """A column and its rules.
 
-    `check` is a SQL predicate over the column that a value must not make false. `elements` are
-    the fields that every element of an array must satisfy.
+    `check` is a condition that a value must not make false. `elements` are the fields that every
+    element of an array must satisfy.
     """
 
     name: str
@@ -50,7 +54,7 @@ class Field:
     nullable: bool = False
     max_length: int | None = None
     default: int | None = None
-    check: str | None = None
+    check: Callable[[Column], Column] | None = None
     elements: tuple[Field, ...] = ()
 
     @property
@@ -83,6 +87,10 @@ class Table:
     def id(self) -> str:
         return self.key[0]
 
+    @property
+    def key_fields(self) -> list[Field]:
+        return [field for field in self.fields if field.name in self.key]
+
     @property
     def attributes(self) -> list[Field]:
         return [field for field in self.fields if field.name not in self.key]
@@ -96,7 +104,7 @@ CUSTOMERS = Table(
         Field("first_name", TEXT, max_length=45),
         Field("last_name", TEXT, max_length=45),
         Field("address", TEXT, nullable=True, max_length=100),
-        Field("active", FLAG, default=1, check="active IN (0, 1)"),
+        Field("active", FLAG, default=1, check=lambda active: active.cast(INT).isin(0, 1)),
     ),
 )
 
@@ -112,7 +120,7 @@ PHONES = Table(
             TEXT,
             nullable=True,
             max_length=1,
-            check=f"phone_type COLLATE {RELATIONAL_COLLATION} IN ('M', 'F', 'T', 'O')",
+            check=lambda code: collated(code).isin(PHONE_TYPES),
         ),
     ),
 )
@@ -125,8 +133,8 @@ PRODUCTS = Table(
         Field("brand", TEXT, max_length=45),
         Field("product_name", TEXT, max_length=45),
         Field("description", TEXT, nullable=True, max_length=100),
-        Field("price", PRICE, check="price >= 0"),
-        Field("stock", INT, check="stock >= 0"),
+        Field("price", PRICE, check=lambda price: price >= 0),
+        Field("stock", INT, check=lambda stock: stock >= 0),
     ),
 )
 
@@ -149,11 +157,11 @@ INVOICE_LINES = Table(
     fields=(
         Field("invoice_id", ID),
         Field("line_no", INT),
-        Field("quantity", QUANTITY, check="quantity > 0"),
+        Field("quantity", QUANTITY, check=lambda quantity: quantity > 0),
         Field("product_id", ID),
         Field("unit_price", PRICE),
-        Field("discount_pct", PERCENT, default=0, check="discount_pct BETWEEN 0 AND 100"),
-        Field("subtotal", AMOUNT, check="subtotal >= 0"),
+        Field("discount_pct", PERCENT, default=0, check=lambda percent: percent.between(0, 100)),
+        Field("subtotal", AMOUNT, check=lambda subtotal: subtotal >= 0),
     ),
 )
 
@@ -165,6 +173,7 @@ CHILDREN = {
     PRODUCTS: (INVOICE_LINES,),
     INVOICES: (INVOICE_LINES,),
 }
+FOREIGN_KEYS = [(child, parent) for parent, children in CHILDREN.items() for child in children]
 
 EMBEDDED_PHONE = (
     Field("area_code", INT),

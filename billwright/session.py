@@ -1,19 +1,33 @@
 """A Spark session suited to these jobs, and the library's own tuning settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+T = TypeVar("T")
+
+# No result depends on these settings. They are fixed once the application has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Passes and micro-batches repeat their plans, so compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Nor on these, which apply unless the cluster has its own.
+QUERY_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A shuffled megabyte of JSON is a second of parsing, too much to merge into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM never compiles a method beyond this size, and wide JSON projections reach it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 TASK_ROW_LIMIT = "spark.billwright.taskRowLimit"
@@ -23,21 +37,23 @@ MIN_SLICE_ROWS = "spark.billwright.minSliceRows"
 def build_session(
     app_name: str = "billwright", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. `settings` win over the cluster's, and those over the recommended ones."""
-    conf = SparkConf()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Start a session with the recommended settings; `settings` override them."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in QUERY_SETTINGS.items():
+        if not configured.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
 
 
 def task_row_limit(spark: SparkSession) -> int:
-    """The most rows that an iterative operator hands to one task to work through in order."""
-    return int(spark.conf.get(TASK_ROW_LIMIT, "500000"))
+    """About how many rows an iterative operator hands to one Python task."""
+    return int(spark.conf.get(TASK_ROW_LIMIT, "250000"))
 
 
 def min_slice_rows(spark: SparkSession) -> int:
-    """The fewest rows of a hot key that are worth a task of their own."""
+    """The fewest rows of a sort or a hot key that are worth a task of their own."""
     return int(spark.conf.get(MIN_SLICE_ROWS, "10000"))
 
 
@@ -45,3 +61,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions at once, so that they share the cluster."""
+    actions = list(actions)
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -1,15 +1,12 @@
 """The few file operations Spark has no API for, on whichever Hadoop file system holds the path."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
     file_system, location = _locate(spark, path)
@@ -30,23 +27,26 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a file appear with all its content at once; fail if the path is taken."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+
+
+@contextmanager
+def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write a file or folder to, which then appears complete at `path`.
+
+    Raises `FileExistsError` if `path` is taken by then.
+    """
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    yield draft
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)
 
 
@@ -62,3 +62,8 @@ class TemporaryFolder:
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +33,18 @@ class ConcurrentReleaseError(RuntimeError):
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """The folders that hold a table, oldest first. With a `key`, later rows replace earlier."""
+    """The folders that hold a table, oldest first, with names that sort in that order.
+
+    With a `key`, the rows of a later folder replace those of an earlier one. Compaction leaves the
+    first `compacted` folders alone.
+    """
 
     parts: list[str]
     schema: dict
     format: str = "parquet"
     partition_by: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    compacted: int = 1
 
     def can_extend(self, file_format: str, key: list[str]) -> bool:
         """Whether a further unpartitioned folder, merged on `key` if any, can be listed last."""
@@ -57,15 +61,12 @@ class PublishedTable:
         """The table's current rows. Partition columns belong to the layout and are left out."""
         if not self.key or len(self.parts) == 1:
             return self.load(spark, folder, self.parts).drop(*self.partition_by)
-        base, *later = (self.load(spark, folder, [part]) for part in self.parts)
-        versions = [
-            rows.select(*self.key, F.struct("*").alias("row"), F.lit(version).alias("version"))
-            for version, rows in enumerate(later)
-        ]
-        changes = reduce(DataFrame.union, versions)
-        latest = changes.groupBy(*self.key).agg(F.max_by("row", "version").alias("row"))
-        columns = [name if name in self.key else f"row.{name}" for name in base.columns]
-        return latest.select(*columns).unionByName(base.join(changes, self.key, "left_anti"))
+        base = self.load(spark, folder, self.parts[:1])
+        changes = self.load(spark, folder, self.parts[1:])
+        newest = F.max_by(F.struct(*base.columns), "_metadata.file_path").alias("newest")
+        columns = [name if name in self.key else f"newest.{name}" for name in base.columns]
+        changed = changes.groupBy(*self.key).agg(newest).select(*columns)
+        return changed.unionByName(base.join(changes, self.key, "left_anti"))
 
 
 @dataclass(frozen=True)
@@ -86,9 +87,16 @@ class Release:
         tables = {name: PublishedTable(**table) for name, table in saved.pop("tables").items()}
         return cls(tables=tables, **saved)
 
+    def successor(self, tables: dict[str, PublishedTable], counters: dict[str, int]) -> Release:
+        """The next release, in which some tables and counters are new or changed."""
+        return Release(
+            self.number + 1, self.input_dir, self.tables | tables, self.counters | counters
+        )
+
     def save(self, spark: SparkSession, folder: str) -> None:
-        path = f"{folder}/_releases/{self.number:012d}.json"
+        path = f"{folder}/_releases/{self.number:09d}.json"
         try:
-            files.create_text(spark, path, json.dumps(asdict(self)))
+            with files.draft_of(spark, path) as draft:
+                files.write_text(spark, draft, json.dumps(asdict(self)))
         except FileExistsError as error:
             raise ConcurrentReleaseError(f"{path} was published by another run") from error

@@ -1,26 +1,18 @@
 """A job's view of its data: an input it never changes, and an output that it publishes to."""
 
-from __future__ import annotations
-
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import TypeVar
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from billwright.schemas import Table
+from billwright.session import run_together
 from billwright.sources import files
 from billwright.sources.releases import FORMAT_OPTIONS, PublishedTable, Release
 from billwright.sources.scratch import scratch_path
 from billwright.sources.tables import Tables
 
-T = TypeVar("T")
-
 
 @dataclass(frozen=True)
 class Replace:
@@ -51,12 +43,7 @@ class Upsert:
 Change = Replace | Append | Upsert
 
 
-def last_id_counter(table: Table) -> str:
-    """The name of the counter that holds the last id issued for a table."""
-    return f"last_{table.id}"
-
-
-class Store:
+class Store(Tables):
     """Reads each table from the output if it was published there, else from the input.
 
     Successive jobs on one output folder therefore build on each other. Without an `output_dir`
@@ -64,52 +51,11 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
-        self.spark = spark
-        self.input = Tables(spark, files.qualified(spark, str(input_dir)))
-        self.output_dir = files.qualified(spark, str(output_dir or scratch_path(spark)))
-        if self.output_dir == self.input.folder:
+        super().__init__(spark, output_dir or scratch_path(spark))
+        input_dir = files.qualified(spark, str(input_dir))
+        if self.folder == input_dir:
             raise ValueError("the output folder must differ from the input folder")
-        self.release = Release.latest(spark, self.output_dir) or Release(0, self.input.folder)
-        self._verified: set[str] = set()
-        self._last_ids: dict[Table, int] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name in self.release.tables:
-            return self.release.tables[name].read(self.spark, self.output_dir)
-        self.require(name)
-        return self.input[name]
-
-    def __contains__(self, name: str) -> bool:
-        return name in self.release.tables or name in self.input
-
-    def require(self, *names: str) -> None:
-        """Fail before any work is done if one of these tables is missing or lacks a column."""
-        unchecked = set(names) - self._verified - set(self.release.tables)
-        run_together(self.spark, [partial(self.input.verify, name) for name in sorted(unchecked)])
-        self._verified |= unchecked
-
-    def start_over(self, *names: str) -> None:
-        """Go back to the input's version of some tables. Readers notice with the next release."""
-        kept = {name: table for name, table in self.release.tables.items() if name not in names}
-        self.release = replace(self.release, tables=kept)
-
-    def counter(self, name: str) -> int | None:
-        return self.release.counters.get(name, self.input.counter(name))
-
-    def last_id(self, table: Table) -> int:
-        """The highest id that was ever issued or is stored, so that no id is used twice."""
-        issued = self.counter(last_id_counter(table))
-        if table not in self._last_ids:
-            self._last_ids[table] = self[table.name].agg(F.max(table.id)).first()[0]
-        return max((n for n in (issued, self._last_ids[table]) if n is not None), default=0)
-
-    def unsettled(self, calls: DataFrame, ledger: str) -> DataFrame:
-        """The calls that have no row in a ledger of outcomes yet; the first column is their id."""
-        if ledger not in self:
-            return calls
-        call_id = calls.columns[0]
-        settled = within_range_of(self[ledger], calls, call_id)
-        return calls.join(settled, call_id, "left_anti")
+        self.release = replace(self.release or Release(0, input_dir), input_dir=input_dir)
 
     def publish(
         self, changes: Mapping[str, Change], counters: Mapping[str, int] | None = None
@@ -121,79 +67,65 @@ class Store:
         self, changes: Mapping[str, Change], counters: Mapping[str, int] | None = None
     ) -> Release:
         """Write the changes side by side. Nobody sees them until the release is committed."""
-        number = self.release.number + 1
-        tables = dict(self.release.tables)
-        writes: dict[str, Replace] = {}
-
-        def new_table(name: str, content: Replace) -> PublishedTable:
-            part = f"{name}/{number:06d}-{uuid4().hex[:12]}"
-            writes[part] = content
-            schema = content.rows.schema.jsonValue()
-            return PublishedTable([part], schema, content.format, list(content.partition_by))
-
-        for name, change in changes.items():
-            if isinstance(change, Replace):
-                tables[name] = new_table(name, change)
-                continue
-            key = list(change.key) if isinstance(change, Upsert) else []
-            earlier = []
-            if name in self:
-                stored = self[name]
-                _require_same_columns(name, stored, change.rows)
-                if name not in tables or not tables[name].can_extend(change.format, key):
-                    tables[name] = new_table(name, Replace(stored, change.format))
-                earlier = tables[name].parts
-            added = new_table(name, Replace(change.rows, change.format))
-            tables[name] = replace(added, parts=earlier + added.parts, key=key)
-
-        run_together(self.spark, [partial(self._write, *write) for write in writes.items()])
-        return Release(number, self.input.folder, tables, self.release.counters | (counters or {}))
+        writes = [partial(self._apply, name, change) for name, change in changes.items()]
+        written = dict(zip(changes, run_together(self.spark, writes)))
+        return self.release.successor(written, dict(counters or {}))
 
     def commit(self, release: Release) -> None:
-        release.save(self.spark, self.output_dir)
-        for table in list(self._last_ids):
-            changed = release.tables.get(table.name) != self.release.tables.get(table.name)
-            counter = last_id_counter(table)
-            if changed and release.counters.get(counter) == self.release.counters.get(counter):
-                del self._last_ids[table]
+        release.save(self.spark, self.folder)
         self.release = release
 
+    def start_over(self) -> None:
+        """Go back to the input's tables, ledgers and counters, as of the next release."""
+        self.release = replace(self.release, tables={}, counters={})
+
     def last_written(self, name: str) -> DataFrame:
         """The latest change to a published table, read back with its partition columns."""
         table = self.release.tables[name]
-        return table.load(self.spark, self.output_dir, table.parts[-1:])
-
-    def compact(self, max_parts: int = 1) -> None:
-        """Rewrite as one folder each table that appends and upserts have spread over more."""
-        spread = [name for name, t in self.release.tables.items() if len(t.parts) > max_parts]
-        if spread:
-            self.publish({name: Replace(self[name]) for name in spread})
-
-    def _write(self, part: str, content: Replace) -> None:
-        content.rows.write.save(
-            f"{self.output_dir}/{part}",
-            content.format,
-            partitionBy=list(content.partition_by) or None,
-            **FORMAT_OPTIONS[content.format],
+        return table.load(self.spark, self.folder, table.parts[-1:])
+
+    def compact(self, min_parts: int = 2) -> None:
+        """Merge the folders a table has gained since its last compaction, if there are enough.
+
+        Older folders are not read, so the cost follows the recent changes and not the table.
+        """
+        merged = {}
+        for name, table in self.release.tables.items():
+            kept, recent = table.parts[: table.compacted], table.parts[table.compacted :]
+            if len(recent) >= min_parts:
+                rows = replace(table, parts=recent).read(self.spark, self.folder)
+                parts = kept + self._write(name, rows, table.format).parts
+                merged[name] = replace(table, parts=parts, compacted=len(parts))
+        if merged:
+            self.commit(self.release.successor(merged, {}))
+
+    def _apply(self, name: str, change: Change) -> PublishedTable:
+        if isinstance(change, Replace):
+            return self._write(name, change.rows, change.format, change.partition_by)
+        write_added = partial(self._write, name, change.rows, change.format)
+        if name not in self:
+            return write_added()
+
+        stored = self[name]
+        if stored.dtypes != change.rows.dtypes:
+            raise ValueError(f"cannot add rows of {change.rows.dtypes} to {name} {stored.dtypes}")
+        key = list(change.key) if isinstance(change, Upsert) else []
+        table = self.release.tables.get(name)
+        if table and table.can_extend(change.format, key):
+            added = write_added()
+        else:
+            write_copy = partial(self._write, name, stored, change.format)
+            table, added = run_together(self.spark, [write_copy, write_added])
+        return replace(table, parts=table.parts + added.parts, key=key)
+
+    def _write(
+        self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
+    ) -> PublishedTable:
+        part = f"{name}/{self.release.number + 1:09d}-{uuid4().hex[:12]}"
+        rows.write.save(
+            f"{self.folder}/{part}",
+            file_format,
+            partitionBy=list(partition_by) or None,
+            **FORMAT_OPTIONS[file_format],
         )
-
-
-def within_range_of(history: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """The rows of a long history within a batch's range of ids, which lets Parquet skip files."""
-    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
-    return history.where(F.col(id_column).between(F.lit(lowest), F.lit(highest)))
-
-
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once, so that they share the cluster."""
-    actions = list(actions)
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
-
-
-def _require_same_columns(name: str, stored: DataFrame, added: DataFrame) -> None:
-    if stored.dtypes != added.dtypes:
-        raise ValueError(f"cannot add rows of {added.dtypes} to {name}, which has {stored.dtypes}")
+        return PublishedTable([part], rows.schema.jsonValue(), file_format, list(partition_by))

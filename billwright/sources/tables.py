@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from billwright.schemas import TABLES
+from billwright.session import run_together
 from billwright.sources import files
 from billwright.sources.releases import Release
 
@@ -25,49 +26,61 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._release = Release.latest(spark, self.folder)
+        self.folder = files.qualified(spark, str(folder))
+        self.release = Release.latest(spark, self.folder)
+
+    @cached_property
+    def input(self) -> Tables:
+        """The tables that an output folder was built from."""
+        return Tables(self.spark, self.release.input_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._release is None:
+        if self.release is None:
             return self.spark.read.schema(TABLES[name].schema).parquet(self._path(name))
-        if name in self._release.tables:
-            return self._release.tables[name].read(self.spark, self.folder)
-        return self._upstream[name]
+        if name in self.release.tables:
+            return self.release.tables[name].read(self.spark, self.folder)
+        return self.input[name]
 
     def __contains__(self, name: str) -> bool:
-        if self._release is None:
+        if self.release is None:
             return name in TABLES and files.exists(self.spark, self._path(name))
-        return name in self._release.tables or name in self._upstream
+        return name in self.release.tables or name in self.input
+
+    def names(self) -> list[str]:
+        if self.release is None:
+            return [name for name in TABLES if name in self]
+        return sorted({*self.release.tables, *self.input.names()})
 
     def counter(self, name: str) -> int | None:
         """A number that earlier jobs saved along with their tables."""
-        if self._release is None:
+        if self.release is None:
             return None
-        if name in self._release.counters:
-            return self._release.counters[name]
-        return self._upstream.counter(name)
-
-    def verify(self, name: str) -> None:
-        """Fail if the table is missing or lacks a column, which a plain read would show as null."""
-        if self._release is None:
-            found = self.spark.read.parquet(self._path(name)).schema
-            missing = _column_paths(TABLES[name].schema) - _column_paths(found)
-            if missing:
-                raise MissingColumnError(f"{self._path(name)} lacks {', '.join(sorted(missing))}")
-        elif name not in self._release.tables:
-            self._upstream.verify(name)
-
-    @cached_property
-    def _upstream(self) -> Tables:
-        return Tables(self.spark, self._release.input_dir)
+        if name in self.release.counters:
+            return self.release.counters[name]
+        return self.input.counter(name)
+
+    def require(self, *names: str) -> None:
+        """Fail if a table is missing or lacks a column, which a plain read would show as null."""
+        if self.release is None:
+            run_together(self.spark, [partial(self._require_columns, name) for name in names])
+        else:
+            self.input.require(*(name for name in names if name not in self.release.tables))
+
+    def _require_columns(self, name: str) -> None:
+        found = self.spark.read.parquet(self._path(name)).schema
+        missing = _column_paths(TABLES[name].schema) - _column_paths(found)
+        if missing:
+            raise MissingColumnError(f"{self._path(name)} lacks {', '.join(sorted(missing))}")
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
 
 def distinct_calls(log: DataFrame, *call_names: str) -> DataFrame:
-    """One row per call of a log, whose first column is the call's id; optionally of some names."""
+    """One row per call of a log, whose first column is the call's id; optionally of some names.
+
+    Copies collapse before the shuffle, so a call that was delivered very often does no harm.
+    """
     if call_names:
         log = log.where(log["call_name"].isin(*call_names))
     return log.dropDuplicates(log.columns[:1])

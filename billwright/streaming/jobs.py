@@ -10,25 +10,30 @@ from pyspark.sql import functions as F
 
 from billwright.functions.money import STANDARD_TARIFF, Tariff, or_zero
 from billwright.operators import maintenance, monitoring, nesting
-from billwright.plans.ledgers import INVOICE_OUTCOMES, stage_invoicing
-from billwright.schemas import PRODUCTS
+from billwright.plans.invoicing_runs import stage_invoicing
+from billwright.schemas import CUSTOMERS, INVOICES, PRODUCTS
+from billwright.sources import ledgers
 from billwright.sources.releases import Release
 from billwright.sources.scratch import materialize
-from billwright.sources.store import Append, Replace, Store, Upsert, within_range_of
-from billwright.sources.tables import distinct_calls
+from billwright.sources.store import Append, Replace, Store, Upsert
 from billwright.streaming.runner import StreamJob
 
 CUSTOMER_TOTALS = "customer_totals"
 CURRENT_PRODUCTS = "current_products"
 HOURLY_REQUESTS = "hourly_requests"
+MONITORED_REQUESTS = "monitored_requests"
+RECEIVED_INVOICE_PARTS = "received_invoice_parts"
 
 
 def invoicing(store: Store, requests: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> StreamJob:
     """Bill requests as they arrive. Stock and invoice numbers carry over; copies are ignored."""
+    last_id_at_start = ledgers.last_id(store, INVOICES)
 
     def stage_batch(batch: DataFrame) -> Release:
-        pending = distinct_calls(store.unsettled(batch, INVOICE_OUTCOMES))
-        return stage_invoicing(store, pending, tariff, rewrite_catalogue=False)
+        pending = ledgers.unsettled(store, batch, ledgers.INVOICE_OUTCOMES)
+        saved = store.counter(ledgers.last_id_counter(INVOICES))
+        last_id = last_id_at_start if saved is None else max(saved, last_id_at_start)
+        return stage_invoicing(store, pending, last_id, tariff, rewrite_catalogue=False)
 
     return StreamJob("invoicing", store, requests, stage_batch)
 
@@ -42,7 +47,8 @@ def customer_spend(store: Store, invoices: DataFrame) -> StreamJob:
     )
 
     def totals(changed: DataFrame, how: str) -> DataFrame:
-        return store["customers"].join(changed, "customer_id", how).select(
+        joined = store["customers"].join(changed, "customer_id", how)
+        return joined.select(
             "customer_id",
             "first_name",
             "last_name",
@@ -54,13 +60,13 @@ def customer_spend(store: Store, invoices: DataFrame) -> StreamJob:
     def stage_batch(changed: DataFrame) -> Release:
         if CUSTOMER_TOTALS not in store:
             return store.stage({CUSTOMER_TOTALS: Replace(totals(changed, "left"))})
-        return store.stage({CUSTOMER_TOTALS: Upsert(totals(changed, "inner"), ["customer_id"])})
+        return store.stage({CUSTOMER_TOTALS: Upsert(totals(changed, "inner"), CUSTOMERS.key)})
 
-    return StreamJob("customer_spend", store, running, stage_batch, "update")
+    return StreamJob("customer_spend", store, running, stage_batch, output_mode="update")
 
 
 def product_updates(store: Store, calls: DataFrame) -> StreamJob:
-    """Keep the catalogue in `current_products`, from updates in any order and any number of copies.
+    """Keep the catalogue in `current_products`, from updates in any order and with any copies.
 
     Each field follows the highest request id that sets it, so a late call can win one field and
     lose another.
@@ -76,7 +82,7 @@ def product_updates(store: Store, calls: DataFrame) -> StreamJob:
             return store.stage({CURRENT_PRODUCTS: Replace(catalogue(changed, "left"))})
         return store.stage({CURRENT_PRODUCTS: Upsert(catalogue(changed, "inner"), PRODUCTS.key)})
 
-    return StreamJob("product_updates", store, running, stage_batch, "update")
+    return StreamJob("product_updates", store, running, stage_batch, output_mode="update")
 
 
 def request_monitor(store: Store, requests: DataFrame) -> StreamJob:
@@ -86,12 +92,11 @@ def request_monitor(store: Store, requests: DataFrame) -> StreamJob:
     """
 
     def stage_batch(batch: DataFrame) -> Release:
-        unseen = distinct_calls(store.unsettled(batch, "monitored_requests"))
+        unseen = ledgers.unsettled(store, batch, MONITORED_REQUESTS)
         earlier = store[HOURLY_REQUESTS] if HOURLY_REQUESTS in store else None
         counts = monitoring.hourly_counts(batch, unseen, store["customers"], earlier)
-        return store.stage(
-            {HOURLY_REQUESTS: Replace(counts), "monitored_requests": Append(unseen.select("request_id"))}
-        )
+        seen = Append(unseen.select("request_id"))
+        return store.stage({HOURLY_REQUESTS: Replace(counts), MONITORED_REQUESTS: seen})
 
     return StreamJob("request_monitor", store, requests, stage_batch)
 
@@ -100,30 +105,35 @@ def invoice_copy(store: Store, invoices: DataFrame, lines: DataFrame) -> StreamJ
     """Upsert into `invoice_docs` the invoices whose header or lines arrive, in either order.
 
     Arrivals are kept in `received_invoice_parts`, and each batch rebuilds the documents it touches
-    from there. An invoice whose document this job did not create is never touched.
+    from there. A document that this job did not create is never touched.
     """
-    received = "received_invoice_parts"
     headers = invoices.select("invoice_id", F.struct("*").alias("header"))
     items = lines.select("invoice_id", F.struct("*").alias("line"))
+    is_header = F.isnotnull("header")
 
     def stage_batch(batch: DataFrame) -> Release:
-        batch = materialize(batch)
-        touched = batch.select("invoice_id").distinct()
-        earlier = batch.limit(0)
-        if received in store:
-            earlier = within_range_of(store[received], batch, "invoice_id")
-            earlier = earlier.join(touched, "invoice_id", "left_semi")
-        documented = within_range_of(store["invoice_docs"], batch, "invoice_id").select("invoice_id")
-        foreign = documented.join(earlier.where(F.isnotnull("header")), "invoice_id", "left_anti")
-        arrived = batch.join(foreign, "invoice_id", "left_anti")
-        parts = materialize(batch.unionByName(earlier).join(foreign, "invoice_id", "left_anti"))
+        in_range = ledgers.in_id_range(batch, "invoice_id")
+        foreign = store["invoice_docs"].where(in_range)
+        parts = batch.withColumn("is_new", F.lit(True))
+        if RECEIVED_INVOICE_PARTS in store:
+            earlier = store[RECEIVED_INVOICE_PARTS].where(in_range)
+            foreign = foreign.join(earlier.where(is_header), "invoice_id", "left_anti")
+            touched = earlier.join(batch.select("invoice_id").distinct(), "invoice_id", "left_semi")
+            parts = parts.unionByName(touched.withColumn("is_new", F.lit(False)))
+        parts = materialize(parts.join(foreign, "invoice_id", "left_anti"))
+
         documents = nesting.nest_invoices(
-            parts.where(F.isnotnull("header")).select("header.*"),
-            parts.where(F.isnotnull("line")).select("line.*"),
+            parts.where(is_header).select("header.*"),
+            parts.where(~is_header).select("line.*"),
             store["customers"],
             store["products"],
         )
-        return store.stage({"invoice_docs": Upsert(documents, ["invoice_id"]), received: Append(arrived)})
+        return store.stage(
+            {
+                "invoice_docs": Upsert(documents, INVOICES.key),
+                RECEIVED_INVOICE_PARTS: Append(parts.where("is_new").drop("is_new")),
+            }
+        )
 
-    stream = headers.unionByName(items, allowMissingColumns=True)
-    return StreamJob("invoice_copy", store, stream, stage_batch)
+    arrivals = headers.unionByName(items, allowMissingColumns=True)
+    return StreamJob("invoice_copy", store, arrivals, stage_batch)

@@ -1,5 +1,6 @@
 """Landing folders: Parquet files that arrive over time under `<landing_dir>/<table>/`."""
 
+import json
 from collections.abc import Iterator, Mapping
 from functools import partial
 
@@ -7,42 +8,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.schemas import TABLES
+from billwright.session import run_together
 from billwright.sources import files
-from billwright.sources.store import run_together
 from billwright.sources.tables import Tables
 
 
 def read_stream(spark: SparkSession, landing_dir: str, table: str, **options: str) -> DataFrame:
-    """A table's arriving files as a stream; `options` such as `maxBytesPerTrigger` bound a batch."""
+    """A table's arriving files as a stream; options such as `maxBytesPerTrigger` bound a batch."""
     reader = spark.readStream.schema(TABLES[table].schema)
     return reader.options(recursiveFileLookup="true", **options).parquet(f"{landing_dir}/{table}")
 
 
-def deliver(
+def backfill(
     tables: Tables, arrival_order: Mapping[str, str], landing_dir: str, deliveries: int
 ) -> Iterator[int]:
-    """Backfill a landing folder from stored tables, pausing after each of several deliveries.
+    """Fill a landing folder from stored tables, pausing after each of several deliveries.
 
     Each table is cut into about equal ranges of its arrival column. Every row is delivered once
-    and unchanged, and deliveries that an earlier backfill completed are not made again.
+    and unchanged, also if the backfill is stopped and started again.
     """
     if deliveries < 1:
         raise ValueError("there must be at least one delivery")
     spark = tables.spark
-    shares = [n / deliveries for n in range(1, deliveries)]
-    numbered = {}
-    for name, column in arrival_order.items():
-        arrival = F.col(column).cast("bigint")
-        cuts = tables[name].select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-        number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-        numbered[name] = F.coalesce(number, F.lit(0))
-
-    for delivery in range(deliveries):
-        paths = {name: f"{landing_dir}/{name}/{delivery + 1}-of-{deliveries}" for name in numbered}
+    plans = [
+        partial(_cut, tables[name], column, f"{landing_dir}/{name}", deliveries)
+        for name, column in arrival_order.items()
+    ]
+    batches = dict(zip(arrival_order, run_together(spark, plans)))
+    for number in range(deliveries):
         writes = [
-            partial(tables[name].where(numbered[name] == delivery).write.parquet, path)
-            for name, path in paths.items()
-            if not files.exists(spark, f"{path}/_SUCCESS")
+            partial(_deliver, pieces[number], f"{landing_dir}/{name}/{number + 1}-of-{deliveries}")
+            for name, pieces in batches.items()
         ]
         run_together(spark, writes)
-        yield delivery
+        yield number
+
+
+def _cut(rows: DataFrame, column: str, folder: str, deliveries: int) -> list[DataFrame]:
+    """The rows of each delivery. The cuts are estimates, so they are saved for a restart."""
+    spark, arrival = rows.sparkSession, F.col(column).cast("bigint")
+    saved_cuts = f"{folder}/_cuts.json"
+    if not files.exists(spark, saved_cuts):
+        shares = [n / deliveries for n in range(1, deliveries)]
+        cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
+        with files.draft_of(spark, saved_cuts) as draft:
+            files.write_text(spark, draft, json.dumps(cuts))
+    cuts = json.loads(files.read_text(spark, saved_cuts))
+    number = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    return [rows.where(number == n) for n in range(deliveries)]
+
+
+def _deliver(rows: DataFrame, path: str) -> None:
+    if not files.exists(rows.sparkSession, path):
+        with files.draft_of(rows.sparkSession, path) as draft:
+            rows.write.parquet(draft)

@@ -10,8 +10,8 @@ from billwright.sources.releases import Release
 from billwright.sources.scratch import scratch_scope
 from billwright.sources.store import Store
 
-# A table that batches have spread over more folders than this is rewritten as one.
-MAX_PARTS = 64
+# Once batches have added this many folders to a table, those are merged into one.
+PARTS_PER_COMPACTION = 64
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class StreamJob:
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._publish)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.store.output_dir}/_progress/{self.name}")
+        return writer.start(checkpointLocation=f"{self.store.folder}/_progress/{self.name}")
 
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -48,4 +48,4 @@ class StreamJob:
         with scratch_scope(self.store.spark):
             release = self.stage_batch(batch)
         self.store.commit(replace(release, counters=release.counters | {counter: batch_id}))
-        self.store.compact(MAX_PARTS)
+        self.store.compact(PARTS_PER_COMPACTION)

@@ -4,6 +4,7 @@ import pytest
 
 from billwright.session import MIN_SLICE_ROWS, TASK_ROW_LIMIT, build_session
 from tests.awkward_data import write_awkward_tables
+from tests.event_log import EventLog
 from tests.support import Dataset, settings
 
 # Makes a few hundred rows take the paths meant for billions, in a time zone far from UTC.
@@ -20,13 +21,19 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "billwright tests",
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.log.level": "ERROR",
+            "spark.sql.shuffle.partitions": "8",
+            **EventLog.settings(tmp_path_factory.mktemp("events")),
+        },
     )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +45,8 @@ def shop(request):
 @pytest.fixture(scope="session")
 def awkward(request, tmp_path_factory):
     """Small tables full of faults and hot keys."""
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), request.config.getoption("--seed"))
+    seed = request.config.getoption("--seed")
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed)
 
 
 @pytest.fixture(params=["shop", "awkward"])
@@ -48,6 +56,19 @@ def data(request, spark):
         yield request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Task limits far below the size of a test's rows."""
+    with settings(spark, {TASK_ROW_LIMIT: 50, MIN_SLICE_ROWS: 10}):
+        yield
+
+
+@pytest.fixture
+def events(spark):
+    """What Spark does from now on."""
+    return EventLog(spark)
+
+
 @pytest.fixture
 def out(tmp_path):
     """An output folder that does not exist yet."""

@@ -7,16 +7,28 @@ from billwright.functions import json_values as J
 from tests.models.json_rules import MALFORMED, parse, typed
 from tests.support import assert_same_rows, records
 
+BROKEN = [None, "", " ", "[1,]", "{'a':1}", "/**/1", '"a\tb"', "\ufeff1", "tru"]
+TRAILING_CONTENT = ["[1] x", "[1]]", "[1],", "1,2", "1 2", '"a"x', "{} {}"]
+NO_NUMBERS = ["01", "+1", ".5", "1.", "NaN", "-Infinity"]
+LITERALS = ["null", "true", "false", "[]", "{}", " [1]\r\n"]
+STRINGS = ['""', '"1"', '"true"', '"\\u00e9\\n\\ud83d\\ude00"']
+INTEGERS = ["0", "-0", "2147483647", "2147483648", "-2147483649", "1" + "0" * 50]
+LONG_INTEGERS = ["9223372036854775807", "9223372036854775808", "-9223372036854775808"]
+EXPONENTS = ["1e2", "1E+2", "1e400", "1e-400", "2.675e0"]
+FRACTIONS = ["1.0", "1.005", "-1.005", "1.00499999999999999999", "99999999.994", "99999999.995"]
+DATES = ["2024-02-29", "2023-02-29", "2024-2-9", " 2024-02-09", "2024-02-09\\n", "0000-01-01"]
+TIMES = [
+    "2026-01-31T23:59:59Z",
+    "2026-01-31T23:59:59.1234567+05:45",
+    "2026-01-31T23:59:59",
+    "2026-01-31 23:59:59Z",
+    "2026-02-30T00:00:00Z",
+    "2026-01-31T23:59:60Z",
+]
 TEXTS = [
-    *(None, "", " ", "[1] x", "[1]]", "[1],", "1,2", "1 2", '"a"x', "{} {}", "[1,]", "{'a':1}", "/**/1"),
-    *("01", "+1", ".5", "1.", "NaN", "-Infinity", '"a\tb"', "\ufeff1", "tru", " [1]\r\n"),
-    *("null", "true", "false", "[]", "{}", '""', '"1"', '"true"', '"\\u00e9\\n\\ud83d\\ude00"'),
-    *("0", "-0", "1.0", "1e2", "1E+2", "2147483647", "2147483648", "-2147483649", "1e400", "1e-400"),
-    *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "1" + "0" * 50),
-    *("1.005", "-1.005", "1.00499999999999999999", "2.675e0", "99999999.994", "99999999.995"),
-    *('"2024-02-29"', '"2023-02-29"', '"2024-2-9"', '" 2024-02-09"', '"2024-02-09\\n"', '"0000-01-01"'),
-    *('"2026-01-31T23:59:59Z"', '"2026-01-31T23:59:59.1234567+05:45"', '"2026-01-31T23:59:59"'),
-    *('"2026-01-31 23:59:59Z"', '"2026-02-30T00:00:00Z"', '"2026-01-31T23:59:60Z"'),
+    *(BROKEN + TRAILING_CONTENT + NO_NUMBERS + LITERALS + STRINGS),
+    *(INTEGERS + LONG_INTEGERS + EXPONENTS + FRACTIONS),
+    *(f'"{text}"' for text in DATES + TIMES),
 ]
 KINDS = {
     "string": schemas.TEXT,
@@ -31,12 +43,16 @@ KINDS = {
 
 def test_every_text_as_every_type(spark):
     texts = spark.createDataFrame([(text,) for text in TEXTS], "text string")
+    value = J.unpack("parsed", J.ANY_VALUE)
 
-    actual = J.with_parsed_json(texts, "text", "value").select(
-        "text", F.isnull("value"), *(J.read_as("value", data_type) for data_type in KINDS.values())
+    actual = J.with_parsed_json(texts, "text", "parsed").select(
+        "text", F.isnull("parsed"), *(J.read_as(value, data_type) for data_type in KINDS.values())
     )
 
-    expected = [(t, parse(t) is MALFORMED, *(typed(parse(t), kind) for kind in KINDS)) for t in TEXTS]
+    expected = [
+        (text, parse(text) is MALFORMED, *(typed(parse(text), kind) for kind in KINDS))
+        for text in TEXTS
+    ]
     assert_same_rows(actual, expected)
 
 
@@ -49,7 +65,8 @@ def test_equal_values_share_a_canonical_text(spark):
         ["1"],
         ["true"],
     ]
-    texts = spark.createDataFrame([(n, t) for n, group in enumerate(groups) for t in group], "n int, t string")
+    numbered = [(n, text) for n, group in enumerate(groups) for text in group]
+    texts = spark.createDataFrame(numbered, "n int, t string")
 
     canonical = set(records(texts.select("n", J.canonical_json(F.col("t")))))
 

@@ -53,9 +53,10 @@ def run_with_stops(spark, awkward, tmp_path, out, monkeypatch):
         for batch_no, stop in enumerate([die_before, die_after, None]):
             land(awkward, folder, tables, batch_no, cut)
             if stop:
-                with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-                    patch.setattr(Store, "commit", stop)
+                monkeypatch.setattr(Store, "commit", stop)
+                with pytest.raises(StreamingQueryException, match="stopped"):
                     job(spark, awkward.dir, out, landing_dir=folder)
+                monkeypatch.setattr(Store, "commit", commit)
             if stop is not die_after:
                 result = job(spark, awkward.dir, out, landing_dir=folder)
         return result
@@ -76,16 +77,19 @@ def hourly_counts(data):
     copies = Counter(request["request_id"] for request in data.rows("invoice_requests"))
     buyers, hours = Till(data).buyers, defaultdict(list)
     for request in data.calls("invoice_requests"):
-        malformed = request["items_json"] is not None and parse(request["items_json"]) is MALFORMED
+        text, redeliveries = request["items_json"], copies[request["request_id"]] - 1
+        malformed = text is not None and parse(text) is MALFORMED
         hour = request["requested_at"].replace(minute=0, second=0, microsecond=0)
-        hours[hour].append((1, copies[request["request_id"]] - 1, malformed, request["customer_id"] not in buyers))
+        hours[hour].append((1, redeliveries, malformed, request["customer_id"] not in buyers))
     return [(hour, *map(sum, zip(*counts))) for hour, counts in hours.items()]
 
 
 def test_invoicing(spark, awkward, out, run_with_stops):
     till, outcomes = billed(awkward)
 
-    invoices = run_with_stops(streams.stream_invoicing, "invoice_requests", cut=in_order_with_late_copies)
+    invoices = run_with_stops(
+        streams.stream_invoicing, "invoice_requests", cut=in_order_with_late_copies
+    )
 
     assert_same_rows(invoices, created(outcomes))
     published = Tables(spark, out)
@@ -122,7 +126,7 @@ def test_a_second_backfill_counts_nothing_twice(spark, shop, out):
 
 
 def test_a_running_job_compacts_its_table(spark, awkward, tmp_path, out, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_PARTS", 2)
+    monkeypatch.setattr(runner, "PARTS_PER_COMPACTION", 2)
     for batch_no in range(3):
         land(awkward, tmp_path, ["invoices"], batch_no)
     store = Store(spark, awkward.dir, out)
@@ -133,7 +137,7 @@ def test_a_running_job_compacts_its_table(spark, awkward, tmp_path, out, monkeyp
     query.stop()
 
     assert store.counter("customer_spend_batch") == 2
-    assert len(store.release.tables["customer_totals"].parts) == 1
+    assert len(store.release.tables["customer_totals"].parts) == 2
     assert_same_rows(store["customer_totals"], awkward.sql(equivalent_sql()["stream_customer_spend"]))
 
 
