@@ -1,128 +1,6 @@
-"""Command line: `python -m billwright JOB --input DIR [--output DIR] [options]`."""
-
-import argparse
-import inspect
-from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
-from decimal import Decimal, InvalidOperation
-
-from pyspark.sql import DataFrame
-
-from billwright.functions.money import DISCOUNT_TIERS, VAT_RATE, Tariff
-from billwright.plans import (
-    analytics,
-    doc_maintenance,
-    doc_reports,
-    invoicing,
-    maintenance,
-    quality,
-    reports,
-    storage,
-    streams,
-)
-from billwright.session import build_session
-from billwright.sources.store import Replace, Store
-
-JOB_MODULES = (
-    invoicing,
-    reports,
-    doc_reports,
-    maintenance,
-    doc_maintenance,
-    quality,
-    storage,
-    analytics,
-    streams,
-)
-
-
-def number(text: str) -> Decimal:
-    try:
-        return Decimal(text)
-    except InvalidOperation as error:
-        raise argparse.ArgumentTypeError(f"{text!r} is not a number") from error
-
-
-def instant(text: str) -> datetime:
-    """An ISO 8601 date or time, in UTC unless it names a zone."""
-    parsed = datetime.fromisoformat(text)
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
-
-
-_NAME = {"nargs": 2, "metavar": ("FIRST", "LAST")}
-_OPTIONS = {
-    "phone_owner": _NAME,
-    "buyer": _NAME,
-    "requested_before": {"type": instant, "metavar": "TIME"},
-    "mode": {"choices": ["append", "rebuild"]},
-    "file_format": {"choices": ["parquet", "json"]},
-}
-
-
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules, by name."""
-    return {
-        name: job
-        for module in JOB_MODULES
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
-    }
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="billwright", description="Run a billing job on Spark.")
-    commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
-        command.add_argument("--input", required=True, help="tables, or an earlier job's output")
-        command.add_argument("--output", help="where to publish; without it nothing is kept")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    options = vars(parser.parse_args(arguments))
-    job, input_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
-    if "vat_rate" in options:
-        tiers = tuple(map(tuple, options.pop("tier") or DISCOUNT_TIERS))
-        try:
-            options["tariff"] = Tariff(tiers, options.pop("vat_rate"))
-        except ValueError as error:
-            parser.error(str(error))
-
-    spark = build_session(f"billwright {job.__name__}")
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, input_dir, output_dir, **options)
-    else:
-        result = job(spark, input_dir, **options)
-        if output_dir:
-            store = Store(spark, input_dir, output_dir)
-            store.publish({job.__name__: Replace(result)})
-            result = store[job.__name__]
-    result.show()
-
-
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.name == "tariff":
-        command.add_argument("--vat-rate", type=number, default=VAT_RATE, help=f"default {VAT_RATE}")
-        command.add_argument(
-            "--tier",
-            type=number,
-            nargs=2,
-            action="append",
-            metavar=("QUANTITY", "PERCENT"),
-            help="a volume discount; repeat the option to give several",
-        )
-        return
-    settings = _OPTIONS.get(parameter.name, {"type": int} if parameter.annotation is int else {})
-    flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help="default %(default)s", **settings)
+"""Entry point for `python -m billwright` and `spark-submit`."""
 
+from billwright.cli import main
 
 if __name__ == "__main__":
     main()

@@ -85,15 +85,13 @@ def read_as(value: Column | str, data_type: DataType) -> Column:
     value that is no object gives a struct of nulls.
     """
     match data_type:
-        case StringType():
-            return _convert_if(F.schema_of_variant(value) == "STRING", value, data_type)
-        case BooleanType():
-            return _convert_if(F.schema_of_variant(value) == "BOOLEAN", value, data_type)
+        case StringType() | BooleanType():
+            name = data_type.simpleString()
+            return F.when(F.schema_of_variant(value) == name.upper(), unpack_value(value, name))
         case IntegralType():
-            return _convert_if(F.schema_of_variant(value) == "BIGINT", value, data_type)
+            return F.when(F.schema_of_variant(value) == "BIGINT", _number(value, data_type))
         case DecimalType():
-            coercible = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-            return _convert_if(~coercible, value, data_type)
+            return _number(value, data_type)
         case DateType():
             return _text_matching(value, _DATE).try_cast("date")
         case TimestampType():
@@ -129,8 +127,9 @@ def _read_struct(members: Column | dict[str, Column], struct: StructType) -> Col
     return F.struct(*(read_as(members[f.name], f.dataType).alias(f.name) for f in struct.fields))
 
 
-def _convert_if(is_of_kind: Column, value: Column | str, data_type: DataType) -> Column:
-    return F.when(is_of_kind, unpack_value(value, data_type.simpleString()))
+def _number(value: Column | str, data_type: DataType) -> Column:
+    """Only a number's JSON text casts to a number, and that is faster than casting the variant."""
+    return F.to_json(value).try_cast(data_type.simpleString())
 
 
 def _text_matching(value: Column | str, pattern: str) -> Column:

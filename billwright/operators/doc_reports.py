@@ -68,6 +68,12 @@ def invoices_by_brand(invoice_docs: DataFrame, brand: str) -> DataFrame:
     return invoice_docs.where(F.array_contains("items.brand", brand))
 
 
+def item_brands(invoice_docs: DataFrame) -> DataFrame:
+    """One row per document and distinct brand among its items, without a shuffle."""
+    brands = F.explode(F.array_distinct("items.brand")).alias("brand")
+    return invoice_docs.select(brands, "invoice_date", "invoice_id").where(F.isnotnull("brand"))
+
+
 def customer_spend(invoice_docs: DataFrame) -> DataFrame:
     """Spend per id and invoiced name: two rows for a renamed customer, none without invoices."""
     return invoice_docs.groupBy(

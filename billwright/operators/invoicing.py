@@ -155,9 +155,7 @@ def create_invoices(
         decided, ["request_id"], "invoice_id", last_invoice_id, eligible=is_created
     )
     header = [F.when(is_created, F.col(name)).alias(name) for name in INVOICES.columns]
-    settled = materialize(numbered.select("request_id", "status", *header, "lines"))
-
-    created = settled.where(is_created)
+    created = numbered.where(is_created)
     lines = (
         created.select("invoice_id", F.posexplode("lines").alias("place", "line"))
         .select("invoice_id", (F.col("place") + 1).alias("line_no"), "line.*")
@@ -165,7 +163,7 @@ def create_invoices(
     )
     sold = unnest(created, "lines", ["product_id", "quantity"], carried=[])
     return InvoicingRun(
-        outcomes=settled.drop("lines"),
+        outcomes=numbered.select("request_id", "status", *header),
         invoices=created.select(*INVOICES.columns),
         lines=lines,
         products=stock.decrement_stock(products, sold),

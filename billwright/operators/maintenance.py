@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwright.functions.conditions import any_of
+from billwright.functions.conditions import any_of, choose
 from billwright.operators.joins import (
-    count_children,
     first_calls,
+    forget_partitioning,
     join_summary,
-    union_all,
     with_match_flag,
 )
 from billwright.operators.numbering import assign_ids
@@ -26,10 +25,11 @@ from billwright.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Maintained:
-    """A table after a mixed log, with `applied_updates` per row, and the outcome of each call."""
+    """A table after a mixed log, with `applied_updates` per row, and what the calls came to."""
 
     rows: DataFrame
     outcomes: DataFrame
+    deleted_ids: DataFrame
     last_id: int
 
 
@@ -38,22 +38,11 @@ def create_rows(table: Table, calls: DataFrame, last_id: int) -> tuple[DataFrame
 
     Refusals are TOO_LONG, MISSING_VALUE and BAD_VALUE, in that order, and use up no id.
     """
-    required = [f.name for f in table.attributes if not f.nullable and f.default is None]
-    status = (
-        F.when(_too_long(table), "TOO_LONG")
-        .when(any_of(map(F.isnull, required)), "MISSING_VALUE")
-        .when(_bad_value(table), "BAD_VALUE")
-        .otherwise("CREATED")
-    )
     is_created = F.col("status") == "CREATED"
-    values = [
-        F.when(is_created, F.coalesce(f.name, F.lit(f.default))).cast(f.type).alias(f.name)
-        for f in table.attributes
-    ]
-    screened = calls.withColumn("status", status).select("request_id", "status", *values)
-    numbered, last_id = assign_ids(
-        materialize(screened), ["request_id"], table.id, last_id, eligible=is_created
-    )
+    values = [F.when(is_created, value).alias(name) for name, value in _new_values(table).items()]
+    screened = calls.withColumn("status", _create_status(table))
+    screened = screened.select("request_id", "status", *values)
+    numbered, last_id = assign_ids(screened, ["request_id"], table.id, last_id, is_created)
     return numbered.select("request_id", "status", *table.columns), last_id
 
 
@@ -130,40 +119,34 @@ def deactivate_customers(customers: DataFrame, calls: DataFrame) -> tuple[DataFr
     return deactivated, outcomes
 
 
-def decide_deletes(
+def delete_rows(
     table: Table, rows: DataFrame, calls: DataFrame, blockers: DataFrame, blocked_status: str
-) -> DataFrame:
-    """Each delete call's status: NOT_FOUND, `blocked_status` or DELETED, and its `blocking_rows`.
+) -> tuple[DataFrame, DataFrame]:
+    """The deleted ids, and each call's status with the number of its `blocking_rows`.
 
-    A row is blocked while any of `blockers` carries its id. Otherwise the first call deletes it,
-    and later calls no longer find it.
+    A row gets `blocked_status` while any of `blockers` carries its id. Otherwise the first call has
+    it DELETED, and for later calls it is NOT_FOUND.
     """
-    calls = calls.select("request_id", "call_name", table.id)
-    blocking = count_children(blockers, calls, table.id, "blocking_rows")
-    targets = _lifetimes(table, rows).join(blocking, table.id, "left")
-    is_blocked = _exists_at_call() & F.isnotnull("blocking_rows")
-    located = materialize(
-        join_summary(calls, targets, table.id).select(
-            *calls.columns,
-            (_exists_at_call() & ~is_blocked).alias("is_deletable"),
-            F.when(is_blocked, F.col("blocking_rows")).otherwise(0).alias("blocking_rows"),
-        )
-    )
-    effective = first_calls(located, table.id, eligible=F.col("is_deletable"))
+    attempts = first_calls(calls, table.id).join(rows, table.id, "left_semi")
+    attempts = _check_attempts(table, attempts, blockers)
     status = (
-        F.when(F.col("is_effective"), "DELETED")
-        .when(F.col("blocking_rows") > 0, blocked_status)
+        F.when(F.col("request_id") == F.col("deleted_by"), "DELETED")
+        .when(F.isnotnull("blocking_rows"), blocked_status)
         .otherwise("NOT_FOUND")
     )
-    return with_match_flag(located, effective, "request_id", "is_effective").select(
-        *calls.columns, status.alias("status"), "blocking_rows"
+    outcomes = calls.join(attempts, table.id, "left").select(
+        "request_id",
+        "call_name",
+        table.id,
+        status.alias("status"),
+        F.coalesce("blocking_rows", F.lit(0)).alias("blocking_rows"),
     )
+    return attempts.select(table.id, "deleted_by").dropna(), outcomes
 
 
-def without_deleted(rows: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
-    """The rows, of a parent or of a child that cascades, whose key no call DELETED."""
-    deleted = outcomes.where("status = 'DELETED'").select(key)
-    return rows.join(deleted, key, "left_anti").select(*rows.columns)
+def without_deleted(rows: DataFrame, deleted_ids: DataFrame) -> DataFrame:
+    """What is left of a table, or of a child that cascades. The ids are in the first column."""
+    return rows.join(deleted_ids, deleted_ids.columns[0], "left_anti").select(*rows.columns)
 
 
 def maintain_rows(
@@ -174,61 +157,84 @@ def maintain_rows(
     Ids are never reused, so a row exists for one interval of the log. Creates fix its start,
     deletes its end, and the updates in between fold into one aggregate. No call is replayed.
     """
-
-    def calls_to(*actions: str) -> DataFrame:
-        chosen = calls.where(F.substring_index("call_name", "_", 1).isin(*actions))
-        return chosen.select("request_id", "call_name", *table.columns)
-
-    creates, last_id = create_rows(table, calls_to("create"), last_id)
-    creates = materialize(creates)
-    created = creates.where("status = 'CREATED'").withColumnRenamed("request_id", "created_by")
-    everyone = survivors = rows.unionByName(created.drop("status"), allowMissingColumns=True)
-    decided = [creates]
-
-    if invoices is not None:
-        deletes = decide_deletes(table, everyone, calls_to("delete"), invoices, "HAS_INVOICES")
-        ends = deletes.where("status = 'DELETED'").selectExpr(table.id, "request_id AS deleted_by")
-        survivors = without_deleted(everyone, deletes, table.id)
-        everyone = everyone.join(ends, table.id, "left")
-        decided.append(deletes)
-
-    updates = materialize(_decide_updates(table, everyone, calls_to("update", "deactivate")))
-    latest = latest_values(table, updates.where("status IN ('UPDATED', 'DEACTIVATED')"))
-    decided.append(updates)
+    request_id = F.col("request_id")
+    creates_row = (F.col("action") == "create") & (_create_status(table) == "CREATED")
+    calls = _as_actions(table, calls)
+    calls, last_id = assign_ids(calls, ["request_id"], "new_id", last_id, creates_row)
+    created = (
+        calls.where(F.isnotnull("new_id"))
+        .withColumns({table.id: F.col("new_id"), **_new_values(table)})
+        .select(*table.columns, request_id.alias("created_by"))
+    )
+    everyone = rows.unionByName(created, allowMissingColumns=True)
+
+    lifetimes = everyone.select(table.id, "created_by", F.lit(True).alias("is_known"))
+    has_started = F.isnull("created_by") | (request_id > F.col("created_by"))
+    if invoices is None:
+        ends = lifetimes.select(table.id, F.lit(None).cast(ID).alias("deleted_by")).limit(0)
+    else:
+        deletes = join_summary(calls.where("action = 'delete'"), lifetimes, table.id, "inner")
+        attempts = first_calls(forget_partitioning(deletes), table.id, eligible=has_started)
+        ends = _check_attempts(table, attempts, invoices).select(table.id, "deleted_by").dropna()
+
+    has_ended = F.isnotnull("deleted_by") & (request_id > F.col("deleted_by"))
+    status = _mixed_status(table, exists=F.isnotnull("is_known") & has_started & ~has_ended)
+    located = join_summary(calls, lifetimes.join(ends, table.id, "left"), table.id)
+    decided = materialize(located.select(*calls.columns, status.alias("status")))
+    latest = latest_values(table, decided.where("status IN ('UPDATED', 'DEACTIVATED')"))
+    final = overwrite_values(table, without_deleted(everyone, ends), latest)
+    target = F.when(F.col("action") == "create", F.col("new_id")).otherwise(F.col(table.id))
     return Maintained(
-        rows=overwrite_values(table, survivors, latest).drop("last_request_id"),
-        outcomes=union_all(part.select("request_id", "status", table.id) for part in decided),
+        rows=final.drop("last_request_id"),
+        outcomes=decided.select("request_id", "status", target.alias(table.id)),
+        deleted_ids=ends,
         last_id=last_id,
     )
 
 
-def _decide_updates(table: Table, rows: DataFrame, calls: DataFrame) -> DataFrame:
-    """Add the status of each call, after turning deactivations into updates of `active`."""
-    is_deactivation = F.col("call_name").startswith("deactivate")
-    arguments = {
-        f.name: F.when(is_deactivation, 0 if f.name == "active" else None).otherwise(F.col(f.name))
+def _as_actions(table: Table, calls: DataFrame) -> DataFrame:
+    """The calls with their `action`. A deactivation has the arguments of the equivalent update."""
+    action = F.substring_index("call_name", "_", 1)
+    arguments = [
+        F.when(action == "deactivate", 0 if f.name == "active" else None)
+        .otherwise(F.col(f.name))
+        .alias(f.name)
         for f in table.attributes
-    }
-    exists = _exists_at_call()
-    status = F.when(is_deactivation & exists, "DEACTIVATED")
-    status = status.otherwise(_update_status(table, exists))
-    located = join_summary(calls.withColumns(arguments), _lifetimes(table, rows), table.id)
-    return located.select(*calls.columns, status.alias("status"))
-
-
-def _lifetimes(table: Table, rows: DataFrame) -> DataFrame:
-    """Each id with the calls that create and delete it, where the rows name such calls."""
-    bounds = [
-        name if name in rows.columns else F.lit(None).cast(ID).alias(name)
-        for name in ("created_by", "deleted_by")
     ]
-    return rows.select(table.id, F.lit(True).alias("is_known"), *bounds)
+    return calls.select("request_id", action.alias("action"), table.id, *arguments)
 
 
-def _exists_at_call() -> Column:
-    request_id = F.col("request_id")
-    is_outside = any_of([request_id < F.col("created_by"), request_id > F.col("deleted_by")])
-    return F.isnotnull("is_known") & ~is_outside
+def _new_values(table: Table) -> dict[str, Column]:
+    return {f.name: F.coalesce(f.name, F.lit(f.default)).cast(f.type) for f in table.attributes}
+
+
+def _check_attempts(table: Table, attempts: DataFrame, blockers: DataFrame) -> DataFrame:
+    """For the first call to delete each row: either `blocking_rows` or `deleted_by`."""
+    blocking = blockers.groupBy(table.id).agg(F.count("*").alias("blocking_rows"))
+    deleted_by = F.when(F.isnull("blocking_rows"), F.col("request_id")).alias("deleted_by")
+    checked = attempts.join(blocking, table.id, "left")
+    return materialize(checked.select(table.id, "blocking_rows", deleted_by))
+
+
+def _mixed_status(table: Table, exists: Column) -> Column:
+    deletion = F.when(F.col("request_id") == F.col("deleted_by"), "DELETED")
+    by_action = {
+        "create": _create_status(table),
+        "update": _update_status(table, exists),
+        "deactivate": F.when(exists, "DEACTIVATED").otherwise("NOT_FOUND"),
+        "delete": deletion.when(exists, "HAS_INVOICES").otherwise("NOT_FOUND"),
+    }
+    return choose("action", by_action)
+
+
+def _create_status(table: Table) -> Column:
+    required = [f.name for f in table.attributes if not f.nullable and f.default is None]
+    return (
+        F.when(_too_long(table), "TOO_LONG")
+        .when(any_of(map(F.isnull, required)), "MISSING_VALUE")
+        .when(_bad_value(table), "BAD_VALUE")
+        .otherwise("CREATED")
+    )
 
 
 def _update_status(table: Table, exists: Column) -> Column:

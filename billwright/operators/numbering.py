@@ -1,8 +1,7 @@
 """Gapless numbering of a whole table in one shuffle, without a single-partition window.
 
 The order is cut into slices. Each slice is numbered in a task of its own, and offset by the sizes
-of the slices before it. The order columns, which together identify a row, are read several times,
-so materialize the input first if it is costly.
+of the slices before it. The order columns must together identify a row.
 """
 
 from collections.abc import Sequence
@@ -13,36 +12,52 @@ from pyspark.sql import functions as F
 
 from billwright.operators.slices import SLICE, Slices, array_constant, as_integers
 from billwright.session import min_slice_rows, shuffle_partitions
+from billwright.sources.scratch import materialize
+
+# `monotonically_increasing_id` counts the rows of a partition in this many of its lowest bits.
+_ROW_BITS = 33
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Sort all rows and number them from 1."""
-    return assign_ids(rows, order, name, last_id=0)[0]
+    """All rows in order and numbered from 1. Nothing is written, so this suits a view.
+
+    The order columns are read several times, so materialize the input first if it is costly.
+    """
+    spark, row_count = rows.sparkSession, rows.count()
+    wanted = max(2, min(row_count // min_slice_rows(spark), shuffle_partitions(spark)))
+    slices = Slices.sample(rows, F.array(*as_integers(rows, order)), row_count, wanted)
+    sliced = slices.assign(rows)
+    rows_before, _ = _rows_before_slice(sliced)
+    number = rows_before + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    numbered = slices.spread(sliced).withColumn(name, number)
+    return numbered.sortWithinPartitions(SLICE, *order).drop(SLICE)
 
 
 def assign_ids(
     rows: DataFrame, order: Sequence[str], name: str, last_id: int, eligible: Column | None = None
 ) -> tuple[DataFrame, int]:
-    """Sort the rows and give the eligible ones consecutive ids after `last_id`, the others null.
+    """Give the eligible rows consecutive ids after `last_id` in order, and the others null.
 
-    Returns the rows and the last id issued, which the next run continues from.
+    Returns the rows, materialized, and the last id issued, which the next run continues from. A
+    row's slice and place are written before any id is derived from them, and a task that is run
+    again sorts the same rows in the same order. So no id can change once somebody has seen it.
     """
-    spark = rows.sparkSession
     eligible = F.lit(True) if eligible is None else eligible
-    row_count = rows.count()
-    wanted = max(2, min(row_count // min_slice_rows(spark), shuffle_partitions(spark)))
-    slices = Slices.sample(rows, F.array(*as_integers(rows, order)), row_count, wanted)
-    sliced = slices.assign(rows)
+    place = F.monotonically_increasing_id() % (1 << _ROW_BITS) + 1
+    placed = materialize(
+        rows.withColumn(name, eligible)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(F.desc(name), *order)
+        .withColumns({SLICE: F.spark_partition_id(), "_place": place})
+    )
+    rows_before, issued = _rows_before_slice(placed.where(F.col(name)))
+    new_id = F.when(F.col(name), last_id + rows_before + F.col("_place"))
+    return placed.withColumn(name, new_id).drop(SLICE, "_place"), last_id + issued
 
-    sizes = dict(sliced.where(eligible).groupBy(SLICE).count().collect())
-    *offsets, last_id = accumulate((sizes.get(n, 0) for n in range(slices.count)), initial=last_id)
-    offset = F.get(array_constant(offsets, "array<bigint>"), SLICE)
-    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    # Slice n goes to partition n, which leaves the result in global order without another shuffle.
-    numbered = (
-        sliced.repartitionById(slices.count, SLICE)
-        .withColumn(name, F.when(eligible, offset + F.count_if(eligible).over(so_far)))
-        .sortWithinPartitions(SLICE, *order)
-    )
-    return numbered.drop(SLICE), last_id
+def _rows_before_slice(sliced: DataFrame) -> tuple[Column, int]:
+    """The number of rows in the slices before a row's own, and the number of all rows."""
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    slice_count = max(sizes, default=0) + 1
+    *offsets, total = accumulate((sizes.get(n, 0) for n in range(slice_count)), initial=0)
+    return F.get(array_constant(offsets, "array<bigint>"), SLICE), total

@@ -10,7 +10,7 @@ A wrong assumption misleads only the calls that depend on it, so few passes are
 more than there are slices. A slice follows the order of the calls, so a hot id is spread over all.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from billwright.functions.conditions import choose
 from billwright.operators.joins import count_children, join_summary, union_all
 from billwright.operators.slices import SLICE, Slices
-from billwright.schemas import CHILDREN, CUSTOMERS, ID, INVOICES, PRODUCTS, TEXT, Table
+from billwright.schemas import CHILDREN, CUSTOMERS, INVOICES, PRODUCTS, Table
 from billwright.sources.scratch import materialize
 
 REKEY_CALLS = {"rekey_customer": CUSTOMERS, "rekey_product": PRODUCTS, "rekey_invoice": INVOICES}
@@ -47,15 +47,15 @@ def decide_moves(moves: DataFrame, stored_ids: DataFrame) -> DataFrame:
     slices = Slices.of_requests(moves)
     moves = slices.assign(moves)
     named = moves.select("call_name", F.explode(F.array("old_id", "new_id")).alias("id"), SLICE)
-    assumed = stored_ids.join(named.distinct(), ["call_name", "id"]).withColumns(
+    assumed = stored_ids.join(named.distinct(), ["id", "call_name"]).withColumns(
         {"stored_occupant": F.col("id"), "occupant": F.col("id")}
     )
-    replayed = materialize(_replay_side_by_side(moves, assumed))
+    replayed = materialize(_replay_side_by_side(moves, assumed, slices))
     for _ in range(slices.count - 1):
         assumed = materialize(_correct_assumptions(assumed, replayed))
         if assumed.where("was_wrong").isEmpty():
             break
-        replayed = materialize(_replay_side_by_side(moves, assumed))
+        replayed = materialize(_replay_side_by_side(moves, assumed, slices))
     return replayed.drop(SLICE)
 
 
@@ -84,7 +84,7 @@ def with_child_rows(tables: Mapping[Table, DataFrame], decided: DataFrame) -> Da
 
     counts = union_all(counts_for(call, parent) for call, parent in REKEY_CALLS.items())
     child_rows = F.when(F.isnotnull("stored_id"), F.coalesce("children", F.lit(0)))
-    counted = join_summary(decided, counts, ["call_name", "stored_id"])
+    counted = join_summary(decided, counts, ["stored_id", "call_name"])
     return counted.select(*decided.columns, child_rows.alias("child_rows"))
 
 
@@ -93,32 +93,34 @@ def _moved_rows(decided: DataFrame, call: str) -> DataFrame:
     return moved.withColumnRenamed("stored_id", REKEY_CALLS[call].id)
 
 
-def _replay_side_by_side(moves: DataFrame, assumed: DataFrame) -> DataFrame:
+def _replay_side_by_side(moves: DataFrame, assumed: DataFrame, slices: Slices) -> DataFrame:
     """Replay each slice from its assumed `occupant` of each id: the stored id of the row there."""
 
-    def replay(piece: pa.Table, opening: pa.Table) -> pa.Table:
-        occupants = {(row["call_name"], row["id"]): row["occupant"] for row in opening.to_pylist()}
-        calls = piece.sort_by("request_id").to_pylist()
-        for call in calls:
-            old, new = (call["call_name"], call["old_id"]), (call["call_name"], call["new_id"])
+    def replay(calls: pa.Table, opening: pa.Table) -> pa.Table:
+        def ids(table: pa.Table, column: str) -> Iterator[tuple[str, int | None]]:
+            return zip(table["call_name"].to_numpy(), table[column].to_pylist())
+
+        occupants = dict(zip(ids(opening, "id"), opening["occupant"].to_pylist()))
+        calls = calls.sort_by("request_id")
+        statuses, moved_rows = [], []
+        for old, new in zip(ids(calls, "old_id"), ids(calls, "new_id")):
+            moved = None
             if old not in occupants:
-                call["status"] = "NOT_FOUND"
-            elif call["new_id"] is None:
-                call["status"] = "MISSING_VALUE"
+                statuses.append("NOT_FOUND")
+            elif None in new:
+                statuses.append("MISSING_VALUE")
             elif new != old and new in occupants:
-                call["status"] = "KEY_IN_USE"
+                statuses.append("KEY_IN_USE")
             else:
-                call["status"] = "REKEYED"
-                call["stored_id"] = occupants[new] = occupants.pop(old)
-        return pa.Table.from_pylist(calls, piece.schema)
+                statuses.append("REKEYED")
+                moved = occupants[new] = occupants.pop(old)
+            moved_rows.append(moved)
+        calls = calls.append_column("status", pa.array(statuses, pa.string()))
+        return calls.append_column("stored_id", pa.array(moved_rows, pa.int64()))
 
-    undecided = moves.withColumns(
-        {"status": F.lit(None).cast(TEXT), "stored_id": F.lit(None).cast(ID)}
-    )
-    # Both sides descend from the moves. Renaming gives this one columns of its own.
-    occupied = assumed.where(F.isnotnull("occupant")).toDF(*assumed.columns)
-    slices = undecided.groupBy(SLICE).cogroup(occupied.groupBy(SLICE))
-    return slices.applyInArrow(replay, undecided.schema)
+    occupied = assumed.where(F.isnotnull("occupant")).select(SLICE, "call_name", "id", "occupant")
+    schema = f"{moves.schema.toDDL()}, status string, stored_id bigint"
+    return slices.group(moves).cogroup(slices.group(occupied)).applyInArrow(replay, schema)
 
 
 def _correct_assumptions(assumed: DataFrame, replayed: DataFrame) -> DataFrame:
@@ -130,12 +132,12 @@ def _correct_assumptions(assumed: DataFrame, replayed: DataFrame) -> DataFrame:
         F.when(has_moved, F.col("request_id")).alias("moved_by"),
         F.expr("stack(2, new_id, stored_id, old_id, NULL) AS (id, left_there)"),
     )
-    earlier = Window.partitionBy("call_name", "id").orderBy(SLICE)
+    earlier = Window.partitionBy("id", "call_name").orderBy(SLICE)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     occupant = F.nvl2("last_move", "last_move.left_there", "stored_occupant")
     return (
         effects.unionByName(assumed, allowMissingColumns=True)
-        .groupBy("call_name", "id", SLICE)
+        .groupBy("id", "call_name", SLICE)
         .agg(
             F.max_by(F.struct("left_there"), "moved_by").alias("last_move"),
             F.max("stored_occupant").alias("stored_occupant"),

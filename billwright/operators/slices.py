@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from billwright.session import task_row_limit
@@ -69,6 +69,14 @@ class Slices:
             rows = rows.withColumn(SLICE, F.when(has_passed, further).otherwise(found))
         return rows.drop("_position")
 
+    def spread(self, sliced: DataFrame) -> DataFrame:
+        """Send slice n to partition n."""
+        return sliced.repartitionById(self.count, SLICE)
+
+    def group(self, sliced: DataFrame) -> GroupedData:
+        """One group and task per slice, with fresh columns so that related rows can cogroup."""
+        return self.spread(sliced).toDF(*sliced.columns).groupBy(SLICE)
+
 
 def as_integers(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     """Integer, date and timestamp columns as integers that sort the same way."""

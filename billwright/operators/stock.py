@@ -18,9 +18,9 @@ dwindle. They follow the order of the requests, so a hot product is spread over
 from collections import defaultdict
 from decimal import Decimal
 from itertools import groupby
-from operator import attrgetter
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,49 +98,52 @@ def _contested(claims: DataFrame) -> DataFrame:
 
 
 def _serve_side_by_side(claims: DataFrame, slices: Slices) -> DataFrame:
-    """Give each claim a `verdict`, and lower `available` by what its own slice took before it.
+    """Give each claim a `verdict`, and what is `left` for it by the sales of its own slice.
 
     All claims of an accepted request are TAKEN and those of an undecided one OPEN. Of a refused
     request's claims, the one on the lowest product that did not fit is SHORT and the rest RELEASED.
     """
 
-    def serve(piece: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values(["request_id", "product_id"])
+    def serve(piece: pa.Table) -> pa.Table:
+        piece = piece.sort_by([("request_id", "ascending"), ("product_id", "ascending")])
+        columns = ["request_id", "product_id", "needed", "units", "available", "earlier_units"]
+        rows = zip(*(piece[name].to_numpy().tolist() for name in columns))
         taken, at_stake = defaultdict(int), defaultdict(int)
-        available, verdicts = [], []
-        for _, request in groupby(piece.itertuples(index=False), attrgetter("request_id")):
-            lines, doubtful, short = list(request), [], []
-            for line in lines:
-                most_left = line.available - taken[line.product_id]
-                least_left = most_left - line.earlier_units - at_stake[line.product_id]
-                available.append(most_left)
-                if line.needed > least_left:
-                    doubtful.append(line)
-                if line.needed > most_left:
-                    short.append(line)
-            if short and short[0] is doubtful[0]:
-                verdicts += ["SHORT" if line is short[0] else "RELEASED" for line in lines]
+        left, verdicts = [], []
+        for _, request in groupby(rows, itemgetter(0)):
+            wanted, doubtful, short = {}, [], []
+            for _, product, needed, units, available, earlier_units in request:
+                wanted[product] = units
+                most_left = available - taken[product]
+                left.append(most_left)
+                if needed > most_left - earlier_units - at_stake[product]:
+                    doubtful.append(product)
+                if needed > most_left:
+                    short.append(product)
+            if short and short[0] == doubtful[0]:
+                verdicts += ["SHORT" if product == short[0] else "RELEASED" for product in wanted]
             else:
-                verdicts += ["OPEN" if doubtful else "TAKEN"] * len(lines)
+                verdicts += ["OPEN" if doubtful else "TAKEN"] * len(wanted)
             if not short:
                 account = at_stake if doubtful else taken
-                for line in lines:
-                    account[line.product_id] += line.units
-        return piece.assign(available=available, verdict=verdicts)
+                for product, units in wanted.items():
+                    account[product] += units
+        return piece.append_column("left", [left]).append_column("verdict", [verdicts])
 
-    sliced = slices.assign(claims).withColumn("verdict", F.lit("OPEN"))
+    sliced = slices.assign(claims)
     if slices.count == 1:
-        sliced = sliced.withColumn("earlier_units", F.lit(0).cast("bigint"))
+        sliced = sliced.withColumn("earlier_units", F.lit(0))
     else:
         sliced = sliced.join(_units_before(sliced, F.col("units")), ["product_id", SLICE])
-    return sliced.groupBy(SLICE).applyInPandas(serve, sliced.schema).drop("earlier_units")
+    schema = f"{sliced.schema.toDDL()}, left bigint, verdict string"
+    return slices.group(sliced).applyInArrow(serve, schema).drop("earlier_units")
 
 
 def _charge_accepted(undecided: DataFrame, served: DataFrame) -> DataFrame:
-    """Lower the `available` of undecided claims by what the earlier slices have taken."""
+    """Lower the `available` of undecided claims by all that was accepted before them."""
     taken = _units_before(served, F.when(F.col("verdict") == "TAKEN", F.col("units")))
     charged = undecided.join(taken, ["product_id", SLICE])
-    return charged.withColumn("available", F.col("available") - F.col("earlier_units"))
+    return charged.withColumn("available", F.col("left") - F.col("earlier_units"))
 
 
 def _units_before(sliced: DataFrame, units: Column) -> DataFrame:

@@ -1,13 +1,31 @@
 """The jobs: functions of a session and an input folder that wire operators to stored tables.
 
 Jobs that write also take an `output_dir`. They never change their input, and they publish all their
-tables together or not at all. `sql/` states in DuckDB SQL what some of the jobs return.
+tables together or not at all.
+
+`sql/<job>.sql` states in DuckDB SQL what a job returns, and the tests hold the job to it. Such a
+statement reads another one, or one from `sql/shared/`, as `{{name}}`.
 """
 
+import re
 from importlib.resources import files
 
+_MENTION = re.compile(r"\{\{(\w+)\}\}")
+
 
 def equivalent_sql() -> dict[str, str]:
     """By job name, a DuckDB query with the job's result under its default parameters."""
-    statements = sorted((files(__name__) / "sql").iterdir(), key=lambda path: path.name)
-    return {path.name.removesuffix(".sql"): path.read_text("utf-8") for path in statements}
+    folder = files(__name__) / "sql"
+    jobs, shared = (
+        {
+            path.name.removesuffix(".sql"): path.read_text("utf-8")
+            for path in paths
+            if path.name.endswith(".sql")
+        }
+        for paths in (folder.iterdir(), (folder / "shared").iterdir())
+    )
+
+    def expanded(name: str) -> str:
+        return _MENTION.sub(lambda mention: f"(\n{expanded(mention[1])})", (jobs | shared)[name])
+
+    return {name: expanded(name) for name in sorted(jobs)}

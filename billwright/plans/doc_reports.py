@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.operators import doc_reports
-from billwright.plans.report_runs import BRAND, BUYER, PHONE_OWNER, as_view, write_reports
+from billwright.plans.report_runs import BRAND, BUYER, PHONE_OWNER, write_reports
 from billwright.schemas import COLLECTIONS
 from billwright.sources.store import Store
 from billwright.sources.tables import Tables
+from billwright.sources.views import as_view
 
 
 def doc_customers_with_phones(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -71,19 +71,21 @@ def delete_customers(
     """Delete customers along with their phones, refusing those who have invoices."""
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", "customers", "phones", "invoices")
-    customers, phones, invoices = store["customers"], store["phones"], store["invoices"]
+    customers, phones = store["customers"], store["phones"]
     calls = pending_calls(store, "change_requests", "delete_customer")
-    outcomes = maintenance.decide_deletes(CUSTOMERS, customers, calls, invoices, "HAS_INVOICES")
+    deleted, outcomes = maintenance.delete_rows(
+        CUSTOMERS, customers, calls, store["invoices"], "HAS_INVOICES"
+    )
     store.publish(
         {
-            "customers": Replace(maintenance.without_deleted(customers, outcomes, "customer_id")),
-            "phones": Replace(maintenance.without_deleted(phones, outcomes, "customer_id")),
+            "customers": Replace(maintenance.without_deleted(customers, deleted)),
+            "phones": Replace(maintenance.without_deleted(phones, deleted)),
             CHANGE_OUTCOMES: ledger_entries(outcomes, "customer_id"),
         },
         _last_ids(store, CUSTOMERS),
     )
-    deleted = outcomes.where("status = 'DELETED'").select("request_id", "customer_id")
-    cascaded = with_match_count(deleted, phones, "customer_id", "phones").drop("customer_id")
+    cascaded = with_match_count(deleted, phones, "customer_id", "phones")
+    cascaded = cascaded.selectExpr("deleted_by AS request_id", "phones")
     return outcomes.join(cascaded, "request_id", "left").selectExpr(
         "request_id", "status", "customer_id", "coalesce(phones, 0) AS phones_deleted"
     )
@@ -95,11 +97,11 @@ def delete_restricted(
     """Delete products and invoices, refusing those that an invoice line needs."""
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", "products", "invoices", "invoice_lines")
-    changes, decided = {}, []
+    lines, changes, decided = store["invoice_lines"], {}, []
     for call_name, table in {"delete_product": PRODUCTS, "delete_invoice": INVOICES}.items():
         rows, calls = store[table.name], pending_calls(store, "change_requests", call_name)
-        own = maintenance.decide_deletes(table, rows, calls, store["invoice_lines"], "REFERENCED")
-        changes[table.name] = Replace(maintenance.without_deleted(rows, own, table.id))
+        deleted, own = maintenance.delete_rows(table, rows, calls, lines, "REFERENCED")
+        changes[table.name] = Replace(maintenance.without_deleted(rows, deleted))
         decided.append(own.withColumnRenamed(table.id, "target_id"))
     outcomes = union_all(decided)
     changes[CHANGE_OUTCOMES] = ledger_entries(outcomes, "target_id")
@@ -133,7 +135,7 @@ def maintain_customers(
     result = maintenance.maintain_rows(
         CUSTOMERS, store["customers"], calls, last_id(store, CUSTOMERS), store["invoices"]
     )
-    phones = maintenance.without_deleted(store["phones"], result.outcomes, "customer_id")
+    phones = maintenance.without_deleted(store["phones"], result.deleted_ids)
     store.publish(
         {
             "customers": Replace(result.rows.select(*CUSTOMERS.columns)),

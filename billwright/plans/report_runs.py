@@ -1,4 +1,4 @@
-"""What the relational and the document reports share: default searches, views and writing."""
+"""What the relational and the document reports share: default searches and writing."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -18,12 +18,6 @@ BRAND = "Brivalto"
 Report = Callable[..., DataFrame]
 
 
-def as_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make the rows available to SQL under a name, and read them through it."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
-
-
 def write_reports(
     store: Store, reports: Sequence[Report], parameters: Mapping[Report, dict], file_format: str
 ) -> DataFrame:

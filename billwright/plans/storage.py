@@ -1,17 +1,28 @@
 """Jobs about access to the data: lookups, SQL views, exports and file layout."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.functions.dates import month_of, utc_day
 from billwright.functions.text import collated
 from billwright.operators import lookups
+from billwright.operators.doc_reports import item_brands
 from billwright.operators.joins import union_all
 from billwright.plans import doc_reports, reports
+from billwright.session import run_together
 from billwright.sources.layout import clustered
 from billwright.sources.store import Append, Replace, Store
 from billwright.sources.tables import Tables
 
+VIEWS = (
+    reports.invoices_by_date,
+    reports.uninvoiced_products,
+    doc_reports.doc_invoices_by_date,
+    doc_reports.doc_uninvoiced_products,
+)
+
 
 def lookup_by_key(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fetch the products that the change requests name, and say which of them do not exist."""
@@ -35,16 +46,9 @@ def lookup_nested_pages(spark: SparkSession, input_dir: str, *, page_size: int =
 
 def register_views(spark: SparkSession, input_dir: str) -> DataFrame:
     """Expose the four report views to SQL and count the rows of each."""
-    views = [
-        reports.invoices_by_date,
-        reports.uninvoiced_products,
-        doc_reports.doc_invoices_by_date,
-        doc_reports.doc_uninvoiced_products,
-    ]
-    for register in views:
-        register(spark, input_dir)
+    run_together(spark, [partial(view, spark, input_dir) for view in VIEWS])
     count = "SELECT :name AS view_name, count(*) AS row_count FROM IDENTIFIER(:name)"
-    return union_all(spark.sql(count, {"name": view.__name__}) for view in views)
+    return union_all(spark.sql(count, {"name": view.__name__}) for view in VIEWS)
 
 
 def write_table(
@@ -116,6 +120,21 @@ def write_clustered(
     )
 
 
+def index_item_brands(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish `item_brands`, which lists each brand's invoice documents, and return it.
+
+    A document has several brands, so no order of the collection can serve a search for one. This
+    side table is sorted by brand and date, and a filter on them reads only the matching row groups.
+    """
+    store = Store(spark, input_dir, output_dir)
+    store.require("invoice_docs")
+    entries = item_brands(store["invoice_docs"])
+    store.publish({"item_brands": clustered(entries, sort_by=entries.columns)})
+    return store["item_brands"]
+
+
 def _customers_and_invoices(tables: Tables) -> tuple[DataFrame, DataFrame]:
     customers = tables["customer_docs"].select("customer_id", "first_name", "last_name")
     invoices = tables["invoice_docs"].select(

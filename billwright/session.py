@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -24,8 +24,6 @@ QUERY_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A shuffled megabyte of JSON is a second of parsing, too much to merge into one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a method beyond this size, and wide JSON projections reach it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -33,6 +31,9 @@ QUERY_SETTINGS = {
 TASK_ROW_LIMIT = "spark.billwright.taskRowLimit"
 MIN_SLICE_ROWS = "spark.billwright.minSliceRows"
 
+_SMALL_BYTES_PER_CORE = 1_000_000
+_COSTLY_BYTES_PER_TASK = 250_000
+
 
 def build_session(
     app_name: str = "billwright", settings: Mapping[str, str] | None = None
@@ -63,6 +64,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Partition a few megabytes of rows by a key, over as many cores as they can keep busy.
+
+    Adaptive execution merges so small a shuffle into a task or two, however costly each row is to
+    process afterwards. Rows that are larger, or of unknown size, are returned as they are.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") != "true":
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size >= cores * _SMALL_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(min(cores, max(2, size // _COSTLY_BYTES_PER_TASK)), key)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that they share the cluster."""
     actions = list(actions)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from billwright.schemas import TABLES
-from billwright.session import run_together
+from billwright.session import run_together, spread_if_small
 from billwright.sources import files
 from billwright.sources.releases import Release
 
@@ -81,9 +81,12 @@ def distinct_calls(log: DataFrame, *call_names: str) -> DataFrame:
 
     Copies collapse before the shuffle, so a call that was delivered very often does no harm.
     """
+    call_id = log.columns[0]
     if call_names:
         log = log.where(log["call_name"].isin(*call_names))
-    return log.dropDuplicates(log.columns[:1])
+    if any(name.endswith("_json") for name in log.columns):
+        log = spread_if_small(log, call_id)
+    return log.dropDuplicates([call_id])
 
 
 def _column_paths(data_type: DataType) -> set[str]:

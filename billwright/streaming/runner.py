@@ -41,11 +41,13 @@ class StreamJob:
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         counter = f"{self.name}_batch"
-        if batch_id <= self.store.release.counters.get(counter, -1):
-            # Spark advances an aggregation's state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
         with scratch_scope(self.store.spark):
+            if self.output_mode == "update":
+                # Spark saves an aggregation's state only if the whole batch is computed, which a
+                # repeated batch or a join with an empty table would not bring about.
+                batch = materialize(batch)
+            if batch_id <= self.store.release.counters.get(counter, -1):
+                return
             release = self.stage_batch(batch)
         self.store.commit(replace(release, counters=release.counters | {counter: batch_id}))
         self.store.compact(PARTS_PER_COMPACTION)

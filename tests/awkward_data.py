@@ -13,20 +13,27 @@ from tests.support import Dataset
 
 NAMES = [
     ("Velumar", "Dorquez"),
-    ("VELÚMAR  ", "dorque\u0301z"),
+    ("VELÚMAR  ", "dorquéz"),
     (" Velumar", "Dorquez"),
     ("Nirelia", "Ostravin"),
     ("nirélia", "OSTRAVIN "),
     ("", "𝔘" * 45),
     ('Quo"te', "Back\\slash"),
 ]
-BRANDS = ["Brivalto", "BRIVÁLTO ", "Briva\u0301lto", " Brivalto", "Okto", "okto", ""]
+BRANDS = ["Brivalto", "BRIVÁLTO ", "Briválto", " Brivalto", "Okto", "okto", ""]
 PRICES = ["0.00", "0.30", "0.02", "19.99", "19.99", "250.00", "99999999.99"]
-NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "[]", "[{}]", "{", "{'a':1}", '{"a":1,}', "{} x", "{}}", "NaN"]
-WRONG_VALUES = ["null", "true", '"7"', '"x"', "1.0", "-1", "0", "[]", "{}", "2147483648", "1" + "0" * 19]
 QUANTITIES = ["1", "1", "1", "2", "2", "3", "1.50", "1.51", "4.995", '"2"', '"0.15e1"', "1e1"]
-ODD_QUANTITIES = ["0.50", "-2", "200", "99999999.99", "99999999.995", '" 2"', '"02"', '"1\\n"', "1e400"]
-EXTRAS = {"note": ['"a"', '"é"', "null"], "zone": ["1", "true", '"1"'], "extras": ['{"a":[1,2.5],"b":null}']}
+BADLY_QUOTED = ['" 2"', '"02"', '"1\\n"']
+ODD_QUANTITIES = ["0.50", "-2", "200", "99999999.99", "99999999.995", *BADLY_QUOTED, "1e400"]
+BROKEN_TEXTS = ["{", "{'a':1}", '{"a":1,}', "{} x", "{}}", "NaN"]
+NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "[]", "[{}]", *BROKEN_TEXTS]
+HUGE_INTEGERS = ["2147483648", "1" + "0" * 19]
+WRONG_VALUES = ["null", "true", '"7"', '"x"', "1.0", "-1", "0", "[]", "{}", *HUGE_INTEGERS]
+EXTRAS = {
+    "note": ['"a"', '"é"', "null"],
+    "zone": ["1", "true", '"1"'],
+    "extras": ['{"a":[1,2.5],"b":null}'],
+}
 
 
 def write_awkward_tables(folder, seed=0):
@@ -41,21 +48,52 @@ def _array(elements):
     return "[" + ",".join(elements) + "]"
 
 
-class _Shop(random.Random):
+class _Dice(random.Random):
+    def pick(self, *options):
+        return self.choice(options)
+
+    def mostly(self, usual, *rare):
+        return usual if self.random() < 0.9 else self.choice(rare)
+
+    def maybe(self, value):
+        return self.pick(value, None)
+
+    def several(self, make, fewest, most):
+        return [make() for _ in range(self.randint(fewest, most))]
+
+    def key(self, highest):
+        return self.pick(1, self.randint(1, highest), self.randint(1, highest))
+
+    def instant(self, year, days):
+        since = timedelta(days=self.randrange(days), hours=self.pick(0, 1, 23), microseconds=7)
+        return datetime(year, 1, 1, tzinfo=timezone.utc) + since
+
+    def text(self, limit):
+        return self.mostly(self.pick("a", "b", ""), "𝔘" * limit, "x" * limit + " ")
+
+    def spoil(self, fields, rate=0.05):
+        """An object's text, with now and then a field left out or given a wrong value."""
+        kept = {name: value for name, value in fields.items() if self.random() > rate}
+        wrong = {name: self.choice(WRONG_VALUES) for name in kept if self.random() < rate}
+        return _object(kept | wrong)
+
+
+class _Shop(_Dice):
     def tables(self):
         invoices = [self.invoice(n) for n in range(1, 121)]
         lines = list({line[:2]: line for line in self.several(self.line, 500, 500)}.values())
         phones = list({phone[:3]: phone for phone in self.several(self.phone, 70, 70)}.values())
-        customers = [(n, *self.choice(NAMES), self.maybe("Pier 4"), n % 7 != 0) for n in range(1, 41)]
+        customers = [self.customer(n) for n in range(1, 41)]
         products = [self.product(n) for n in range(1, 21)]
+        documented = [*customers[:30], (45, "", "", None, True)]
         return {
             "customers": customers,
             "phones": phones,
             "products": products,
             "invoices": invoices[:115],
             "invoice_lines": lines,
-            "customer_docs": [self.customer_doc(c, phones) for c in [*customers[:30], (45, "", "", None, True)]],
-            "product_docs": [(*self.pick(p, self.product(p[0])), self.extras()) for p in products if p[0] % 4],
+            "customer_docs": [self.customer_doc(customer, phones) for customer in documented],
+            "product_docs": [self.product_doc(product) for product in products if product[0] % 4],
             "invoice_docs": [self.invoice_doc(invoice, lines) for invoice in invoices[30:]],
             "invoice_requests": self.log(self.invoice_request, 400),
             "change_requests": self.log(self.change_request, 900),
@@ -63,37 +101,13 @@ class _Shop(random.Random):
             "doc_requests": self.log(self.doc_request, 1200),
         }
 
-    def pick(self, *options):
-        return self.choice(options)
-
-    def mostly(self, usual, *rare):
-        return usual if self.random() < 0.9 else self.choice(rare)
-
-    def maybe(self, value):
-        return self.pick(value, None)
-
-    def several(self, make, fewest, most):
-        return [make() for _ in range(self.randint(fewest, most))]
-
-    def key(self, highest):
-        return self.pick(1, self.randint(1, highest), self.randint(1, highest))
-
-    def instant(self, year, days):
-        start = datetime(year, 1, 1, tzinfo=timezone.utc)
-        return start + timedelta(days=self.randrange(days), hours=self.pick(0, 1, 23), microseconds=7)
-
-    def log(self, make, count):
-        calls = []
-        for n in range(count):
-            call_id = 2**33 + 3 * n
-            calls.append({"request_id": call_id, "row_id": call_id, "requested_at": self.instant(2026, 90)} | make())
-        calls += self.choices(calls, k=count // 10)
-        self.shuffle(calls)
-        return calls
+    def customer(self, n):
+        return (n, *self.choice(NAMES), self.maybe("Pier 4"), n % 7 != 0)
 
     def phone(self):
         number = self.pick("55-{}", "55 {}", "055{}", "55{} ext").format(self.key(20))
-        return (self.randint(1, 44), self.mostly(11, 12), self.mostly(number, "none"), self.maybe("m"))
+        owner, area_code = self.randint(1, 44), self.mostly(11, 12)
+        return (owner, area_code, self.mostly(number, "none"), self.maybe("m"))
 
     def product(self, n):
         price = Decimal(PRICES[n % len(PRICES)])
@@ -103,12 +117,14 @@ class _Shop(random.Random):
     def invoice(self, n):
         net = Decimal(self.pick("0.00", "0.50", "19.99", "-3.50", "9999999999.99"))
         vat = Decimal(self.pick("0.00", "0.11", "4.20", "-0.74"))
-        return (n, self.instant(2024, self.pick(1, 700, 700)).date(), net, vat, net, self.key(22) * 2 - 1)
+        day = self.instant(2024, self.pick(1, 700, 700)).date()
+        return (n, day, net, vat, net, self.key(22) * 2 - 1)
 
     def line(self):
-        quantity, price = Decimal(self.pick("0.25", "1", "5", "10", "99999999.99")), Decimal(self.choice(PRICES))
-        discount = Decimal(self.pick(0, 5, 10))
-        return (self.key(123), self.randint(1, 300), quantity, self.key(18) + self.mostly(0, 20), price, discount, price)
+        quantity = Decimal(self.pick("0.25", "1", "5", "10", "99999999.99"))
+        price, discount = Decimal(self.choice(PRICES)), Decimal(self.pick(0, 5, 10))
+        key = (self.key(123), self.randint(1, 300))
+        return (*key, quantity, self.key(18) + self.mostly(0, 20), price, discount, price)
 
     def extras(self):
         names = sorted(self.sample(list(EXTRAS), self.randint(0, 2)))
@@ -119,43 +135,56 @@ class _Shop(random.Random):
         embedded = self.pick(own, own, own + own[:1], [*own, None])
         return (*customer[:3], self.mostly(customer[3], ""), customer[4], embedded, self.extras())
 
+    def product_doc(self, product):
+        return (*self.pick(product, self.product(product[0])), self.extras())
+
+    def item(self, line):
+        _, line_no, quantity, product, *amounts = line
+        product_id, brand = self.mostly(product, None), self.mostly(self.choice(BRANDS), None)
+        return (line_no, product_id, brand, f"Part {product}", quantity, *amounts)
+
     def invoice_doc(self, invoice, lines):
         invoice_id, day, *totals, customer_id = invoice
-        items = [
-            (line_no, self.mostly(product, None), self.mostly(self.choice(BRANDS), None), f"Part {product}", quantity, *rest)
-            for owner, line_no, quantity, product, *rest in lines
-            if owner == invoice_id
-        ]
+        items = [self.item(line) for line in lines if line[0] == invoice_id]
         instant = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
         instant += timedelta(microseconds=self.pick(0, 0, -1, 86_399_999_999))
-        customer = (self.mostly(customer_id, None, 2), *self.mostly(self.choice(NAMES), (None, None)))
+        customer_id = self.mostly(customer_id, None, 2)
+        customer = (customer_id, *self.mostly(self.choice(NAMES), (None, None)))
         items = self.pick(items, items, items + items[:1], [*items, None])
         return (invoice_id, instant, customer, items, *self.mostly(totals, [Decimal(1)] * 3))
 
-    def spoil(self, fields, rate=0.05):
-        """An object's text, with now and then a field left out or given a wrong value."""
-        kept = {name: value for name, value in fields.items() if self.random() > rate}
-        return _object({n: self.choice(WRONG_VALUES) if self.random() < rate else v for n, v in kept.items()})
-
-    def text(self, limit):
-        return self.mostly(self.pick("a", "b", ""), "𝔘" * limit, "x" * limit + " ")
+    def log(self, make, count):
+        calls = [
+            {"request_id": n, "row_id": n, "requested_at": self.instant(2026, 90)} | make()
+            for n in range(2**33, 2**33 + 3 * count, 3)
+        ]
+        calls += self.choices(calls, k=count // 10)
+        self.shuffle(calls)
+        return calls
 
     def invoice_request(self):
         def item():
             quantity = self.mostly(self.choice(QUANTITIES), *ODD_QUANTITIES)
             return self.spoil({"quantity": quantity, "product_id": self.key(21)}, rate=0.01)
 
-        too_dear = '[{"product_id":"6","quantity":%d},{"product_id":1,"quantity":1}]' % self.pick(95, 200)
-        basket = self.mostly(_array(self.several(item, 1, 4)), too_dear, too_dear, f"[{item()}]]", f"[{item()},3]")
-        return {"customer_id": self.mostly(self.key(42), None), "items_json": self.mostly(basket, "{ }", *NOT_OBJECTS)}
+        dear_item = {"product_id": "6", "quantity": self.pick(95, 200)}
+        too_dear = json.dumps([dear_item, {"product_id": 1, "quantity": 1}])
+        plain = _array(self.several(item, 1, 4))
+        basket = self.mostly(plain, too_dear, too_dear, f"[{item()}]]", f"[{item()},3]")
+        return {
+            "customer_id": self.mostly(self.key(42), None),
+            "items_json": self.mostly(basket, "{ }", *NOT_OBJECTS),
+        }
 
     def change_request(self):
         action = self.pick("create", "update", "update", "delete", "rekey", "rekey")
-        entity = self.pick("customer", "product", *(["invoice"] if action in ("delete", "rekey") else []))
-        call = {"call_name": self.mostly(f"{action}_{entity}", *["deactivate_customer"] * 3, "Update_Product")}
+        entities = ["customer", "product", *(["invoice"] if action in ("delete", "rekey") else [])]
+        other_calls = ["deactivate_customer"] * 3 + ["Update_Product"]
+        call = {"call_name": self.mostly(f"{action}_{self.choice(entities)}", *other_calls)}
         for name, highest in (("customer_id", 70), ("product_id", 40), ("invoice_id", 200)):
             call |= {prefix + name: self.mostly(self.key(highest), None) for prefix in ("", "new_")}
-        values = {name: self.text(45) for name in ("first_name", "last_name", "brand", "product_name")}
+        short_texts = ("first_name", "last_name", "brand", "product_name")
+        values = {name: self.text(45) for name in short_texts}
         values |= {name: self.text(100) for name in ("address", "description")}
         values["active"] = self.mostly(self.pick(0, 1), 2)
         values["price"] = Decimal(self.mostly(self.choice(PRICES), "-0.01"))
@@ -167,7 +196,10 @@ class _Shop(random.Random):
         def text(limit):
             return json.dumps(self.text(limit), ensure_ascii=self.pick(True, False))
 
-        amount = self.mostly(self.pick("19.99", "19.994", "5", "1e2"), "-0.004", "-0.005", "9999999999.995")
+        odd_amounts = ["-0.004", "-0.005", "9999999999.995"]
+        odd_dates = ['"2025-02-29"', '"2025-1-05"', '"2025-01-05T00"']
+        odd_types = ['"T "', '"X"', '""']
+        amount = self.mostly(self.pick("19.99", "19.994", "5", "1e2"), *odd_amounts)
         return {
             "customers": {
                 "customer_id": self.key(70),
@@ -180,7 +212,7 @@ class _Shop(random.Random):
                 "customer_id": self.key(90),
                 "area_code": 11,
                 "phone_number": self.pick('"551 EXT "', '"551 éxt"', '"55-1"', '" 55-1"', text(20)),
-                "phone_type": self.mostly(self.pick('"M"', '"f"', '"Ó"', "null"), '"T "', '"X"', '""'),
+                "phone_type": self.mostly(self.pick('"M"', '"f"', '"Ó"', "null"), *odd_types),
             },
             "products": {
                 "product_id": self.key(40),
@@ -192,7 +224,7 @@ class _Shop(random.Random):
             },
             "invoices": {
                 "invoice_id": 141 - self.key(40),
-                "invoice_date": self.mostly('"2024-02-29"', '"2025-02-29"', '"2025-1-05"', '"2025-01-05T00"'),
+                "invoice_date": self.mostly('"2024-02-29"', *odd_dates),
                 "net_total": amount,
                 "vat": 0,
                 "gross_total": amount,
@@ -214,10 +246,13 @@ class _Shop(random.Random):
         row_json = self.mostly(self.spoil(self.json_fields(table)), " {\n} ", *NOT_OBJECTS)
         return {"target_table": self.mostly(table, table, table.upper()), "row_json": row_json}
 
-    def doc_request(self):
-        def embedded(table):
-            return _array(self.several(lambda: self.mostly(self.spoil(self.json_fields(table)), "null", "3"), 0, 2))
+    def embedded(self, table):
+        def element():
+            return self.mostly(self.spoil(self.json_fields(table)), "null", "3")
 
+        return _array(self.several(element, 0, 2))
+
+    def doc_request(self):
         name = self.pick(
             *["create_customer", "update_customer", "update_product"] * 2,
             *["create_product", "create_invoice", "deactivate_customer", "delete_customer"],
@@ -225,13 +260,16 @@ class _Shop(random.Random):
         action, entity = name.split("_")
         fields = self.json_fields(f"{entity}s") | dict(self.extras())
         if entity == "customer":
-            fields |= {"active": self.pick("true", "false"), "phones": embedded("phones")}
+            fields |= {"active": self.pick("true", "false"), "phones": self.embedded("phones")}
         if entity == "invoice":
-            time = self.mostly(self.pick("23:59:59.25-03:30", "00:00:00Z"), "25:00:00Z", "10:00:00", "10:00Z")
+            odd_times = ["25:00:00Z", "10:00:00", "10:00Z"]
+            time = self.mostly(self.pick("23:59:59.25-03:30", "00:00:00Z"), *odd_times)
             fields["invoice_date"] = f'"2026-01-31T{time}"'
-            fields |= {"customer": self.spoil(self.json_fields("customers")), "items": embedded("invoice_lines")}
+            fields["customer"] = self.spoil(self.json_fields("customers"))
+            fields["items"] = self.embedded("invoice_lines")
         if action == "update":
-            fields |= self.mostly({}, {"size.width": 1}, {"extras": '{"b": null, "a": [1.0, 2.50]}'})
+            respelled = {"extras": '{"b": null, "a": [1.0, 2.50]}'}
+            fields |= self.mostly({}, {"size.width": 1}, respelled)
             fields = dict(self.sample(list(fields.items()), self.pick(0, 1, 1, 1, 2)))
         return {
             "call_name": name,

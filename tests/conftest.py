@@ -5,7 +5,7 @@ import pytest
 from billwright.session import MIN_SLICE_ROWS, TASK_ROW_LIMIT, build_session
 from tests.awkward_data import write_awkward_tables
 from tests.event_log import EventLog
-from tests.support import Dataset, settings
+from tests.support import Dataset, JobRun, settings
 
 # Makes a few hundred rows take the paths meant for billions, in a time zone far from UTC.
 AS_IF_HUGE = {
@@ -56,6 +56,23 @@ def data(request, spark):
         yield request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def finished_runs():
+    return {}
+
+
+@pytest.fixture
+def run(spark, data, finished_runs, tmp_path_factory):
+    """Run a job on `data` with its default parameters. Tests of the same job share one run."""
+
+    def run_once(job):
+        if (job, data) not in finished_runs:
+            finished_runs[job, data] = JobRun(spark, job, data, tmp_path_factory.mktemp("out"))
+        return finished_runs[job, data]
+
+    return run_once
+
+
 @pytest.fixture
 def small_tasks(spark):
     """Task limits far below the size of a test's rows."""

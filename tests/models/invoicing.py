@@ -11,14 +11,13 @@ def items_of(text):
 
     def read(element, key, kind):
         value = element.get(key)
-        return typed(parse(value) if type(value) is str and NUMBER.fullmatch(value) else value, kind)
+        is_quoted = type(value) is str and NUMBER.fullmatch(value)
+        return typed(parse(value) if is_quoted else value, kind)
 
     basket = parse(text)
     objects = [e if isinstance(e, dict) else {} for e in basket] if isinstance(basket, list) else []
-    return [
-        (read(e, "product_id", "bigint"), read(e, "quantity", 10), not {"product_id", "quantity"} <= set(e))
-        for e in objects
-    ]
+    kinds = {"product_id": "bigint", "quantity": 10}
+    return [(*(read(e, *key) for key in kinds.items()), not set(kinds) <= set(e)) for e in objects]
 
 
 def sums_of(text):
@@ -56,12 +55,13 @@ class Till:
         return "VALID" if all(product in self.prices for product in sums) else "UNKNOWN_PRODUCT"
 
     def quote(self, request):
-        """(line_no, product_id, quantity, unit_price, discount_pct, subtotal) per sellable product."""
+        """(line_no, product_id, quantity, unit_price, discount_pct, subtotal) for each line."""
         sums = sums_of(request["items_json"])
         sellable = sorted((p, q) for p, q in sums.items() if p in self.prices and (q or 0) > 0)
         lines = []
         for line_no, (product, quantity) in enumerate(sellable, start=1):
-            price, percent = self.prices[product], 10 if quantity >= 10 else 5 if quantity >= 5 else 0
+            price = self.prices[product]
+            percent = 10 if quantity >= 10 else 5 if quantity >= 5 else 0
             subtotal = cents(quantity * price * (100 - percent) / 100)
             lines.append((line_no, product, quantity, price, percent, subtotal))
         return lines
@@ -92,6 +92,7 @@ class Till:
             return (request["request_id"], status, *[None] * 6)
         self.take_stock(request)
         self.last_id += 1
-        self.lines += [(self.last_id, n, quantity, product, *rest) for n, product, quantity, *rest in quote]
+        for line_no, product, quantity, *amounts in quote:
+            self.lines.append((self.last_id, line_no, quantity, product, *amounts))
         header = (request["requested_at"].date(), *self.totals(request), request["customer_id"])
         return (request["request_id"], "CREATED", self.last_id, *header)

@@ -56,4 +56,6 @@ def compact(value):
     def plain(number):
         return int(number) if number == int(number) else float(number)
 
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False, sort_keys=True, default=plain)
+    return json.dumps(
+        value, separators=(",", ":"), ensure_ascii=False, sort_keys=True, default=plain
+    )

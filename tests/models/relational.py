@@ -2,7 +2,16 @@
 
 from collections import Counter
 
-LIMITS = {"first_name": 45, "last_name": 45, "address": 100, "brand": 45, "product_name": 45, "description": 100}
+LIMITS = {
+    "first_name": 45,
+    "last_name": 45,
+    "address": 100,
+    "phone_number": 20,
+    "phone_type": 1,
+    "brand": 45,
+    "product_name": 45,
+    "description": 100,
+}
 FIELDS = {
     "customer": ["first_name", "last_name", "address", "active"],
     "product": ["brand", "product_name", "description", "price", "stock"],
@@ -24,7 +33,7 @@ class Database:
         self.updates = Counter()
 
     def apply(self, call):
-        """The call's status, the id it is about, and a copy of the row it leaves, if it succeeds."""
+        """The call's status, the id it is about, and the row it leaves if it succeeds."""
         action, entity = call["call_name"].split("_")
         status = getattr(self, f"_{action}")(entity, call[f"{entity}_id"], call)
         key = call[f"{entity}_id"]
@@ -95,4 +104,5 @@ class Database:
 
     @staticmethod
     def _bad_value(given):
-        return given.get("active", 1) not in (0, 1) or min(given.get("price", 0), given.get("stock", 0)) < 0
+        is_negative = given.get("price", 0) < 0 or given.get("stock", 0) < 0
+        return is_negative or given.get("active", 1) not in (0, 1)

@@ -90,17 +90,20 @@ class StagedRow:
                 faults += [] if name in NULLABLE else [(name, "NOT_NULL")]
             elif value is None:
                 faults.append((name, "BAD_TYPE"))
-            elif type(value) is str and len(value) > (LIMITS | {"phone_number": 20}).get(name, 1):
+            elif type(value) is str and len(value) > LIMITS[name]:
                 faults.append((name, "TOO_LONG"))
         return faults
 
     def broken_checks(self):
         present = {name: value for name, value in self.values.items() if value is not None}
-        return [name for name, holds in CHECKS.items() if name in present and not holds(present[name])]
+        return [name for name in CHECKS if name in present and not CHECKS[name](present[name])]
 
     def missing_parents(self, keys):
-        named = [(c, self.values.get(c), parent) for c, parent in PARENTS.get(self.table, {}).items()]
-        return [(c, key) for c, key, parent in named if key is not None and (key,) not in keys[parent]]
+        return [
+            (column, key)
+            for column, parent in PARENTS.get(self.table, {}).items()
+            if (key := self.values.get(column)) is not None and (key,) not in keys[parent]
+        ]
 
 
 def stored_keys(data, tables=tuple(KINDS)):
@@ -110,7 +113,8 @@ def stored_keys(data, tables=tuple(KINDS)):
 def load(data):
     """Each staged row with its status, parents first."""
     keys, order = stored_keys(data), {table: place for place, table in enumerate(KINDS)}
-    for row in sorted(map(StagedRow, data.calls("staged_rows")), key=lambda r: order.get(r.table, 0)):
+    rows = map(StagedRow, data.calls("staged_rows"))
+    for row in sorted(rows, key=lambda row: order.get(row.table, 0)):
         if not row.is_readable:
             yield row, "UNREADABLE"
         elif row.column_faults():

@@ -1,5 +1,6 @@
 """Helpers to write small tables, read them without Spark and compare results."""
 
+import inspect
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from billwright.schemas import TABLES
+from billwright.sources.tables import Tables
+from tests.event_log import EventLog
 
 
 class Dataset:
@@ -50,6 +53,17 @@ class Dataset:
             return database.sql(query).to_arrow_table()
 
 
+class JobRun:
+    """A job's `result`, the tables it `published` and the `plans` it executed."""
+
+    def __init__(self, spark, job, data, output_dir):
+        events = EventLog(spark)
+        writes = "output_dir" in inspect.signature(job).parameters
+        self.result = job(spark, data.dir, *([str(output_dir)] if writes else [])).toArrow()
+        self.published = Tables(spark, output_dir)
+        self.plans = events.plans()
+
+
 def records(result):
     """A result as a list of nested tuples, in its order; floats keep ten significant digits."""
 
@@ -71,7 +85,8 @@ def assert_same_rows(actual, expected):
     actual, expected = Counter(records(actual)), Counter(records(expected))
     extra, missing = sorted(actual - expected, key=repr), sorted(expected - actual, key=repr)
     assert not extra and not missing, (
-        f"{len(extra)} unexpected rows, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} unexpected rows, such as {extra[:3]}; "
+        f"{len(missing)} missing, such as {missing[:3]}"
     )
 
 

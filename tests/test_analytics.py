@@ -10,14 +10,14 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from billwright.operators.forecasting import forecast_product_demand
-from billwright.operators.recommendation import recommend_products
+from billwright.operators.recommendation import companion_rules, recommend_products
 from billwright.operators.segmentation import segment_customers
 from billwright.plans import analytics
 from billwright.sources.tables import Tables
 from tests.support import Dataset, assert_same_rows, records
 
 
-def test_link_customers_by_phone(spark, data):
+def test_link_customers_by_phone(run, data):
     groups = {customer_id: {customer_id} for customer_id in data.by_id("customers")}
     first_holder, spend = {}, Counter()
     for phone in data.rows("phones"):
@@ -29,35 +29,39 @@ def test_link_customers_by_phone(spark, data):
     for invoice in data.rows("invoices"):
         spend[invoice["customer_id"]] += invoice["gross_total"]
 
-    expected = [(c, min(group), len(group), sum(spend[m] for m in group)) for c, group in groups.items()]
-    assert_same_rows(analytics.link_customers_by_phone(spark, data.dir), expected)
+    expected = [
+        (customer_id, min(group), len(group), sum(spend[member] for member in group))
+        for customer_id, group in groups.items()
+    ]
+    assert_same_rows(run(analytics.link_customers_by_phone).result, expected)
 
 
-def test_buyer_estimates_are_within_five_percent(spark, data):
+def test_buyer_estimates_are_within_five_percent(run, data):
     buyers = defaultdict(list)
     for document in data.rows("invoice_docs"):
-        customer_id, month = document["customer"]["customer_id"], document["invoice_date"].date().replace(day=1)
+        customer_id = document["customer"]["customer_id"]
+        month = document["invoice_date"].date().replace(day=1)
         for item in document["items"]:
             if item and None not in (item["brand"], customer_id):
                 buyers[item["brand"], month].append(customer_id)
                 buyers[item["brand"], None].append(customer_id)
 
-    estimates = records(analytics.approx_brand_buyers(spark, data.dir))
+    estimates = records(run(analytics.approx_brand_buyers).result)
 
-    assert_same_rows([row[:3] for row in estimates], [(*key, len(ids)) for key, ids in buyers.items()])
+    assert_same_rows([row[:3] for row in estimates], [(*key, len(buyers[key])) for key in buyers])
     for brand, month, _, estimate in estimates:
         exact = len(set(buyers[brand, month]))
         assert estimate >= 1 and abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_quantile_estimates_are_stored_totals_of_nearly_the_right_rank(spark, data):
+def test_quantile_estimates_are_stored_totals_of_nearly_the_right_rank(run, data):
     totals = defaultdict(list)
     for invoice in data.rows("invoices"):
         totals[invoice["invoice_date"].replace(day=1)].append(invoice["gross_total"])
 
-    estimates = records(analytics.approx_invoice_quantiles(spark, data.dir))
+    estimates = records(run(analytics.approx_invoice_quantiles).result)
 
-    assert_same_rows([row[:2] for row in estimates], [(month, len(t)) for month, t in totals.items()])
+    assert_same_rows([row[:2] for row in estimates], [(key, len(totals[key])) for key in totals])
     for month, count, *values in estimates:
         ordered, slack = sorted(totals[month]), 0.001 * count + 1
         for share, value in zip((0.5, 0.9, 0.99), values):
@@ -65,7 +69,7 @@ def test_quantile_estimates_are_stored_totals_of_nearly_the_right_rank(spark, da
             assert first <= last and first - slack <= share * count <= last + slack
 
 
-def test_forecast_reports_what_was_sold(spark, data):
+def test_forecast_reports_what_was_sold(run, data):
     sold = data.sql(
         """
         WITH latest AS (SELECT date_trunc('month', max(invoice_date))::DATE AS start FROM invoices)
@@ -77,9 +81,9 @@ def test_forecast_reports_what_was_sold(spark, data):
         HAVING min(invoice_date) < start
         """
     )
-    forecast = analytics.forecast_product_demand(spark, data.dir)
+    forecast = run(analytics.forecast_product_demand).result
 
-    assert_same_rows(forecast.drop("forecast_quantity"), sold)
+    assert_same_rows(forecast.drop_columns("forecast_quantity"), sold)
     assert all(0 <= row[-1] < float("inf") for row in records(forecast))
 
 
@@ -93,7 +97,8 @@ def test_forecast_beats_last_month_without_seeing_the_month_it_predicts(spark, s
 
     earlier = invoices.where(F.col("invoice_date") < forecast[0][1])
     blind = forecast_product_demand(invoices, lines.join(earlier, "invoice_id", "left_semi"))
-    assert_same_rows(blind.select("product_id", "forecast_quantity"), [(r[0], r[-1]) for r in forecast])
+    predictions = [(product_id, predicted) for product_id, *_, predicted in forecast]
+    assert_same_rows(blind.select("product_id", "forecast_quantity"), predictions)
 
 
 def test_segments_are_tight_stable_and_ordered_by_spend(spark, shop):
@@ -101,7 +106,8 @@ def test_segments_are_tight_stable_and_ordered_by_spend(spark, shop):
 
     measures = shop.sql(
         """
-        SELECT customer_id, max(max(invoice_date)) OVER () - max(invoice_date), count(*), sum(gross_total)
+        SELECT customer_id, max(max(invoice_date)) OVER () - max(invoice_date),
+               count(*), sum(gross_total)
         FROM invoices GROUP BY customer_id
         """
     )
@@ -114,7 +120,8 @@ def test_segments_are_tight_stable_and_ordered_by_spend(spark, shop):
     assert ((points - means[labels]) ** 2).sum() <= 0.5 * (points**2).sum()
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).mean() >= 0.95
     assert list(means[:, 2]) == sorted(means[:, 2])
-    assert_same_rows(segment_customers(Tables(spark, shop.dir)["invoices"].repartition(5), 5), segments)
+    reshuffled = Tables(spark, shop.dir)["invoices"].repartition(5)
+    assert_same_rows(segment_customers(reshuffled, 5), segments)
 
 
 def test_customers_who_are_all_alike_share_one_segment(spark, tmp_path):
@@ -125,25 +132,53 @@ def test_customers_who_are_all_alike_share_one_segment(spark, tmp_path):
     assert [row[-1] for row in records(segments)] == [1] * 9
 
 
+def purchases(data, first_day=date.min, end=date.max):
+    """The products that each customer bought within a period."""
+    bought, invoices = defaultdict(set), data.by_id("invoices")
+    for line in data.rows("invoice_lines"):
+        invoice = invoices.get(line["invoice_id"])
+        if invoice and first_day <= invoice["invoice_date"] < end:
+            bought[invoice["customer_id"]].add(line["product_id"])
+    return bought
+
+
+def test_recommendations_equal_scoring_the_whole_catalogue(spark, run, data):
+    bought, catalogue = purchases(data), data.by_id("products")
+    customers = {invoice["customer_id"] for invoice in data.rows("invoices")}
+    buyers = Counter(product for own in bought.values() for product in own if product in catalogue)
+    popularity = {product: int(n / len(customers) * 1e6 + 0.5) for product, n in buyers.items()}
+    rules = defaultdict(dict)
+    for one, other, weight in records(companion_rules(Tables(spark, data.dir)["invoice_lines"])):
+        rules[one][other] = weight
+
+    expected = []
+    for customer_id in customers:
+        scores = Counter(popularity)
+        for product in bought[customer_id]:
+            scores.update(rules[product])
+        best = sorted(popularity.keys() - bought[customer_id], key=lambda p: (-scores[p], p))[:10]
+        expected += [(customer_id, n, p, scores[p] / 1e6) for n, p in enumerate(best, start=1)]
+
+    assert_same_rows(run(analytics.recommend_products).result, expected)
+
+
 def test_recommendations_beat_best_sellers_on_held_out_purchases(spark, shop):
-    cutoff, invoices = date(2025, 10, 1), shop.by_id("invoices")
-    before, after = defaultdict(set), defaultdict(set)
-    for line in shop.rows("invoice_lines"):
-        invoice = invoices[line["invoice_id"]]
-        (before if invoice["invoice_date"] < cutoff else after)[invoice["customer_id"]].add(line["product_id"])
-    tables = Tables(spark, shop.dir)
+    cutoff, tables = date(2025, 10, 1), Tables(spark, shop.dir)
+    before, after = purchases(shop, end=cutoff), purchases(shop, first_day=cutoff)
     past = tables["invoices"].where(F.col("invoice_date") < cutoff)
     past_lines = tables["invoice_lines"].join(past, "invoice_id", "left_semi")
 
+    recommendations = recommend_products(past, past_lines, tables["products"], 10)
+
     suggested = defaultdict(list)
-    for customer_id, rank_no, product_id, _ in sorted(records(recommend_products(past, past_lines, tables["products"], 10))):
+    for customer_id, rank_no, product_id, _ in sorted(records(recommendations)):
         suggested[customer_id].append(product_id)
         assert rank_no == len(suggested[customer_id]) <= 10
-
-    popular = [product for product, _ in Counter(p for bought in before.values() for p in bought).most_common()]
+    popular = Counter(product for bought in before.values() for product in bought).most_common()
     hits = baseline = 0
     for customer_id, bought in before.items():
         assert suggested[customer_id] and bought.isdisjoint(suggested[customer_id])
+        best_sellers = [product for product, _ in popular if product not in bought][:10]
         hits += len(after[customer_id].intersection(suggested[customer_id]))
-        baseline += len(after[customer_id].intersection([p for p in popular[: len(bought) + 10] if p not in bought][:10]))
+        baseline += len(after[customer_id].intersection(best_sellers))
     assert hits > 1.05 * baseline

@@ -21,7 +21,7 @@ CUSTOMERS = [
 
 
 def basket(*items):
-    return json.dumps([{"product_id": product, "quantity": quantity} for product, quantity in items])
+    return json.dumps([dict(zip(("product_id", "quantity"), item)) for item in items])
 
 
 def product(product_id, price, stock, brand="Okto"):
@@ -102,18 +102,23 @@ def test_tiers_and_vat_rate_are_parameters(spark, tmp_path):
     assert (totals.net_total, totals.vat) == (Decimal("26.25"), Decimal("2.76"))
 
 
-@pytest.mark.parametrize("terms", [{"vat_rate": 0.21}, {"vat_rate": -1}, {"discount_tiers": ((5, 101),)}])
+@pytest.mark.parametrize(
+    "terms", [{"vat_rate": 0.21}, {"vat_rate": -1}, {"discount_tiers": ((5, 101),)}]
+)
 def test_inexact_or_impossible_terms_are_refused(terms):
     with pytest.raises(ValueError):
         Tariff(**terms)
 
 
-def test_a_day_in_the_shop(spark, tmp_path, out):
-    """Bill three sales, publish the documents, then change a name and a price and report."""
+@pytest.fixture(scope="module")
+def evening(spark, tmp_path_factory):
+    """The shop after three sales, the nightly copy to the documents, and a new name and price."""
+    renaming = {"call_name": "update_customer", "customer_id": 2, "last_name": "Quill"}
+    repricing = {"call_name": "update_product", "product_id": 1, "price": Decimal(18000)}
     shop = Dataset.write(
-        tmp_path / "in",
+        tmp_path_factory.mktemp("morning"),
         customers=CUSTOMERS,
-        phones=[(1, 11, "555-1", "M"), (1, 11, "555-2", "F")],
+        phones=[(1, 11, "555-1", "M"), (1, 11, "555-2", "F"), (4, 12, "555-3", None)],
         products=[
             product(1, "15000.00", 25, "Brivalto"),
             product(2, "25000.00", 20, "Brivalto"),
@@ -126,25 +131,25 @@ def test_a_day_in_the_shop(spark, tmp_path, out):
             (2, NOON, 1, basket((2, 6))),
             (3, NOON, 3, basket((4, 10))),
         ],
-        change_requests=[
-            {"request_id": 1, "call_name": "update_customer", "customer_id": 2, "last_name": "Quill"},
-            {"request_id": 2, "call_name": "update_product", "product_id": 1, "price": Decimal(18000)},
-        ],
+        change_requests=[{"request_id": 1, **renaming}, {"request_id": 2, **repricing}],
     )
+    folder = str(tmp_path_factory.mktemp("evening"))
     for job in (
         invoicing.create_invoices,
         doc_maintenance.nest_customers,
+        doc_maintenance.refresh_product_docs,
         doc_maintenance.nest_invoices,
         maintenance.update_customers,
         maintenance.update_products,
     ):
-        job(spark, shop.dir, out)
+        job(spark, shop.dir, folder)
+    return folder
+
 
-    def ids(report, **search):
-        return sorted(row[0] for row in records(report(spark, out, **search)))
+def test_one_sale_in_each_discount_tier_keeps_its_price(spark, evening):
+    tables = Tables(spark, evening)
 
-    tables = Tables(spark, out)
-    assert records(reports.invoices_by_date(spark, out)) == [
+    assert records(reports.invoices_by_date(spark, evening)) == [
         (1, date(2026, 4, 3), 62000, 13020, 75020, 2, 1),
         (2, date(2026, 4, 3), 142500, 29925, 172425, 1, 2),
         (3, date(2026, 4, 3), 405000, 85050, 490050, 3, 3),
@@ -153,14 +158,44 @@ def test_a_day_in_the_shop(spark, tmp_path, out):
         tables["invoice_lines"].where("invoice_id = 1"),
         [(1, 1, 2, 1, 15000, 0, 30000), (1, 2, 1, 3, 32000, 0, 32000)],
     )
-    assert [row.stock for row in tables["products"].sort("product_id").collect()] == [23, 14, 17, 5, 12]
-    assert ids(reports.invoices_by_brand) == ids(doc_reports.doc_invoices_by_brand) == [1, 2]
-    assert ids(reports.uninvoiced_products) == [5]
-
-    # The two stores answer the same questions differently, by design.
-    assert (ids(reports.invoices_by_name), ids(doc_reports.doc_invoices_by_name)) == ([], [1])
-    assert (ids(reports.customer_spend), ids(doc_reports.doc_customer_spend)) == ([1, 2, 3, 4], [1, 2, 3])
-    assert ids(reports.customers_with_phones) == [1, 1]
-    assert ids(doc_reports.doc_customers_with_phones) == [1, 2, 3, 4]
-    assert ids(reports.phones_by_name, phone_owner=("VELÚMAR ", "dorquez")) == [1, 1]
-    assert ids(doc_reports.doc_phones_by_name, phone_owner=("VELÚMAR ", "dorquez")) == []
+    assert [row[-1] for row in sorted(records(tables["products"]))] == [23, 14, 17, 5, 12]
+
+
+# One column of each report. The two stores answer some questions differently, by design.
+@pytest.mark.parametrize(
+    ("report", "column", "values"),
+    [
+        (reports.customers_with_phones, "customer_id", [1, 1, 4]),
+        (doc_reports.doc_customers_with_phones, "customer_id", [1, 2, 3, 4]),
+        (reports.phones_by_name, "customer_id", [1, 1]),
+        (doc_reports.doc_phones_by_name, "customer_id", [1]),
+        (reports.phones_with_customer, "customer_id", [1, 1, 4]),
+        (doc_reports.doc_unwind_phones, "customer_id", [1, 1, 4]),
+        (reports.customers_with_invoices, "customer_id", [1, 2, 3]),
+        (doc_reports.doc_customers_with_invoices, "customer_id", [1, 2, 3]),
+        (reports.customers_without_invoices, "customer_id", [4]),
+        (doc_reports.doc_customers_without_invoices, "customer_id", [4]),
+        (reports.invoice_counts, "invoice_count", [0, 1, 1, 1]),
+        (doc_reports.doc_invoice_counts, "invoice_count", [0, 1, 1, 1]),
+        (reports.invoices_by_name, "invoice_id", []),
+        (doc_reports.doc_invoices_by_name, "invoice_id", [1]),
+        (reports.invoiced_products, "product_id", [1, 2, 3, 4]),
+        (doc_reports.doc_invoiced_products, "product_id", [1, 2, 3, 4]),
+        (reports.invoices_by_brand, "invoice_id", [1, 2]),
+        (doc_reports.doc_invoices_by_brand, "invoice_id", [1, 2]),
+        (reports.customer_spend, "total_spent", [0, 75020, 172425, 490050]),
+        (doc_reports.doc_customer_spend, "total_spent", [75020, 172425, 490050]),
+        (doc_reports.doc_invoices_by_date, "invoice_id", [1, 2, 3]),
+        (reports.uninvoiced_products, "product_id", [5]),
+        (doc_reports.doc_uninvoiced_products, "product_id", [5]),
+    ],
+)
+def test_report(spark, evening, report, column, values):
+    assert sorted(row[column] for row in report(spark, evening).collect()) == values
+
+
+def test_only_the_tables_ignore_case_accents_and_padding(spark, evening):
+    name = ("VELÚMAR ", "dorquez")
+
+    assert reports.phones_by_name(spark, evening, phone_owner=name).count() == 2
+    assert doc_reports.doc_phones_by_name(spark, evening, phone_owner=name).count() == 0

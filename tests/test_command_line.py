@@ -5,35 +5,58 @@ from decimal import Decimal
 
 import pytest
 
-from billwright.__main__ import build_parser, main
+from billwright.cli import build_parser, main
 from billwright.functions.money import Tariff
 from billwright.plans import invoicing, reports
 from billwright.sources.tables import Tables
 from tests.support import assert_same_rows
 
 
-def test_a_report_is_published_under_its_name(spark, awkward, out, capsys):
-    main(["phones_by_name", "--input", awkward.dir, "--output", out, "--phone-owner", "Nirelia", "Ostravin"])
+@pytest.fixture
+def command(spark, awkward, out):
+    """Run a command and return what it published under its name."""
+
+    def run(name, *options):
+        main([name, "--input", awkward.dir, "--output", out, *options])
+        return Tables(spark, out)[name]
+
+    return run
+
+
+def test_a_report_is_published_and_shown(spark, awkward, command, capsys):
+    published = command("phones_by_name", "--phone-owner", "Nirelia", "Ostravin")
 
     expected = reports.phones_by_name(spark, awkward.dir, phone_owner=("Nirelia", "Ostravin"))
-    assert_same_rows(Tables(spark, out)["phones_by_name"], expected)
+    assert_same_rows(published, expected)
     assert "phone_number" in capsys.readouterr().out
 
 
-def test_tiers_and_vat_rate(spark, awkward, out):
-    main(["total_invoices", "--input", awkward.dir, "--output", out, "--vat-rate", "0.1", "--tier", "2", "50"])
+def test_tiers_and_vat_rate(spark, awkward, command):
+    published = command("total_invoices", "--vat-rate", "0.1", "--tier", "2", "50")
+
+    tariff = Tariff(((2, 50),), Decimal("0.1"))
+    assert_same_rows(published, invoicing.total_invoices(spark, awkward.dir, tariff=tariff))
+
 
-    expected = invoicing.total_invoices(spark, awkward.dir, tariff=Tariff(((2, 50),), Decimal("0.1")))
-    assert_same_rows(Tables(spark, out)["total_invoices"], expected)
+def test_sql_sees_the_views_and_compares_relational_text_like_the_reports(spark, awkward, command):
+    query = """
+        SELECT * EXCEPT (row_no) FROM invoices_by_date
+        WHERE customer_id IN (SELECT customer_id FROM customers WHERE last_name = 'ostravín')
+    """
+    assert_same_rows(command("sql", "--query", query), reports.invoices_by_name(spark, awkward.dir))
 
 
 def test_a_time_without_a_zone_is_utc():
-    options = build_parser().parse_args(["create_invoices", "--input", "x", "--requested-before", "2026-02-01"])
+    arguments = ["create_invoices", "--input", "x", "--requested-before", "2026-02-01"]
+    options = build_parser().parse_args(arguments)
     assert options.requested_before == datetime(2026, 2, 1, tzinfo=timezone.utc)
 
 
-@pytest.mark.parametrize("option", [["--vat-rate", "much"], ["--tier", "5", "200"], ["--brand", "Okto"]])
+@pytest.mark.parametrize(
+    "option",
+    ["--vat-rate much", "--vat-rate NaN", "--tier 5 200", "--requested-before soon", "--brand A"],
+)
 def test_bad_options_end_with_a_usage_message(option, capsys):
     with pytest.raises(SystemExit):
-        main(["create_invoices", "--input", "x", *option])
+        main(["create_invoices", "--input", "x", *option.split()])
     assert "usage:" in capsys.readouterr().err

@@ -13,7 +13,8 @@ REFUSALS = ("INVALID", "DUPLICATE_KEY", "BAD_PATCH", "NOT_FOUND")
 
 def replay(data, *call_names):
     collection = Collection(data, call_names[0].split("_")[1])
-    return collection, [(call, *collection.apply(call)) for call in data.calls("doc_requests", *call_names)]
+    calls = data.calls("doc_requests", *call_names)
+    return collection, [(call, *collection.apply(call)) for call in calls]
 
 
 def refused_texts(results):
@@ -24,14 +25,14 @@ def refused_texts(results):
     ]
 
 
-def test_validate_documents(spark, data):
+def test_validate_documents(run, data):
     expected = [
         (call["request_id"], call["call_name"], *violation)
         for entity, kinds in KINDS.items()
         for call in data.calls("doc_requests", f"create_{entity}")
         for violation in violations(parse(call["doc_json"]), kinds)
     ]
-    assert_same_rows(quality.validate_documents(spark, data.dir), expected)
+    assert_same_rows(run(quality.validate_documents).result, expected)
 
 
 @pytest.mark.parametrize(
@@ -45,31 +46,31 @@ def test_validate_documents(spark, data):
         "delete_customer",
     ],
 )
-def test_calls_of_one_kind(spark, data, out, call_name):
+def test_calls_of_one_kind(run, data, call_name):
     collection, results = replay(data, call_name)
 
-    outcomes = getattr(doc_maintenance, f"doc_{call_name}s")(spark, data.dir, out)
+    job = run(getattr(doc_maintenance, f"doc_{call_name}s"))
 
-    assert_same_rows(outcomes, [(call["request_id"], status, key) for call, status, key in results])
-    assert_same_rows(Tables(spark, out)[f"{call_name.split('_')[1]}_docs"], collection.rows())
+    assert_same_rows(job.result, [(call["request_id"], *outcome) for call, *outcome in results])
+    assert_same_rows(job.published[f"{call_name.split('_')[1]}_docs"], collection.rows())
 
 
 @pytest.mark.parametrize(
     ("entity", "actions"),
     [("customer", ["create", "update", "deactivate", "delete"]), ("product", ["create", "update"])],
 )
-def test_mixed_log(spark, data, out, entity, actions):
+def test_mixed_log(run, data, entity, actions):
     collection, results = replay(data, *(f"{action}_{entity}" for action in actions))
 
-    documents = getattr(doc_maintenance, f"doc_maintain_{entity}s")(spark, data.dir, out)
+    job = run(getattr(doc_maintenance, f"doc_maintain_{entity}s"))
 
-    assert_same_rows(documents, collection.rows())
+    assert_same_rows(job.result, collection.rows())
     ledger = [(call["request_id"], status, key) for call, status, key in results]
-    assert_same_rows(Tables(spark, out)["doc_outcomes"], ledger)
-    assert_same_rows(Tables(spark, out)["doc_quarantine"], refused_texts(results))
+    assert_same_rows(job.published["doc_outcomes"], ledger)
+    assert_same_rows(job.published["doc_quarantine"], refused_texts(results))
 
 
-def test_load_documents(spark, data, out):
+def test_load_documents(run, data):
     collection, results = replay(data, "create_invoice")
     expected = [
         (call["request_id"], "LOADED", *collection.row(key))
@@ -78,12 +79,16 @@ def test_load_documents(spark, data, out):
         for call, status, key in results
     ]
 
-    assert_same_rows(doc_maintenance.load_documents(spark, data.dir, out), expected)
-    assert_same_rows(Tables(spark, out)["invoice_docs"], collection.rows())
-    assert_same_rows(Tables(spark, out)["doc_quarantine"], refused_texts(results))
+    job = run(doc_maintenance.load_documents)
 
+    assert_same_rows(job.result, expected)
+    assert_same_rows(job.published["invoice_docs"], collection.rows())
+    assert_same_rows(job.published["doc_quarantine"], refused_texts(results))
 
-@pytest.mark.parametrize("job", [doc_maintenance.nest_customers, doc_maintenance.refresh_product_docs])
+
+@pytest.mark.parametrize(
+    "job", [doc_maintenance.nest_customers, doc_maintenance.refresh_product_docs]
+)
 def test_a_second_refresh_changes_nothing(spark, awkward, out, job):
     first = job(spark, awkward.dir, out)
     second = job(spark, awkward.dir, out)

@@ -1,17 +1,22 @@
 """Every job that has an equivalent in SQL returns what DuckDB computes from the same tables."""
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from billwright.__main__ import all_jobs
+from billwright.cli import all_jobs
 from billwright.plans import equivalent_sql
 from tests.support import assert_same_rows
 
 
+def columns_and_types(table):
+    return from_arrow_schema(table.schema).simpleString()
+
+
 @pytest.mark.parametrize("name", equivalent_sql())
-def test_job_matches_its_sql(spark, data, name):
-    actual = all_jobs()[name](spark, data.dir)
+def test_job_matches_its_sql(run, data, name):
+    actual = run(all_jobs()[name]).result
     expected = data.sql(equivalent_sql()[name])
 
     assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
+    assert columns_and_types(actual) == columns_and_types(expected)
     assert_same_rows(actual, expected)

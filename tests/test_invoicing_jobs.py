@@ -6,29 +6,29 @@ from tests.models.invoicing import Till, items_of, sums_of
 from tests.support import assert_same_rows
 
 
-def test_parse_items(spark, data):
+def test_parse_items(run, data):
     expected = [
         (request["request_id"], item_no, *item)
         for request in data.calls("invoice_requests")
         for item_no, item in enumerate(items_of(request["items_json"]), start=1)
     ]
-    assert_same_rows(invoicing.parse_items(spark, data.dir), expected)
+    assert_same_rows(run(invoicing.parse_items).result, expected)
 
 
-def test_consolidate_items_and_number_lines(spark, data):
+def test_consolidate_items_and_number_lines(run, data):
     consolidated, numbered = [], []
     for request in data.calls("invoice_requests"):
-        sums = sums_of(request["items_json"])
+        request_id, sums = request["request_id"], sums_of(request["items_json"])
         named = [product for product, *_ in items_of(request["items_json"])]
         for line_no, product in enumerate(sorted(set(sums) - {None}), start=1):
-            consolidated.append((request["request_id"], product, sums[product], named.count(product)))
-            numbered.append((request["request_id"], line_no, product, sums[product]))
+            consolidated.append((request_id, product, sums[product], named.count(product)))
+            numbered.append((request_id, line_no, product, sums[product]))
 
-    assert_same_rows(invoicing.consolidate_items(spark, data.dir), consolidated)
-    assert_same_rows(invoicing.number_lines(spark, data.dir), numbered)
+    assert_same_rows(run(invoicing.consolidate_items).result, consolidated)
+    assert_same_rows(run(invoicing.number_lines).result, numbered)
 
 
-def test_price_lines_and_total_invoices(spark, data):
+def test_price_lines_and_total_invoices(run, data):
     till, lines, totals = Till(data), [], []
     for request in data.calls("invoice_requests"):
         quote, amounts = till.quote(request), till.totals(request)
@@ -36,17 +36,17 @@ def test_price_lines_and_total_invoices(spark, data):
         if quote:
             totals.append((request["request_id"], len(quote), *amounts, amounts[-1] >= 10**10))
 
-    assert_same_rows(invoicing.price_lines(spark, data.dir), lines)
-    assert_same_rows(invoicing.total_invoices(spark, data.dir), totals)
+    assert_same_rows(run(invoicing.price_lines).result, lines)
+    assert_same_rows(run(invoicing.total_invoices).result, totals)
 
 
-def test_validate_requests(spark, data):
+def test_validate_requests(run, data):
     till = Till(data)
     expected = [(r["request_id"], till.validate(r)) for r in data.calls("invoice_requests")]
-    assert_same_rows(invoicing.validate_requests(spark, data.dir), expected)
+    assert_same_rows(run(invoicing.validate_requests).result, expected)
 
 
-def test_allocate_stock(spark, data):
+def test_allocate_stock(run, data):
     till, expected = Till(data), []
     for request in data.calls("invoice_requests"):
         if till.validate(request) == "VALID":
@@ -55,17 +55,17 @@ def test_allocate_stock(spark, data):
             if short is None:
                 till.take_stock(request)
 
-    assert_same_rows(invoicing.allocate_stock(spark, data.dir), expected)
+    assert_same_rows(run(invoicing.allocate_stock).result, expected)
 
 
-def test_create_invoices_publishes_every_effect(spark, data, out):
+def test_create_invoices_publishes_every_effect(run, data):
     till, requests = Till(data), data.calls("invoice_requests")
     outcomes = [till.bill(request) for request in requests]
     assert len({status for _, status, *_ in outcomes}) == 10
 
-    assert_same_rows(invoicing.create_invoices(spark, data.dir, out), outcomes)
+    assert_same_rows(run(invoicing.create_invoices).result, outcomes)
 
-    published = Tables(spark, out)
+    published = run(invoicing.create_invoices).published
     created = [outcome[2:] for outcome in outcomes if outcome[1] == "CREATED"]
     rejected = [(*r.values(), o[1]) for r, o in zip(requests, outcomes) if o[1] != "CREATED"]
     products = [p | {"stock": till.stock[p["product_id"]]} for p in data.rows("products")]
@@ -86,32 +86,36 @@ def test_append_invoice_lines_adds_no_line_twice(spark, awkward, out):
         assert_same_rows(lines, awkward.rows("invoice_lines") + till.lines)
 
 
-def test_decrement_stock(spark, data, out):
+def test_decrement_stock(run, data):
     till = Till(data)
     opening = dict(till.stock)
     for request in data.calls("invoice_requests"):
         till.bill(request)
 
-    expected = [(p, opening[p], opening[p] - left, left, till.refused[p]) for p, left in till.stock.items()]
-    assert_same_rows(invoicing.decrement_stock(spark, data.dir, out), expected)
+    expected = [
+        (product, opening[product], opening[product] - left, left, till.refused[product])
+        for product, left in till.stock.items()
+    ]
+    assert_same_rows(run(invoicing.decrement_stock).result, expected)
     products = [p | {"stock": till.stock[p["product_id"]]} for p in data.rows("products")]
-    assert_same_rows(Tables(spark, out)["closing_products"], products)
+    assert_same_rows(run(invoicing.decrement_stock).published["closing_products"], products)
 
 
-def test_resume_invoicing_survives_a_stop_and_a_further_run(spark, shop, out):
-    till, expected = Till(shop), []
+def test_resume_invoicing_survives_a_stop_and_a_further_run(spark, run, data):
+    till, expected = Till(data), []
 
     def run_no(request):
         return 1 if request["requested_at"] < invoicing.FIRST_RUN_CUTOFF else 2
 
-    for request in sorted(shop.calls("invoice_requests"), key=run_no):
+    for request in sorted(data.calls("invoice_requests"), key=run_no):
         request_id, status, invoice_id, *_, gross_total, _ = till.bill(request)
         expected.append((request_id, run_no(request), status, invoice_id, gross_total))
 
-    assert_same_rows(invoicing.resume_invoicing(spark, shop.dir, out), expected)
+    resumed = run(invoicing.resume_invoicing)
+    assert_same_rows(resumed.result, expected)
 
-    invoicing.create_invoices(spark, shop.dir, out)
-    published = Tables(spark, out)
+    invoicing.create_invoices(spark, data.dir, resumed.published.folder)
+    published = Tables(spark, resumed.published.folder)
     assert published.counter("invoicing_runs") == 2
-    assert_same_rows(published["invoice_lines"], shop.rows("invoice_lines") + till.lines)
+    assert_same_rows(published["invoice_lines"], data.rows("invoice_lines") + till.lines)
     assert_same_rows(published["products"].select("product_id", "stock"), till.stock.items())

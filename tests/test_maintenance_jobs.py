@@ -12,8 +12,8 @@ CUSTOMER_CALLS = ("create_customer", "update_customer", "deactivate_customer", "
 
 def replay(data, *call_names):
     """The model after the calls, and (call, status, id, resulting row) for each."""
-    database = Database(data)
-    return database, [(call, *database.apply(call)) for call in data.calls("change_requests", *call_names)]
+    database, calls = Database(data), data.calls("change_requests", *call_names)
+    return database, [(call, *database.apply(call)) for call in calls]
 
 
 def assert_published(published, database, results, *entities):
@@ -28,60 +28,59 @@ def phones_left(data, results):
     return [phone for phone in data.rows("phones") if phone["customer_id"] not in deleted]
 
 
-@pytest.mark.parametrize(
-    "call_name",
-    ["create_customer", "create_product", "update_customer", "update_product", "deactivate_customer"],
-)
-def test_calls_of_one_kind(spark, data, out, call_name):
+@pytest.mark.parametrize("call_name", [*CUSTOMER_CALLS[:3], "create_product", "update_product"])
+def test_calls_of_one_kind(run, data, call_name):
     entity = call_name.split("_")[1]
     database, results = replay(data, call_name)
+    expected = [
+        (call["request_id"], status, key, *map(row.get, FIELDS[entity]))
+        for call, status, key, row in results
+    ]
 
-    outcomes = getattr(maintenance, f"{call_name}s")(spark, data.dir, out)
+    job = run(getattr(maintenance, f"{call_name}s"))
 
-    expected = [(c["request_id"], status, key, *map(row.get, FIELDS[entity])) for c, status, key, row in results]
-    assert_same_rows(outcomes, expected)
-    assert_published(Tables(spark, out), database, results, entity)
+    assert_same_rows(job.result, expected)
+    assert_published(job.published, database, results, entity)
 
 
-def test_delete_customers_takes_their_phones_along(spark, awkward, out):
-    database, results = replay(awkward, "delete_customer")
+def test_delete_customers_takes_their_phones_along(run, data):
+    database, results = replay(data, "delete_customer")
 
-    maintenance.delete_customers(spark, awkward.dir, out)
+    published = run(maintenance.delete_customers).published
 
-    assert_published(Tables(spark, out), database, results, "customer")
-    assert_same_rows(Tables(spark, out)["phones"], phones_left(awkward, results))
+    assert_published(published, database, results, "customer")
+    assert_same_rows(published["phones"], phones_left(data, results))
 
 
-def test_delete_restricted_keeps_what_lines_need(spark, awkward, out):
-    database, results = replay(awkward, "delete_product", "delete_invoice")
+def test_delete_restricted_keeps_what_lines_need(run, data):
+    database, results = replay(data, "delete_product", "delete_invoice")
 
-    maintenance.delete_restricted(spark, awkward.dir, out)
+    published = run(maintenance.delete_restricted).published
 
-    assert_published(Tables(spark, out), database, results, "product", "invoice")
+    assert_published(published, database, results, "product", "invoice")
 
 
-def test_maintain_customers(spark, data, out):
+def test_maintain_customers(run, data):
     database, results = replay(data, *CUSTOMER_CALLS)
+    rows = database.rows["customer"]
 
-    customers = maintenance.maintain_customers(spark, data.dir, out)
+    job = run(maintenance.maintain_customers)
 
-    rows = database.rows["customer"]
-    assert_same_rows(customers, [(*row.values(), database.phones[key]) for key, row in rows.items()])
-    published = Tables(spark, out)
-    assert_published(published, database, results, "customer")
-    assert_same_rows(published["phones"], phones_left(data, results))
-    assert published.counter("last_customer_id") == database.last_id["customer"]
+    assert_same_rows(job.result, [(*rows[key].values(), database.phones[key]) for key in rows])
+    assert_published(job.published, database, results, "customer")
+    assert_same_rows(job.published["phones"], phones_left(data, results))
+    assert job.published.counter("last_customer_id") == database.last_id["customer"]
 
 
-def test_maintain_products(spark, data, out):
+def test_maintain_products(run, data):
     database, results = replay(data, "create_product", "update_product")
+    rows, updates = database.rows["product"], database.updates
 
-    products = maintenance.maintain_products(spark, data.dir, out)
+    job = run(maintenance.maintain_products)
 
-    rows = database.rows["product"]
-    assert_same_rows(products, [(*rows[key].values(), database.updates["product", key]) for key in rows])
-    assert_published(Tables(spark, out), database, results, "product")
-    assert Tables(spark, out).counter("last_product_id") == database.last_id["product"]
+    assert_same_rows(job.result, [(*rows[key].values(), updates["product", key]) for key in rows])
+    assert_published(job.published, database, results, "product")
+    assert job.published.counter("last_product_id") == database.last_id["product"]
 
 
 def test_a_call_applied_by_one_job_is_skipped_by_the_next(spark, awkward, out):
@@ -93,7 +92,7 @@ def test_a_call_applied_by_one_job_is_skipped_by_the_next(spark, awkward, out):
     assert_published(Tables(spark, out), database, results, "product")
 
 
-def test_cascade_key_updates(spark, data, out):
+def test_cascade_key_updates(run, data):
     database, results = replay(data, "rekey_customer", "rekey_product", "rekey_invoice")
     expected = []
     for call, status, key, row in results:
@@ -104,13 +103,15 @@ def test_cascade_key_updates(spark, data, out):
         arguments = (call["request_id"], call["call_name"], key, call[f"new_{entity}_id"])
         expected.append((*arguments, status, stored_id, children if row else None))
 
-    assert_same_rows(maintenance.cascade_key_updates(spark, data.dir, out), expected)
+    job = run(maintenance.cascade_key_updates)
 
+    assert_same_rows(job.result, expected)
     final_ids = {
         (f"{entity}_id", row[f"{entity}_id"]): key
         for entity, rows in database.rows.items()
         for key, row in rows.items()
     }
     for table in ("customers", "phones", "products", "invoices", "invoice_lines"):
-        renumbered = [[final_ids.get(cell, cell[1]) for cell in row.items()] for row in data.rows(table)]
-        assert_same_rows(Tables(spark, out)[table], renumbered)
+        rows = data.rows(table)
+        renumbered = [[final_ids.get(cell, cell[1]) for cell in row.items()] for row in rows]
+        assert_same_rows(job.published[table], renumbered)

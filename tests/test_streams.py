@@ -70,7 +70,7 @@ def billed(data):
 
 
 def created(outcomes):
-    return [(request_id, *header) for request_id, status, *header in outcomes if status == "CREATED"]
+    return [(request, *header) for request, status, *header in outcomes if status == "CREATED"]
 
 
 def hourly_counts(data):
@@ -116,8 +116,8 @@ def test_rows_in_any_order(awkward, run_with_stops, job, tables):
     assert_same_rows(run_with_stops(job, *tables), awkward.sql(equivalent_sql()[job.__name__]))
 
 
-def test_backfilled_invoicing(spark, shop):
-    assert_same_rows(streams.stream_invoicing(spark, shop.dir), created(billed(shop)[1]))
+def test_backfilled_invoicing(run, data):
+    assert_same_rows(run(streams.stream_invoicing).result, created(billed(data)[1]))
 
 
 def test_a_second_backfill_counts_nothing_twice(spark, shop, out):
@@ -138,7 +138,8 @@ def test_a_running_job_compacts_its_table(spark, awkward, tmp_path, out, monkeyp
 
     assert store.counter("customer_spend_batch") == 2
     assert len(store.release.tables["customer_totals"].parts) == 2
-    assert_same_rows(store["customer_totals"], awkward.sql(equivalent_sql()["stream_customer_spend"]))
+    expected = awkward.sql(equivalent_sql()["stream_customer_spend"])
+    assert_same_rows(store["customer_totals"], expected)
 
 
 def test_the_invoice_copy_leaves_documents_of_other_jobs_alone(spark, awkward, tmp_path, out):
