@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from billwright.sources.releases import Release
-from billwright.sources.scratch import scratch_scope
+from billwright.sources.scratch import materialize, scratch_scope
 from billwright.sources.store import Store
 
 # Once batches have added this many folders to a table, those are merged into one.
