@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.operators import doc_reports
+from billwright.operators import doc_reports as reports
 from billwright.plans.report_runs import BRAND, BUYER, PHONE_OWNER, write_reports
 from billwright.schemas import COLLECTIONS
 from billwright.sources.store import Store
@@ -12,70 +12,70 @@ from billwright.sources.views import as_view
 
 def doc_customers_with_phones(spark: SparkSession, input_dir: str) -> DataFrame:
     """Customer documents with their embedded phones."""
-    return doc_reports.customers_with_phones(Tables(spark, input_dir)["customer_docs"])
+    return reports.customers_with_phones(Tables(spark, input_dir)["customer_docs"])
 
 
 def doc_phones_by_name(
     spark: SparkSession, input_dir: str, *, phone_owner: tuple[str, str] = PHONE_OWNER
 ) -> DataFrame:
     """The embedded phones of every customer document with exactly a given name."""
-    return doc_reports.phones_by_name(Tables(spark, input_dir)["customer_docs"], *phone_owner)
+    return reports.phones_by_name(Tables(spark, input_dir)["customer_docs"], *phone_owner)
 
 
 def doc_unwind_phones(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each embedded phone with its customer's data."""
-    return doc_reports.unwind_phones(Tables(spark, input_dir)["customer_docs"])
+    return reports.unwind_phones(Tables(spark, input_dir)["customer_docs"])
 
 
 def doc_customers_with_invoices(spark: SparkSession, input_dir: str) -> DataFrame:
     """The customers on invoice documents, under a name they were invoiced with."""
-    return doc_reports.customers_with_invoices(Tables(spark, input_dir)["invoice_docs"])
+    return reports.customers_with_invoices(Tables(spark, input_dir)["invoice_docs"])
 
 
 def doc_customers_without_invoices(spark: SparkSession, input_dir: str) -> DataFrame:
     """The customer documents whose id is on no invoice document."""
     tables = Tables(spark, input_dir)
-    return doc_reports.customers_without_invoices(tables["customer_docs"], tables["invoice_docs"])
+    return reports.customers_without_invoices(tables["customer_docs"], tables["invoice_docs"])
 
 
 def doc_invoice_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every customer document with its number of invoice documents."""
     tables = Tables(spark, input_dir)
-    return doc_reports.invoice_counts(tables["customer_docs"], tables["invoice_docs"])
+    return reports.invoice_counts(tables["customer_docs"], tables["invoice_docs"])
 
 
 def doc_invoices_by_name(
     spark: SparkSession, input_dir: str, *, buyer: tuple[str, str] = BUYER
 ) -> DataFrame:
     """The invoice documents issued under exactly a given name."""
-    return doc_reports.invoices_by_name(Tables(spark, input_dir)["invoice_docs"], *buyer)
+    return reports.invoices_by_name(Tables(spark, input_dir)["invoice_docs"], *buyer)
 
 
 def doc_invoiced_products(spark: SparkSession, input_dir: str) -> DataFrame:
     """The products on invoice documents, under a brand and name they were sold with."""
-    return doc_reports.invoiced_products(Tables(spark, input_dir)["invoice_docs"])
+    return reports.invoiced_products(Tables(spark, input_dir)["invoice_docs"])
 
 
 def doc_invoices_by_brand(spark: SparkSession, input_dir: str, *, brand: str = BRAND) -> DataFrame:
     """The invoice documents with an item sold under exactly a given brand."""
-    return doc_reports.invoices_by_brand(Tables(spark, input_dir)["invoice_docs"], brand)
+    return reports.invoices_by_brand(Tables(spark, input_dir)["invoice_docs"], brand)
 
 
 def doc_customer_spend(spark: SparkSession, input_dir: str) -> DataFrame:
     """The spend including VAT per customer id and invoiced name."""
-    return doc_reports.customer_spend(Tables(spark, input_dir)["invoice_docs"])
+    return reports.customer_spend(Tables(spark, input_dir)["invoice_docs"])
 
 
 def doc_invoices_by_date(spark: SparkSession, input_dir: str) -> DataFrame:
     """The SQL view `doc_invoices_by_date`: all invoice documents in date order."""
     invoice_docs = Tables(spark, input_dir)["invoice_docs"]
-    return as_view(doc_reports.invoices_by_date(invoice_docs), "doc_invoices_by_date")
+    return as_view(reports.invoices_by_date(invoice_docs), "doc_invoices_by_date")
 
 
 def doc_uninvoiced_products(spark: SparkSession, input_dir: str) -> DataFrame:
     """The SQL view `doc_uninvoiced_products`: the product documents on no invoice document."""
     tables = Tables(spark, input_dir)
-    unsold = doc_reports.uninvoiced_products(tables["product_docs"], tables["invoice_docs"])
+    unsold = reports.uninvoiced_products(tables["product_docs"], tables["invoice_docs"])
     return as_view(unsold, "doc_uninvoiced_products")
 
 
@@ -91,23 +91,22 @@ def run_document_reports(
     """Write all twelve document reports as JSON Lines and return their row counts."""
     store = Store(spark, input_dir, output_dir)
     store.require(*(collection.name for collection in COLLECTIONS))
-    in_order = [
-        doc_customers_with_phones,
-        doc_phones_by_name,
-        doc_unwind_phones,
-        doc_customers_with_invoices,
-        doc_customers_without_invoices,
-        doc_invoice_counts,
-        doc_invoices_by_name,
-        doc_invoiced_products,
-        doc_invoices_by_brand,
-        doc_customer_spend,
-        doc_invoices_by_date,
-        doc_uninvoiced_products,
-    ]
-    parameters = {
-        doc_phones_by_name: {"phone_owner": phone_owner},
-        doc_invoices_by_name: {"buyer": buyer},
-        doc_invoices_by_brand: {"brand": brand},
+    customers, products, invoices = (store[collection.name] for collection in COLLECTIONS)
+    results = {
+        "doc_customers_with_phones": reports.customers_with_phones(customers),
+        "doc_phones_by_name": reports.phones_by_name(customers, *phone_owner),
+        "doc_unwind_phones": reports.unwind_phones(customers),
+        "doc_customers_with_invoices": reports.customers_with_invoices(invoices),
+        "doc_customers_without_invoices": reports.customers_without_invoices(customers, invoices),
+        "doc_invoice_counts": reports.invoice_counts(customers, invoices),
+        "doc_invoices_by_name": reports.invoices_by_name(invoices, *buyer),
+        "doc_invoiced_products": reports.invoiced_products(invoices),
+        "doc_invoices_by_brand": reports.invoices_by_brand(invoices, brand),
+        "doc_customer_spend": reports.customer_spend(invoices),
     }
-    return write_reports(store, in_order, parameters, "json")
+    views = {
+        "doc_invoices_by_date": reports.invoices_by_date(invoices),
+        "doc_uninvoiced_products": reports.uninvoiced_products(products, invoices),
+    }
+    results |= {name: as_view(rows, name) for name, rows in views.items()}
+    return write_reports(store, results, "json")

@@ -1,13 +1,11 @@
 """What the relational and the document reports share: default searches and writing."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwright.operators.joins import union_all
-from billwright.session import run_together
 from billwright.sources.store import Replace, Store
 
 # What the searching reports look for unless told otherwise: two (first, last) names and a brand.
@@ -15,24 +13,17 @@ PHONE_OWNER = ("Velumar", "Dorquez")
 BUYER = ("Nirelia", "Ostravin")
 BRAND = "Brivalto"
 
-Report = Callable[..., DataFrame]
 
+def write_reports(store: Store, reports: Mapping[str, DataFrame], file_format: str) -> DataFrame:
+    """Publish each report under its name, replacing earlier ones, and count the rows read back."""
+    store.publish({name: Replace(rows, file_format) for name, rows in reports.items()})
 
-def write_reports(
-    store: Store, reports: Sequence[Report], parameters: Mapping[Report, dict], file_format: str
-) -> DataFrame:
-    """Publish each report under its own name, replacing earlier ones, and count its rows."""
-    spark, input_dir = store.spark, store.input.folder
-    names = [report.__name__ for report in reports]
-    plans = [partial(report, spark, input_dir, **parameters.get(report, {})) for report in reports]
-    results = run_together(spark, plans)
-    store.publish({name: Replace(rows, file_format) for name, rows in zip(names, results)})
-
+    names = list(reports)
     written = union_all(
         store[name].selectExpr(f"{number} AS report_no", "1 AS one")
         for number, name in enumerate(names, start=1)
     )
-    every_report = spark.range(1, len(names) + 1, 1, 1).selectExpr("int(id)", "NULL")
+    every_report = store.spark.range(1, len(names) + 1, 1, 1).selectExpr("int(id)", "NULL")
     return (
         written.union(every_report)
         .groupBy("report_no")

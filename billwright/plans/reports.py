@@ -101,23 +101,23 @@ def run_relational_reports(
     """Write all twelve relational reports as Parquet and return their row counts."""
     store = Store(spark, input_dir, output_dir)
     store.require(*(table.name for table in RELATIONAL_TABLES))
-    in_order = [
-        customers_with_phones,
-        phones_by_name,
-        phones_with_customer,
-        customers_with_invoices,
-        customers_without_invoices,
-        invoice_counts,
-        invoices_by_name,
-        invoiced_products,
-        invoices_by_brand,
-        customer_spend,
-        invoices_by_date,
-        uninvoiced_products,
-    ]
-    parameters = {
-        phones_by_name: {"phone_owner": phone_owner},
-        invoices_by_name: {"buyer": buyer},
-        invoices_by_brand: {"brand": brand},
+    customers, phones, products = store["customers"], store["phones"], store["products"]
+    invoices, lines = store["invoices"], store["invoice_lines"]
+    results = {
+        "customers_with_phones": reports.customers_with_phones(customers, phones),
+        "phones_by_name": reports.phones_by_name(customers, phones, *phone_owner),
+        "phones_with_customer": reports.phones_with_customer(phones, customers),
+        "customers_with_invoices": reports.customers_with_invoices(customers, invoices),
+        "customers_without_invoices": reports.customers_without_invoices(customers, invoices),
+        "invoice_counts": reports.invoice_counts(customers, invoices),
+        "invoices_by_name": reports.invoices_by_name(invoices, customers, *buyer),
+        "invoiced_products": reports.invoiced_products(products, lines),
+        "invoices_by_brand": reports.invoices_by_brand(invoices, lines, products, brand),
+        "customer_spend": reports.customer_spend(customers, invoices),
     }
-    return write_reports(store, in_order, parameters, "parquet")
+    views = {
+        "invoices_by_date": reports.invoices_by_date(invoices),
+        "uninvoiced_products": reports.uninvoiced_products(products, lines),
+    }
+    results |= {name: as_view(rows, name) for name, rows in views.items()}
+    return write_reports(store, results, "parquet")

@@ -26,6 +26,11 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a method beyond this size, and wide JSON projections reach it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams keep a row of state per customer or product, which need not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 TASK_ROW_LIMIT = "spark.billwright.taskRowLimit"

@@ -84,9 +84,9 @@ def distinct_calls(log: DataFrame, *call_names: str) -> DataFrame:
     call_id = log.columns[0]
     if call_names:
         log = log.where(log["call_name"].isin(*call_names))
-    if any(name.endswith("_json") for name in log.columns):
-        log = spread_if_small(log, call_id)
-    return log.dropDuplicates([call_id])
+    calls = log.dropDuplicates([call_id])
+    has_json = any(name.endswith("_json") for name in log.columns)
+    return spread_if_small(calls, call_id) if has_json else calls
 
 
 def _column_paths(data_type: DataType) -> set[str]:

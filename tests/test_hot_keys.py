@@ -8,6 +8,8 @@ import pytest
 from billwright.plans import analytics, doc_maintenance, invoicing, maintenance, quality
 from billwright.schemas import TABLES
 from billwright.session import MIN_SLICE_ROWS, TASK_ROW_LIMIT
+from billwright.sources.scratch import materialize
+from billwright.sources.tables import distinct_calls
 from tests.support import settings
 
 ROWS = 24_000
@@ -74,3 +76,10 @@ def test_no_task_reads_all_rows_of_the_hot_key(spark, skewed, events, job):
     large_stages = [rows for rows in events.shuffled_rows() if sum(rows) > ROWS / 4]
     assert large_stages
     assert [rows for rows in large_stages if max(rows) > sum(rows) / 4] == []
+
+
+def test_the_copies_of_one_call_collapse_before_any_shuffle(spark, events):
+    log = spark.range(ROWS).selectExpr("IF(id < 100, id, 1) AS request_id", "'[]' AS items_json")
+
+    assert len(distinct_calls(materialize(log)).collect()) == 100
+    assert max(map(sum, events.shuffled_rows())) < 200
