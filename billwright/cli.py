@@ -5,6 +5,7 @@ Every job is a command, and its keyword-only parameters are the command's option
 
 import argparse
 import inspect
+import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -55,6 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         except ValueError as error:
             parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("billwright").setLevel(logging.INFO)
     spark = build_session(f"billwright {job.__name__}")
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, input_dir, output_dir, **options)

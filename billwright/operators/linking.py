@@ -1,5 +1,6 @@
 """Grouping customer records that are connected through shared phone numbers."""
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -13,6 +14,8 @@ from billwright.operators.joins import join_summary
 from billwright.session import task_row_limit
 from billwright.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def link_customers_by_phone(
     customers: DataFrame, phones: DataFrame, invoices: DataFrame
@@ -72,6 +75,7 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     """
     edges = materialize(edges.toDF("a", "b").where("a != b"))
     tasks = max(1, math.ceil(edges.count() / task_row_limit(edges.sparkSession)))
+    logger.info("Connected components: level %d takes %d tasks", level, tasks)
     roots = _local_roots(edges.repartitionByRange(tasks, "a", "b"))
     if tasks == 1:
         return materialize(roots.toDF("node", "component"))

@@ -19,17 +19,16 @@ from billwright.operators.joins import (
 )
 from billwright.operators.numbering import assign_ids
 from billwright.operators.timeline import Timeline
-from billwright.schemas import CUSTOMERS, ID, Table
+from billwright.schemas import CUSTOMERS, ID, PRODUCTS, Table
 from billwright.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Maintained:
-    """A table after a mixed log, with `applied_updates` per row, and what the calls came to."""
+    """A table after a mixed log, with `applied_updates` per row, and the outcome of each call."""
 
     rows: DataFrame
     outcomes: DataFrame
-    deleted_ids: DataFrame
     last_id: int
 
 
@@ -149,47 +148,64 @@ def without_deleted(rows: DataFrame, deleted_ids: DataFrame) -> DataFrame:
     return rows.join(deleted_ids, deleted_ids.columns[0], "left_anti").select(*rows.columns)
 
 
-def maintain_rows(
-    table: Table, rows: DataFrame, calls: DataFrame, last_id: int, invoices: DataFrame | None = None
-) -> Maintained:
-    """Apply a mixed log of create, update, deactivate and (given `invoices`) delete calls.
+def maintain_products(products: DataFrame, calls: DataFrame, last_id: int) -> Maintained:
+    """Apply a mixed log of create and update calls."""
+    calls, every_product, last_id = _apply_creates(PRODUCTS, products, calls, last_id)
+    never_deleted = every_product.withColumn("deleted_by", F.lit(None).cast(ID))
+    return Maintained(*_apply_within_lifetimes(PRODUCTS, never_deleted, calls), last_id)
+
+
+def maintain_customers(
+    customers: DataFrame, invoices: DataFrame, calls: DataFrame, last_id: int
+) -> tuple[Maintained, DataFrame]:
+    """Apply a mixed log of create, update, deactivate and delete calls; also give the deleted ids.
 
     Ids are never reused, so a row exists for one interval of the log. Creates fix its start,
     deletes its end, and the updates in between fold into one aggregate. No call is replayed.
     """
-    request_id = F.col("request_id")
+    key = CUSTOMERS.id
+    calls, everyone, last_id = _apply_creates(CUSTOMERS, customers, calls, last_id)
+    deletes = calls.where("action = 'delete'").join(everyone.select(key, "created_by"), key)
+    attempts = first_calls(forget_partitioning(deletes), key, eligible=_is_after_creation())
+    deleted = _check_attempts(CUSTOMERS, attempts, invoices).select(key, "deleted_by").dropna()
+    rows, outcomes = _apply_within_lifetimes(CUSTOMERS, everyone.join(deleted, key, "left"), calls)
+    return Maintained(rows, outcomes, last_id), deleted
+
+
+def _apply_creates(
+    table: Table, rows: DataFrame, calls: DataFrame, last_id: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The calls with the `new_id` they issue, all rows with their `created_by`, and the last id."""
     creates_row = (F.col("action") == "create") & (_create_status(table) == "CREATED")
     calls = _as_actions(table, calls)
     calls, last_id = assign_ids(calls, ["request_id"], "new_id", last_id, creates_row)
     created = (
         calls.where(F.isnotnull("new_id"))
         .withColumns({table.id: F.col("new_id"), **_new_values(table)})
-        .select(*table.columns, request_id.alias("created_by"))
+        .select(*table.columns, F.col("request_id").alias("created_by"))
     )
-    everyone = rows.unionByName(created, allowMissingColumns=True)
-
-    lifetimes = everyone.select(table.id, "created_by", F.lit(True).alias("is_known"))
-    has_started = F.isnull("created_by") | (request_id > F.col("created_by"))
-    if invoices is None:
-        ends = lifetimes.select(table.id, F.lit(None).cast(ID).alias("deleted_by")).limit(0)
-    else:
-        deletes = join_summary(calls.where("action = 'delete'"), lifetimes, table.id, "inner")
-        attempts = first_calls(forget_partitioning(deletes), table.id, eligible=has_started)
-        ends = _check_attempts(table, attempts, invoices).select(table.id, "deleted_by").dropna()
-
-    has_ended = F.isnotnull("deleted_by") & (request_id > F.col("deleted_by"))
-    status = _mixed_status(table, exists=F.isnotnull("is_known") & has_started & ~has_ended)
-    located = join_summary(calls, lifetimes.join(ends, table.id, "left"), table.id)
-    decided = materialize(located.select(*calls.columns, status.alias("status")))
+    return calls, rows.unionByName(created, allowMissingColumns=True), last_id
+
+
+def _apply_within_lifetimes(
+    table: Table, rows: DataFrame, calls: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The final rows and all outcomes, given the `created_by` and `deleted_by` of each row."""
+    lifetimes = rows.select(table.id, "created_by", "deleted_by", F.lit(True).alias("is_known"))
+    is_before_deletion = F.isnull("deleted_by") | (F.col("request_id") < F.col("deleted_by"))
+    exists = F.isnotnull("is_known") & _is_after_creation() & is_before_deletion
+    status = _mixed_status(table, exists).alias("status")
+    decided = materialize(join_summary(calls, lifetimes, table.id).select(*calls.columns, status))
+
     latest = latest_values(table, decided.where("status IN ('UPDATED', 'DEACTIVATED')"))
-    final = overwrite_values(table, without_deleted(everyone, ends), latest)
+    final = overwrite_values(table, rows.where(F.isnull("deleted_by")), latest)
     target = F.when(F.col("action") == "create", F.col("new_id")).otherwise(F.col(table.id))
-    return Maintained(
-        rows=final.drop("last_request_id"),
-        outcomes=decided.select("request_id", "status", target.alias(table.id)),
-        deleted_ids=ends,
-        last_id=last_id,
-    )
+    outcomes = decided.select("request_id", "status", target.alias(table.id))
+    return final.drop("last_request_id"), outcomes
+
+
+def _is_after_creation() -> Column:
+    return F.isnull("created_by") | (F.col("request_id") > F.col("created_by"))
 
 
 def _as_actions(table: Table, calls: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ A wrong assumption misleads only the calls that depend on it, so few passes are
 more than there are slices. A slice follows the order of the calls, so a hot id is spread over all.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from billwright.operators.slices import SLICE, Slices
 from billwright.schemas import CHILDREN, CUSTOMERS, INVOICES, PRODUCTS, Table
 from billwright.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 REKEY_CALLS = {"rekey_customer": CUSTOMERS, "rekey_product": PRODUCTS, "rekey_invoice": INVOICES}
 
 
@@ -51,10 +54,11 @@ def decide_moves(moves: DataFrame, stored_ids: DataFrame) -> DataFrame:
         {"stored_occupant": F.col("id"), "occupant": F.col("id")}
     )
     replayed = materialize(_replay_side_by_side(moves, assumed, slices))
-    for _ in range(slices.count - 1):
+    for pass_no in range(2, slices.count + 1):
         assumed = materialize(_correct_assumptions(assumed, replayed))
         if assumed.where("was_wrong").isEmpty():
             break
+        logger.info("Rekeying: pass %d replays %d slices", pass_no, slices.count)
         replayed = materialize(_replay_side_by_side(moves, assumed, slices))
     return replayed.drop(SLICE)
 

@@ -15,6 +15,7 @@ The first slice has no doubts, so every pass makes progress, and the slices merg
 dwindle. They follow the order of the requests, so a hot product is spread over all of them.
 """
 
+import logging
 from collections import defaultdict
 from decimal import Decimal
 from itertools import groupby
@@ -28,6 +29,8 @@ from billwright.operators.joins import union_all, with_match_flag
 from billwright.operators.slices import SLICE, Slices
 from billwright.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Stock is counted in whole units. A quantity up to this would take none, so it cannot be sold.
 HALF_UNIT = Decimal("0.50")
 
@@ -51,6 +54,7 @@ def find_shortages(lines: DataFrame, takes_stock: Column | None = None) -> DataF
         slices = Slices.of_requests(undecided)
         served = materialize(_serve_side_by_side(claims, slices))
         passes.append(served)
+        logger.info("Stock allocation: pass %d served %d slices", len(passes), slices.count)
         if slices.count == 1:
             break
         undecided = served.where("verdict = 'OPEN'")

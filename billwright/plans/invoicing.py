@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from billwright.functions.money import STANDARD_TARIFF, Tariff
 from billwright.operators import baskets, invoicing, numbering, pricing
-from billwright.plans.invoicing_runs import stage_invoicing
+from billwright.plans.invoicing_runs import bill
 from billwright.schemas import INVOICES, PRODUCTS
 from billwright.sources.ledgers import INVOICE_OUTCOMES, last_id, pending_calls, unsettled
-from billwright.sources.releases import Release
 from billwright.sources.scratch import scratch_scope
 from billwright.sources.store import Replace, Store
 from billwright.sources.tables import Tables, distinct_calls
@@ -143,13 +142,18 @@ def resume_invoicing(
 ) -> DataFrame:
     """Rehearse a recovery: bill in two runs, and stop and restart the second.
 
-    The first run sees the requests made before `requested_before`. The second is abandoned after
-    it has written its files, and is then started again from what the output folder holds.
+    The first run sees the requests made before `requested_before`. The second is abandoned at the
+    worst moment, with its invoices and stock written but not its lines and outcomes. It is then
+    started again from what the output folder holds.
     """
     store = Store(spark, input_dir, output_dir)
     store.require(*_BILLING_TABLES)
     _bill_pending(store, tariff, requested_before)
-    _stage_pending(store, tariff)
+
+    with scratch_scope(spark):
+        requests = pending_calls(store, "invoice_requests")
+        changes, _ = bill(store, requests, last_id(store, INVOICES), tariff)
+        store.stage({name: changes[name] for name in ("invoices", "products")})
 
     restarted = Store(spark, input_dir, store.folder)
     _bill_pending(restarted, tariff)
@@ -158,19 +162,11 @@ def resume_invoicing(
 
 
 def _bill_pending(store: Store, tariff: Tariff, requested_before: datetime | None = None) -> None:
-    if release := _stage_pending(store, tariff, requested_before):
-        store.commit(release)
-
-
-def _stage_pending(
-    store: Store, tariff: Tariff, requested_before: datetime | None = None
-) -> Release | None:
-    """Write a run over the pending requests; None if an earlier run has settled them all."""
     log = store["invoice_requests"]
     if requested_before is not None:
         log = log.where(F.col("requested_at") < requested_before)
     requests = unsettled(store, log, INVOICE_OUTCOMES)
     if INVOICE_OUTCOMES in store and requests.isEmpty():
-        return None
+        return
     with scratch_scope(store.spark):
-        return stage_invoicing(store, requests, last_id(store, INVOICES), tariff)
+        store.publish(*bill(store, requests, last_id(store, INVOICES), tariff))

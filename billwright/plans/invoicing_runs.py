@@ -11,20 +11,19 @@ from billwright.functions.money import Tariff
 from billwright.operators.invoicing import create_invoices
 from billwright.schemas import INVOICES, PRODUCTS
 from billwright.sources.ledgers import INVOICE_OUTCOMES, last_id_counter
-from billwright.sources.releases import Release
-from billwright.sources.store import Append, Replace, Store, Upsert
+from billwright.sources.store import Append, Change, Replace, Store, Upsert
 
 RUN_COUNTER = "invoicing_runs"
 
 
-def stage_invoicing(
+def bill(
     store: Store,
     requests: DataFrame,
     last_invoice_id: int,
     tariff: Tariff,
     rewrite_catalogue: bool = True,
-) -> Release:
-    """Bill the requests and write the run's files; committing the release makes them count.
+) -> tuple[dict[str, Change], dict[str, int]]:
+    """Bill the requests, and return the changes and counters that are to be published together.
 
     Small, frequent runs pass `rewrite_catalogue=False` to write only the products that sold.
     """
@@ -35,13 +34,11 @@ def stage_invoicing(
     else:
         stock = Upsert(run.products.where("units_sold > 0").select(*PRODUCTS.columns), PRODUCTS.key)
     rejected = run.outcomes.where("status != 'CREATED'").select("request_id", "status")
-    return store.stage(
-        {
-            "invoices": Append(run.invoices),
-            "invoice_lines": Append(run.lines),
-            "products": stock,
-            INVOICE_OUTCOMES: Append(run.outcomes.withColumn("run_no", F.lit(run_no))),
-            "rejected_requests": Append(requests.join(rejected, "request_id")),
-        },
-        {last_id_counter(INVOICES): run.last_invoice_id, RUN_COUNTER: run_no},
-    )
+    changes = {
+        "invoices": Append(run.invoices),
+        "invoice_lines": Append(run.lines),
+        "products": stock,
+        INVOICE_OUTCOMES: Append(run.outcomes.withColumn("run_no", F.lit(run_no))),
+        "rejected_requests": Append(requests.join(rejected, "request_id")),
+    }
+    return changes, {last_id_counter(INVOICES): run.last_invoice_id, RUN_COUNTER: run_no}

@@ -132,10 +132,10 @@ def maintain_customers(
     store.require("change_requests", "customers", "phones", "invoices")
     call_names = ("create_customer", "update_customer", "deactivate_customer", "delete_customer")
     calls = pending_calls(store, "change_requests", *call_names)
-    result = maintenance.maintain_rows(
-        CUSTOMERS, store["customers"], calls, last_id(store, CUSTOMERS), store["invoices"]
+    result, deleted = maintenance.maintain_customers(
+        store["customers"], store["invoices"], calls, last_id(store, CUSTOMERS)
     )
-    phones = maintenance.without_deleted(store["phones"], result.deleted_ids)
+    phones = maintenance.without_deleted(store["phones"], deleted)
     store.publish(
         {
             "customers": Replace(result.rows.select(*CUSTOMERS.columns)),
@@ -154,7 +154,7 @@ def maintain_products(
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", "products")
     calls = pending_calls(store, "change_requests", "create_product", "update_product")
-    result = maintenance.maintain_rows(PRODUCTS, store["products"], calls, last_id(store, PRODUCTS))
+    result = maintenance.maintain_products(store["products"], calls, last_id(store, PRODUCTS))
     store.publish(
         {
             "products": Replace(result.rows.select(*PRODUCTS.columns)),

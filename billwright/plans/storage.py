@@ -5,14 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.functions.dates import month_of, utc_day
 from billwright.functions.text import collated
 from billwright.operators import lookups
 from billwright.operators.doc_reports import item_brands
 from billwright.operators.joins import union_all
 from billwright.plans import doc_reports, reports
 from billwright.session import run_together
-from billwright.sources.layout import clustered
+from billwright.sources.layout import MONTH, clustered, clustered_by_month
 from billwright.sources.store import Append, Replace, Store
 from billwright.sources.tables import Tables
 
@@ -81,36 +80,29 @@ def write_clustered(
     Returns the row count, id range and file count of each table and month, read back.
     """
     store = Store(spark, input_dir, output_dir)
-    sort_orders = {
-        "invoices": ["customer_id", "invoice_id"],
-        "invoice_docs": ["customer.customer_id", "invoice_id"],
-        "invoice_lines": ["product_id", "invoice_id", "line_no"],
-        "products": [collated("brand"), "brand", "product_id"],
-        "product_docs": ["brand", "product_id"],
-        "customer_docs": ["first_name", "last_name", "customer_id"],
+    layouts = {
+        "invoices": (clustered_by_month, ["customer_id", "invoice_id"]),
+        "invoice_docs": (clustered_by_month, ["customer.customer_id", "invoice_id"]),
+        "invoice_lines": (clustered, ["product_id", "invoice_id", "line_no"]),
+        "products": (clustered, [collated("brand"), "brand", "product_id"]),
+        "product_docs": (clustered, ["brand", "product_id"]),
+        "customer_docs": (clustered, ["first_name", "last_name", "customer_id"]),
     }
-    days = {"invoices": F.col("invoice_date"), "invoice_docs": utc_day("invoice_date")}
-    store.require(*sort_orders)
-
-    def layout(name: str) -> Replace:
-        if name not in days:
-            return clustered(store[name], sort_orders[name])
-        monthly = store[name].withColumn("invoice_month", month_of(days[name]))
-        return clustered(monthly, sort_orders[name], partition_by=["invoice_month"])
+    store.require(*layouts)
+    store.publish({name: lay_out(store[name], order) for name, (lay_out, order) in layouts.items()})
 
     def read_back(name: str) -> DataFrame:
         copy = store.last_written(name)
-        return copy.selectExpr(
-            f"'{name}' AS table_name",
-            "invoice_month" if name in days else "date(NULL) AS invoice_month",
-            f"{copy.columns[0]} AS id",
+        return copy.select(
+            F.lit(name).alias("table_name"),
+            MONTH if MONTH in copy.columns else F.lit(None).cast("date").alias(MONTH),
+            F.col(copy.columns[0]).alias("id"),
             "_metadata.file_name",
         )
 
-    store.publish({name: layout(name) for name in sort_orders})
     return (
-        union_all(map(read_back, sort_orders))
-        .groupBy("table_name", "invoice_month")
+        union_all(map(read_back, layouts))
+        .groupBy("table_name", MONTH)
         .agg(
             F.count("*").alias("row_count"),
             F.min("id").alias("min_id"),

@@ -1,20 +1,39 @@
 """File layouts that do for Parquet what secondary indexes do for a database."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from billwright.functions.dates import month_of, utc_day
 from billwright.sources.store import Replace
+from billwright.sources.tables import Tables
 
+MONTH = "invoice_month"
 
-def clustered(
-    rows: DataFrame, sort_by: Sequence[Column | str], partition_by: Sequence[str] = ()
-) -> Replace:
-    """Rows in one folder per partition value, in files that cover narrow ranges of `sort_by`.
 
-    Filters on the former skip folders and filters on the latter skip row groups. End `sort_by`
-    with a unique key, so that a dominant value spreads over neighbouring files and tasks.
+def clustered(rows: DataFrame, sort_by: Sequence[Column | str]) -> Replace:
+    """Rows in files that cover narrow ranges of `sort_by`, so that filters skip row groups.
+
+    End `sort_by` with a unique key, so that a dominant value spreads over neighbouring files.
     """
-    order = [*partition_by, *sort_by]
-    laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return Replace(laid_out, partition_by=partition_by)
+    return Replace(rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by))
+
+
+def clustered_by_month(invoices: DataFrame, sort_by: Sequence[Column | str]) -> Replace:
+    """Invoices or their documents in one folder per UTC month, and clustered within it."""
+    monthly = invoices.withColumn(MONTH, _month_of_invoice(invoices))
+    return Replace(clustered(monthly, [MONTH, *sort_by]).rows, partition_by=[MONTH])
+
+
+def read_month(tables: Tables, name: str, day: date) -> DataFrame:
+    """The invoices or documents of a day's month. Folders of other months are not opened."""
+    month = day.replace(day=1)
+    rows = tables.read(name, partition={MONTH: month})
+    return rows.where(_month_of_invoice(rows) == month)
+
+
+def _month_of_invoice(invoices: DataFrame) -> Column:
+    is_day = dict(invoices.dtypes)["invoice_date"] == "date"
+    return month_of(F.col("invoice_date") if is_day else utc_day("invoice_date"))

@@ -8,6 +8,7 @@ nothing that was published is ever overwritten.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,8 @@ class ConcurrentReleaseError(RuntimeError):
 class PublishedTable:
     """The folders that hold a table, oldest first, with names that sort in that order.
 
-    With a `key`, the rows of a later folder replace those of an earlier one. Compaction leaves the
-    first `compacted` folders alone.
+    Only the first folder can be partitioned. With a `key`, the rows of a later folder replace those
+    of an earlier one. Compaction leaves the first `compacted` folders alone.
     """
 
     parts: list[str]
@@ -47,9 +48,8 @@ class PublishedTable:
     compacted: int = 1
 
     def can_extend(self, file_format: str, key: list[str]) -> bool:
-        """Whether a further unpartitioned folder, merged on `key` if any, can be listed last."""
-        same_layout = self.format == file_format and not self.partition_by
-        return same_layout and (key == self.key or len(self.parts) == 1)
+        """Whether a further folder, merged on `key` if there is one, can be listed last."""
+        return self.format == file_format and (key == self.key or len(self.parts) == 1)
 
     def load(self, spark: SparkSession, folder: str, parts: list[str]) -> DataFrame:
         """Some of the folders as they were written."""
@@ -57,12 +57,21 @@ class PublishedTable:
         schema = StructType.fromJson(self.schema)
         return spark.read.load(paths, self.format, schema, **FORMAT_OPTIONS[self.format])
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+    def read(
+        self, spark: SparkSession, folder: str, partition: Mapping[str, object] | None = None
+    ) -> DataFrame:
         """The table's current rows. Partition columns belong to the layout and are left out."""
-        if not self.key or len(self.parts) == 1:
-            return self.load(spark, folder, self.parts).drop(*self.partition_by)
+        if not self.key and not self.partition_by:
+            return self.load(spark, folder, self.parts)
         base = self.load(spark, folder, self.parts[:1])
+        for name in set(self.partition_by).intersection(partition or {}):
+            base = base.where(F.col(name) == partition[name])
+        base = base.drop(*self.partition_by)
+        if len(self.parts) == 1:
+            return base
         changes = self.load(spark, folder, self.parts[1:])
+        if not self.key:
+            return base.unionByName(changes.drop(*self.partition_by))
         newest = F.max_by(F.struct(*base.columns), "_metadata.file_path").alias("newest")
         columns = [name if name in self.key else f"newest.{name}" for name in base.columns]
         changed = changes.groupBy(*self.key).agg(newest).select(*columns)

@@ -1,5 +1,6 @@
 """A job's view of its data: an input it never changes, and an output that it publishes to."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -13,6 +14,8 @@ from billwright.sources.releases import FORMAT_OPTIONS, PublishedTable, Release
 from billwright.sources.scratch import scratch_path
 from billwright.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -74,6 +77,7 @@ class Store(Tables):
     def commit(self, release: Release) -> None:
         release.save(self.spark, self.folder)
         self.release = release
+        logger.info("Published release %d of %s", release.number, self.folder)
 
     def start_over(self) -> None:
         """Go back to the input's tables, ledgers and counters, as of the next release."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +36,22 @@ class Tables:
         return Tables(self.spark, self.release.input_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self.release is None:
-            return self.spark.read.schema(TABLES[name].schema).parquet(self._path(name))
-        if name in self.release.tables:
-            return self.release.tables[name].read(self.spark, self.folder)
-        return self.input[name]
+        return self.read(name)
 
     def __contains__(self, name: str) -> bool:
         if self.release is None:
             return name in TABLES and files.exists(self.spark, self._path(name))
         return name in self.release.tables or name in self.input
 
+    def read(self, name: str, partition: Mapping[str, object] | None = None) -> DataFrame:
+        """A table's rows. Of a partitioned table, folders outside the `partition` are skipped."""
+        if self.release is None:
+            path = self._path(name)
+            return self.spark.read.schema(TABLES[name].schema).parquet(path)
+        if name in self.release.tables:
+            return self.release.tables[name].read(self.spark, self.folder, partition)
+        return self.input.read(name, partition)
+
     def names(self) -> list[str]:
         if self.release is None:
             return [name for name in TABLES if name in self]
@@ -73,6 +79,8 @@ class Tables:
             raise MissingColumnError(f"{self._path(name)} lacks {', '.join(sorted(missing))}")
 
     def _path(self, name: str) -> str:
+        if name not in TABLES:
+            raise KeyError(f"{name} is no input table, and no job has published it")
         return f"{self.folder}/{name}.parquet"
 
 

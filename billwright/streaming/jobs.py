@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from billwright.functions.money import STANDARD_TARIFF, Tariff, or_zero
 from billwright.operators import maintenance, monitoring, nesting
-from billwright.plans.invoicing_runs import stage_invoicing
+from billwright.plans.invoicing_runs import bill
 from billwright.schemas import CUSTOMERS, INVOICES, PRODUCTS
 from billwright.sources import ledgers
 from billwright.sources.releases import Release
@@ -33,7 +33,7 @@ def invoicing(store: Store, requests: DataFrame, tariff: Tariff = STANDARD_TARIF
         pending = ledgers.unsettled(store, batch, ledgers.INVOICE_OUTCOMES)
         saved = store.counter(ledgers.last_id_counter(INVOICES))
         last_id = last_id_at_start if saved is None else max(saved, last_id_at_start)
-        return stage_invoicing(store, pending, last_id, tariff, rewrite_catalogue=False)
+        return store.stage(*bill(store, pending, last_id, tariff, rewrite_catalogue=False))
 
     return StreamJob("invoicing", store, requests, stage_batch)
 

@@ -1,5 +1,6 @@
 """Running a stream whose every batch is published exactly once."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -10,10 +11,16 @@ from billwright.sources.releases import Release
 from billwright.sources.scratch import materialize, scratch_scope
 from billwright.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 # Once batches have added this many folders to a table, those are merged into one.
 PARTS_PER_COMPACTION = 64
 
 
+class ProgressMismatchError(RuntimeError):
+    """A stream's saved progress and its published tables do not belong together."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and a function that writes one of its batches and returns the staged release.
@@ -41,12 +48,19 @@ class StreamJob:
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         counter = f"{self.name}_batch"
+        published = self.store.release.counters.get(counter, -1)
+        if batch_id not in (published, published + 1):
+            raise ProgressMismatchError(
+                f"{self.name} is at batch {batch_id}, but {self.store.folder} holds "
+                f"{published + 1} of its batches; going on would lose or repeat rows"
+            )
         with scratch_scope(self.store.spark):
             if self.output_mode == "update":
                 # Spark saves an aggregation's state only if the whole batch is computed, which a
                 # repeated batch or a join with an empty table would not bring about.
                 batch = materialize(batch)
-            if batch_id <= self.store.release.counters.get(counter, -1):
+            if batch_id == published:
+                logger.info("Batch %d of %s was published before the restart", batch_id, self.name)
                 return
             release = self.stage_batch(batch)
         self.store.commit(replace(release, counters=release.counters | {counter: batch_id}))

@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "200",
             **EventLog.settings(tmp_path_factory.mktemp("events")),
         },
     )

@@ -37,6 +37,11 @@ class EventLog:
             stages[event["Stage ID"]].append(shuffle.get("Total Records Read", 0))
         return list(stages.values())
 
+    def fetch_failures(self):
+        """How many tasks found the shuffle output that they needed gone."""
+        reasons = [event["Task End Reason"]["Reason"] for event in self._events("TaskEnd")]
+        return reasons.count("FetchFailed")
+
     def _events(self, kind):
         self._catch_up()
         wanted = f'SparkListener{kind}"'.encode()

@@ -142,6 +142,18 @@ def test_a_running_job_compacts_its_table(spark, awkward, tmp_path, out, monkeyp
     assert_same_rows(store["customer_totals"], expected)
 
 
+def test_a_job_refuses_to_resume_on_tables_that_were_reset(spark, awkward, tmp_path, out):
+    land(awkward, tmp_path, ["invoice_requests"], 0)
+    streams.stream_request_monitor(spark, awkward.dir, out, landing_dir=str(tmp_path))
+    store = Store(spark, awkward.dir, out)
+    store.start_over()
+    store.publish({})
+    land(awkward, tmp_path, ["invoice_requests"], 1)
+
+    with pytest.raises(StreamingQueryException, match="would lose or repeat rows"):
+        streams.stream_request_monitor(spark, awkward.dir, out, landing_dir=str(tmp_path))
+
+
 def test_the_invoice_copy_leaves_documents_of_other_jobs_alone(spark, awkward, tmp_path, out):
     doc_maintenance.nest_invoices(spark, awkward.dir, out)
     before = Tables(spark, out)["invoice_docs"]
