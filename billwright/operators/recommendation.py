@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from billwright.operators.affinity import products_bought_together
 from billwright.operators.joins import having_match, with_match_count
 from billwright.operators.numbering import with_row_numbers
+from billwright.session import shuffle_partitions
 from billwright.sources.scratch import materialize
 
 # A rule needs this many shared invoices and this confidence.
@@ -37,7 +38,10 @@ def recommend_products(
     if top < 1:
         raise ValueError("top must be at least 1")
     purchases = lines.join(invoices, "invoice_id").select("customer_id", "product_id")
-    bought = materialize(purchases.distinct())
+    # Ranges keep a customer's purchases together, so that their scores add up before the shuffle,
+    # yet split a dominant customer. Their number is fixed because each purchase meets many rules.
+    partitions = shuffle_partitions(lines.sparkSession)
+    bought = materialize(purchases.distinct().repartitionByRange(partitions, *purchases.columns))
     customers = invoices.select("customer_id").distinct()
     ranking = best_sellers(bought, products, customers.count())
 

@@ -8,7 +8,8 @@ WITH compared (invoice_id, line_no, column_name, stored_value, expected_value) A
     FROM invoice_lines
     UNION ALL
     SELECT invoice_id, NULL, 'net_total', net_total,
-           (SELECT coalesce(sum(subtotal), 0) FROM invoice_lines l WHERE l.invoice_id = i.invoice_id)
+           (SELECT coalesce(sum(subtotal), 0) FROM invoice_lines l
+            WHERE l.invoice_id = i.invoice_id)
     FROM invoices i
     UNION ALL
     SELECT invoice_id, NULL, 'vat', vat, round(net_total * 0.21, 2) FROM invoices

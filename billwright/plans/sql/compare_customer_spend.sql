@@ -1,6 +1,7 @@
 WITH in_tables AS (
     SELECT customer_id, sum(gross_total) AS spend,
-           sum(gross_total) FILTER (invoice_id NOT IN (SELECT invoice_id FROM invoice_docs)) AS missing
+           sum(gross_total) FILTER (invoice_id NOT IN (SELECT invoice_id FROM invoice_docs))
+               AS missing
     FROM invoices
     GROUP BY customer_id
 ), in_documents AS (

@@ -1,7 +1,8 @@
 WITH embedded AS (
     SELECT invoice_id,
            list(struct_pack(
-               line_no, product_id, brand, product_name, quantity, unit_price, discount_pct, subtotal
+               line_no, product_id, brand, product_name,
+               quantity, unit_price, discount_pct, subtotal
            ) ORDER BY line_no) AS found
     FROM invoice_lines LEFT JOIN products USING (product_id)
     GROUP BY ALL

@@ -9,7 +9,8 @@ WITH branded AS (
     GROUP BY ALL
 )
 SELECT brand,
-       (row_number() OVER (PARTITION BY brand ORDER BY net_revenue DESC, product_id))::INT AS rank_no,
+       (row_number() OVER (PARTITION BY brand ORDER BY net_revenue DESC, product_id))::INT
+           AS rank_no,
        product_id, product_name, net_revenue,
        net_revenue::DOUBLE / nullif(sum(net_revenue) OVER (PARTITION BY brand), 0)::DOUBLE
            AS revenue_share

@@ -13,7 +13,8 @@ WITH calls AS (
            coalesce(last_value(c.brand IGNORE NULLS) OVER so_far, s.brand) AS brand,
            coalesce(last_value(c.product_name IGNORE NULLS) OVER so_far, s.product_name)
                AS product_name,
-           coalesce(last_value(c.description IGNORE NULLS) OVER so_far, s.description) AS description,
+           coalesce(last_value(c.description IGNORE NULLS) OVER so_far, s.description)
+               AS description,
            coalesce(last_value(c.price IGNORE NULLS) OVER so_far, s.price) AS price,
            coalesce(last_value(c.stock IGNORE NULLS) OVER so_far, s.stock) AS stock
     FROM calls c JOIN products s USING (product_id)

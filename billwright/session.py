@@ -46,13 +46,21 @@ def build_session(
     """Start a session with the recommended settings; `settings` override them."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    recommended = dict(QUERY_SETTINGS)
+    if is_local(spark):
+        recommended["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     configured = spark.sparkContext.getConf()
-    for name, value in QUERY_SETTINGS.items():
+    for name, value in recommended.items():
         if not configured.contains(name) and name not in (settings or {}):
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_row_limit(spark: SparkSession) -> int:
     """About how many rows an iterative operator hands to one Python task."""
     return int(spark.conf.get(TASK_ROW_LIMIT, "250000"))
