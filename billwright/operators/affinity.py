@@ -41,8 +41,10 @@ def products_bought_together(
         counts = _count_pairs(_pairs_within_tiles(_tiles(entries)))
     else:
         entries = materialize(join_summary(entries, sizes.where(is_large), "invoice_id"))
-        hold_back = min_together - 1 if large_work > all_work / 2 else 0
-        counts = _count_with_large_baskets(entries, tile_size, hold_back)
+        if min_together > 1 and large_work > all_work / 2:
+            counts = _count_holding_back(entries, tile_size, min_together - 1)
+        else:
+            counts = _count_tiled(entries, tile_size)
 
     pairs = counts.where(F.col("together") >= min_together)
     for side in ("a", "b"):
@@ -54,10 +56,8 @@ def products_bought_together(
     )
 
 
-def _count_with_large_baskets(entries: DataFrame, tile_size: int, hold_back: int) -> DataFrame:
-    """Pair counts for entries that carry their basket's `size` if it is large."""
-    if not hold_back:
-        return _count_tiled(entries, tile_size)
+def _count_holding_back(entries: DataFrame, tile_size: int, hold_back: int) -> DataFrame:
+    """Like `_count_tiled`, but only for pairs that meet outside their products' largest baskets."""
     large = entries.where(F.isnotnull("size"))
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "invoice_id")
     held = materialize(
@@ -68,6 +68,7 @@ def _count_with_large_baskets(entries: DataFrame, tile_size: int, hold_back: int
     counts = materialize(_count_tiled(entries.join(held, held.columns, "left_anti"), tile_size))
 
     def shared_baskets(holder: str, other: str) -> DataFrame:
+        """The baskets that one product of a pair held back and that contain the other."""
         partners = large.withColumnRenamed("product_id", other)
         return (
             counts.join(held.withColumnRenamed("product_id", holder), holder)
@@ -85,6 +86,7 @@ def _count_with_large_baskets(entries: DataFrame, tile_size: int, hold_back: int
 
 
 def _count_tiled(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Pair counts for entries that carry their basket's `size` if it is large, else null."""
     tile_count = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
     tiled = entries.withColumn("tile", F.pmod(F.xxhash64("product_id"), tile_count))
     split = _tiles(tiled.where(F.isnotnull("size")), "tile")
@@ -108,6 +110,7 @@ def _tiles(entries: DataFrame, *tile: str) -> DataFrame:
 
 
 def _pairs_within_tiles(tiles: DataFrame) -> DataFrame:
+    """Each product of a tile with each one before it."""
     anchored = tiles.select("products", F.posexplode("products").alias("place", "product_b"))
     return anchored.selectExpr("explode(slice(products, 1, place)) AS product_a", "product_b")
 

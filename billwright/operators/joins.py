@@ -1,7 +1,8 @@
 """Join building blocks that stay balanced when one key holds a large share of the rows.
 
 Nothing here forces a broadcast. Spark broadcasts a side once it has measured it to be small, and
-otherwise shuffles both sides and splits the partition of a hot key over several tasks.
+otherwise shuffles both sides and splits the partition of a hot key over several tasks. On a large
+cluster the latter needs `spark.shuffle.accurateBlockSkewedFactor`, which `build_session` sets.
 """
 
 from collections.abc import Iterable, Sequence

@@ -23,9 +23,10 @@ def write_reports(store: Store, reports: Mapping[str, DataFrame], file_format: s
         store[name].selectExpr(f"{number} AS report_no", "1 AS one")
         for number, name in enumerate(names, start=1)
     )
-    every_report = store.spark.range(1, len(names) + 1, 1, 1).selectExpr("int(id)", "NULL")
+    numbers = store.spark.range(1, len(names) + 1, numPartitions=1)
+    even_if_empty = numbers.select(F.col("id").cast("int").alias("report_no"))
     return (
-        written.union(every_report)
+        written.unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("report_no")
         .agg(
             F.element_at(F.lit(names), F.col("report_no")).alias("report_name"),

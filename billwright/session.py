@@ -14,6 +14,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2000 shuffle partitions Spark averages their sizes, which hides a join's hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Passes and micro-batches repeat their plans, so compiled code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "1m",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
+            "spark.shuffle.minNumPartitionsToHighlyCompress": "10",
             "spark.stage.maxConsecutiveAttempts": "200",
             **EventLog.settings(tmp_path_factory.mktemp("events")),
         },

@@ -1,6 +1,7 @@
 """With one key on a third of all rows and nothing small enough to broadcast, no task gets it all.
 
-The tables are generated, and Spark's skew thresholds are scaled down to their size.
+The tables are generated, and Spark's skew thresholds are scaled down to their size. So is the
+number of partitions from which Spark averages their sizes, in the session's startup settings.
 """
 
 import pytest
