@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions.dates import month_of, utc_day
+from billwright.functions.money import or_zero
 from billwright.functions.text import collated
 from billwright.operators.joins import forget_partitioning, join_summary
 from billwright.operators.timeline import Timeline
@@ -28,12 +29,14 @@ def vat_ledger(invoices: DataFrame) -> DataFrame:
         'YEAR', trunc(invoice_date, 'year'),
         'ALL', NULL) AS (period_kind, period_start)"""
     amounts = ["net_total", "vat", "gross_total"]
-    sums = [F.sum(name).cast(AMOUNT_SUM).alias(name) for name in amounts]
+    sums = [or_zero(F.sum(name)).alias(name) for name in amounts]
     daily = invoices.groupBy("invoice_date").agg(F.count("*").alias("invoice_count"), *sums)
     buyers = invoices.selectExpr(periods, "customer_id").distinct()
+    even_if_empty = invoices.sparkSession.sql("SELECT 'ALL' AS period_kind, 0 AS invoice_count")
     return (
         daily.selectExpr(periods, "invoice_count", *amounts)
         .unionByName(buyers, allowMissingColumns=True)
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy(*period)
         .agg(
             F.sum("invoice_count").alias("invoice_count"),

@@ -53,9 +53,13 @@ def _cut(rows: DataFrame, column: str, folder: str, deliveries: int) -> list[Dat
         cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
         with files.draft_of(spark, saved_cuts) as draft:
             files.write_text(spark, draft, json.dumps(cuts))
-    cuts = json.loads(files.read_text(spark, saved_cuts))
-    number = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    return [rows.where(number == n) for n in range(deliveries)]
+    cuts = json.loads(files.read_text(spark, saved_cuts)) or [0] * (deliveries - 1)
+
+    pieces = []
+    for cut in map(int, cuts):
+        pieces.append(rows.where(arrival.isNull() | (arrival <= cut)))
+        rows = rows.where(arrival > cut)
+    return [*pieces, rows]
 
 
 def _deliver(rows: DataFrame, path: str) -> None:

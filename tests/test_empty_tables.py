@@ -3,7 +3,7 @@
 import pytest
 
 from billwright.plans import analytics, invoicing, maintenance, reports, storage, streams
-from tests.support import Dataset
+from tests.support import Dataset, records
 
 
 @pytest.mark.parametrize(
@@ -23,3 +23,8 @@ from tests.support import Dataset
 )
 def test_no_rows_in_gives_no_rows_out(spark, tmp_path, job):
     assert job(spark, Dataset.write(tmp_path).dir).collect() == []
+
+
+def test_the_vat_ledger_still_has_its_overall_row(spark, tmp_path):
+    ledger = analytics.vat_ledger(spark, Dataset.write(tmp_path).dir)
+    assert records(ledger) == [("ALL", None, 0, 0, 0, 0, 0)]

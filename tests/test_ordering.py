@@ -48,9 +48,10 @@ def test_ids_are_consecutive_over_the_eligible_rows(spark, measurements):
     eligible = sorted(at for _, at, value in measurements if value is not None)
     rows = spark.createDataFrame(measurements, SCHEMA)
 
-    with settings(spark, {MIN_SLICE_ROWS: 2}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered, last_id = assign_ids(rows, ["at"], "id", 2**40, F.isnotnull("value"))
 
+    assert len(numbered.inputFiles()) > 1
     ids = {at: 2**40 + place for place, at in enumerate(eligible, start=1)}
     assert_same_rows(numbered, [(*row, ids.get(row[1])) for row in measurements])
     assert last_id == 2**40 + len(eligible)

@@ -120,6 +120,17 @@ def test_backfilled_invoicing(run, data):
     assert_same_rows(run(streams.stream_invoicing).result, created(billed(data)[1]))
 
 
+def test_a_stopped_backfill_delivers_every_row_once(spark, awkward, tmp_path):
+    tables, order = Tables(spark, awkward.dir), {"invoice_requests": "requested_at"}
+    next(landing.backfill(tables, order, str(tmp_path), deliveries=4))
+
+    assert list(landing.backfill(tables, order, str(tmp_path), deliveries=4)) == [0, 1, 2, 3]
+
+    delivered = [pq.read_table(path).to_pylist() for path in tmp_path.glob("*/?-of-4")]
+    assert len(delivered) == 4 and all(delivered)
+    assert_same_rows(sum(delivered, []), awkward.rows("invoice_requests"))
+
+
 def test_a_second_backfill_counts_nothing_twice(spark, shop, out):
     for _ in range(2):
         assert_same_rows(streams.stream_request_monitor(spark, shop.dir, out), hourly_counts(shop))
