@@ -8,14 +8,17 @@ _DAY_SECONDS = 24 * _HOUR_SECONDS
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The date on which an instant falls in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
+    """The instant at which an instant's UTC hour begins."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / _HOUR_SECONDS) * _HOUR_SECONDS)
 
 
 def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a date begins in UTC."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * _DAY_SECONDS)
 
 

@@ -18,6 +18,7 @@ def customers_with_phones(customer_docs: DataFrame) -> DataFrame:
 
 
 def phones_by_name(customer_docs: DataFrame, first_name: str, last_name: str) -> DataFrame:
+    """One row per namesake, also if their array of phones is empty."""
     named = (F.col("first_name") == first_name) & (F.col("last_name") == last_name)
     return customer_docs.where(named).select("customer_id", "phones")
 
@@ -39,15 +40,18 @@ def customers_with_invoices(invoice_docs: DataFrame) -> DataFrame:
 
 
 def customers_without_invoices(customer_docs: DataFrame, invoice_docs: DataFrame) -> DataFrame:
+    """The whole documents whose id is embedded in no invoice; names do not count."""
     return lacking_match(customer_docs, invoice_docs.select("customer.customer_id"), "customer_id")
 
 
 def invoice_counts(customer_docs: DataFrame, invoice_docs: DataFrame) -> DataFrame:
+    """Every whole document with the number of invoices that embed its id."""
     invoiced = invoice_docs.select("customer.customer_id")
     return with_match_count(customer_docs, invoiced, "customer_id", "invoice_count")
 
 
 def invoices_by_name(invoice_docs: DataFrame, first_name: str, last_name: str) -> DataFrame:
+    """The documents that were issued under the name, whatever the customer is called today."""
     return invoice_docs.where(
         (F.col("customer.first_name") == first_name) & (F.col("customer.last_name") == last_name)
     )
@@ -87,5 +91,6 @@ def invoices_by_date(invoice_docs: DataFrame) -> DataFrame:
 
 
 def uninvoiced_products(product_docs: DataFrame, invoice_docs: DataFrame) -> DataFrame:
+    """The whole documents whose id is on no item."""
     sold = invoice_docs.select(F.explode("items.product_id").alias("product_id"))
     return lacking_match(product_docs, sold, "product_id")

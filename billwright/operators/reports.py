@@ -22,6 +22,7 @@ def customers_with_phones(customers: DataFrame, phones: DataFrame) -> DataFrame:
 def phones_by_name(
     customers: DataFrame, phones: DataFrame, first_name: str, last_name: str
 ) -> DataFrame:
+    """The phones of every namesake, active or not."""
     return phones.join(_named(customers, first_name, last_name), "customer_id", "left_semi")
 
 
@@ -32,25 +33,30 @@ def phones_with_customer(phones: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customers_with_invoices(customers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each customer once, however many invoices they have."""
     return having_match(customers, invoices, "customer_id")
 
 
 def customers_without_invoices(customers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Any invoice excludes its customer, even one without lines."""
     return lacking_match(customers, invoices, "customer_id")
 
 
 def invoice_counts(customers: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Every customer with their `invoice_count`, which is 0 without invoices."""
     return with_match_count(customers, invoices, "customer_id", "invoice_count")
 
 
 def invoices_by_name(
     invoices: DataFrame, customers: DataFrame, first_name: str, last_name: str
 ) -> DataFrame:
+    """The invoices of every customer who has the name today."""
     namesakes = _named(customers, first_name, last_name)
     return invoices.join(namesakes, "customer_id", "left_semi").select(*invoices.columns)
 
 
 def invoiced_products(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """The products on at least one line, with their current values."""
     return having_match(products, lines, "product_id")
 
 
@@ -76,6 +82,7 @@ def invoices_by_date(invoices: DataFrame) -> DataFrame:
 
 
 def uninvoiced_products(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """The products on no line, whatever their stock."""
     return lacking_match(products, lines, "product_id")
 
 

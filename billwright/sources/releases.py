@@ -89,6 +89,7 @@ class Release:
 
     @classmethod
     def latest(cls, spark: SparkSession, folder: str) -> Release | None:
+        """The folder's current release; None if nothing was published there."""
         path = files.last_match(spark, f"{folder}/_releases/*.json")
         if path is None:
             return None

@@ -75,6 +75,7 @@ class Store(Tables):
         return self.release.successor(written, dict(counters or {}))
 
     def commit(self, release: Release) -> None:
+        """Make a staged release visible. Fails if another run has published in the meantime."""
         release.save(self.spark, self.folder)
         self.release = release
         logger.info("Published release %d of %s", release.number, self.folder)

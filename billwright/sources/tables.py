@@ -53,6 +53,7 @@ class Tables:
         return self.input.read(name, partition)
 
     def names(self) -> list[str]:
+        """Every table that can be read from this folder."""
         if self.release is None:
             return [name for name in TABLES if name in self]
         return sorted({*self.release.tables, *self.input.names()})
