@@ -76,10 +76,10 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     edges = materialize(edges.toDF("a", "b").where("a != b"))
     tasks = max(1, math.ceil(edges.count() / task_row_limit(edges.sparkSession)))
     logger.info("Connected components: level %d takes %d tasks", level, tasks)
-    roots = _local_roots(edges.repartitionByRange(tasks, "a", "b"))
     if tasks == 1:
-        return materialize(roots.toDF("node", "component"))
+        return materialize(_local_roots(edges.coalesce(1)).toDF("node", "component"))
 
+    roots = _local_roots(edges.repartitionByRange(tasks, "a", "b"))
     leader = F.min_by("root", F.xxhash64("root", F.lit(level))).alias("leader")
     leaders = materialize(roots.groupBy("node").agg(leader))
     for end in ("a", "b"):
