@@ -15,13 +15,13 @@ _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from Parquet.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once and read them back from Parquet, by default at a new scratch path.
 
     This cuts the lineage, and gives later plans the table's true size and column pruning.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
