@@ -5,7 +5,6 @@ can clash with a working column.
 """
 
 from collections.abc import Callable, Iterable
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -106,8 +105,10 @@ def with_last_marked(rows: DataFrame, place: str, last: int, mark: Column, name:
     ranges = GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     own_range = F.expr(f"int({place} div {last // ranges + 1})")
     marked = F.when(mark, F.col(place))
-    ends = dict(rows.groupBy(own_range).agg(F.max(marked)).collect())
-    carried = accumulate(range(-1, ranges), lambda held, n: ends.get(n) or held, initial=None)
-    earlier = F.get(array_constant(list(carried)[1:], "array<bigint>"), own_range)
+    ends = dict(rows.where(mark).groupBy(own_range).agg(F.max(place)).collect())
+    carried = [None]
+    for number in range(ranges):
+        carried.append(ends.get(number, carried[-1]))
+    earlier = F.get(array_constant(carried, "array<bigint>"), own_range)
     within = F.max(marked).over(Window.partitionBy(own_range).orderBy(place))
     return rows.withColumn(name, F.coalesce(within, earlier))
