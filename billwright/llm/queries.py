@@ -7,34 +7,89 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwright.llm.decontamination import MatchRule, mark_contamination
 from billwright.llm.jaccard_join import group_near_duplicates
 from billwright.llm.line_dedup import remove_repeated_lines
+from billwright.llm.mixing import cycled_weights, plan_mix
+from billwright.llm.page_differencing import extract_main_text
+from billwright.llm.quality_classifier import score_quality, train_quality_model
+from billwright.llm.quality_rules import apply_quality_rules, calibrate_cutoffs
 from billwright.llm.substring_dedup import remove_repeated_passages
 
+SOURCE_WEIGHTS = (3, 1, 2)
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One of the folder's tables, with all the columns it has."""
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
-def line_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document without the runs of lines that occurred earlier, and where they did."""
-    return remove_repeated_lines(_texts(spark, input_dir))
+def main_text(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The article of each web page."""
+    pages = read_table(spark, input_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars", "n_shared_lines")
 
 
-def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's component under links of 90% similarity between sets of 3-word shingles."""
-    grouped = group_near_duplicates(_texts(spark, input_dir), shingle_words=3, threshold=0.9)
-    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's counts, and whether the base rules and its language's cutoffs keep it."""
+    docs = _documents(spark, input_dir, "lang")
+    cutoffs = calibrate_cutoffs(docs, read_table(spark, input_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = apply_quality_rules(docs, cutoffs)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's learned quality. A fifth of the labels is held out to measure the model."""
+    docs = _documents(spark, input_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_quality_model(docs, read_table(spark, input_dir, "labels").where(~held_out))
+    scored = score_quality(docs, model, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def line_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document without the runs of lines that occurred earlier, and where they did."""
+    return remove_repeated_lines(_documents(spark, input_dir))
 
 
 def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """What each document loses to repeated 35-word windows, and a digest of the words it keeps."""
-    cut = remove_repeated_passages(_texts(spark, input_dir), window=35)
+    cut = remove_repeated_passages(_documents(spark, input_dir), window=35)
     kept = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(F.coalesce(kept, F.lit("")), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
 
 
-def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "documents").select("doc_id", "text")
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's component under links of 90% similarity between sets of 3-word shingles."""
+    grouped = group_near_duplicates(_documents(spark, input_dir), shingle_words=3, threshold=0.9)
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def contamination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of each document lies in 13-word windows of the benchmark, and of which items."""
+    benchmark = read_table(spark, input_dir, "benchmark")
+    marked = mark_contamination(_documents(spark, input_dir), benchmark, MatchRule(window=13))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return marked.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+        "hit_spans",
+    )
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The words of each document in a mix of 150% of the corpus, at two epochs at most."""
+    docs = _documents(spark, input_dir, "source")
+    weights = cycled_weights(docs, SOURCE_WEIGHTS)
+    plan = plan_mix(docs, weights, budget=1.5, max_epochs=2, cut_last=True)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def _documents(spark: SparkSession, input_dir: str, *more: str) -> DataFrame:
+    return read_table(spark, input_dir, "documents").select("doc_id", "text", *more)

@@ -26,9 +26,9 @@ class Words:
     """
 
     def __init__(self, texts: Sequence[bytes], rule: bytes = AS_WRITTEN):
-        self.data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]).translate(rule), np.uint8)
+        self.data = b" ".join([b"", *texts, b" " * 8]).translate(rule)
         self.text_starts = offsets([len(text) + 1 for text in texts]) + 1
-        inside = self.data != SPACE
+        inside = np.frombuffer(self.data, np.uint8) != SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[::2] + 1, edges[1::2] + 1
         self.first = np.searchsorted(self.starts, self.text_starts)
@@ -55,9 +55,8 @@ class Words:
 
     def phrases(self, first: np.ndarray, end: np.ndarray) -> list[bytes]:
         """Each range of one or more words, joined by single spaces."""
-        data = self.data.tobytes()
         spans = zip(self.starts[first].tolist(), self.ends[end - 1].tolist())
-        pieces = (data[start:stop] for start, stop in spans)
+        pieces = (self.data[start:stop] for start, stop in spans)
         return [b" ".join(piece.split()) if b"  " in piece else piece for piece in pieces]
 
 
