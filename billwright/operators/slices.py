@@ -11,9 +11,9 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from billwright.session import task_row_limit
@@ -29,11 +29,14 @@ SAMPLES_PER_SLICE = 32
 class Slices:
     """The `position` of a row, an array of integers, and the ascending positions of the cuts.
 
-    Rows with equal positions share a slice, and those without a position are in the first.
+    Rows with equal positions share a slice, and those without a position are in the first. Where
+    more slices are needed than a sample can place, the rows between two cuts are divided further,
+    by rank, into that many `parts`.
     """
 
     position: Column
     cuts: list[list[int]]
+    parts: int = 1
 
     @classmethod
     def sample(cls, rows: DataFrame, position: Column, row_count: int, wanted: int) -> Slices:
@@ -52,11 +55,12 @@ class Slices:
         """Ranges of `request_id` with about as many rows as one task should work through."""
         row_count = rows.count()
         wanted = math.ceil(row_count / task_row_limit(rows.sparkSession))
-        return cls.sample(rows, F.array("request_id"), row_count, wanted)
+        sampled = cls.sample(rows, F.array("request_id"), row_count, wanted)
+        return replace(sampled, parts=max(1, math.ceil(wanted / MAX_SLICES)))
 
     @property
     def count(self) -> int:
-        return len(self.cuts) + 1
+        return (len(self.cuts) + 1) * self.parts
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, from 0, by a binary search over the cuts that is unrolled into columns."""
@@ -67,14 +71,19 @@ class Slices:
             further = found + (1 << bit)
             has_passed = F.col("_position") >= F.get(cuts, further - 1)
             rows = rows.withColumn(SLICE, F.when(has_passed, further).otherwise(found))
+        if self.parts > 1:
+            between_cuts = Window.partitionBy(SLICE)
+            before = F.rank().over(between_cuts.orderBy("_position")) - 1
+            part = before / F.count("*").over(between_cuts) * self.parts
+            rows = rows.withColumn(SLICE, found * self.parts + part.cast("int"))
         return rows.drop("_position")
 
     def spread(self, sliced: DataFrame) -> DataFrame:
-        """Send slice n to partition n."""
-        return sliced.repartitionById(self.count, SLICE)
+        """Send slice n to partition n. With `parts`, that many slices take turns in each."""
+        return sliced.repartitionById(len(self.cuts) + 1, SLICE)
 
     def group(self, sliced: DataFrame) -> GroupedData:
-        """One group and task per slice, with fresh columns so that related rows can cogroup."""
+        """One group per slice, with fresh columns so that related rows can cogroup."""
         return self.spread(sliced).toDF(*sliced.columns).groupBy(SLICE)
 
 
