@@ -129,7 +129,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         "mode": {"choices": ["append", "rebuild"]},
         "file_format": {"choices": ["parquet", "json"]},
     }
-    settings = special.get(parameter.name, {"type": int if parameter.annotation is int else str})
+    plain = parameter.annotation if parameter.annotation in (int, float) else str
+    settings = special.get(parameter.name, {"type": plain})
     if parameter.default is parameter.empty:
         settings |= {"required": True}
     else:

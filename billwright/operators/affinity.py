@@ -2,7 +2,7 @@
 
 from itertools import permutations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.operators.joins import forget_partitioning, join_summary, union_all
@@ -14,56 +14,70 @@ TILE_SIZE = 512
 
 
 def products_bought_together(
-    lines: DataFrame, min_together: int, tile_size: int = TILE_SIZE
+    lines: DataFrame, min_together: int, tile_size: int = TILE_SIZE, weight: Column | None = None
 ) -> DataFrame:
     """Every pair of products that share at least `min_together` invoices, with its lift.
 
+    With a `weight`, a positive integer that depends on a basket's `size` and is the same for all up
+    to `tile_size`, every invoice counts that many times.
+
     The result is exact for baskets of any size. Three things keep the work down:
 
     - A product on fewer than `min_together` invoices is in no pair and is dropped first.
     - Large baskets are cut into tiles, whose combinations spread over the cluster.
-    - If large baskets would make up most of the work, each product holds back its
-      `min_together - 1` largest. A qualifying pair still meets in the smallest basket it shares,
-      so the held baskets yield no pairs of their own and are only probed to complete the counts.
+    - If large baskets would make up most of the work, each product holds back its largest ones, as
+      many as stay below `min_together`. A qualifying pair still meets in the smallest basket that
+      it shares, so the held baskets yield no pairs and are only probed to complete the counts.
     """
     if min_together < 1:
         raise ValueError("min_together must be at least 1")
+    weight = F.lit(1) if weight is None else weight
     entries = materialize(lines.select("invoice_id", "product_id").distinct())
-    frequent = entries.groupBy("product_id").count().where(F.col("count") >= min_together)
     sizes = entries.groupBy("invoice_id").agg(F.count("*").alias("size"))
     is_large, work = F.col("size") > tile_size, F.pow("size", 2)
     basket_count, all_work, large_work = sizes.agg(
-        F.count("*"), F.sum(work), F.sum(F.when(is_large, work))
+        F.sum(weight), F.sum(work), F.sum(F.when(is_large, work))
     ).first()
 
+    if large_work is None:
+        entries = entries.withColumn("size", F.lit(0))
+    else:
+        entries = materialize(join_summary(entries, sizes.where(is_large), "invoice_id"))
+    entries = entries.fillna({"size": 0}).withColumn("weight", weight)
+    totals = entries.groupBy("product_id").agg(F.sum("weight").alias("invoices"))
+    frequent = totals.where(F.col("invoices") >= min_together)
     entries = forget_partitioning(join_summary(entries, frequent, "product_id", "left_semi"))
     if large_work is None:
         counts = _count_pairs(_pairs_within_tiles(_tiles(entries)))
+    elif min_together > 1 and large_work > all_work / 2:
+        counts = _count_holding_back(materialize(entries), tile_size, min_together)
     else:
-        entries = materialize(join_summary(entries, sizes.where(is_large), "invoice_id"))
-        if min_together > 1 and large_work > all_work / 2:
-            counts = _count_holding_back(entries, tile_size, min_together - 1)
-        else:
-            counts = _count_tiled(entries, tile_size)
+        counts = _count_tiled(materialize(entries), tile_size)
 
     pairs = counts.where(F.col("together") >= min_together)
     for side in ("a", "b"):
         totals = frequent.toDF(f"product_{side}", f"invoices_{side}")
         pairs = join_summary(pairs, totals, f"product_{side}", "inner")
-    lift = F.expr(f"double(together) * {basket_count} / (double(invoices_a) * invoices_b)")
+    lift = F.expr(f"double(together) * {basket_count or 0} / (double(invoices_a) * invoices_b)")
     return pairs.select(
         "product_a", "product_b", "together", "invoices_a", "invoices_b", lift.alias("lift")
     )
 
 
-def _count_holding_back(entries: DataFrame, tile_size: int, hold_back: int) -> DataFrame:
-    """Like `_count_tiled`, but only for pairs that meet outside their products' largest baskets."""
-    large = entries.where(F.isnotnull("size"))
-    largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "invoice_id")
+def _count_holding_back(entries: DataFrame, tile_size: int, min_together: int) -> DataFrame:
+    """Like `_count_tiled`, but only for pairs that meet outside their products' largest baskets.
+
+    Baskets of one size are held or released together, so a hot product costs a row per size.
+    """
+    large = entries.where("size > 0")
+    largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"))
+    held_sizes = (
+        large.groupBy("product_id", "size")
+        .agg(F.sum(F.sum("weight")).over(largest_first).alias("so_far"))
+        .where(F.col("so_far") < min_together)
+    )
     held = materialize(
-        large.withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") <= hold_back)
-        .select("invoice_id", "product_id")
+        join_summary(large, held_sizes, ["product_id", "size"], "left_semi").drop("size", "weight")
     )
     counts = materialize(_count_tiled(entries.join(held, held.columns, "left_anti"), tile_size))
 
@@ -72,8 +86,8 @@ def _count_holding_back(entries: DataFrame, tile_size: int, hold_back: int) -> D
         partners = large.withColumnRenamed("product_id", other)
         return (
             counts.join(held.withColumnRenamed("product_id", holder), holder)
-            .join(partners, ["invoice_id", other], "left_semi")
-            .select("product_a", "product_b", "invoice_id")
+            .join(partners, ["invoice_id", other])
+            .select("product_a", "product_b", "invoice_id", "weight")
         )
 
     both_ways = permutations(["product_a", "product_b"])
@@ -86,18 +100,18 @@ def _count_holding_back(entries: DataFrame, tile_size: int, hold_back: int) -> D
 
 
 def _count_tiled(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Pair counts for entries that carry their basket's `size` if it is large, else null."""
-    tile_count = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
+    """Pair counts for entries that carry their basket's `size` if it is large, else 0."""
+    tile_count = F.greatest(F.ceil(F.col("size") / tile_size), F.lit(1))
     tiled = entries.withColumn("tile", F.pmod(F.xxhash64("product_id"), tile_count))
-    split = _tiles(tiled.where(F.isnotnull("size")), "tile")
+    split = _tiles(tiled.where("size > 0"), "tile")
     across = (
         split.where("tile > 0")
         .select("invoice_id", "products", F.explode(F.expr("sequence(0, tile - 1)")).alias("tile"))
         .join(split.withColumnRenamed("products", "others"), ["invoice_id", "tile"])
         .repartition(shuffle_partitions(entries.sparkSession))
-        .select(F.explode("products").alias("one"), "others")
-        .select("one", F.explode("others").alias("other"))
-        .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b")
+        .select(F.explode("products").alias("one"), "others", "weight")
+        .select("one", F.explode("others").alias("other"), "weight")
+        .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b", "weight")
     )
     return _count_pairs(_pairs_within_tiles(_tiles(tiled, "tile")).union(across))
 
@@ -106,14 +120,15 @@ def _tiles(entries: DataFrame, *tile: str) -> DataFrame:
     """Sorted product arrays. The partition count is fixed because pairs far outweigh them."""
     spread = entries.repartition(shuffle_partitions(entries.sparkSession), "invoice_id", *tile)
     products = F.sort_array(F.collect_list("product_id")).alias("products")
-    return spread.groupBy("invoice_id", *tile).agg(products)
+    return spread.groupBy("invoice_id", *tile, "weight").agg(products)
 
 
 def _pairs_within_tiles(tiles: DataFrame) -> DataFrame:
     """Each product of a tile with each one before it."""
-    anchored = tiles.select("products", F.posexplode("products").alias("place", "product_b"))
-    return anchored.selectExpr("explode(slice(products, 1, place)) AS product_a", "product_b")
+    anchored = tiles.select("*", F.posexplode("products").alias("place", "product_b"))
+    earlier = F.explode(F.slice("products", 1, "place")).alias("product_a")
+    return anchored.select(earlier, "product_b", "weight")
 
 
 def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("together"))
+    return pairs.groupBy("product_a", "product_b").agg(F.sum("weight").alias("together"))

@@ -2,8 +2,11 @@
 
 Most products sell in bursts with many empty months. Under absolute error the best forecast for
 such demand is a middle quantile of recent months, not their mean. Which quantile, and of how many
-months, is learned by forecasting the months just before the forecast month and keeping the rule
-that erred least. Everything is counted in exact hundredths, so reruns agree.
+months up to the whole history, is learned by forecasting the months just before the forecast month
+and keeping the rule that erred least. Everything is counted in exact hundredths, so reruns agree.
+
+Only the months in which a product sold are stored and the others are counted, so one ancient date
+costs nothing.
 """
 
 from itertools import product
@@ -15,13 +18,15 @@ from billwright.functions.dates import month_of
 from billwright.functions.money import or_zero
 from billwright.sources.scratch import materialize
 
-# The candidate rules. On a tie the earlier one wins, so the plain yearly median comes first.
-WINDOW_MONTHS = (12, 24, 6)
+# The candidate rules; None is the whole history. On a tie the earlier one wins, so the plain yearly
+# median comes first.
+WINDOW_MONTHS = (12, 24, 6, 48, None)
 QUANTILE_PERCENTS = (50, 60, 70, 40)
-BACKTEST_MONTHS = 3
 
 
-def forecast_product_demand(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+def forecast_product_demand(
+    invoices: DataFrame, lines: DataFrame, backtest_months: int = 3
+) -> DataFrame:
     """Forecast the latest month in `invoices` from the months before it, next to what was sold.
 
     There is one row per product that sold before that month.
@@ -30,60 +35,56 @@ def forecast_product_demand(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     forecast_month, span = invoices.agg(
         F.max(month), F.months_between(F.max(month), F.min(month)).cast("int")
     ).first()
-    history_months = max(1, min(span or 0, max(WINDOW_MONTHS) + BACKTEST_MONTHS))
-    forecast_month = F.lit(forecast_month).cast("date")
-    demand = materialize(_monthly_demand(invoices, lines, forecast_month, history_months))
-    window, percent = _best_rule(demand, range(1, min(BACKTEST_MONTHS + 1, history_months)))
+    span, forecast_month = span or 1, F.lit(forecast_month).cast("date")
+    demand = materialize(_monthly_demand(invoices, lines, forecast_month))
+    rule = _best_rule(demand, span, range(1, min(backtest_months + 1, span)))
     return demand.select(
         "product_id",
         forecast_month.alias("forecast_month"),
         "previous_quantity",
         "actual_quantity",
-        (F.expr(_quantile_sql(window, percent, skip=0)) / 100).alias("forecast_quantity"),
+        (F.expr(_quantile_sql(*rule, span, skip=0)) / 100).alias("forecast_quantity"),
     )
 
 
-def _monthly_demand(
-    invoices: DataFrame, lines: DataFrame, forecast_month: Column, history_months: int
-) -> DataFrame:
-    """Per product, `history` has the hundredths sold one, two, ... months before the forecast."""
+def _monthly_demand(invoices: DataFrame, lines: DataFrame, forecast_month: Column) -> DataFrame:
+    """Per product, `history` has the `hundredths` and the `age` of its months, the best first."""
     age = F.months_between(forecast_month, month_of("invoice_date")).cast("int").alias("age")
-    history = F.transform(
-        F.sequence(F.lit(1), F.lit(history_months)),
-        lambda months_ago: (or_zero(F.try_element_at("sold", months_ago)) * 100).cast("bigint"),
-    )
+    entry = F.struct((F.col("quantity") * 100).cast("bigint").alias("hundredths"), "age")
     return (
         lines.join(invoices.select("invoice_id", age), "invoice_id")
         .groupBy("product_id", "age")
         .agg(F.sum("quantity").alias("quantity"))
         .groupBy("product_id")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("age", "quantity"))).alias("sold"),
-            F.max("age").alias("oldest"),
-        )
-        .where("oldest > 0")
-        .select(
-            "product_id",
-            or_zero(F.try_element_at("sold", F.lit(1))).alias("previous_quantity"),
-            or_zero(F.try_element_at("sold", F.lit(0))).alias("actual_quantity"),
-            history.alias("history"),
+            or_zero(F.expr("max(IF(age = 1, quantity, NULL))")).alias("previous_quantity"),
+            or_zero(F.expr("max(IF(age = 0, quantity, NULL))")).alias("actual_quantity"),
+            F.sort_array(F.collect_list(F.when(F.col("age") > 0, entry)), False).alias("history"),
         )
+        .where("size(history) > 0")
     )
 
 
-def _best_rule(demand: DataFrame, backtest_ages: range) -> tuple[int, int]:
-    rules = list(product(WINDOW_MONTHS, QUANTILE_PERCENTS))
+def _best_rule(demand: DataFrame, span: int, backtest_ages: range) -> tuple[int, int]:
+    windows = dict.fromkeys(min(window or span, span) for window in WINDOW_MONTHS)
+    rules = list(product(windows, QUANTILE_PERCENTS))
     if not backtest_ages:
         return rules[0]
-    trials = demand.withColumn("age", F.explode(F.lit(list(backtest_ages))))
+    trials = demand.withColumn("trial", F.explode(F.lit(list(backtest_ages)))).selectExpr(
+        "*", "coalesce(get(filter(history, m -> m.age = trial), 0).hundredths, 0) AS sold"
+    )
     errors = trials.selectExpr(
-        *(f"sum(abs({_quantile_sql(*rule, skip='age')} - history[age - 1]))" for rule in rules)
+        *(f"sum(abs({_quantile_sql(*rule, span, skip='trial')} - sold))" for rule in rules)
     ).first()
     return min(zip(rules, errors), key=lambda trial: trial[1] or 0)[0]
 
 
-def _quantile_sql(window: int, percent: int, skip: int | str) -> str:
-    """A quantile of up to `window` months of `history`, after skipping the latest `skip`."""
-    months = f"slice(history, {skip} + 1, {window})"
-    rank = f"int(ceil(size({months}) * {percent} / 100))"
-    return f"greatest(element_at(sort_array({months}), {rank}), 0)"
+def _quantile_sql(window: int, percent: int, span: int, skip: int | str) -> str:
+    """A quantile of up to `window` of the `span` months, after skipping the latest `skip`.
+
+    It is counted from the best month down, and is 0 if that leads past the months with sales.
+    """
+    months = f"least({window}, {span} - {skip})"
+    with_sales = f"filter(history, m -> m.age - {skip} BETWEEN 1 AND {window})"
+    better_months = f"int({months} - ceil({months} * {percent} / 100))"
+    return f"greatest(get({with_sales}, {better_months}).hundredths, 0)"

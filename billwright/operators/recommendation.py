@@ -6,6 +6,8 @@ under this model are found exactly: one that no rule leads to can only win by it
 is among the first few best sellers that the customer has not bought.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,20 +17,34 @@ from billwright.operators.numbering import with_row_numbers
 from billwright.session import shuffle_partitions
 from billwright.sources.scratch import materialize
 
-# A rule needs this many shared invoices and this confidence.
-MIN_TOGETHER = 2
-MIN_CONFIDENCE = 0.02
-# Imagined invoices without the companion, which damp the confidence of rarely sold products.
-CONFIDENCE_DAMPING = 10
-
 # Weights are whole millionths, so that their sums do not depend on the order of the rows.
 _WEIGHT_SCALE = 1_000_000
 # A customer who has bought very much gets their best sellers from several tasks, this many each.
 _PLACES_PER_ROW = 10_000
 
 
+@dataclass(frozen=True)
+class RuleModel:
+    """What makes a rule. A `min_support` or `min_confidence` of 0 switches that threshold off.
+
+    An invoice with up to `basket_size` products is one piece of evidence, and a larger one that
+    much less in proportion. So a few giant baskets make no rule alone, and there are at most
+    `basket_size` / `min_support` rules for each invoice line. `damping` adds imagined invoices
+    without the companion, which lowers the confidence of rarely sold products.
+    """
+
+    min_support: float = 2.0
+    min_confidence: float = 0.02
+    basket_size: int = 64
+    damping: float = 10.0
+
+
 def recommend_products(
-    invoices: DataFrame, lines: DataFrame, products: DataFrame, top: int
+    invoices: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    top: int,
+    model: RuleModel = RuleModel(),
 ) -> DataFrame:
     """The `top` catalogue products for each invoiced customer, best first by `rank_no`.
 
@@ -45,7 +61,7 @@ def recommend_products(
     customers = invoices.select("customer_id").distinct()
     ranking = best_sellers(bought, products, customers.count())
 
-    rules = materialize(companion_rules(lines).join(ranking.drop("place"), "product_id"))
+    rules = materialize(companion_rules(lines, model).join(ranking.drop("place"), "product_id"))
     by_rule = bought.withColumnRenamed("product_id", "bought_id").join(rules, "bought_id")
     by_popularity = _places_worth_offering(customers, bought, top).join(ranking, "place")
 
@@ -63,15 +79,20 @@ def recommend_products(
     )
 
 
-def companion_rules(lines: DataFrame) -> DataFrame:
+def companion_rules(lines: DataFrame, model: RuleModel = RuleModel()) -> DataFrame:
     """Rules from a `bought_id` to a `product_id`; `weight` is how often one brings the other."""
-    confidence = F.col("together") / (F.col("invoices") + CONFIDENCE_DAMPING)
+    if model.basket_size < 1:
+        raise ValueError("basket_size must be at least 1")
+    full_size = F.lit(model.basket_size)
+    evidence = F.ceil(full_size / F.greatest("size", full_size) * _WEIGHT_SCALE)
+    least_evidence = max(1, round(model.min_support * _WEIGHT_SCALE))
+    confidence = F.col("together") / (F.col("invoices") + model.damping * _WEIGHT_SCALE)
     both_ways = """stack(2, product_a, invoices_a, product_b, product_b, invoices_b, product_a)
         AS (bought_id, invoices, product_id)"""
     return (
-        products_bought_together(lines, MIN_TOGETHER)
+        products_bought_together(lines, least_evidence, model.basket_size, evidence)
         .selectExpr(both_ways, "together")
-        .where(confidence >= MIN_CONFIDENCE)
+        .where(confidence >= model.min_confidence)
         .select("bought_id", "product_id", _weight(confidence).alias("weight"))
     )
 

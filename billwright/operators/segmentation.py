@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwright.session import min_slice_rows, shuffle_partitions
 from billwright.sources.scratch import materialize
 
 MEASURES = ("recency_days", "invoice_count", "total_spent")
@@ -13,6 +12,8 @@ MEASURES = ("recency_days", "invoice_count", "total_spent")
 TOLERANCE = 0.01
 MAX_ITERATIONS = 100
 
+_POINTS_PER_PARTITION = 250_000
+
 
 def segment_customers(invoices: DataFrame, segments: int, seed: int = 0) -> DataFrame:
     """Each invoiced customer's three measures and `segment_no`, from 1 by ascending spend.
@@ -49,11 +50,9 @@ def segment_customers(invoices: DataFrame, segments: int, seed: int = 0) -> Data
 
 
 def _fit_centres(placed: DataFrame, count: int, segments: int, seed: int) -> list[list[float]]:
-    """The seeded start samples by row position, so the rows get a layout that every run repeats."""
-    spark = placed.sparkSession
-    partitions = min(count // min_slice_rows(spark) + 1, shuffle_partitions(spark))
+    """The seeded start samples by row position, so the rows get a layout that no setting alters."""
     points = (
-        placed.repartition(partitions, "customer_id")
+        placed.repartition(count // _POINTS_PER_PARTITION + 1, "customer_id")
         .sortWithinPartitions("customer_id")
         .select(array_to_vector("point").alias("features"))
     )

@@ -13,6 +13,7 @@ from billwright.operators import (
     sales,
     segmentation,
 )
+from billwright.operators.recommendation import RuleModel
 from billwright.sources.tables import Tables
 
 
@@ -100,10 +101,14 @@ def link_customers_by_phone(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def forecast_product_demand(spark: SparkSession, input_dir: str) -> DataFrame:
+def forecast_product_demand(
+    spark: SparkSession, input_dir: str, *, backtest_months: int = 3
+) -> DataFrame:
     """Learn each product's monthly demand and test the forecast on the latest month."""
     tables = Tables(spark, input_dir)
-    return forecasting.forecast_product_demand(tables["invoices"], tables["invoice_lines"])
+    return forecasting.forecast_product_demand(
+        tables["invoices"], tables["invoice_lines"], backtest_months
+    )
 
 
 def segment_customers(spark: SparkSession, input_dir: str, *, segments: int = 5) -> DataFrame:
@@ -111,9 +116,21 @@ def segment_customers(spark: SparkSession, input_dir: str, *, segments: int = 5)
     return segmentation.segment_customers(Tables(spark, input_dir)["invoices"], segments)
 
 
-def recommend_products(spark: SparkSession, input_dir: str, *, top: int = 10) -> DataFrame:
-    """Suggest to each customer the products they are most likely to buy next for the first time."""
-    tables = Tables(spark, input_dir)
+def recommend_products(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    top: int = 10,
+    min_support: float = RuleModel.min_support,
+    min_confidence: float = RuleModel.min_confidence,
+    basket_size: int = RuleModel.basket_size,
+) -> DataFrame:
+    """Suggest to each customer the products they are most likely to buy next for the first time.
+
+    A rule between two products needs `min_support` shared invoices and `min_confidence`; 0 switches
+    either off. An invoice with more than `basket_size` products counts for less in proportion.
+    """
+    tables, model = Tables(spark, input_dir), RuleModel(min_support, min_confidence, basket_size)
     return recommendation.recommend_products(
-        tables["invoices"], tables["invoice_lines"], tables["products"], top
+        tables["invoices"], tables["invoice_lines"], tables["products"], top, model
     )

@@ -10,11 +10,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from billwright.operators.forecasting import forecast_product_demand
-from billwright.operators.recommendation import companion_rules, recommend_products
+from billwright.operators.recommendation import RuleModel, companion_rules, recommend_products
 from billwright.operators.segmentation import segment_customers
 from billwright.plans import analytics
+from billwright.session import MIN_SLICE_ROWS
 from billwright.sources.tables import Tables
-from tests.support import Dataset, assert_same_rows, records
+from tests.support import Dataset, assert_same_rows, records, settings
 
 
 def test_link_customers_by_phone(run, data):
@@ -121,7 +122,8 @@ def test_segments_are_tight_stable_and_ordered_by_spend(spark, shop):
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).mean() >= 0.95
     assert list(means[:, 2]) == sorted(means[:, 2])
     reshuffled = Tables(spark, shop.dir)["invoices"].repartition(5)
-    assert_same_rows(segment_customers(reshuffled, 5), segments)
+    with settings(spark, {"spark.sql.shuffle.partitions": 3, MIN_SLICE_ROWS: 10}):
+        assert_same_rows(segment_customers(reshuffled, 5), segments)
 
 
 def test_customers_who_are_all_alike_share_one_segment(spark, tmp_path):
@@ -182,3 +184,35 @@ def test_recommendations_beat_best_sellers_on_held_out_purchases(spark, shop):
         hits += len(after[customer_id].intersection(suggested[customer_id]))
         baseline += len(after[customer_id].intersection(best_sellers))
     assert hits > 1.05 * baseline
+
+
+def test_sales_of_years_ago_can_change_a_forecast(spark, tmp_path):
+    def forecast(old_quantity):
+        quantities = [old_quantity] * 33 + [1] * 23 + [9] * 4
+        days = [date(2021 + n // 12, n % 12 + 1, 1) for n in range(60)]
+        shop = Dataset.write(
+            tmp_path / str(old_quantity),
+            invoices=[(n, day, *[Decimal(0)] * 3, 1) for n, day in enumerate(days)],
+            invoice_lines=[(n, 1, Decimal(sold), 7) for n, sold in enumerate(quantities)],
+        )
+        return analytics.forecast_product_demand(spark, shop.dir).first().forecast_quantity
+
+    assert (forecast(old_quantity=8), forecast(old_quantity=7)) == (8, 7)
+
+
+def test_giant_baskets_make_no_rule_alone_but_complete_the_evidence_of_others(spark):
+    giants = spark.range(4000).selectExpr("id % 2 AS invoice_id", "id DIV 2 AS product_id")
+    lines = giants.union(spark.createDataFrame([(2, 5), (2, 6)], giants.schema))
+
+    assert companion_rules(lines).count() == 0
+    weight = round(1e6 * 1.064 / 11.064)
+    rules = companion_rules(lines, RuleModel(min_support=1.05))
+    assert_same_rows(rules, [(5, 6, weight), (6, 5, weight)])
+
+
+def test_the_thresholds_of_a_rule_can_be_switched_off(spark):
+    rows = [(0, 2), *((invoice_id, 1) for invoice_id in range(90))]
+    lines = spark.createDataFrame(rows, "invoice_id bigint, product_id bigint")
+
+    assert_same_rows(companion_rules(lines, RuleModel(min_support=0)), [(2, 1, 90_909)])
+    assert_same_rows(companion_rules(lines, RuleModel(0, 0)), [(2, 1, 90_909), (1, 2, 10_000)])
