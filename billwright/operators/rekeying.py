@@ -2,12 +2,15 @@
 
 Calls count one by one in request order: a row may move several times, and a freed id may be taken
 later. The log is cut into slices that are replayed side by side, each from an assumption about who
-holds its ids when it starts. At first that is the stored state. After each pass the assumptions are
-corrected from what the earlier slices left behind, and once none changes, the result is exactly the
-sequential one.
+holds its ids when it starts. At first that is the stored state.
 
-A wrong assumption misleads only the calls that depend on it, so few passes are needed, and never
-more than there are slices. A slice follows the order of the calls, so a hot id is spread over all.
+A replay also tells from which id each id got its content, even if that was assumed to be nothing.
+Following these links back through all slices, by pointer jumping, gives the next assumptions. So a
+row that moves through the whole log is found at once. Only slices whose assumptions changed are
+replayed, and once none changes, the result is exactly the sequential one.
+
+Each pass settles at least one more slice. A slice follows the order of the calls, so a hot id is
+spread over all of them.
 """
 
 import logging
@@ -56,28 +59,33 @@ def decide_moves(moves: DataFrame, stored_ids: DataFrame) -> DataFrame:
     replayed = materialize(_replay_side_by_side(moves, assumed, slices))
     for pass_no in range(2, slices.count + 1):
         assumed = materialize(_correct_assumptions(assumed, replayed))
-        if assumed.where("was_wrong").isEmpty():
+        misled = assumed.where("was_wrong").select(SLICE).distinct()
+        if not (misled_count := misled.count()):
             break
-        logger.info("Rekeying: pass %d replays %d slices", pass_no, slices.count)
-        replayed = materialize(_replay_side_by_side(moves, assumed, slices))
-    return replayed.drop(SLICE)
+        logger.info("Rekeying: pass %d replays %d slices", pass_no, misled_count)
+        again = (rows.join(misled, SLICE, "left_semi") for rows in (moves, assumed))
+        sound = replayed.join(misled, SLICE, "left_anti")
+        replayed = materialize(sound.unionByName(_replay_side_by_side(*again, slices)))
+    return replayed.drop(SLICE, "carried")
 
 
 def renumber(tables: Mapping[Table, DataFrame], decided: DataFrame) -> dict[Table, DataFrame]:
     """The five tables with the final ids in parents and children."""
     renumbered = dict(tables)
     for call, parent in REKEY_CALLS.items():
-        final_id = F.max_by("new_id", "request_id").alias("final_id")
-        final_ids = _moved_rows(decided, call).groupBy(parent.id).agg(final_id)
         for table in (parent, *CHILDREN[parent]):
-            renumbered[table] = (
-                join_summary(renumbered[table], final_ids, parent.id)
-                .withColumn(parent.id, F.coalesce("final_id", parent.id))
-                .select(*table.columns)
-            )
+            renumbered[table] = with_final_ids(renumbered[table], decided, call)
     return renumbered
 
 
+def with_final_ids(rows: DataFrame, decided: DataFrame, call: str) -> DataFrame:
+    """Rows that name a customer, product or invoice, with the id it has after one kind of call."""
+    key = REKEY_CALLS[call].id
+    final_id = F.max_by("new_id", "request_id").alias("final_id")
+    joined = join_summary(rows, _moved_rows(decided, call).groupBy(key).agg(final_id), key)
+    return joined.withColumn(key, F.coalesce("final_id", key)).select(*rows.columns)
+
+
 def with_child_rows(tables: Mapping[Table, DataFrame], decided: DataFrame) -> DataFrame:
     """Add `child_rows` to the decided calls: how many rows follow the row that a call moves."""
 
@@ -98,7 +106,11 @@ def _moved_rows(decided: DataFrame, call: str) -> DataFrame:
 
 
 def _replay_side_by_side(moves: DataFrame, assumed: DataFrame, slices: Slices) -> DataFrame:
-    """Replay each slice from its assumed `occupant` of each id: the stored id of the row there."""
+    """Replay each slice from its assumed `occupant` of each id: the stored id of the row there.
+
+    A call with a free new id has `carried` whatever its old id held, be it nothing. That was at the
+    id `origin` when the slice began, which is null if the slice itself had emptied the old id.
+    """
 
     def replay(calls: pa.Table, opening: pa.Table) -> pa.Table:
         def ids(table: pa.Table, column: str) -> Iterator[tuple[str, int | None]]:
@@ -106,8 +118,13 @@ def _replay_side_by_side(moves: DataFrame, assumed: DataFrame, slices: Slices) -
 
         occupants = dict(zip(ids(opening, "id"), opening["occupant"].to_pylist()))
         calls = calls.sort_by("request_id")
-        statuses, moved_rows = [], []
+        statuses, moved_rows, carried, origins = [], [], [], {}
         for old, new in zip(ids(calls, "old_id"), ids(calls, "new_id")):
+            if None in old + new or new == old or new in occupants:
+                carried.append(None)
+            else:
+                origins[new], origins[old] = origins.get(old, old[1]), None
+                carried.append({"origin": origins[new]})
             moved = None
             if old not in occupants:
                 statuses.append("NOT_FOUND")
@@ -119,35 +136,69 @@ def _replay_side_by_side(moves: DataFrame, assumed: DataFrame, slices: Slices) -
                 statuses.append("REKEYED")
                 moved = occupants[new] = occupants.pop(old)
             moved_rows.append(moved)
-        calls = calls.append_column("status", pa.array(statuses, pa.string()))
-        return calls.append_column("stored_id", pa.array(moved_rows, pa.int64()))
+        return (
+            calls.append_column("status", pa.array(statuses, pa.string()))
+            .append_column("stored_id", pa.array(moved_rows, pa.int64()))
+            .append_column("carried", pa.array(carried, pa.struct({"origin": pa.int64()})))
+        )
 
     occupied = assumed.where(F.isnotnull("occupant")).select(SLICE, "call_name", "id", "occupant")
-    schema = f"{moves.schema.toDDL()}, status string, stored_id bigint"
-    return slices.group(moves).cogroup(slices.group(occupied)).applyInArrow(replay, schema)
+    added = "status string, stored_id bigint, carried struct<origin: bigint>"
+    paired = slices.group(moves).cogroup(slices.group(occupied))
+    return paired.applyInArrow(replay, f"{moves.schema.toDDL()}, {added}")
 
 
 def _correct_assumptions(assumed: DataFrame, replayed: DataFrame) -> DataFrame:
-    """For each slice and id that it names, the occupant that the earlier slices left there."""
-    has_moved = (F.col("status") == "REKEYED") & (F.col("old_id") != F.col("new_id"))
+    """For each slice and id that it names, the occupant that the earlier slices lead there.
+
+    Whatever the links of a misled slice say, a row stays until a slice names its id as an old one.
+    """
     effects = replayed.select(
         "call_name",
         SLICE,
-        F.when(has_moved, F.col("request_id")).alias("moved_by"),
-        F.expr("stack(2, new_id, stored_id, old_id, NULL) AS (id, left_there)"),
+        F.when(F.isnotnull("carried"), F.col("request_id")).alias("moved_by"),
+        F.expr("stack(2, new_id, carried.origin, 0, old_id, NULL, 1) AS (id, origin, may_leave)"),
     )
-    earlier = Window.partitionBy("id", "call_name").orderBy(SLICE)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    occupant = F.nvl2("last_move", "last_move.left_there", "stored_occupant")
-    return (
-        effects.unionByName(assumed, allowMissingColumns=True)
+    by_slice = Window.partitionBy("id", "call_name").orderBy(SLICE)
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    last_move = F.last("link", ignorenulls=True).over(earlier)
+    openings = (
+        effects.where("id IS NOT NULL")
+        .unionByName(assumed, allowMissingColumns=True)
         .groupBy("id", "call_name", SLICE)
         .agg(
-            F.max_by(F.struct("left_there"), "moved_by").alias("last_move"),
-            F.max("stored_occupant").alias("stored_occupant"),
-            F.max("occupant").alias("occupant"),
+            F.max_by(F.struct("origin", SLICE), "moved_by").alias("link"),
+            *(F.max(name).alias(name) for name in ("stored_occupant", "occupant", "may_leave")),
+        )
+        .withColumns(
+            {
+                "found": F.when(last_move.isNull(), F.col("stored_occupant")),
+                "link": F.when(last_move["origin"].isNotNull(), last_move),
+                "stay": F.sum("may_leave").over(by_slice) - F.col("may_leave"),
+            }
         )
-        .withColumn("last_move", F.last("last_move", ignorenulls=True).over(earlier))
+    )
+    during_stay = Window.partitionBy("id", "call_name", "stay").orderBy(SLICE)
+    occupant = F.first("found", ignorenulls=True).over(during_stay)
+    return (
+        _follow_links(openings)
         .withColumns({"occupant": occupant, "was_wrong": ~occupant.eqNullSafe(F.col("occupant"))})
-        .drop("last_move")
+        .drop("link", "found", "stay", "may_leave")
     )
+
+
+def _follow_links(openings: DataFrame) -> DataFrame:
+    """Give each row what is `found` at the end of its links. Each step halves the chains."""
+    while not (openings := materialize(openings)).where("link IS NOT NULL").isEmpty():
+        targets = openings.select(
+            "call_name",
+            F.struct(F.col("id").alias("origin"), SLICE).alias("link"),
+            F.struct("link", "found").alias("target"),
+        )
+        jumped = (
+            openings.join(targets, ["link", "call_name"])
+            .withColumns({"link": F.col("target.link"), "found": F.col("target.found")})
+            .drop("target")
+        )
+        openings = openings.where("link IS NULL").unionByName(jumped)
+    return openings

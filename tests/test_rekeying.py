@@ -36,8 +36,23 @@ def test_rows_that_keep_trading_a_few_ids(spark):
     assert_decided_in_order(spark, [0, 1, 2], moves)
 
 
-def test_one_row_that_moves_through_every_slice(spark):
-    assert_decided_in_order(spark, [2**62], [(2**62 + n, 2**62 + n + 1) for n in range(190)])
+def passes(events):
+    return sum("FlatMapCoGroupsInArrow" in plan for plan in events.plans())
+
+
+@pytest.mark.parametrize("obstacles", [[], [2**62 + 333]])
+def test_one_row_that_moves_through_every_slice_takes_few_passes(spark, events, obstacles):
+    moves = [(2**62 + n, 2**62 + n + 1) for n in range(25 * 50)]
+
+    assert_decided_in_order(spark, [2**62, *obstacles], moves)
+
+    assert passes(events) <= 2
+
+
+def test_one_move_that_is_repeated_in_every_slice_takes_few_passes(spark, events):
+    assert_decided_in_order(spark, [1], [(1, 2)] * 1000 + [(2, 3)])
+
+    assert passes(events) <= 4
 
 
 def test_an_id_in_every_call_takes_few_passes(spark, events):
@@ -45,4 +60,4 @@ def test_an_id_in_every_call_takes_few_passes(spark, events):
 
     assert_decided_in_order(spark, range(1, 502), moves)
 
-    assert sum("FlatMapCoGroupsInArrow" in plan for plan in events.plans()) <= 4
+    assert passes(events) <= 4
