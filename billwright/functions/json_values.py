@@ -4,6 +4,9 @@
 once, unpacked into a shape whose leaves are variants, and each leaf is then read as its type. An
 absent key is SQL NULL, a JSON null is a variant null, and a value of the wrong JSON kind is never
 converted.
+
+VARIANT would turn a number with an exponent or with over 38 digits into a double. So such a number
+is parsed as a string between two marks, and is recognized by them when it is read or written.
 """
 
 from collections.abc import Iterable
@@ -26,9 +29,17 @@ ANY_VALUE = "variant"
 ANY_OBJECT = "map<string,variant>"
 
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIMESTAMP = _DATE + r"T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)"
 
+# Unicode reserves these two code points for a program's internal use.
+_OPEN, _CLOSE = "\ufdd0number", "number\ufdd1"
+_INEXACT = r"-?(?:[\d.]++[eE]|[\d.]{39})"
+_MAY_BE_INEXACT = r"\d(?:[eE]|[\d.]{38})"
+_EXACT_TEXT = rf'(?:[^"\d-]++|{_STRING}|(?!{_INEXACT})-?[\d.]++)*+'
+_UP_TO_INEXACT = rf"\G({_EXACT_TEXT})((?>{_NUMBER}))(?=\s*+(?:[,\]}}]|\z))"
+
 
 def object_shape(keys: Iterable[str]) -> str:
     """The shape of an object of which only these keys matter."""
@@ -48,7 +59,7 @@ def with_parsed_json(rows: DataFrame, text: Column | str, name: str) -> DataFram
     The one-element `explode` keeps later filters from being pushed down and parsing the text again.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), _marked(text), F.lit(","), seal.cast("string"), F.lit("]"))
     intact = F.when(F.try_variant_get(name, "$[1]", "bigint") == seal, F.col(name))
     parsed = rows.withColumn(name, F.try_parse_json(sealed))
     return parsed.select(*rows.columns, F.explode_outer(F.array(intact)).alias(name))
@@ -85,13 +96,17 @@ def read_as(value: Column | str, data_type: DataType) -> Column:
     value that is no object gives a struct of nulls.
     """
     match data_type:
-        case StringType() | BooleanType():
-            name = data_type.simpleString()
-            return F.when(F.schema_of_variant(value) == name.upper(), unpack_value(value, name))
+        case StringType():
+            text = unpack_value(value, "string")
+            return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_OPEN), text)
+        case BooleanType():
+            return F.when(F.schema_of_variant(value) == "BOOLEAN", unpack_value(value, "boolean"))
         case IntegralType():
-            return F.when(F.schema_of_variant(value) == "BIGINT", _number(value, data_type))
+            is_whole = F.schema_of_variant(value) == "BIGINT"
+            return F.when(is_whole, _number(F.to_json(value), data_type))
         case DecimalType():
-            return _number(value, data_type)
+            marked = _unless_vanishing(json_text(value))
+            return F.coalesce(_number(F.to_json(value), data_type), _number(marked, data_type))
         case DateType():
             return _text_matching(value, _DATE).try_cast("date")
         case TimestampType():
@@ -106,30 +121,65 @@ def read_as(value: Column | str, data_type: DataType) -> Column:
 
 
 def unquote_number(value: Column | str) -> Column:
-    """The number inside a string such as "2.50"; NULL for other strings; else the value itself."""
+    """The number inside a string such as "2.50"; any other value as it is."""
     is_quoted = F.schema_of_variant(value) == "STRING"
-    number = F.try_parse_json(_text_matching(value, _NUMBER))
+    number = F.try_parse_json(_marked(_text_matching(value, _NUMBER)))
     # `if` rather than `when`: Spark evaluates what the branches of a `when` share for every row.
-    return F.call_function("if", is_quoted, number, value)
+    return F.call_function("if", is_quoted, F.coalesce(number, value), value)
+
+
+def json_text(value: Column | str) -> Column:
+    """A value as compact JSON. A number with an exponent or over 38 digits keeps its spelling."""
+    return F.replace(F.replace(F.to_json(value), F.lit(f'"{_OPEN}')), F.lit(f'{_CLOSE}"'))
 
 
 def canonical_json(text: Column) -> Column:
-    """One spelling for equal JSON values: sorted keys, no white space, no trailing zeros."""
-    value = F.try_parse_json(text)
-    plain = unpack_value(value, "decimal(38,18)")
-    has_exponent = F.schema_of_variant(value) == "DOUBLE"
-    has_plain_form = has_exponent & (plain.cast("double") == unpack_value(value, "double"))
-    normal = F.when(has_plain_form, plain.cast(ANY_VALUE)).otherwise(value)
-    return F.coalesce(F.to_json(normal), text)
+    """One spelling for exactly equal JSON values: sorted keys, no white space, plain numbers."""
+    tokens = F.regexp_extract_all(text, F.lit(rf'(?s){_STRING}|{_NUMBER}|[^"\d-]+|.'), 0)
+    respelled = F.transform(tokens, _respelled)
+    exact = F.call_function("if", text.rlike(_MAY_BE_INEXACT), F.array_join(respelled, ""), text)
+    return F.coalesce(json_text(F.try_parse_json(exact)), text)
+
+
+def _marked(text: Column | str) -> Column:
+    """The pattern skips whole strings and exact numbers, so it finds no number inside a string."""
+    marked = F.regexp_replace(text, _UP_TO_INEXACT, f'$1"{_OPEN}$2{_CLOSE}"')
+    return F.call_function("if", F.rlike(text, F.lit(_MAY_BE_INEXACT)), marked, text)
+
+
+def _respelled(token: Column) -> Column:
+    """An inexact number between marks, without needless zeros and with an exponent only if vast."""
+    parts = r"(-?)(\d+)\.?(\d*)[eE]?(.*)"
+    sign, whole, fraction, exponent = (F.regexp_extract(token, parts, n) for n in (1, 2, 3, 4))
+    zero = F.lit("0")
+    padded = F.ltrim(F.concat(whole, fraction), zero)
+    digits = F.rtrim(padded, zero)
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("decimal(30,0)"))
+    magnitude = F.length(padded) - F.length(fraction) + shift
+    point = magnitude.try_cast("int")
+    unsigned = (
+        F.when(F.abs(magnitude) > 64, F.concat(F.lit("0."), digits, F.lit("e"), magnitude))
+        .when(point <= 0, F.concat(F.lit("0."), F.repeat(zero, -point), digits))
+        .when(point >= F.length(digits), F.rpad(digits, point, zero))
+        .otherwise(F.overlay(digits, F.lit("."), point + 1, 0))
+    )
+    spelled = F.when(digits == "", zero).otherwise(F.coalesce(F.concat(sign, unsigned), token))
+    marked = F.concat(F.lit(f'"{_OPEN}'), spelled, F.lit(f'{_CLOSE}"'))
+    return F.when(token.rlike(f"^{_INEXACT}"), marked).otherwise(token)
 
 
 def _read_struct(members: Column | dict[str, Column], struct: StructType) -> Column:
     return F.struct(*(read_as(members[f.name], f.dataType).alias(f.name) for f in struct.fields))
 
 
-def _number(value: Column | str, data_type: DataType) -> Column:
+def _number(text: Column, data_type: DataType) -> Column:
     """Only a number's JSON text casts to a number, and that is faster than casting the variant."""
-    return F.to_json(value).try_cast(data_type.simpleString())
+    return text.try_cast(data_type.simpleString())
+
+
+def _unless_vanishing(number: Column) -> Column:
+    """0 for a number too small for a double, which Spark would round by writing out every zero."""
+    return F.call_function("if", number.try_cast("double") == 0, F.lit("0"), number)
 
 
 def _text_matching(value: Column | str, pattern: str) -> Column:

@@ -170,17 +170,18 @@ def _status(collection: Table) -> Column:
 def _apply(
     collection: Table, stored: DataFrame, placed: DataFrame, timeline: Timeline
 ) -> MaintainedDocuments:
-    modifying = _modifying_calls(collection, stored, placed, timeline)
+    modifying = materialize(_modifying_calls(collection, stored, placed, timeline))
     status = (
         F.when(F.col("status") != "APPLIED", F.col("status"))
         .when(F.col("modifies"), "MODIFIED")
         .otherwise("UNCHANGED")
     )
-    outcomes = with_match_flag(placed, modifying, "request_id", "modifies")
+    decided = with_match_flag(placed, modifying, "request_id", "modifies")
+    decided = decided.withColumn("status", status)
     brings_text = F.col("action").isin("create", "update")
     return MaintainedDocuments(
-        documents=_with_changes(collection, stored, _final_settings(collection, placed)),
-        outcomes=outcomes.select("request_id", status.alias("status"), collection.id),
+        documents=_with_changes(collection, stored, _final_settings(collection, decided)),
+        outcomes=decided.select("request_id", "status", collection.id),
         refused=placed.where(brings_text & ~F.col("status").isin("INSERTED", "APPLIED")),
     )
 
@@ -213,19 +214,18 @@ def _modifying_calls(
     )
 
 
-def _final_settings(collection: Table, placed: DataFrame) -> DataFrame:
+def _final_settings(collection: Table, decided: DataFrame) -> DataFrame:
     """Per id that a call changed: its last delete, and a map of the fields `changed` since then.
 
     A delete takes part as a setting without a name. Settings are reduced to one per field before
     they are gathered, so a document that is patched very often costs no more than another.
     """
     is_delete = F.col("status") == "DELETED"
-    sets_fields = F.col("status").isin("INSERTED", "APPLIED") & (F.size("settings") > 0)
     deleted_by = F.col("deleted_by")
     surviving = F.filter("settings", lambda s: deleted_by.isNull() | (s["set_by"] > deleted_by))
     changed = F.map_from_arrays("settings.field_name", "settings.field_json")
     return (
-        placed.where(is_delete | sets_fields)
+        decided.where(is_delete | F.col("status").isin("INSERTED", "MODIFIED"))
         .select(collection.id, "request_id", F.inline_outer(F.when(~is_delete, F.col("settings"))))
         .groupBy(collection.id, "field_name")
         .agg(

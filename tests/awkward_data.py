@@ -32,7 +32,9 @@ WRONG_VALUES = ["null", "true", '"7"', '"x"', "1.0", "-1", "0", "[]", "{}", *HUG
 EXTRAS = {
     "note": ['"a"', '"é"', "null"],
     "zone": ["1", "true", '"1"'],
-    "extras": ['{"a":[1,2.5],"b":null}'],
+    "extras": ['{"a":[1,2.5],"b":null}', '{"a":[10E-1,0.25e1],"b":null}'],
+    "count": ["100", "1e2", "1e400", "10e399", '"1e2"'],
+    "serial": ["1234567890" * 4, "1234567890" * 3 + "1234567891"],
 }
 
 
@@ -196,7 +198,7 @@ class _Shop(_Dice):
         def text(limit):
             return json.dumps(self.text(limit), ensure_ascii=self.pick(True, False))
 
-        odd_amounts = ["-0.004", "-0.005", "9999999999.995"]
+        odd_amounts = ["-0.004", "-0.005", "9999999999.995", "1.00499999999999999999e0"]
         odd_dates = ['"2025-02-29"', '"2025-1-05"', '"2025-01-05T00"']
         odd_types = ['"T "', '"X"', '""']
         amount = self.mostly(self.pick("19.99", "19.994", "5", "1e2"), *odd_amounts)

@@ -1,6 +1,6 @@
 """A document collection that takes one call after the other."""
 
-from tests.models.json_rules import compact, parse, typed, typed_fields
+from tests.models.json_rules import compact, comparable, parse, typed, typed_fields
 
 KINDS = {
     "customer": {
@@ -105,9 +105,11 @@ class Collection:
             return "NOT_FOUND"
         if violations(patch, {name: kind for name, kind in self.kinds.items() if name in patch}):
             return "INVALID"
-        before = self.row(key)
-        self.documents[key] |= self._typed(patch)
-        return "UNCHANGED" if self.row(key) == before else "MODIFIED"
+        patched = self.documents[key] | self._typed(patch)
+        if comparable(patched) == comparable(self.documents[key]):
+            return "UNCHANGED"
+        self.documents[key] = patched
+        return "MODIFIED"
 
     def _typed(self, document):
         def read(name, value):

@@ -11,12 +11,19 @@ DATE = re.compile(r"\d{4}-\d\d-\d\d", re.ASCII)
 TIMESTAMP = re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)", re.ASCII)
 
 
+class Number(Decimal):
+    """A JSON number with a fraction or an exponent, and the `text` it was written as."""
+
+    def __init__(self, text):
+        self.text = text
+
+
 def parse(text):
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        return json.loads(text, parse_float=Decimal, parse_constant=refuse)
+        return json.loads(text, parse_float=Number, parse_constant=refuse)
     except (TypeError, ValueError):
         return MALFORMED
 
@@ -28,7 +35,7 @@ def cents(amount):
 def typed(value, kind):
     """The value as `kind`, or None. A decimal's kind is its number of digits."""
     if isinstance(kind, int):
-        if type(value) not in (int, Decimal) or abs(value) >= 10**kind:
+        if type(value) not in (int, Decimal, Number) or not -(10**kind) < value < 10**kind:
             return None
         return cents(value) if abs(cents(value)) < 10 ** (kind - 2) else None
     if kind in ("int", "bigint"):
@@ -53,9 +60,21 @@ def typed_fields(value, kinds):
 
 
 def compact(value):
-    def plain(number):
-        return int(number) if number == int(number) else float(number)
+    """The stored form of a value. A number with an exponent or over 38 digits keeps its text."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(k)}:{compact(value[k])}" for k in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    if isinstance(value, Number):
+        is_plain = re.fullmatch(r"-?[\d.]{1,38}", value.text)
+        return value.text.rstrip("0").rstrip(".") if is_plain else value.text
+    return json.dumps(value, ensure_ascii=False)
+
 
-    return json.dumps(
-        value, separators=(",", ":"), ensure_ascii=False, sort_keys=True, default=plain
-    )
+def comparable(value):
+    """Equal for equal JSON values. Python compares numbers exactly, but takes true for 1."""
+    if isinstance(value, dict):
+        return {key: comparable(member) for key, member in value.items()}
+    if isinstance(value, list):
+        return list(map(comparable, value))
+    return isinstance(value, bool), value

@@ -11,10 +11,12 @@ BROKEN = [None, "", " ", "[1,]", "{'a':1}", "/**/1", '"a\tb"', "\ufeff1", "tru"]
 TRAILING_CONTENT = ["[1] x", "[1]]", "[1],", "1,2", "1 2", '"a"x', "{} {}"]
 NO_NUMBERS = ["01", "+1", ".5", "1.", "NaN", "-Infinity"]
 LITERALS = ["null", "true", "false", "[]", "{}", " [1]\r\n"]
-STRINGS = ['""', '"1"', '"true"', '"\\u00e9\\n\\ud83d\\ude00"']
+STRINGS = ['""', '"1"', '"1e2"', '"\\",1e2,\\\\"', '"true"', '"\\u00e9\\n\\ud83d\\ude00"']
 INTEGERS = ["0", "-0", "2147483647", "2147483648", "-2147483649", "1" + "0" * 50]
 LONG_INTEGERS = ["9223372036854775807", "9223372036854775808", "-9223372036854775808"]
-EXPONENTS = ["1e2", "1E+2", "1e400", "1e-400", "2.675e0"]
+EXPONENTS = ["1e2", "1E+2", "1e400", "1e-400", "2.675e0", "1.00499999999999999999e0", "-5e-3"]
+VAST_EXPONENTS = ["1e-99999999", "1e99999999", "0e99"]
+BAD_EXPONENTS = ["1e", "01e2", "1e2e2", "1.e2", "{1e2:1}", "[1e2 1]", "--1e2"]
 FRACTIONS = ["1.0", "1.005", "-1.005", "1.00499999999999999999", "99999999.994", "99999999.995"]
 DATES = ["2024-02-29", "2023-02-29", "2024-2-9", " 2024-02-09", "2024-02-09\\n", "0000-01-01"]
 TIMES = [
@@ -27,7 +29,7 @@ TIMES = [
 ]
 TEXTS = [
     *(BROKEN + TRAILING_CONTENT + NO_NUMBERS + LITERALS + STRINGS),
-    *(INTEGERS + LONG_INTEGERS + EXPONENTS + FRACTIONS),
+    *(INTEGERS + LONG_INTEGERS + EXPONENTS + VAST_EXPONENTS + BAD_EXPONENTS + FRACTIONS),
     *(f'"{text}"' for text in DATES + TIMES),
 ]
 KINDS = {
@@ -62,7 +64,16 @@ def test_equal_values_share_a_canonical_text(spark):
         ['"100"'],
         ['{"a":[1,2.5],"b":"é"}', '{ "b": "\\u00e9", "a": [1.0, 2.50] }'],
         ['{"a":[2.5,1],"b":"é"}'],
-        ["1"],
+        ["1", "1." + "0" * 50, "0.001E+3"],
+        ["1." + "0" * 50 + "1"],
+        ["0", "-0.0", "0e7"],
+        ["-0.025", "-25e-3"],
+        ["[12.5]", "[1.25e1]"],
+        ["1e400", "10e399", "1" + "0" * 400],
+        ["1e401"],
+        ["1" + "0" * 39, "1e39"],
+        ["1" + "0" * 38 + "1"],
+        ['"1e2"'],
         ["true"],
     ]
     numbered = [(n, text) for n, group in enumerate(groups) for text in group]
@@ -71,3 +82,10 @@ def test_equal_values_share_a_canonical_text(spark):
     canonical = set(records(texts.select("n", J.canonical_json(F.col("t")))))
 
     assert len(canonical) == len({text for _, text in canonical}) == len(groups)
+
+
+def test_numbers_that_a_double_would_spoil_keep_their_text_also_in_a_long_document(spark):
+    text = '{"a":[' + '"1e2\\"",7,' * 20_000 + f'1e400,{"1234567890" * 4}],"b":-1.50E-3}}'
+    parsed = J.with_parsed_json(spark.createDataFrame([(text,)], "text string"), "text", "parsed")
+
+    assert records(parsed.select(J.json_text(J.unpack("parsed", J.ANY_VALUE)))) == [(text,)]
