@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billwright.operators.joins import union_all, with_match_flag
+from billwright.operators.joins import join_summary, union_all
 from billwright.operators.slices import SLICE, Slices
 from billwright.sources.scratch import materialize
 
@@ -97,8 +97,8 @@ def _contested(claims: DataFrame) -> DataFrame:
         .agg((F.sum("needed") > F.max("available")).alias("is_scarce"))
         .where("is_scarce")
     )
-    flagged = with_match_flag(claims, scarce, "product_id", "is_scarce")
-    return flagged.where(F.col("is_scarce") | never_fits).drop("is_scarce")
+    on_scarce = join_summary(claims.where(~never_fits), scarce, "product_id", "left_semi")
+    return claims.where(never_fits).unionByName(on_scarce)
 
 
 def _serve_side_by_side(claims: DataFrame, slices: Slices) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs about access to the data: lookups, SQL views, exports and file layout."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,18 @@ from pyspark.sql import functions as F
 
 from billwright.functions.text import collated
 from billwright.operators import lookups
-from billwright.operators.doc_reports import item_brands
+from billwright.operators.doc_reports import invoices_by_brand, item_brands
 from billwright.operators.joins import union_all
 from billwright.plans import doc_reports, reports
+from billwright.plans.report_runs import BRAND
 from billwright.session import run_together
-from billwright.sources.layout import MONTH, clustered, clustered_by_month
+from billwright.sources.layout import (
+    MONTH,
+    clustered,
+    clustered_by_month,
+    month_of_invoice,
+    read_months,
+)
 from billwright.sources.store import Append, Replace, Store
 from billwright.sources.tables import Tables
 
@@ -22,6 +30,9 @@ VIEWS = (
     doc_reports.doc_uninvoiced_products,
 )
 
+# The counter that holds the size of the collection that `item_brands` was built from.
+_INDEXED_BYTES = "item_brands_source_bytes"
+
 
 def lookup_by_key(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fetch the products that the change requests name, and say which of them do not exist."""
@@ -77,7 +88,8 @@ def write_clustered(
 ) -> DataFrame:
     """Rewrite both stores for lookups by date, customer, name, brand and product.
 
-    Returns the row count, id range and file count of each table and month, read back.
+    A table is taken from the output if a job has changed it there, and otherwise from the input as
+    it is now. Returns the row count, id range and file count of each table and month, read back.
     """
     store = Store(spark, input_dir, output_dir)
     layouts = {
@@ -88,8 +100,15 @@ def write_clustered(
         "product_docs": (clustered, ["brand", "product_id"]),
         "customer_docs": (clustered, ["first_name", "last_name", "customer_id"]),
     }
+    copies = [name for name in layouts if not store.has_changed(name)]
+    store.start_over(*copies)
     store.require(*layouts)
-    store.publish({name: lay_out(store[name], order) for name, (lay_out, order) in layouts.items()})
+    store.publish(
+        {
+            name: replace(lay_out(store[name], order), is_copy=name in copies)
+            for name, (lay_out, order) in layouts.items()
+        }
+    )
 
     def read_back(name: str) -> DataFrame:
         copy = store.last_written(name)
@@ -121,10 +140,35 @@ def index_item_brands(
     side table is sorted by brand and date, and a filter on them reads only the matching row groups.
     """
     store = Store(spark, input_dir, output_dir)
+    _publish_index(store)
+    return store["item_brands"]
+
+
+def lookup_by_brand(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    brand: str = BRAND,
+) -> DataFrame:
+    """Find the invoice documents with an item of a brand through the index `item_brands`.
+
+    The index is brought up to date first if the collection has changed. It names the months that
+    have the brand, and of a collection that `write_clustered` laid out only those are opened.
+    """
+    store = Store(spark, input_dir, output_dir)
+    if store.counter(_INDEXED_BYTES) != store.stored_bytes("invoice_docs"):
+        _publish_index(store)
+    entries = store["item_brands"].where(F.col("brand") == brand)
+    months = entries.select(month_of_invoice(entries)).distinct().collect()
+    return invoices_by_brand(read_months(store, "invoice_docs", [day for (day,) in months]), brand)
+
+
+def _publish_index(store: Store) -> None:
     store.require("invoice_docs")
     entries = item_brands(store["invoice_docs"])
-    store.publish({"item_brands": clustered(entries, sort_by=entries.columns)})
-    return store["item_brands"]
+    index = clustered(entries, sort_by=entries.columns)
+    store.publish({"item_brands": index}, {_INDEXED_BYTES: store.stored_bytes("invoice_docs")})
 
 
 def _customers_and_invoices(tables: Tables) -> tuple[DataFrame, DataFrame]:

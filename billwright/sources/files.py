@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last path that matches a glob pattern, if any does."""
     file_system, location = _locate(spark, pattern)

@@ -23,17 +23,23 @@ def clustered(rows: DataFrame, sort_by: Sequence[Column | str]) -> Replace:
 
 def clustered_by_month(invoices: DataFrame, sort_by: Sequence[Column | str]) -> Replace:
     """Invoices or their documents in one folder per UTC month, and clustered within it."""
-    monthly = invoices.withColumn(MONTH, _month_of_invoice(invoices))
+    monthly = invoices.withColumn(MONTH, month_of_invoice(invoices))
     return Replace(clustered(monthly, [MONTH, *sort_by]).rows, partition_by=[MONTH])
 
 
 def read_month(tables: Tables, name: str, day: date) -> DataFrame:
     """The invoices or documents of a day's month. Folders of other months are not opened."""
-    month = day.replace(day=1)
-    rows = tables.read(name, partition={MONTH: month})
-    return rows.where(_month_of_invoice(rows) == month)
+    return read_months(tables, name, [day])
 
 
-def _month_of_invoice(invoices: DataFrame) -> Column:
+def read_months(tables: Tables, name: str, days: Sequence[date]) -> DataFrame:
+    """Like `read_month`, for the months of several days."""
+    months = [day.replace(day=1) for day in days]
+    rows = tables.read(name, partition={MONTH: months})
+    return rows.where(month_of_invoice(rows).isin(months))
+
+
+def month_of_invoice(invoices: DataFrame) -> Column:
+    """The first day of the UTC month of `invoice_date`, be that a day or an instant."""
     is_day = dict(invoices.dtypes)["invoice_date"] == "date"
     return month_of(F.col("invoice_date") if is_day else utc_day("invoice_date"))

@@ -4,6 +4,9 @@ A job publishes the outcome of each call together with the call's effects, and s
 have one. That makes every job that applies calls safe to run again.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ INVOICE_OUTCOMES = "invoice_outcomes"
 CHANGE_OUTCOMES = "change_outcomes"
 DOC_OUTCOMES = "doc_outcomes"
 LOAD_OUTCOMES = "load_outcomes"
+STOCK_HOLDS = "stock_holds"
 
 LEDGER_OF_LOG = {
     "invoice_requests": INVOICE_OUTCOMES,
@@ -23,6 +27,8 @@ LEDGER_OF_LOG = {
     "staged_rows": LOAD_OUTCOMES,
 }
 
+_ID_RANGES = 32
+
 
 def pending_calls(tables: Tables, log: str, *call_names: str) -> DataFrame:
     """The distinct calls of a stored log that have no outcome yet; optionally of some names."""
@@ -35,14 +41,21 @@ def unsettled(tables: Tables, deliveries: DataFrame, ledger: str, *call_names: s
     if ledger not in tables:
         return calls
     call_id = calls.columns[0]
-    settled = tables[ledger].where(in_id_range(deliveries, call_id))
+    settled = tables[ledger].where(in_id_ranges(deliveries, call_id))
     return calls.join(settled, call_id, "left_anti")
 
 
-def in_id_range(batch: DataFrame, id_column: str) -> Column:
-    """A filter for the ids that a batch spans, which lets Parquet skip most of a long history."""
-    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
-    return F.col(id_column).between(F.lit(lowest), F.lit(highest))
+def in_id_ranges(batch: DataFrame, id_column: str) -> Column:
+    """A filter for the few ranges in which a batch has its ids.
+
+    It lets Parquet skip most of a long history, also that between a late id and the recent ones.
+    """
+    bounds = F.min(id_column), F.max(id_column)
+    lowest, highest = batch.agg(*bounds).first()
+    width = (highest - lowest) // _ID_RANGES + 1 if highest is not None else 1
+    ranges = batch.groupBy(F.expr(f"{id_column} div {width}")).agg(*bounds).dropna().collect()
+    tests = (F.col(id_column).between(first, last) for _, first, last in sorted(ranges))
+    return reduce(or_, tests, F.lit(False))
 
 
 def ledger_entries(outcomes: DataFrame, target: str) -> Append:
@@ -50,6 +63,11 @@ def ledger_entries(outcomes: DataFrame, target: str) -> Append:
     return Append(outcomes.select("request_id", "status", F.col(target).alias("target_id")))
 
 
+def results_table(job_name: str) -> str:
+    """The table in which a job keeps, over all its runs, what it reports for each call."""
+    return f"{job_name}_results"
+
+
 def last_id_counter(table: Table) -> str:
     """The name of the counter that holds the last id issued for a table."""
     return f"last_{table.id}"

@@ -11,10 +11,11 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from billwright.operators.joins import forget_partitioning, union_all
 from billwright.sources import files
 
 # JSON would otherwise drop null fields and cut timestamps to milliseconds.
@@ -36,8 +37,13 @@ class ConcurrentReleaseError(RuntimeError):
 class PublishedTable:
     """The folders that hold a table, oldest first, with names that sort in that order.
 
-    Only the first folder can be partitioned. With a `key`, the rows of a later folder replace those
-    of an earlier one. Compaction leaves the first `compacted` folders alone.
+    Only the first folder can be partitioned. The rows of a folder that is among the `upserts`
+    replace all earlier rows with the same `key`. Compaction leaves the first `compacted` folders
+    alone.
+
+    A table that stands in for one of the input notes that one's `input_bytes`. If it
+    `extends_input`, its folders come on top of the input's rows. If it `is_copy`, it has just
+    those, in a new layout.
     """
 
     parts: list[str]
@@ -45,37 +51,49 @@ class PublishedTable:
     format: str = "parquet"
     partition_by: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    upserts: list[str] = field(default_factory=list)
     compacted: int = 1
+    input_bytes: int | None = None
+    extends_input: bool = False
+    is_copy: bool = False
 
     def can_extend(self, file_format: str, key: list[str]) -> bool:
         """Whether a further folder, merged on `key` if there is one, can be listed last."""
-        return self.format == file_format and (key == self.key or len(self.parts) == 1)
+        return self.format == file_format and (key == self.key or not key or not self.key)
 
     def load(self, spark: SparkSession, folder: str, parts: list[str]) -> DataFrame:
         """Some of the folders as they were written."""
         paths = [f"{folder}/{part}" for part in parts]
         schema = StructType.fromJson(self.schema)
+        if parts != self.parts[:1]:
+            schema = StructType([f for f in schema.fields if f.name not in self.partition_by])
         return spark.read.load(paths, self.format, schema, **FORMAT_OPTIONS[self.format])
 
-    def read(
-        self, spark: SparkSession, folder: str, partition: Mapping[str, object] | None = None
+    def base(
+        self, spark: SparkSession, folder: str, partition: Mapping[str, list] | None = None
     ) -> DataFrame:
-        """The table's current rows. Partition columns belong to the layout and are left out."""
-        if not self.key and not self.partition_by:
-            return self.load(spark, folder, self.parts)
-        base = self.load(spark, folder, self.parts[:1])
+        """The first folder's rows. Partition columns belong to the layout and are left out."""
+        rows = self.load(spark, folder, self.parts[:1])
         for name in set(self.partition_by).intersection(partition or {}):
-            base = base.where(F.col(name) == partition[name])
-        base = base.drop(*self.partition_by)
-        if len(self.parts) == 1:
-            return base
-        changes = self.load(spark, folder, self.parts[1:])
-        if not self.key:
-            return base.unionByName(changes.drop(*self.partition_by))
-        newest = F.max_by(F.struct(*base.columns), "_metadata.file_path").alias("newest")
-        columns = [name if name in self.key else f"newest.{name}" for name in base.columns]
-        changed = changes.groupBy(*self.key).agg(newest).select(*columns)
-        return changed.unionByName(base.join(changes, self.key, "left_anti"))
+            rows = rows.where(F.col(name).isin(partition[name]))
+        return rows.drop(*self.partition_by)
+
+    def changed(self, base: DataFrame, folder: str, parts: list[str]) -> DataFrame:
+        """The rows that are left once the given folders are applied to `base` in turn."""
+        spark, upserts = base.sparkSession, [part for part in parts if part in self.upserts]
+        if not upserts:
+            return base.unionByName(self.load(spark, folder, parts)) if parts else base
+        replaced = self.load(spark, folder, upserts).groupBy(*self.key)
+        replaced = replaced.agg(F.max(_part_of_row()).alias("_replaced_in"))
+        added = self.load(spark, folder, parts).withColumn("_part", _part_of_row())
+        every_row = union_all([base.withColumn("_part", F.lit("")), added])
+        current = every_row.join(replaced, self.key, "left").where("_part >= nvl(_replaced_in, '')")
+        # A later join on the key must shuffle both its sides, or Spark cannot split a hot key.
+        return forget_partitioning(current.select(*base.columns))
+
+
+def _part_of_row() -> Column:
+    return F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
 
 
 @dataclass(frozen=True)
@@ -94,7 +112,11 @@ class Release:
         if path is None:
             return None
         saved = json.loads(files.read_text(spark, path))
-        tables = {name: PublishedTable(**table) for name, table in saved.pop("tables").items()}
+        tables = {}
+        for name, table in saved.pop("tables").items():
+            # In releases of version 0.1, a key made all folders but the first upserts.
+            table.setdefault("upserts", table["parts"][1:] if table["key"] else [])
+            tables[name] = PublishedTable(**table)
         return cls(tables=tables, **saved)
 
     def successor(self, tables: dict[str, PublishedTable], counters: dict[str, int]) -> Release:

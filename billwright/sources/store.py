@@ -19,11 +19,12 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Replace:
-    """The rows become the whole table."""
+    """The rows become the whole table. With `is_copy`, they are just those of the input."""
 
     rows: DataFrame
     format: str = "parquet"
     partition_by: Sequence[str] = ()
+    is_copy: bool = False
 
 
 @dataclass(frozen=True)
@@ -67,10 +68,17 @@ class Store(Tables):
         self.commit(self.stage(changes, counters))
 
     def stage(
-        self, changes: Mapping[str, Change], counters: Mapping[str, int] | None = None
+        self,
+        changes: Mapping[str, Change],
+        counters: Mapping[str, int] | None = None,
+        copy_input: bool = True,
     ) -> Release:
-        """Write the changes side by side. Nobody sees them until the release is committed."""
-        writes = [partial(self._apply, name, change) for name, change in changes.items()]
+        """Write the changes side by side. Nobody sees them until the release is committed.
+
+        The first addition to a table of the input copies that table to the output. Without
+        `copy_input` only the addition is written, and readers go on to need the input.
+        """
+        writes = [partial(self._apply, name, changes[name], copy_input) for name in changes]
         written = dict(zip(changes, run_together(self.spark, writes)))
         return self.release.successor(written, dict(counters or {}))
 
@@ -80,9 +88,14 @@ class Store(Tables):
         self.release = release
         logger.info("Published release %d of %s", release.number, self.folder)
 
-    def start_over(self) -> None:
-        """Go back to the input's tables, ledgers and counters, as of the next release."""
-        self.release = replace(self.release, tables={}, counters={})
+    def start_over(self, *names: str) -> None:
+        """Go back to the input for some tables, as of the next release. Counters are kept."""
+        kept = {name: table for name, table in self.release.tables.items() if name not in names}
+        self.release = replace(self.release, tables=kept)
+
+    def has_changed(self, name: str) -> bool:
+        """Whether a job has published other rows for a table than the input has."""
+        return name in self.release.tables and not self.release.tables[name].is_copy
 
     def last_written(self, name: str) -> DataFrame:
         """The latest change to a published table, read back with its partition columns."""
@@ -92,36 +105,55 @@ class Store(Tables):
     def compact(self, min_parts: int = 2) -> None:
         """Merge the folders a table has gained since its last compaction, if there are enough.
 
-        Older folders are not read, so the cost follows the recent changes and not the table.
+        Older folders are not read, so the cost follows the recent changes and not the table. Only
+        once its upserts outweigh all the rest is an unpartitioned table rewritten as a whole.
         """
-        merged = {}
-        for name, table in self.release.tables.items():
-            kept, recent = table.parts[: table.compacted], table.parts[table.compacted :]
-            if len(recent) >= min_parts:
-                rows = replace(table, parts=recent).read(self.spark, self.folder)
-                parts = kept + self._write(name, rows, table.format).parts
-                merged[name] = replace(table, parts=parts, compacted=len(parts))
+        merged = {
+            name: self._compacted(name, table)
+            for name, table in self.release.tables.items()
+            if len(table.parts) - table.compacted >= min_parts
+        }
         if merged:
             self.commit(self.release.successor(merged, {}))
 
-    def _apply(self, name: str, change: Change) -> PublishedTable:
+    def _compacted(self, name: str, table: PublishedTable) -> PublishedTable:
+        if not table.partition_by and 2 * self._part_bytes(table.upserts) > self.stored_bytes(name):
+            return self._write(name, self[name], table.format)
+        kept, recent = table.parts[: table.compacted], table.parts[table.compacted :]
+        rows = table.changed(self[name].limit(0), self.folder, recent)
+        upserts = [part for part in kept if part in table.upserts]
+        if replacing := [part for part in recent if part in table.upserts]:
+            keys = table.load(self.spark, self.folder, replacing)
+            merged = self._write(name, rows.join(keys, table.key, "left_semi"), table.format).parts
+            kept, upserts = kept + merged, upserts + merged
+            rows = rows.join(keys, table.key, "left_anti")
+        if replacing != recent:
+            kept = kept + self._write(name, rows, table.format).parts
+        return replace(table, parts=kept, upserts=upserts, compacted=len(kept))
+
+    def _apply(self, name: str, change: Change, copy_input: bool) -> PublishedTable:
+        write_change = partial(self._write, name, change.rows, change.format)
         if isinstance(change, Replace):
-            return self._write(name, change.rows, change.format, change.partition_by)
-        write_added = partial(self._write, name, change.rows, change.format)
+            return replace(write_change(change.partition_by), is_copy=change.is_copy)
         if name not in self:
-            return write_added()
+            return write_change()
 
         stored = self[name]
         if stored.dtypes != change.rows.dtypes:
             raise ValueError(f"cannot add rows of {change.rows.dtypes} to {name} {stored.dtypes}")
         key = list(change.key) if isinstance(change, Upsert) else []
-        table = self.release.tables.get(name)
+        table = self.published(name)
         if table and table.can_extend(change.format, key):
-            added = write_added()
-        else:
+            added = write_change()
+        elif table or copy_input:
             write_copy = partial(self._write, name, stored, change.format)
-            table, added = run_together(self.spark, [write_copy, write_added])
-        return replace(table, parts=table.parts + added.parts, key=key)
+            table, added = run_together(self.spark, [write_copy, write_change])
+        else:
+            added = write_change()
+            table = replace(added, parts=[], compacted=0, extends_input=True)
+        if key:
+            table = replace(table, key=key, upserts=table.upserts + added.parts)
+        return replace(table, parts=table.parts + added.parts, is_copy=False)
 
     def _write(
         self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
@@ -133,4 +165,5 @@ class Store(Tables):
             partitionBy=list(partition_by) or None,
             **FORMAT_OPTIONS[file_format],
         )
-        return PublishedTable([part], rows.schema.jsonValue(), file_format, list(partition_by))
+        table = PublishedTable([part], rows.schema.jsonValue(), file_format, list(partition_by))
+        return replace(table, input_bytes=self.input_bytes(name))

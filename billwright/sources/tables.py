@@ -11,24 +11,32 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from billwright.schemas import TABLES
 from billwright.session import run_together, spread_if_small
 from billwright.sources import files
-from billwright.sources.releases import Release
+from billwright.sources.releases import PublishedTable, Release
 
 
 class MissingColumnError(ValueError):
     """A stored table lacks columns that its schema declares."""
 
 
+class StaleOutputError(RuntimeError):
+    """A table has changed both in an output and in that output's input."""
+
+
 class Tables:
     """The tables of a folder, by name.
 
     The folder holds either one `<name>.parquet` per table or the output of earlier jobs. An output
     shows the tables those jobs published and, for the rest, the input they read.
+
+    A published table never hides that its input has changed in size. A mere copy gives way to the
+    input, and any other raises `StaleOutputError`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = files.qualified(spark, str(folder))
         self.release = Release.latest(spark, self.folder)
+        self._input_bytes: dict[str, int | None] = {}
 
     @cached_property
     def input(self) -> Tables:
@@ -43,14 +51,36 @@ class Tables:
             return name in TABLES and files.exists(self.spark, self._path(name))
         return name in self.release.tables or name in self.input
 
-    def read(self, name: str, partition: Mapping[str, object] | None = None) -> DataFrame:
+    def read(self, name: str, partition: Mapping[str, list] | None = None) -> DataFrame:
         """A table's rows. Of a partitioned table, folders outside the `partition` are skipped."""
         if self.release is None:
             path = self._path(name)
             return self.spark.read.schema(TABLES[name].schema).parquet(path)
-        if name in self.release.tables:
-            return self.release.tables[name].read(self.spark, self.folder, partition)
-        return self.input.read(name, partition)
+        table = self.published(name)
+        if table is None:
+            return self.input.read(name, partition)
+        if table.extends_input:
+            return table.changed(self.input.read(name, partition), self.folder, table.parts)
+        base = table.base(self.spark, self.folder, partition)
+        return table.changed(base, self.folder, table.parts[1:])
+
+    def published(self, name: str) -> PublishedTable | None:
+        """How an output holds a table; None if it is to be read from the input."""
+        table = self.release.tables.get(name)
+        if table and table.input_bytes and self.input_bytes(name) not in (table.input_bytes, None):
+            if table.is_copy:
+                return None
+            raise StaleOutputError(
+                f"{name} has changed in both {self.folder} and its input {self.input.folder}; "
+                "use a new output folder, or bring new rows in through load_tables"
+            )
+        return table
+
+    def input_bytes(self, name: str) -> int | None:
+        """The stored size of the input's table of this name, if it has one."""
+        if name not in self._input_bytes:
+            self._input_bytes[name] = self.input.stored_bytes(name) if name in self.input else None
+        return self._input_bytes[name]
 
     def names(self) -> list[str]:
         """Every table that can be read from this folder."""
@@ -71,7 +101,18 @@ class Tables:
         if self.release is None:
             run_together(self.spark, [partial(self._require_columns, name) for name in names])
         else:
-            self.input.require(*(name for name in names if name not in self.release.tables))
+            self.input.require(*(name for name in names if not self.published(name)))
+
+    def stored_bytes(self, name: str) -> int:
+        """The size of the files that a table is read from."""
+        if self.release is None:
+            return files.size(self.spark, self._path(name))
+        table = self.published(name)
+        inherited = self.input_bytes(name) if table is None or table.extends_input else 0
+        return inherited + self._part_bytes(table.parts if table else [])
+
+    def _part_bytes(self, parts: list[str]) -> int:
+        return sum(files.size(self.spark, f"{self.folder}/{part}") for part in parts)
 
     def _require_columns(self, name: str) -> None:
         found = self.spark.read.parquet(self._path(name)).schema

@@ -2,7 +2,7 @@
 
 None of them has a watermark: a late invoice or call counts however late it is. Aggregations whose
 keys are master data keep their state in Spark. What grows with the stream, such as the ids seen,
-lives in published tables, of which a batch reads only its own range of ids.
+lives in published tables, of which a batch reads only its own ranges of ids.
 """
 
 from pyspark.sql import DataFrame
@@ -33,7 +33,8 @@ def invoicing(store: Store, requests: DataFrame, tariff: Tariff = STANDARD_TARIF
         pending = ledgers.unsettled(store, batch, ledgers.INVOICE_OUTCOMES)
         saved = store.counter(ledgers.last_id_counter(INVOICES))
         last_id = last_id_at_start if saved is None else max(saved, last_id_at_start)
-        return store.stage(*bill(store, pending, last_id, tariff, rewrite_catalogue=False))
+        changes, counters = bill(store, pending, last_id, tariff, rewrite_catalogue=False)
+        return store.stage(changes, counters, copy_input=False)
 
     return StreamJob("invoicing", store, requests, stage_batch)
 
@@ -112,7 +113,7 @@ def invoice_copy(store: Store, invoices: DataFrame, lines: DataFrame) -> StreamJ
     is_header = F.isnotnull("header")
 
     def stage_batch(batch: DataFrame) -> Release:
-        in_range = ledgers.in_id_range(batch, "invoice_id")
+        in_range = ledgers.in_id_ranges(batch, "invoice_id")
         foreign = store["invoice_docs"].where(in_range)
         parts = batch.withColumn("is_new", F.lit(True))
         if RECEIVED_INVOICE_PARTS in store:
@@ -128,12 +129,11 @@ def invoice_copy(store: Store, invoices: DataFrame, lines: DataFrame) -> StreamJ
             store["customers"],
             store["products"],
         )
-        return store.stage(
-            {
-                "invoice_docs": Upsert(documents, INVOICES.key),
-                RECEIVED_INVOICE_PARTS: Append(parts.where("is_new").drop("is_new")),
-            }
-        )
+        changes = {
+            "invoice_docs": Upsert(documents, INVOICES.key),
+            RECEIVED_INVOICE_PARTS: Append(parts.where("is_new").drop("is_new")),
+        }
+        return store.stage(changes, copy_input=False)
 
     arrivals = headers.unionByName(items, allowMissingColumns=True)
     return StreamJob("invoice_copy", store, arrivals, stage_batch)

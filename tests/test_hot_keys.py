@@ -6,10 +6,11 @@ number of partitions from which Spark averages their sizes, in the session's sta
 
 import pytest
 
-from billwright.plans import analytics, doc_maintenance, invoicing, maintenance, quality
+from billwright.plans import analytics, doc_maintenance, invoicing, maintenance, quality, streams
 from billwright.schemas import TABLES
 from billwright.session import MIN_SLICE_ROWS, TASK_ROW_LIMIT
 from billwright.sources.scratch import materialize
+from billwright.sources.store import Replace, Store
 from billwright.sources.tables import distinct_calls
 from tests.support import settings
 
@@ -25,6 +26,7 @@ COLUMNS = {
     "products": {"product_id": "id", "brand": HOT, "stock": "IF(id = 1, 7990, 50)"},
     "invoices": {"invoice_id": "id", "customer_id": HOT, "invoice_date": "'2025-01-01'"},
     "invoice_lines": {"invoice_id": "id DIV 4", "line_no": "id % 4", "product_id": HOT},
+    "invoice_docs": {"invoice_id": "-id", "customer": "NULL", "items": "NULL"},
     "product_docs": {"product_id": "id", "extras": "array()"},
     "invoice_requests": CALL | {"items_json": BASKET},
     "change_requests": CALL | {"call_name": "IF(id % 2 = 0, 'update_customer', 'delete_customer')"},
@@ -58,6 +60,12 @@ def skewed(spark, tmp_path_factory):
     return str(folder)
 
 
+def assert_balanced(events):
+    large_stages = [rows for rows in events.shuffled_rows() if sum(rows) > ROWS / 4]
+    assert large_stages
+    assert [rows for rows in large_stages if max(rows) > sum(rows) / 4] == []
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -74,9 +82,21 @@ def test_no_task_reads_all_rows_of_the_hot_key(spark, skewed, events, job):
     with settings(spark, AS_ON_A_CLUSTER):
         job(spark, skewed).write.format("noop").mode("append").save()
 
-    large_stages = [rows for rows in events.shuffled_rows() if sum(rows) > ROWS / 4]
-    assert large_stages
-    assert [rows for rows in large_stages if max(rows) > sum(rows) / 4] == []
+    assert_balanced(events)
+
+
+def test_a_hot_product_is_split_also_after_an_upsert(spark, skewed, events, out, monkeypatch):
+    """A batch is small, so it takes more partitions for its hot key to stand out in bytes."""
+    monkeypatch.setattr(streams, "BACKFILL_DELIVERIES", 2)
+    catalogue = Store(spark, skewed, out)
+    catalogue.publish({"products": Replace(catalogue["products"].where("product_id < 2000"))})
+
+    with settings(spark, AS_ON_A_CLUSTER | {"spark.sql.shuffle.partitions": 40}):
+        streams.stream_invoicing(spark, skewed, out)
+        for job in (invoicing.price_lines, doc_maintenance.nest_invoices):
+            job(spark, out).write.format("noop").mode("append").save()
+
+    assert_balanced(events)
 
 
 def test_the_copies_of_one_call_collapse_before_any_shuffle(spark, events):
