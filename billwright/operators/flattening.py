@@ -10,12 +10,16 @@ from billwright.schemas import CUSTOMERS, INVOICE_LINES, INVOICES, PHONES, PRODU
 
 
 def stage_documents(
-    customer_docs: DataFrame, product_docs: DataFrame, invoice_docs: DataFrame, last_row_id: int
+    customer_docs: DataFrame,
+    product_docs: DataFrame,
+    invoice_docs: DataFrame,
+    already_staged: DataFrame,
+    last_row_id: int,
 ) -> DataFrame:
     """One staged row per document, embedded phone and item, numbered after `last_row_id`.
 
-    Nothing is checked or repaired here. Documents obey fewer rules than the tables do, and the
-    loader quarantines the rows that break one.
+    Rows that are `already_staged` are left out. Nothing is checked or repaired here. Documents obey
+    fewer rules than the tables do, and the loader quarantines the rows that break one.
     """
 
     def elements(documents: DataFrame, key: str, array: str) -> DataFrame:
@@ -32,6 +36,8 @@ def stage_documents(
         INVOICE_LINES: elements(invoice_docs, "invoice_id", "items"),
     }
     staged = union_all(_as_staged(table, rows) for table, rows in flat.items())
+    offered = already_staged.select("row_json", "target_table").distinct()
+    staged = staged.join(offered, offered.columns, "left_anti")
     numbered, _ = assign_ids(staged, ["owner_id", "target_table", "place"], "row_id", last_row_id)
     return numbered.select("row_id", "target_table", "row_json")
 

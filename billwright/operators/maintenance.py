@@ -25,7 +25,7 @@ from billwright.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Maintained:
-    """A table after a mixed log, with `applied_updates` per row, and the outcome of each call."""
+    """A table after a mixed log, the outcome of each call, and the last id issued."""
 
     rows: DataFrame
     outcomes: DataFrame
@@ -83,9 +83,7 @@ def latest_values(table: Table, updates: DataFrame) -> DataFrame:
         for f in table.attributes
     ]
     acceptable = updates.where(_is_acceptable(table) & F.isnotnull(table.id))
-    return acceptable.groupBy(table.id).agg(
-        *newest, F.count("*").alias("applied_updates"), F.max("request_id").alias("last_request_id")
-    )
+    return acceptable.groupBy(table.id).agg(*newest, F.max("request_id").alias("last_request_id"))
 
 
 def overwrite_values(
@@ -96,9 +94,7 @@ def overwrite_values(
         F.coalesce(F.col(f"new_{f.name}").cast(f.type), f.name).alias(f.name)
         for f in table.attributes
     ]
-    applied_updates = F.coalesce("applied_updates", F.lit(0)).alias("applied_updates")
-    merged = rows.join(latest, table.id, how)
-    return merged.select(table.id, *values, applied_updates, "last_request_id")
+    return rows.join(latest, table.id, how).select(table.id, *values, "last_request_id")
 
 
 def deactivate_customers(customers: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:

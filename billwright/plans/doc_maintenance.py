@@ -1,10 +1,11 @@
 """Jobs that keep the document collections current, from `doc_requests` or from the tables.
 
 Those that apply calls take the ones without a row in `doc_outcomes`, and keep refused documents
-and patches with their raw text in `doc_quarantine`.
+and patches with their raw text in `doc_quarantine`. A job that reports on each call adds that to
+the table `<job>_results`, so it returns the same after a rerun.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from billwright.operators import doc_maintenance, documents, nesting
 from billwright.operators.doc_maintenance import MaintainedDocuments
 from billwright.schemas import CUSTOMER_DOCS, INVOICE_DOCS, PRODUCT_DOCS, Table
-from billwright.sources.ledgers import DOC_OUTCOMES, ledger_entries, pending_calls
-from billwright.sources.store import Append, Replace, Store
+from billwright.sources.ledgers import DOC_OUTCOMES, ledger_entries, pending_calls, results_table
+from billwright.sources.store import Append, Change, Replace, Store
 
 DOC_QUARANTINE = "doc_quarantine"
 
@@ -22,24 +23,30 @@ def doc_create_customers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Insert valid customer documents under the ids they bring, unless the id is taken."""
-    outcomes = _insert(Store(spark, input_dir, output_dir), "create_customer", "INSERTED")
-    return outcomes.select("request_id", "status", "customer_id")
+    store = Store(spark, input_dir, output_dir)
+    changes, outcomes = _insert(store, "create_customer", "INSERTED")
+    results = outcomes.select("request_id", "status", "customer_id")
+    return _publish(store, "doc_create_customers", changes, results)
 
 
 def doc_create_products(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Insert valid product documents under the ids they bring, unless the id is taken."""
-    outcomes = _insert(Store(spark, input_dir, output_dir), "create_product", "INSERTED")
-    return outcomes.select("request_id", "status", "product_id")
+    store = Store(spark, input_dir, output_dir)
+    changes, outcomes = _insert(store, "create_product", "INSERTED")
+    results = outcomes.select("request_id", "status", "product_id")
+    return _publish(store, "doc_create_products", changes, results)
 
 
 def load_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw JSON invoices into the typed collection; return each loaded document or refusal."""
-    outcomes = _insert(Store(spark, input_dir, output_dir), "create_invoice", "LOADED")
+    store = Store(spark, input_dir, output_dir)
+    changes, outcomes = _insert(store, "create_invoice", "LOADED")
     is_loaded = F.col("status") == "LOADED"
     document = [F.when(is_loaded, F.col(name)).alias(name) for name in INVOICE_DOCS.columns]
-    return outcomes.select("request_id", "status", *document)
+    results = outcomes.select("request_id", "status", *document)
+    return _publish(store, "load_documents", changes, results)
 
 
 def doc_update_customers(
@@ -47,8 +54,8 @@ def doc_update_customers(
 ) -> DataFrame:
     """Set fields of customer documents; say for each call whether it matched and modified one."""
     store = Store(spark, input_dir, output_dir)
-    _merge(store, doc_maintenance.update_documents, CUSTOMER_DOCS, "update_customer")
-    return _latest_outcomes(store, CUSTOMER_DOCS)
+    merged = _merge(store, doc_maintenance.update_documents, CUSTOMER_DOCS, "update_customer")
+    return _publish(store, "doc_update_customers", *merged)
 
 
 def doc_update_products(
@@ -56,8 +63,8 @@ def doc_update_products(
 ) -> DataFrame:
     """Set fields of product documents; say for each call whether it matched and modified one."""
     store = Store(spark, input_dir, output_dir)
-    _merge(store, doc_maintenance.update_documents, PRODUCT_DOCS, "update_product")
-    return _latest_outcomes(store, PRODUCT_DOCS)
+    merged = _merge(store, doc_maintenance.update_documents, PRODUCT_DOCS, "update_product")
+    return _publish(store, "doc_update_products", *merged)
 
 
 def doc_deactivate_customers(
@@ -82,7 +89,8 @@ def doc_maintain_customers(
     """Apply a mixed log of calls on customer documents and return the collection afterwards."""
     store = Store(spark, input_dir, output_dir)
     calls = ("create_customer", "update_customer", "deactivate_customer", "delete_customer")
-    _merge(store, doc_maintenance.maintain_documents, CUSTOMER_DOCS, *calls)
+    changes, _ = _merge(store, doc_maintenance.maintain_documents, CUSTOMER_DOCS, *calls)
+    store.publish(changes)
     return store["customer_docs"]
 
 
@@ -92,7 +100,8 @@ def doc_maintain_products(
     """Apply a mixed log of calls on product documents and return the collection afterwards."""
     store = Store(spark, input_dir, output_dir)
     calls = ("create_product", "update_product")
-    _merge(store, doc_maintenance.maintain_documents, PRODUCT_DOCS, *calls)
+    changes, _ = _merge(store, doc_maintenance.maintain_documents, PRODUCT_DOCS, *calls)
+    store.publish(changes)
     return store["product_docs"]
 
 
@@ -125,35 +134,32 @@ def nest_invoices(spark: SparkSession, input_dir: str, output_dir: str | None =
     return store.last_written("invoice_docs")
 
 
-def _insert(store: Store, call_name: str, success: str) -> DataFrame:
+def _insert(store: Store, call_name: str, success: str) -> tuple[dict[str, Change], DataFrame]:
     collection = documents.CREATE_CALLS[call_name]
     store.require("doc_requests", collection.name)
     calls = pending_calls(store, "doc_requests", call_name)
     outcomes = documents.insert_documents(collection, store[collection.name], calls, success)
     is_inserted = F.col("status") == success
-    store.publish(
-        {
-            collection.name: Append(outcomes.where(is_inserted).select(*collection.columns)),
-            DOC_OUTCOMES: ledger_entries(outcomes, collection.id),
-            DOC_QUARANTINE: _quarantine_entries(outcomes.where(~is_inserted)),
-        }
-    )
-    return outcomes
+    changes = {
+        collection.name: Append(outcomes.where(is_inserted).select(*collection.columns)),
+        DOC_OUTCOMES: ledger_entries(outcomes, collection.id),
+        DOC_QUARANTINE: _quarantine_entries(outcomes.where(~is_inserted)),
+    }
+    return changes, outcomes
 
 
 def _merge(
     store: Store, apply: Callable[..., MaintainedDocuments], collection: Table, *call_names: str
-) -> None:
+) -> tuple[dict[str, Change], DataFrame]:
     store.require("doc_requests", collection.name)
     calls = pending_calls(store, "doc_requests", *call_names)
     result = apply(collection, store[collection.name], calls)
-    store.publish(
-        {
-            collection.name: Replace(result.documents),
-            DOC_OUTCOMES: ledger_entries(result.outcomes, collection.id),
-            DOC_QUARANTINE: _quarantine_entries(result.refused),
-        }
-    )
+    changes = {
+        collection.name: Replace(result.documents),
+        DOC_OUTCOMES: ledger_entries(result.outcomes, collection.id),
+        DOC_QUARANTINE: _quarantine_entries(result.refused),
+    }
+    return changes, result.outcomes
 
 
 def _retire_customers(
@@ -162,10 +168,11 @@ def _retire_customers(
     store.require("doc_requests", "customer_docs")
     calls = pending_calls(store, "doc_requests", call_name)
     remaining, outcomes = apply(CUSTOMER_DOCS, store["customer_docs"], calls)
-    store.publish(
-        {"customer_docs": Replace(remaining), DOC_OUTCOMES: ledger_entries(outcomes, "customer_id")}
-    )
-    return _latest_outcomes(store, CUSTOMER_DOCS)
+    changes = {
+        "customer_docs": Replace(remaining),
+        DOC_OUTCOMES: ledger_entries(outcomes, "customer_id"),
+    }
+    return _publish(store, f"doc_{call_name}s", changes, outcomes)
 
 
 def _refresh(store: Store, collection: Table, built: DataFrame) -> DataFrame:
@@ -178,5 +185,8 @@ def _quarantine_entries(refused: DataFrame) -> Append:
     return Append(refused.select("request_id", "call_name", "status", "doc_json"))
 
 
-def _latest_outcomes(store: Store, collection: Table) -> DataFrame:
-    return store.last_written(DOC_OUTCOMES).withColumnRenamed("target_id", collection.id)
+def _publish(
+    store: Store, job_name: str, changes: Mapping[str, Change], results: DataFrame
+) -> DataFrame:
+    store.publish({**changes, results_table(job_name): Append(results)})
+    return store[results_table(job_name)]

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from billwright.functions.money import STANDARD_TARIFF, Tariff
 from billwright.operators import baskets, invoicing, numbering, pricing
-from billwright.plans.invoicing_runs import bill
+from billwright.plans.invoicing_runs import HOLD_COUNTER, bill, released_products
 from billwright.schemas import INVOICES, PRODUCTS
-from billwright.sources.ledgers import INVOICE_OUTCOMES, last_id, pending_calls, unsettled
+from billwright.sources.ledgers import (
+    INVOICE_OUTCOMES,
+    STOCK_HOLDS,
+    last_id,
+    pending_calls,
+    unsettled,
+)
 from billwright.sources.scratch import scratch_scope
 from billwright.sources.store import Replace, Store
 from billwright.sources.tables import Tables, distinct_calls
@@ -119,14 +125,19 @@ def decrement_stock(
 ) -> DataFrame:
     """Close the stock for the pending requests and show the demand that is turned away.
 
-    No invoice is issued, so the catalogue is published as `closing_products`, beside `products`.
+    Publishes `products` with the closing stock. No invoice is issued, so the units are also noted
+    in `stock_holds`, and neither a rerun nor a later billing run takes them again.
     """
     store = Store(spark, input_dir, output_dir)
     store.require("invoice_requests", "customers", "products")
-    requests, products = pending_calls(store, "invoice_requests"), store["products"]
+    requests, products = pending_calls(store, "invoice_requests"), released_products(store)
     decided = invoicing.decide_requests(requests, store["customers"], products, tariff)
     closed = invoicing.close_stock(products, decided)
-    store.publish({"closing_products": Replace(closed.select(*PRODUCTS.columns))})
+    holds = closed.where("units_sold > 0").selectExpr("product_id", "units_sold AS units_held")
+    store.publish(
+        {"products": Replace(closed.select(*PRODUCTS.columns)), STOCK_HOLDS: Replace(holds)},
+        {HOLD_COUNTER: 1},
+    )
     return closed.selectExpr(
         "product_id", "opening_stock", "units_sold", "stock AS closing_stock", "refused_quantity"
     )

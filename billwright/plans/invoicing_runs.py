@@ -2,6 +2,9 @@
 
 Batch and streaming invoicing both go through here and share one ledger of outcomes, so either can
 continue the other's work.
+
+Closing the stock ahead of billing lowers `products` and notes the units in `stock_holds`. Whoever
+decides those requests next puts the units back first, so that they are never taken twice.
 """
 
 from pyspark.sql import DataFrame
@@ -9,11 +12,22 @@ from pyspark.sql import functions as F
 
 from billwright.functions.money import Tariff
 from billwright.operators.invoicing import create_invoices
+from billwright.operators.joins import forget_partitioning
 from billwright.schemas import INVOICES, PRODUCTS
-from billwright.sources.ledgers import INVOICE_OUTCOMES, last_id_counter
+from billwright.sources.ledgers import INVOICE_OUTCOMES, STOCK_HOLDS, last_id_counter
 from billwright.sources.store import Append, Change, Replace, Store, Upsert
 
 RUN_COUNTER = "invoicing_runs"
+HOLD_COUNTER = "stock_is_held"
+
+
+def released_products(store: Store) -> DataFrame:
+    """The catalogue with the stock that the pending requests have not touched yet."""
+    if not store.counter(HOLD_COUNTER):
+        return store["products"]
+    stock = (F.col("stock") + F.coalesce("units_held", F.lit(0))).cast("int")
+    held = store["products"].join(store[STOCK_HOLDS], "product_id", "left")
+    return forget_partitioning(held.withColumn("stock", stock).select(*PRODUCTS.columns))
 
 
 def bill(
@@ -28,8 +42,9 @@ def bill(
     Small, frequent runs pass `rewrite_catalogue=False` to write only the products that sold.
     """
     run_no = (store.counter(RUN_COUNTER) or 0) + 1
-    run = create_invoices(requests, store["customers"], store["products"], last_invoice_id, tariff)
-    if rewrite_catalogue:
+    products = released_products(store)
+    run = create_invoices(requests, store["customers"], products, last_invoice_id, tariff)
+    if rewrite_catalogue or store.counter(HOLD_COUNTER):
         stock = Replace(run.products.select(*PRODUCTS.columns))
     else:
         stock = Upsert(run.products.where("units_sold > 0").select(*PRODUCTS.columns), PRODUCTS.key)
@@ -41,4 +56,7 @@ def bill(
         INVOICE_OUTCOMES: Append(run.outcomes.withColumn("run_no", F.lit(run_no))),
         "rejected_requests": Append(requests.join(rejected, "request_id")),
     }
-    return changes, {last_id_counter(INVOICES): run.last_invoice_id, RUN_COUNTER: run_no}
+    counters = {last_id_counter(INVOICES): run.last_invoice_id, RUN_COUNTER: run_no}
+    if store.counter(HOLD_COUNTER):
+        changes[STOCK_HOLDS], counters[HOLD_COUNTER] = Replace(store[STOCK_HOLDS].limit(0)), 0
+    return changes, counters

@@ -1,9 +1,11 @@
 """Jobs that apply `change_requests` to the relational tables.
 
 Each takes the calls of its own kinds that have no row in `change_outcomes` yet, and publishes the
-changed tables together with those outcomes.
+changed tables together with those outcomes. What a job reports for each call is added to the table
+`<job>_results`, so it returns the same after a rerun.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +17,14 @@ from billwright.schemas import CUSTOMERS, INVOICES, PRODUCTS, RELATIONAL_TABLES,
 from billwright.session import run_together
 from billwright.sources.ledgers import (
     CHANGE_OUTCOMES,
+    STOCK_HOLDS,
     last_id,
     last_id_counter,
     ledger_entries,
     pending_calls,
+    results_table,
 )
-from billwright.sources.store import Append, Replace, Store
+from billwright.sources.store import Append, Change, Replace, Store
 
 
 def create_customers(
@@ -59,10 +63,8 @@ def deactivate_customers(
     store.require("change_requests", "customers")
     calls = pending_calls(store, "change_requests", "deactivate_customer")
     customers, outcomes = maintenance.deactivate_customers(store["customers"], calls)
-    store.publish(
-        {"customers": Replace(customers), CHANGE_OUTCOMES: ledger_entries(outcomes, "customer_id")}
-    )
-    return outcomes
+    changes = {"customers": Replace(customers)}
+    return _publish(store, "deactivate_customers", outcomes, "customer_id", changes)
 
 
 def delete_customers(
@@ -76,19 +78,17 @@ def delete_customers(
     deleted, outcomes = maintenance.delete_rows(
         CUSTOMERS, customers, calls, store["invoices"], "HAS_INVOICES"
     )
-    store.publish(
-        {
-            "customers": Replace(maintenance.without_deleted(customers, deleted)),
-            "phones": Replace(maintenance.without_deleted(phones, deleted)),
-            CHANGE_OUTCOMES: ledger_entries(outcomes, "customer_id"),
-        },
-        _last_ids(store, CUSTOMERS),
-    )
+    changes = {
+        "customers": Replace(maintenance.without_deleted(customers, deleted)),
+        "phones": Replace(maintenance.without_deleted(phones, deleted)),
+    }
     cascaded = with_match_count(deleted, phones, "customer_id", "phones")
     cascaded = cascaded.selectExpr("deleted_by AS request_id", "phones")
-    return outcomes.join(cascaded, "request_id", "left").selectExpr(
+    results = outcomes.join(cascaded, "request_id", "left").selectExpr(
         "request_id", "status", "customer_id", "coalesce(phones, 0) AS phones_deleted"
     )
+    last_ids = _last_ids(store, CUSTOMERS)
+    return _publish(store, "delete_customers", results, "customer_id", changes, last_ids)
 
 
 def delete_restricted(
@@ -103,10 +103,9 @@ def delete_restricted(
         deleted, own = maintenance.delete_rows(table, rows, calls, lines, "REFERENCED")
         changes[table.name] = Replace(maintenance.without_deleted(rows, deleted))
         decided.append(own.withColumnRenamed(table.id, "target_id"))
-    outcomes = union_all(decided)
-    changes[CHANGE_OUTCOMES] = ledger_entries(outcomes, "target_id")
-    store.publish(changes, _last_ids(store, PRODUCTS, INVOICES))
-    return outcomes.withColumnRenamed("blocking_rows", "blocking_lines")
+    results = union_all(decided).withColumnRenamed("blocking_rows", "blocking_lines")
+    last_ids = _last_ids(store, PRODUCTS, INVOICES)
+    return _publish(store, "delete_restricted", results, "target_id", changes, last_ids)
 
 
 def cascade_key_updates(
@@ -119,9 +118,12 @@ def cascade_key_updates(
     calls = pending_calls(store, "change_requests", *rekeying.REKEY_CALLS)
     decided = rekeying.decide_rekeys(stored, calls)
     changes = {t.name: Replace(rows) for t, rows in rekeying.renumber(stored, decided).items()}
-    changes[CHANGE_OUTCOMES] = ledger_entries(decided, "old_id")
-    store.publish(changes, _last_ids(store, *rekeying.REKEY_CALLS.values()))
-    return rekeying.with_child_rows(stored, decided)
+    if STOCK_HOLDS in store:
+        holds = rekeying.with_final_ids(store[STOCK_HOLDS], decided, "rekey_product")
+        changes[STOCK_HOLDS] = Replace(holds)
+    results = rekeying.with_child_rows(stored, decided)
+    last_ids = _last_ids(store, *rekeying.REKEY_CALLS.values())
+    return _publish(store, "cascade_key_updates", results, "old_id", changes, last_ids)
 
 
 def maintain_customers(
@@ -135,15 +137,12 @@ def maintain_customers(
     result, deleted = maintenance.maintain_customers(
         store["customers"], store["invoices"], calls, last_id(store, CUSTOMERS)
     )
-    phones = maintenance.without_deleted(store["phones"], deleted)
-    store.publish(
-        {
-            "customers": Replace(result.rows.select(*CUSTOMERS.columns)),
-            "phones": Replace(phones),
-            CHANGE_OUTCOMES: ledger_entries(result.outcomes, "customer_id"),
-        },
-        {last_id_counter(CUSTOMERS): result.last_id},
-    )
+    changes = {
+        "customers": Replace(result.rows),
+        "phones": Replace(maintenance.without_deleted(store["phones"], deleted)),
+    }
+    last_ids = {last_id_counter(CUSTOMERS): result.last_id}
+    _publish(store, "maintain_customers", result.outcomes, "customer_id", changes, last_ids)
     return with_match_count(store["customers"], store["phones"], "customer_id", "phone_count")
 
 
@@ -155,14 +154,11 @@ def maintain_products(
     store.require("change_requests", "products")
     calls = pending_calls(store, "change_requests", "create_product", "update_product")
     result = maintenance.maintain_products(store["products"], calls, last_id(store, PRODUCTS))
-    store.publish(
-        {
-            "products": Replace(result.rows.select(*PRODUCTS.columns)),
-            CHANGE_OUTCOMES: ledger_entries(result.outcomes, "product_id"),
-        },
-        {last_id_counter(PRODUCTS): result.last_id},
-    )
-    return result.rows
+    changes = {"products": Replace(result.rows)}
+    last_ids = {last_id_counter(PRODUCTS): result.last_id}
+    results = _publish(store, "maintain_products", result.outcomes, "product_id", changes, last_ids)
+    updates = results.where("status = 'UPDATED'")
+    return with_match_count(store["products"], updates, "product_id", "applied_updates")
 
 
 def _create(store: Store, table: Table, call_name: str) -> DataFrame:
@@ -170,19 +166,30 @@ def _create(store: Store, table: Table, call_name: str) -> DataFrame:
     calls = pending_calls(store, "change_requests", call_name)
     outcomes, last_issued = maintenance.create_rows(table, calls, last_id(store, table))
     created = outcomes.where(F.col("status") == "CREATED").select(*table.columns)
-    store.publish(
-        {table.name: Append(created), CHANGE_OUTCOMES: ledger_entries(outcomes, table.id)},
-        {last_id_counter(table): last_issued},
-    )
-    return outcomes
+    changes, last_ids = {table.name: Append(created)}, {last_id_counter(table): last_issued}
+    return _publish(store, f"{call_name}s", outcomes, table.id, changes, last_ids)
 
 
 def _update(store: Store, table: Table, call_name: str) -> DataFrame:
     store.require("change_requests", table.name)
     calls = pending_calls(store, "change_requests", call_name)
     rows, outcomes = maintenance.update_rows(table, store[table.name], calls)
-    store.publish({table.name: Replace(rows), CHANGE_OUTCOMES: ledger_entries(outcomes, table.id)})
-    return outcomes
+    return _publish(store, f"{call_name}s", outcomes, table.id, {table.name: Replace(rows)})
+
+
+def _publish(
+    store: Store,
+    job_name: str,
+    results: DataFrame,
+    target: str,
+    changes: Mapping[str, Change],
+    counters: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Publish the changes and the calls' outcomes; return the results of all the job's runs."""
+    kept = results_table(job_name)
+    reports = {CHANGE_OUTCOMES: ledger_entries(results, target), kept: Append(results)}
+    store.publish({**changes, **reports}, counters)
+    return store[kept]
 
 
 def _last_ids(store: Store, *tables: Table) -> dict[str, int]:

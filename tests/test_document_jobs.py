@@ -1,12 +1,14 @@
 """Bulk calls on documents leave the collections as making them one by one would."""
 
+from decimal import Decimal
+
 import pytest
 
 from billwright.plans import doc_maintenance, quality
 from billwright.sources.tables import Tables
 from tests.models.documents import KINDS, Collection, violations
 from tests.models.json_rules import parse
-from tests.support import assert_same_rows, records
+from tests.support import Dataset, assert_same_rows, records
 
 REFUSALS = ("INVALID", "DUPLICATE_KEY", "BAD_PATCH", "NOT_FOUND")
 
@@ -102,3 +104,21 @@ def test_nest_invoices_keeps_history_and_adds_nothing_twice(spark, awkward, out)
 
     assert doc_maintenance.nest_invoices(spark, awkward.dir, out).count() == 0
     assert_same_rows(Tables(spark, out)["invoice_docs"], awkward.rows("invoice_docs") + added)
+
+
+def test_an_unchanged_document_keeps_its_bytes_and_a_last_digit_is_a_change(spark, tmp_path, out):
+    serial, next_serial = "9" * 39 + "0", "9" * 39 + "1"
+    stored = {1: "100", 2: serial, 3: "1e400"}
+    patches = [(1, "1e2"), (2, next_serial), (3, "1e401")]
+    shop = Dataset.write(
+        tmp_path / "in",
+        product_docs=[(n, "", "", None, Decimal(1), 1, [("x", x)]) for n, x in stored.items()],
+        doc_requests=[(n, None, "update_product", None, n, f'{{"x":{x}}}') for n, x in patches],
+    )
+
+    for _ in range(2):
+        results = doc_maintenance.doc_update_products(spark, shop.dir, out)
+        assert_same_rows(results, [(1, "UNCHANGED", 1), (2, "MODIFIED", 2), (3, "MODIFIED", 3)])
+
+    extras = Tables(spark, out)["product_docs"].selectExpr("product_id", "extras[0].field_json")
+    assert_same_rows(extras, [(1, "100"), (2, next_serial), (3, "1e401")])

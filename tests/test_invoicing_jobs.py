@@ -3,7 +3,7 @@
 from billwright.plans import invoicing
 from billwright.sources.tables import Tables
 from tests.models.invoicing import Till, items_of, sums_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, records
 
 
 def test_parse_items(run, data):
@@ -98,7 +98,23 @@ def test_decrement_stock(run, data):
     ]
     assert_same_rows(run(invoicing.decrement_stock).result, expected)
     products = [p | {"stock": till.stock[p["product_id"]]} for p in data.rows("products")]
-    assert_same_rows(run(invoicing.decrement_stock).published["closing_products"], products)
+    assert_same_rows(run(invoicing.decrement_stock).published["products"], products)
+
+
+def test_closed_stock_is_not_taken_again_by_a_rerun_or_by_billing(spark, awkward, out):
+    till = Till(awkward)
+    outcomes = [till.bill(request) for request in awkward.calls("invoice_requests")]
+
+    def assert_taken_once():
+        stock = Tables(spark, out)["products"].select("product_id", "stock")
+        assert_same_rows(stock, till.stock.items())
+
+    first = records(invoicing.decrement_stock(spark, awkward.dir, out))
+    assert_same_rows(invoicing.decrement_stock(spark, awkward.dir, out), first)
+    assert_taken_once()
+    assert_same_rows(invoicing.create_invoices(spark, awkward.dir, out), outcomes)
+    invoicing.decrement_stock(spark, awkward.dir, out)
+    assert_taken_once()
 
 
 def test_resume_invoicing_survives_a_stop_and_a_further_run(spark, run, data):

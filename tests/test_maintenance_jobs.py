@@ -5,7 +5,7 @@ import pytest
 from billwright.plans import maintenance
 from billwright.sources.tables import Tables
 from tests.models.relational import FIELDS, Database
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, records
 
 CUSTOMER_CALLS = ("create_customer", "update_customer", "deactivate_customer", "delete_customer")
 
@@ -115,3 +115,15 @@ def test_cascade_key_updates(run, data):
         rows = data.rows(table)
         renumbered = [[final_ids.get(cell, cell[1]) for cell in row.items()] for row in rows]
         assert_same_rows(job.published[table], renumbered)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [maintenance.create_customers, maintenance.update_customers, maintenance.maintain_products],
+)
+def test_a_rerun_returns_the_same_and_the_output_keeps_each_calls_result(spark, awkward, out, job):
+    first = records(job(spark, awkward.dir, out))
+
+    assert_same_rows(job(spark, awkward.dir, out), first)
+    results = Tables(spark, out)[f"{job.__name__}_results"]
+    assert_same_rows(results.select(results.columns[:3]), Tables(spark, out)["change_outcomes"])
