@@ -2,8 +2,8 @@
 
 A probe is a benchmark item, or a window of one, taken as a set of shingles. A stretch of a document
 that contains enough of the set must contain one of its few rarest shingles, its prefix. Only those
-are joined with the corpus. Bounds on length and position then leave a few probe-sized windows, whose
-containment is verified on the words themselves.
+are joined with the corpus. Bounds on length and position then leave a few probe-sized windows,
+whose containment is verified on the words themselves.
 
 No whole text is shuffled for this, and the benchmark may be of any size.
 """
@@ -61,8 +61,9 @@ def mark_contamination(
     case. A null or wordless item matches nothing, a repeated one counts once, and one without an id
     hits words but is not listed.
 
-    Adds `n_words`, `n_hit`, `hit_spans` as half-open ranges of word positions, the sorted `item_ids`
-    that matched, and `contaminated`: whether there are hits and they make up the rule's share.
+    Adds `n_words`, `n_hit`, `hit_spans` as half-open ranges of word positions, the sorted
+    `item_ids` that matched, and `contaminated`: whether there are hits and they make up the rule's
+    share.
     """
     docs = keyed(docs)
     cut = per_text(partial(_probes, rule.window), "array<string>", F.col("text"))
@@ -196,8 +197,10 @@ def _count_shingles(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, chunk in text_chunks(batch["text"]):
-            for _, found, _, _ in _filtered_shingles(Words(chunk, NO_PUNCTUATION), slots.value, reach):
-                yield pa.record_batch(list(np.unique(found, return_counts=True)), ["shingle", "seen"])
+            words = Words(chunk, NO_PUNCTUATION)
+            for _, found, _, _ in _filtered_shingles(words, slots.value, reach):
+                shingles, seen = np.unique(found, return_counts=True)
+                yield pa.record_batch({"shingle": shingles, "seen": seen})
 
 
 def _occurrences(

@@ -22,12 +22,11 @@ _ENDED_BY_SIBLING = frozenset("dd dt li td th".split())
 _FURNITURE_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
 
 # Words by which classes, ids and ARIA roles commonly name a page's furniture and its content.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ad|advert|advertisement|advertising|alert|banner|breadcrumb|comment|complementary"
-    r"|consent|contentinfo|cookie|dialog|footer|masthead|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notice|pagination|popup|promo|related|replies|reply|share|sidebar|social|sponsor|sponsored"
-    r"|subscribe|widget)s?(?![a-z])"
-)
+_FURNITURE_WORDS = """ad advert advertisement advertising alert banner breadcrumb comment
+    complementary consent contentinfo cookie dialog footer masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sidebar social sponsor
+    sponsored subscribe widget""".split()
+_FURNITURE_NAME = re.compile(rf"(?<![a-z])(?:{'|'.join(_FURNITURE_WORDS)})s?(?![a-z])")
 _CONTENT_NAME = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])")
 _STATE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 
@@ -78,7 +77,8 @@ def text_lines(page: str) -> list[Line]:
             link_chars += len(pieces[-1].strip()) if depth["a"] else 0
         if name in _BLOCKS and pieces:
             if line := " ".join("".join(pieces).split()):
-                lines.append(Line(line, stack[-1].zone, stack[-1].block, 2 * link_chars > len(line)))
+                is_links = 2 * link_chars > len(line)
+                lines.append(Line(line, stack[-1].zone, stack[-1].block, is_links))
             pieces, link_chars = [], 0
         if is_end:
             close(name)
@@ -94,7 +94,7 @@ def text_lines(page: str) -> list[Line]:
 
 
 def _tags(page: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each tag with the text before it. Comments, scripts and the like stand as an empty element."""
+    """Each tag with the text before it. A comment or a script stands as an empty element."""
     position = 0
     while tag := _TAG.search(page, position):
         text, position, name = page[position : tag.start()], tag.end(), (tag[2] or "wbr").lower()
@@ -110,7 +110,7 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     names, is_hidden = "", parent.is_hidden or name in _NOT_PROSE
     if attributes and name not in ("html", "body") and parent.block != "pre":
         values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-        names = " ".join(values[key] for key in ("class", "id", "role", "itemprop") if key in values)
+        names = " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop"))))
         names = _STATE_NAME.sub("", names)
         is_hidden |= "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
 

@@ -47,8 +47,8 @@ def group_near_duplicates(
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    similarity, docs = Similarity(threshold), keyed(docs)
-    profile = per_text(partial(_profile, shingle_words), "size bigint, digest binary", field("text"))
+    similarity, docs, text = Similarity(threshold), keyed(docs), field("text")
+    profile = per_text(partial(_profile, shingle_words), "size bigint, digest binary", text)
     profiles = docs.select("key", field("doc_id").alias("doc_id"), profile.alias("profile"))
     profiles = materialize(profiles.select("key", "doc_id", "profile.*"))
     originals = profiles.where("size > 0").groupBy("digest").agg(F.min("key").alias("node"))

@@ -1,7 +1,8 @@
 """Checking a JSON value against the JSON Schema of a tool's parameters, in Spark SQL functions.
 
-The keywords are `type`, `enum`, `required`, `properties`, `additionalProperties`, `items`, `minimum`,
-`maximum`, `minLength`, `maxLength`, `minItems` and `maxItems`, at any depth. Others are ignored.
+The keywords are `type`, `enum`, `required`, `properties`, `additionalProperties`, `items`,
+`minimum`, `maximum`, `minLength`, `maxLength`, `minItems` and `maxItems`, at any depth. Others are
+ignored.
 """
 
 from pyspark.sql import Column
@@ -86,7 +87,8 @@ def _violations(node: Column) -> Column:
         "maxItems": _keyword(node, "maxItems", "double") < items,
     }
     present = F.map_keys(unpack_value(value, ANY_OBJECT))
-    absent = F.coalesce(F.array_except(_keyword(node, "required", "array<string>"), present), F.array())
+    required = _keyword(node, "required", "array<string>")
+    absent = F.coalesce(F.array_except(required, present), F.array())
     return F.concat(
         F.transform(names_of_true(broken), lambda name: F.concat_ws(": ", node["path"], name)),
         F.transform(absent, lambda key: F.format_string("%s.%s: required", node["path"], key)),

@@ -31,9 +31,10 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many words of each document a mix of `budget` times the corpus takes.
 
-    The sources share the budget by `weights` (`source`, `weight`). None gives more than `max_epochs`
-    times its size, and what it cannot give is shared again among the others. Null is a source like
-    any other. One without a positive weight gives nothing, and of several weights the largest holds.
+    The sources share the budget by `weights` (`source`, `weight`). None gives more than
+    `max_epochs` times its size, and what it cannot give is shared again among the others. Null is a
+    source like any other. One without a positive weight gives nothing, and of several weights the
+    largest holds.
 
     A source meets its target with whole epochs and then one part of an epoch, in which documents
     are drawn in an order that depends only on the seed and their ids. The last one drawn is taken
@@ -52,7 +53,7 @@ def plan_mix(
         }
     )
     sizes = materialize(docs.select("origin", "draw", "size"))
-    weights = weights.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").alias("weight"))
+    weights = weights.groupBy(F.struct("source")).agg(F.max("weight")).toDF("origin", "weight")
     sources = materialize(
         sizes.groupBy("origin")
         .agg(F.sum("size").alias("source_size"))

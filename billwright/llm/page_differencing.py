@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.llm.alignment import aligned_positions
@@ -79,11 +79,12 @@ def _shared_lines(pages: DataFrame, neighbours: int) -> DataFrame:
     outlines = materialize(outlines.where("host IS NOT NULL AND size(hashes) > 0"))
     placed, _ = assign_ids(outlines, ["host", "path", "key"], "place", 0)
 
-    def block_at(distance: int):
+    def block_at(distance: int) -> Column:
         return F.floor((F.col("place") + distance) / _PAGES_PER_BLOCK)
 
+    in_reach = F.sequence(block_at(-neighbours), block_at(neighbours))
     return (
-        placed.withColumn("block", F.explode(F.sequence(block_at(-neighbours), block_at(neighbours))))
+        placed.withColumn("block", F.explode(in_reach))
         .withColumn("is_margin", F.col("block") != block_at(0))
         .groupBy("block")
         .applyInArrow(
@@ -111,7 +112,8 @@ def _compare_block(block: pa.Table, neighbours: int) -> Iterator[dict]:
 
 def _by_nearness(page: dict, around: list[dict]) -> list[dict]:
     def remoteness(other: dict) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(page["place"] - other["place"])
+        prefix = commonprefix([page["path"], other["path"]])
+        return -len(prefix), abs(page["place"] - other["place"])
 
     others = [o for o in around if o["host"] == page["host"] and o["path"] != page["path"]]
     return sorted(others, key=remoteness)

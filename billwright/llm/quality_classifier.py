@@ -56,4 +56,5 @@ def score_quality(docs: DataFrame, model: SubwordModel, threshold: float = 0.5)
         return folded.scores(texts).tolist()
 
     scored = packed(docs).withColumn("score", per_text(score_texts, "double", field("text")))
-    return unpacked(scored, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))
+    score = F.col("score")
+    return unpacked(scored, score=score, predicted=(score >= threshold).cast("int"))

@@ -78,8 +78,9 @@ def calibrate_cutoffs(
     """Choose, from all `labels` (`doc_id`, `quality`), the best certified cutoffs of each stratum.
 
     Returns the `stratum`, its `cutoffs` by rule, the holdout's `n_good`, `n_false_rejections` and
-    `n_caught`, and the `false_rejection_bound`. A stratum with too few labels for a guarantee has no
-    row. Null is a stratum. Labels other than 0 and 1 are ignored, and copies of a text count once.
+    `n_caught`, and the `false_rejection_bound`. A stratum with too few labels for a guarantee has
+    no row. Null is a stratum. Labels other than 0 and 1 are ignored, and copies of a text count
+    once.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     examples = materialize(

@@ -88,10 +88,11 @@ def _with_originals(captures: DataFrame) -> DataFrame:
     placed, last = assign_ids(captures, ["address", "date", "is_full", "key"], "place", 0)
     details = [field(name).alias(name) for name in ("record_id", "date", "status", "headers")]
     originals = placed.where("is_full").select("place", "address", "key", F.struct(*details))
+    originals = originals.toDF("latest", "address", "original_key", "original")
     return (
         with_last_marked(placed, "place", last, F.col("is_full"), "latest")
         .where("NOT is_full")
-        .join(originals.toDF("latest", "address", "original_key", "original"), ["latest", "address"], "left")
+        .join(originals, ["latest", "address"], "left")
     )
 
 
@@ -116,7 +117,7 @@ def _outcome() -> Column:
 
 def _merged_headers() -> Column:
     """The original's headers that the capture does not replace, then the capture's permitted."""
-    new, old = (F.coalesce(headers, F.array()) for headers in (field("headers"), "original.headers"))
+    new, old = (F.coalesce(given, F.array()) for given in (field("headers"), "original.headers"))
     per_connection = F.split(F.lower(F.array_join(_values(new, "connection"), ",")), r"\s*,\s*")
     updates = _without(new, F.concat(F.lit(list(PROTECTED_HEADERS)), per_connection))
 

@@ -31,6 +31,7 @@ from billwright.operators.joins import join_summary
 from billwright.session import shuffle_partitions, task_row_limit
 from billwright.sources.scratch import materialize
 
+_WINDOW_RANGE = "key bigint, first int, windows int"
 _CUT_TEXT = (
     "text string, n_words bigint, n_removed bigint,"
     " removed_spans array<struct<start: bigint, end: bigint>>"
@@ -162,7 +163,7 @@ def _unique_windows(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
         .unionByName(single_windows)
         .withColumn("route", F.pmod("route", F.lit(buckets)))
         .groupBy("route")
-        .applyInArrow(lambda rows: _count_bucket(window, rows), "key bigint, first int, windows int")
+        .applyInArrow(lambda rows: _count_bucket(window, rows), _WINDOW_RANGE)
     )
 
 

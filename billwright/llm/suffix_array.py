@@ -41,8 +41,8 @@ def suffix_array(symbols: DataFrame) -> SuffixArray:
     along = Window.partitionBy("key", "sequence").orderBy("position")
     levels: list[DataFrame] = []
     while True:
-        back = F.lead("rank", 1 << len(levels), _PAST_THE_END).over(along)
-        halves = materialize(ranks.select(*_PLACE, F.col("rank").alias("front"), back.alias("back")))
+        back = F.lead("rank", 1 << len(levels), _PAST_THE_END).over(along).alias("back")
+        halves = materialize(ranks.select(*_PLACE, F.col("rank").alias("front"), back))
         pair = ["front", "back"]
         names, distinct = assign_ids(halves.select(*pair).distinct(), pair, "rank", 0)
         if distinct == size:

@@ -2,8 +2,8 @@
 
 A message has `conv_id`, `turn`, `role` and `text`, and may have these two columns:
 
-- `tool_calls`: an array of (`id`, `name`, `arguments`, `depends_on`), with the arguments as JSON text
-  and, optionally, the ids of the calls whose results this one needs.
+- `tool_calls`: an array of (`id`, `name`, `arguments`, `depends_on`), with the arguments as JSON
+  text and, optionally, the ids of the calls whose results this one needs.
 - `tool_call_id`: the id of the call that a message answers. Such a message, and any with the role
   `tool`, is a result.
 
@@ -31,17 +31,18 @@ def format_chats(messages: DataFrame, tools: DataFrame, messages_per_part: int =
     """Each conversation as canonical JSON, checked against `tools` (`name`, `parameters`).
 
     Messages keep the order of their turns. A message's calls are sorted so that each follows those
-    it depends on, and their results follow the message in the same order, wherever they were logged.
-    The JSON has sorted keys, no white space, and one spelling for each number.
+    it depends on, and their results follow the message in the same order, wherever they were
+    logged. The JSON has sorted keys, no white space, and one spelling for each number.
 
     Returns `conv_id`, `part`, `json`, `n_messages`, `n_calls`, `n_linked`, `problems` and `valid`.
     So that no row grows without bound, a conversation is cut into parts, numbered from 0, every
-    `messages_per_part` messages; results stay with their calls. A fault drops nothing, but is listed
-    with the id concerned:
+    `messages_per_part` messages; results stay with their calls. A fault drops nothing, but is
+    listed with the id concerned:
 
     - Of a call: `missing_id`, `repeated_id` (the first call keeps the id), `no_result`,
       `unknown_tool` (or its schema is no JSON), `malformed_arguments` (kept as a string), a
-      violation of the schema, `dependency_cycle`, or `unmet_dependency` on an unknown or later call.
+      violation of the schema, `dependency_cycle`, or `unmet_dependency` on an unknown or later
+      call.
     - Of a result: `orphan_result` or `repeated_result` (the first one counts). Both stay in place.
 
     Repeated rows are one message, and other columns are ignored. Null is a conversation like any
@@ -143,7 +144,8 @@ def _checked_arguments(calls: DataFrame, tools: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.min("parameters").alias("parameters"))
     )
-    parsed = with_parsed_json(calls.join(materialize(schemas), "name", "left"), "arguments", "parsed")
+    calls = calls.join(materialize(schemas), "name", "left")
+    parsed = with_parsed_json(calls, "arguments", "parsed")
     is_json = unpack("parsed", ANY_VALUE).isNotNull()
     violations = schema_violations(F.try_parse_json("arguments"), F.try_parse_json("parameters"))
     faults = {"unknown_tool": F.isnull("parameters"), "malformed_arguments": ~is_json}

@@ -20,7 +20,8 @@ def url_path(url: Column) -> Column:
         F.split(F.trim(F.regexp_extract(url, _URL, 3)), "&"),
         lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER),
     )
-    return F.rtrim(F.concat(path, F.lit("?"), F.array_join(F.sort_array(parameters), "&")), F.lit("?"))
+    query = F.array_join(F.sort_array(parameters), "&")
+    return F.rtrim(F.concat(path, F.lit("?"), query), F.lit("?"))
 
 
 def canonical_url(url: Column) -> Column:

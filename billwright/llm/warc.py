@@ -30,10 +30,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def parse_records(raw: DataFrame) -> DataFrame:
     """Replace the binary column `record`, one WARC record, with its fields.
 
-    They are `record_id`, `record_type`, `url`, `date`, `profile`, `refers_to_date`, `truncated`, and
-    of an HTTP response the `status`, the `headers` as (name, value) in order, and the `payload` as
-    it was sent. Any other block is all payload. A field that is absent or unreadable is null, and a
-    record shorter than it claims to be counts as truncated.
+    They are `record_id`, `record_type`, `url`, `date`, `profile`, `refers_to_date`, `truncated`,
+    and of an HTTP response the `status`, the `headers` as (name, value) in order, and the `payload`
+    as it was sent. Any other block is all payload. A field that is absent or unreadable is null,
+    and a record shorter than it claims to be counts as truncated.
     """
     record = field("record").cast("binary")
     warc_head, http_head = F.col("warc_head"), F.col("http_head")

@@ -74,7 +74,8 @@ def documents(spark, rows):
 
 def with_clashing_columns(rows, *result_names):
     """The rows with a text column for every working name and for the given result names."""
-    return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in (*WORKING_NAMES, *result_names)))
+    names = (*WORKING_NAMES, *result_names)
+    return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in names))
 
 
 def collected(result):

@@ -52,12 +52,13 @@ def test_the_job_equals_brute_force(spark, shop, texts):
 
     assert any(row["contaminated"] for row in result.values())
     for doc_id, (n_words, hit, matched) in zip(texts, brute_force(texts.values(), items, 13)):
+        listed = ",".join(sorted(map(str, matched)))
         assert result[doc_id] == {
             "doc_id": doc_id,
             "n_words": n_words,
             "n_hit": len(hit),
             "n_items": len(matched),
-            "items_sha256": hashlib.sha256(",".join(sorted(map(str, matched))).encode()).hexdigest(),
+            "items_sha256": hashlib.sha256(listed.encode()).hexdigest(),
             "contaminated": len(hit) > 0 and 20 * len(hit) >= n_words,
         }
 
@@ -107,7 +108,8 @@ def test_odd_rows_and_the_share_that_contaminates(spark, prose):
 
     marked = collected(mark_contamination(docs, with_clashing_columns(benchmark(spark, items))))
 
-    assert Counter((r["doc_id"], r["n_hit"], r["contaminated"], *r["item_ids"]) for r in marked) == {
+    verdicts = [(r["doc_id"], r["n_hit"], r["contaminated"], *r["item_ids"]) for r in marked]
+    assert Counter(verdicts) == {
         (1, 0, False): 1,
         (2, 0, False): 1,
         (3, 13, True, 2, 10): 2,

@@ -33,7 +33,8 @@ def per_source(rows):
 def test_the_job_meets_the_reshared_targets_to_the_word(spark, shop, texts):
     plan = by_id(queries.source_mix(spark, shop.dir))
 
-    assert {n: row["size"] for n, row in plan.items()} == {n: len(words_of(texts[n])) for n in texts}
+    assert plan.keys() == texts.keys()
+    assert all(plan[doc_id]["size"] == len(words_of(text)) for doc_id, text in texts.items())
     sources = per_source(plan.values())
     sizes = {source: sum(row["size"] for row in rows) for source, rows in sources.items()}
     in_order = sorted(sizes, key=lambda source: (source is None, source))

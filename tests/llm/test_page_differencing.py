@@ -65,7 +65,7 @@ def test_an_article_loses_only_what_all_neighbours_share_and_survives_its_copies
     bodies = [prose.text(20) for _ in range(7)]
     sites = {
         "plug": [f"<article><p>{body}<p>Tell your friends</article>" for body in bodies],
-        "quote": [f"<article><p>{b}<p>{'Well said' * (n > 0)}</article>" for n, b in enumerate(bodies)],
+        "quote": [f"<article><p>{bodies[n]}<p>{'Well said' * (n > 0)}" for n in range(7)],
         "versions": [f"<nav>{n}</nav><article><p>{bodies[0]}<p>Version {n}" for n in range(7)],
         "mirror": [unmarked(bodies[0])] * 7,
     }
@@ -83,8 +83,8 @@ def test_an_article_loses_only_what_all_neighbours_share_and_survives_its_copies
 
 def test_odd_rows(spark):
     long_lines = [f"line {n}" for n in range(50_000)]
-    rows = [(1, None, FULL_PAGE), (2, "http://a.example/", None), (3, "no url", ""), (None, "", "Hi")]
-    rows += [(4, "http://a.example/4", "<p>Twice")] * 2
+    rows = [(1, None, FULL_PAGE), (2, "http://a.example/", None), (3, "no url", "")]
+    rows += [(4, "http://a.example/4", "<p>Twice")] * 2 + [(None, "", "Hi")]
     rows += [(5, "http://b.example/5", unmarked("Menu", *long_lines))]
     rows += [(6, "http://b.example/6", unmarked("Menu", "😀"))]
 
@@ -132,7 +132,8 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     def longest(i, j):
         if i == len(own) or j == len(other):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (own[i] == other[j]))
+        paired = longest(i + 1, j + 1) + (own[i] == other[j])
+        return max(longest(i + 1, j), longest(i, j + 1), paired)
 
     positions, rest = aligned_positions(own, other), iter(other)
 

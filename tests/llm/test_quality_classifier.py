@@ -73,7 +73,8 @@ def test_odd_rows(spark, prose):
     rows = [(1, good), (1, good), (2, junk), (3, None, None, None), (4, ""), (None, good)]
     rows += [(5, f"{good} {junk * 10_000}")]
     docs = with_clashing_columns(documents(spark, rows), "score")
-    labels = labels_of(spark, [(1, 1), (1, 1), (2, 0), (3, 0), (4, None), (None, 0), (5, 7), (6, 1)])
+    unusable = [(4, None), (None, 0), (5, 7), (6, 1)]
+    labels = labels_of(spark, [(1, 1), (1, 1), (2, 0), (3, 0), *unusable])
 
     scored = collected(score_quality(docs, train_quality_model(docs, labels, training=QUICK)))
 

@@ -35,9 +35,9 @@ def parsed(spark, records):
 
 
 def test_revisits_take_the_latest_earlier_full_response_also_of_a_hot_url(spark, prose):
-    pick = prose.random.choice
+    pick, statuses = prose.random.choice, [200, 304, 304, 206, 404]
     captures = [
-        (f"{n:04}", pick(["hot", f"page{n % 90}"]), pick(range(200)), pick([200, 304, 304, 206, 404]))
+        (f"{n:04}", pick(["hot", f"page{n % 90}"]), pick(range(200)), pick(statuses))
         for n in range(900)
     ]
     records = [record(*capture, body=capture[0].encode()) for capture in captures]
@@ -49,7 +49,8 @@ def test_revisits_take_the_latest_earlier_full_response_also_of_a_hot_url(spark,
             earlier = [(m, n) for n, p, m, s in captures if (p, s) == (path, 200) and m < minute]
             original = max(earlier)[1] if earlier else None
             row = resolved.pop(name)
-            assert (row["original_id"], row["payload"]) == (original, original and original.encode())
+            assert row["original_id"] == original
+            assert row["payload"] == (original and original.encode())
     assert not resolved
 
 
@@ -83,8 +84,9 @@ def test_validators_decide_the_outcome(spark):
 
 def test_only_permitted_headers_are_updated(spark):
     stored = ["Content-Length: 4", "Set-Cookie: a", "Set-Cookie: b", "Server: old", "Vary: x"]
-    sent = ["Content-Length: 0", "set-cookie: c", "Server: new", "Connection: close, X-Hop", "X-Hop: 1"]
-    records = [record("a", "p", 1, 200, *stored), record("b", "p", 2, 304, *sent, "Age: 3")]
+    sent = ["Content-Length: 0", "set-cookie: c", "Server: new", "Age: 3"]
+    sent += ["Connection: close, X-Hop", "X-Hop: 1"]
+    records = [record("a", "p", 1, 200, *stored), record("b", "p", 2, 304, *sent)]
 
     (row,) = collected(resolve_revisits(parsed(spark, records)))
 
@@ -100,10 +102,12 @@ def test_only_permitted_headers_are_updated(spark):
 def test_odd_rows(spark):
     large = bytes(range(256)) * 8000
     records = [None, b"", b"\xff not a record", *[record("full", "p", 1, 200, body=large)] * 2]
-    records += [record("cut", "p", 2, 200, body=b"cut short")[:-3], record("timeless", "p", None, 200)]
+    records += [record("cut", "p", 2, 200, body=b"cut short")[:-3]]
+    records += [record("timeless", "p", None, 200)]
     records += [record("flagged", "p", 2, 200, warc=["WARC-Truncated: length"])]
-    records += [record("twice", "p", 3, 304)] * 2 + [record(None, "p", 3, 304)]
-    records += [record("tie", "p", 1, 304), record("when", "p", None, 304), record("where", "", 3, 304)]
+    records += [record("twice", "p", 3, 304)] * 2
+    records += [record(None, "p", 3, 304), record("tie", "p", 1, 304)]
+    records += [record("when", "p", None, 304), record("where", "", 3, 304)]
 
     rows = collected(resolve_revisits(with_clashing_columns(parsed(spark, records), "outcome")))
 
@@ -120,15 +124,17 @@ def test_no_records(spark):
 
 def test_plain_and_gzipped_files_give_back_their_records(spark, tmp_path):
     bodies = {"a": b"\x00\xff\r\n\r\n" + record("inner", "p", 0, 200), "b": b"", "c": "é".encode()}
-    raw = [record(n, "é", 5, 200, "X-Note: caf\xe9\r\n  au lait", body=b) for n, b in bodies.items()]
-    (tmp_path / "one.warc").write_bytes(raw[0] + b"\r\n\r\n")
-    (tmp_path / "two.warc.gz").write_bytes(b"".join(gzip.compress(r + b"\r\n\r\n") for r in raw[1:]))
+    folded = "X-Note: caf\xe9\r\n  au lait"
+    raw = [record(name, "é", 5, 200, folded, body=bodies[name]) + b"\r\n\r\n" for name in bodies]
+    (tmp_path / "one.warc").write_bytes(raw[0])
+    (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, raw[1:])))
 
     records = by_id(read_warc(spark, str(tmp_path)), "record_id")
 
     assert {name: row["payload"] for name, row in records.items()} == bodies
     for row in records.values():
-        assert (row["url"], row["date"], row["status"]) == ("http://site.example/é", moment(5), 200)
+        assert row["url"] == "http://site.example/é"
+        assert (row["date"], row["status"]) == (moment(5), 200)
         assert row["headers"] == [{"name": "X-Note", "value": "café au lait"}]
 
     (tmp_path / "three.warc").write_bytes(b"something else")
@@ -138,7 +144,8 @@ def test_plain_and_gzipped_files_give_back_their_records(spark, tmp_path):
 
 def test_spellings_of_a_url(spark):
     spellings = {
-        "HTTPS://user@WWW.Site.example:443/a/./B//?z=1&utm_source=x&a=2#top": "site.example/a/B?a=2&z=1",
+        "HTTPS://user@WWW.Site.example:443/a/./B//#top": "site.example/a/B",
+        "http://site.example/a/?z=1&utm_source=x&a=2": "site.example/a?a=2&z=1",
         "<http://site.example>": "site.example",
         "http://site.example.:80/?": "site.example",
         "http://site.example:8080/a.html": "site.example:8080/a.html",

@@ -56,7 +56,7 @@ def canonical(value):
 
 def test_plain_conversations_survive_the_round_trip_without_python(spark, shop, events):
     expected = {}
-    for conv_id, _, role, text in sorted({tuple(r.values()) for r in shop.rows("conversations")}, key=str):
+    for conv_id, _, role, text in {tuple(row.values()) for row in shop.rows("conversations")}:
         expected.setdefault(conv_id, []).append({"role": role, "content": text})
 
     chats = collected(format_chats(read_table(spark, shop.dir, "conversations"), tools_of(spark)))
@@ -117,7 +117,8 @@ def test_faults_are_named_and_drop_nothing(spark):
         ([asks(call(None)), result(None)], [(None, "missing_id"), (None, "orphan_result")]),
         ([asks(call("a", name="broken")), a], [("a", "unknown_tool")]),
         ([asks(call("a", arguments="{} {}")), a], [("a", "malformed_arguments")]),
-        ([asks(("a", None, None, None), None), a], [("a", "unknown_tool"), ("a", "malformed_arguments")]),
+        ([asks(("a", "any", None, None), None), a], [("a", "malformed_arguments")]),
+        ([asks(call("a", name=None)), a], [("a", "unknown_tool")]),
         ([asks(call("a", name="trip")), a], [("a", "$.city: required")]),
         ([asks(call("a", "a"), call("b")), a, b], [("a", "dependency_cycle")]),
         ([asks(call("a", "b")), a, asks(call("b", "a")), b], [("a", "unmet_dependency")]),
@@ -168,11 +169,9 @@ def test_odd_rows(spark):
     rows += [(1, 0, "user", long)] * 2 + [(2, 0, "user", "one"), (2, 0, "user", "two")]
     rows = [(*row, None, None) for row in rows]
     tools = with_clashing_columns(tools_of(spark))
+    logs = [with_clashing_columns(messages_of(spark, given), "id") for given in (rows, rows[::-1])]
 
-    chats, again = (
-        by_id(format_chats(with_clashing_columns(messages_of(spark, given), "id"), tools), "conv_id")
-        for given in (rows, rows[::-1])
-    )
+    chats, again = (by_id(format_chats(log, tools), "conv_id") for log in logs)
 
     said = {n: [m["content"] for m in json.loads(chats[n]["json"])["messages"]] for n in chats}
     assert (said[None], said[1], sorted(said[2])) == (["", None, "last"], [long], ["one", "two"])
