@@ -62,7 +62,7 @@ def update_rows(table: Table, rows: DataFrame, calls: DataFrame) -> tuple[DataFr
     ]
     outcomes = materialize(
         history.join(rows.select(table.id, F.struct(*names).alias("stored")), table.id, "left")
-        .withColumn("status", _update_status(table, exists=F.isnotnull("stored")))
+        .withColumn("status", update_status(table, exists=F.isnotnull("stored")))
         .select("request_id", "status", table.id, *after_call)
     )
 
@@ -173,7 +173,7 @@ def _apply_creates(
 ) -> tuple[DataFrame, DataFrame, int]:
     """The calls with the `new_id` they issue, all rows with their `created_by`, and the last id."""
     creates_row = (F.col("action") == "create") & (_create_status(table) == "CREATED")
-    calls = _as_actions(table, calls)
+    calls = as_actions(table, calls)
     calls, last_id = assign_ids(calls, ["request_id"], "new_id", last_id, creates_row)
     created = (
         calls.where(F.isnotnull("new_id"))
@@ -204,7 +204,7 @@ def _is_after_creation() -> Column:
     return F.isnull("created_by") | (F.col("request_id") > F.col("created_by"))
 
 
-def _as_actions(table: Table, calls: DataFrame) -> DataFrame:
+def as_actions(table: Table, calls: DataFrame) -> DataFrame:
     """The calls with their `action`. A deactivation has the arguments of the equivalent update."""
     action = F.substring_index("call_name", "_", 1)
     arguments = [
@@ -232,7 +232,7 @@ def _mixed_status(table: Table, exists: Column) -> Column:
     deletion = F.when(F.col("request_id") == F.col("deleted_by"), "DELETED")
     by_action = {
         "create": _create_status(table),
-        "update": _update_status(table, exists),
+        "update": update_status(table, exists),
         "deactivate": F.when(exists, "DEACTIVATED").otherwise("NOT_FOUND"),
         "delete": deletion.when(exists, "HAS_INVOICES").otherwise("NOT_FOUND"),
     }
@@ -249,7 +249,8 @@ def _create_status(table: Table) -> Column:
     )
 
 
-def _update_status(table: Table, exists: Column) -> Column:
+def update_status(table: Table, exists: Column) -> Column:
+    """The status of an update call, given whether its row exists at that moment."""
     return (
         F.when(_too_long(table), "TOO_LONG")
         .when(~exists, "NOT_FOUND")

@@ -15,6 +15,7 @@ spread over all of them.
 
 import logging
 from collections.abc import Iterator, Mapping
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -43,11 +44,16 @@ def decide_rekeys(tables: Mapping[Table, DataFrame], calls: DataFrame) -> DataFr
     return decide_moves(moves, stored_ids)
 
 
-def decide_moves(moves: DataFrame, stored_ids: DataFrame) -> DataFrame:
+def decide_moves(
+    moves: DataFrame, stored_ids: DataFrame, pinned: DataFrame | None = None
+) -> DataFrame:
     """Add a `status` to moves from `old_id` to `new_id`. Each `call_name` has ids of its own.
 
     The status is NOT_FOUND, MISSING_VALUE, KEY_IN_USE or REKEYED. For REKEYED, `stored_id` is the
     id that the moved row had before all calls.
+
+    Moves may have an `action`. A "create" brings in a row whose `stored_id` is its `new_id`. A
+    "delete" has no `new_id` and moves its row out, unless that is among the `pinned` stored ids.
     """
     moves = materialize(moves)
     slices = Slices.of_requests(moves)
@@ -56,7 +62,7 @@ def decide_moves(moves: DataFrame, stored_ids: DataFrame) -> DataFrame:
     assumed = stored_ids.join(named.distinct(), ["id", "call_name"]).withColumns(
         {"stored_occupant": F.col("id"), "occupant": F.col("id")}
     )
-    replayed = materialize(_replay_side_by_side(moves, assumed, slices))
+    replayed = materialize(_replay_side_by_side(moves, assumed, slices, pinned))
     for pass_no in range(2, slices.count + 1):
         assumed = materialize(_correct_assumptions(assumed, replayed))
         misled = assumed.where("was_wrong").select(SLICE).distinct()
@@ -65,7 +71,7 @@ def decide_moves(moves: DataFrame, stored_ids: DataFrame) -> DataFrame:
         logger.info("Rekeying: pass %d replays %d slices", pass_no, misled_count)
         again = (rows.join(misled, SLICE, "left_semi") for rows in (moves, assumed))
         sound = replayed.join(misled, SLICE, "left_anti")
-        replayed = materialize(sound.unionByName(_replay_side_by_side(*again, slices)))
+        replayed = materialize(sound.unionByName(_replay_side_by_side(*again, slices, pinned)))
     return replayed.drop(SLICE, "carried")
 
 
@@ -105,11 +111,13 @@ def _moved_rows(decided: DataFrame, call: str) -> DataFrame:
     return moved.withColumnRenamed("stored_id", REKEY_CALLS[call].id)
 
 
-def _replay_side_by_side(moves: DataFrame, assumed: DataFrame, slices: Slices) -> DataFrame:
+def _replay_side_by_side(
+    moves: DataFrame, assumed: DataFrame, slices: Slices, pinned: DataFrame | None
+) -> DataFrame:
     """Replay each slice from its assumed `occupant` of each id: the stored id of the row there.
 
     A call with a free new id has `carried` whatever its old id held, be it nothing. That was at the
-    id `origin` when the slice began, which is null if the slice itself had emptied the old id.
+    id `origin` when the slice began, or was `born` since; if neither, the slice had emptied the id.
     """
 
     def replay(calls: pa.Table, opening: pa.Table) -> pa.Table:
@@ -117,14 +125,21 @@ def _replay_side_by_side(moves: DataFrame, assumed: DataFrame, slices: Slices) -
             return zip(table["call_name"].to_numpy(), table[column].to_pylist())
 
         occupants = dict(zip(ids(opening, "id"), opening["occupant"].to_pylist()))
+        undeletable = set(ids(opening.filter(opening["is_pinned"]), "occupant"))
         calls = calls.sort_by("request_id")
-        statuses, moved_rows, carried, origins = [], [], [], {}
-        for old, new in zip(ids(calls, "old_id"), ids(calls, "new_id")):
+        actions = calls["action"].to_numpy() if "action" in calls.column_names else repeat(None)
+        statuses, moved_rows, carried, origins, outside = [], [], [], {}, ("", 0)
+        for action, old, new in zip(actions, ids(calls, "old_id"), ids(calls, "new_id")):
+            if action == "create":
+                old, occupants[outside], origins[outside] = outside, new[1], {"born": new[1]}
+            elif action == "delete" and old in occupants:
+                occupants.pop(outside, None)
+                new = new if (old[0], occupants[old]) in undeletable else outside
             if None in old + new or new == old or new in occupants:
                 carried.append(None)
             else:
-                origins[new], origins[old] = origins.get(old, old[1]), None
-                carried.append({"origin": origins[new]})
+                origins[new], origins[old] = origins.get(old, {"origin": old[1]}), {}
+                carried.append(origins[new])
             moved = None
             if old not in occupants:
                 statuses.append("NOT_FOUND")
@@ -136,14 +151,20 @@ def _replay_side_by_side(moves: DataFrame, assumed: DataFrame, slices: Slices) -
                 statuses.append("REKEYED")
                 moved = occupants[new] = occupants.pop(old)
             moved_rows.append(moved)
+        source = pa.struct({"origin": pa.int64(), "born": pa.int64()})
         return (
             calls.append_column("status", pa.array(statuses, pa.string()))
             .append_column("stored_id", pa.array(moved_rows, pa.int64()))
-            .append_column("carried", pa.array(carried, pa.struct({"origin": pa.int64()})))
+            .append_column("carried", pa.array(carried, source))
         )
 
     occupied = assumed.where(F.isnotnull("occupant")).select(SLICE, "call_name", "id", "occupant")
-    added = "status string, stored_id bigint, carried struct<origin: bigint>"
+    if pinned is None:
+        occupied = occupied.withColumn("is_pinned", F.lit(False))
+    else:
+        pinned = pinned.selectExpr("call_name", "id AS occupant", "true AS is_pinned")
+        occupied = occupied.join(pinned, ["occupant", "call_name"], "left")
+    added = "status string, stored_id bigint, carried struct<origin: bigint, born: bigint>"
     paired = slices.group(moves).cogroup(slices.group(occupied))
     return paired.applyInArrow(replay, f"{moves.schema.toDDL()}, {added}")
 
@@ -157,23 +178,25 @@ def _correct_assumptions(assumed: DataFrame, replayed: DataFrame) -> DataFrame:
         "call_name",
         SLICE,
         F.when(F.isnotnull("carried"), F.col("request_id")).alias("moved_by"),
-        F.expr("stack(2, new_id, carried.origin, 0, old_id, NULL, 1) AS (id, origin, may_leave)"),
+        F.expr("stack(2, new_id, carried, 0, old_id, NULL, 1) AS (id, carried, may_leave)"),
     )
     by_slice = Window.partitionBy("id", "call_name").orderBy(SLICE)
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    last_move = F.last("link", ignorenulls=True).over(earlier)
+    last_move = F.col("last_move")
+    link = F.struct("last_move.carried.origin", f"last_move.{SLICE}")
     openings = (
         effects.where("id IS NOT NULL")
         .unionByName(assumed, allowMissingColumns=True)
         .groupBy("id", "call_name", SLICE)
         .agg(
-            F.max_by(F.struct("origin", SLICE), "moved_by").alias("link"),
+            F.max_by(F.struct("carried", SLICE), "moved_by").alias("last_move"),
             *(F.max(name).alias(name) for name in ("stored_occupant", "occupant", "may_leave")),
         )
+        .withColumn("last_move", F.last(last_move, ignorenulls=True).over(earlier))
         .withColumns(
             {
-                "found": F.when(last_move.isNull(), F.col("stored_occupant")),
-                "link": F.when(last_move["origin"].isNotNull(), last_move),
+                "found": F.nvl2(last_move, "last_move.carried.born", "stored_occupant"),
+                "link": F.when(F.isnotnull("last_move.carried.origin"), link),
                 "stay": F.sum("may_leave").over(by_slice) - F.col("may_leave"),
             }
         )
@@ -181,7 +204,7 @@ def _correct_assumptions(assumed: DataFrame, replayed: DataFrame) -> DataFrame:
     during_stay = Window.partitionBy("id", "call_name", "stay").orderBy(SLICE)
     occupant = F.first("found", ignorenulls=True).over(during_stay)
     return (
-        _follow_links(openings)
+        _follow_links(openings.drop("last_move"))
         .withColumns({"occupant": occupant, "was_wrong": ~occupant.eqNullSafe(F.col("occupant"))})
         .drop("link", "found", "stay", "may_leave")
     )

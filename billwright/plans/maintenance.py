@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.operators import maintenance, rekeying
+from billwright.operators import change_log, maintenance, rekeying
 from billwright.operators.joins import union_all, with_match_count
 from billwright.schemas import CUSTOMERS, INVOICES, PRODUCTS, RELATIONAL_TABLES, Table
 from billwright.session import run_together
@@ -24,6 +24,7 @@ from billwright.sources.ledgers import (
     pending_calls,
     results_table,
 )
+from billwright.sources.scratch import materialize
 from billwright.sources.store import Append, Change, Replace, Store
 
 
@@ -117,10 +118,7 @@ def cascade_key_updates(
     stored = {table: store[table.name] for table in RELATIONAL_TABLES}
     calls = pending_calls(store, "change_requests", *rekeying.REKEY_CALLS)
     decided = rekeying.decide_rekeys(stored, calls)
-    changes = {t.name: Replace(rows) for t, rows in rekeying.renumber(stored, decided).items()}
-    if STOCK_HOLDS in store:
-        holds = rekeying.with_final_ids(store[STOCK_HOLDS], decided, "rekey_product")
-        changes[STOCK_HOLDS] = Replace(holds)
+    changes = _renumbered(store, rekeying.renumber(stored, decided), decided)
     results = rekeying.with_child_rows(stored, decided)
     last_ids = _last_ids(store, *rekeying.REKEY_CALLS.values())
     return _publish(store, "cascade_key_updates", results, "old_id", changes, last_ids)
@@ -161,6 +159,33 @@ def maintain_products(
     return with_match_count(store["products"], updates, "product_id", "applied_updates")
 
 
+def apply_change_log(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply all kinds of calls to the five tables in one order, and return each call's outcome."""
+    store = Store(spark, input_dir, output_dir)
+    store.require("change_requests", *(table.name for table in RELATIONAL_TABLES))
+    stored = {table: store[table.name] for table in RELATIONAL_TABLES}
+    calls = materialize(pending_calls(store, "change_requests", *change_log.CALL_NAMES))
+    last_ids = _last_ids(store, CUSTOMERS, PRODUCTS, INVOICES)
+    issued = {table: last_ids[last_id_counter(table)] for table in (CUSTOMERS, PRODUCTS)}
+    log = change_log.apply_change_log(stored, calls, issued)
+    last_ids |= {last_id_counter(table): last for table, last in log.last_ids.items()}
+    changes = _renumbered(store, log.tables, log.rekeys)
+    return _publish(store, "apply_change_log", log.outcomes, "target_id", changes, last_ids)
+
+
+def _renumbered(
+    store: Store, tables: Mapping[Table, DataFrame], rekeys: DataFrame
+) -> dict[str, Change]:
+    """The tables as changes. Held stock follows its product to a new id."""
+    changes = {table.name: Replace(rows) for table, rows in tables.items()}
+    if STOCK_HOLDS in store:
+        holds = rekeying.with_final_ids(store[STOCK_HOLDS], rekeys, "rekey_product")
+        changes[STOCK_HOLDS] = Replace(holds)
+    return changes
+
+
 def _create(store: Store, table: Table, call_name: str) -> DataFrame:
     store.require("change_requests", table.name)
     calls = pending_calls(store, "change_requests", call_name)

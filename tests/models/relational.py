@@ -52,6 +52,8 @@ class Database:
         if self._bad_value(given):
             return "BAD_VALUE"
         key = self.last_id[entity] = self.last_id[entity] + 1
+        if key in self.rows[entity]:
+            return "KEY_IN_USE"
         blank = {name: True if name == "active" else None for name in FIELDS[entity]}
         self.rows[entity][key] = {f"{entity}_id": key} | blank | given
         return "CREATED"
@@ -77,7 +79,7 @@ class Database:
     def _delete(self, entity, key, _):
         if key not in self.rows[entity]:
             return "NOT_FOUND"
-        if self.blockers[entity][key]:
+        if self.blockers[entity][self.rows[entity][key][f"{entity}_id"]]:
             return "HAS_INVOICES" if entity == "customer" else "REFERENCED"
         del self.rows[entity][key]
         return "DELETED"

@@ -23,6 +23,18 @@ def assert_published(published, database, results, *entities):
     assert_same_rows(published["change_outcomes"], ledger)
 
 
+def assert_renumbered(job, database, tables):
+    """The published tables hold the given rows, with the ids that the model has moved them to."""
+    final_ids = {
+        (f"{entity}_id", row[f"{entity}_id"]): key
+        for entity, rows in database.rows.items()
+        for key, row in rows.items()
+    }
+    for table, rows in tables.items():
+        renumbered = [[final_ids.get(cell, cell[1]) for cell in row.items()] for row in rows]
+        assert_same_rows(job.published[table], renumbered)
+
+
 def phones_left(data, results):
     deleted = {key for _, status, key, _ in results if status == "DELETED"}
     return [phone for phone in data.rows("phones") if phone["customer_id"] not in deleted]
@@ -106,15 +118,8 @@ def test_cascade_key_updates(run, data):
     job = run(maintenance.cascade_key_updates)
 
     assert_same_rows(job.result, expected)
-    final_ids = {
-        (f"{entity}_id", row[f"{entity}_id"]): key
-        for entity, rows in database.rows.items()
-        for key, row in rows.items()
-    }
-    for table in ("customers", "phones", "products", "invoices", "invoice_lines"):
-        rows = data.rows(table)
-        renumbered = [[final_ids.get(cell, cell[1]) for cell in row.items()] for row in rows]
-        assert_same_rows(job.published[table], renumbered)
+    names = ("customers", "phones", "products", "invoices", "invoice_lines")
+    assert_renumbered(job, database, {name: data.rows(name) for name in names})
 
 
 @pytest.mark.parametrize(
@@ -127,3 +132,17 @@ def test_a_rerun_returns_the_same_and_the_output_keeps_each_calls_result(spark,
     assert_same_rows(job(spark, awkward.dir, out), first)
     results = Tables(spark, out)[f"{job.__name__}_results"]
     assert_same_rows(results.select(results.columns[:3]), Tables(spark, out)["change_outcomes"])
+
+
+def test_apply_change_log(run, data):
+    others = ["create_product", "update_product", "delete_product", "delete_invoice"]
+    database, results = replay(data, *CUSTOMER_CALLS, *others, *(f"rekey_{e}" for e in FIELDS))
+
+    job = run(maintenance.apply_change_log)
+
+    outcomes = [(call["request_id"], status, key) for call, status, key, _ in results]
+    assert_same_rows(job.result, outcomes)
+    tables = {f"{entity}s": rows.values() for entity, rows in database.rows.items()}
+    owners = {row["customer_id"] for row in tables["customers"]}
+    tables["phones"] = [phone for phone in data.rows("phones") if phone["customer_id"] in owners]
+    assert_renumbered(job, database, tables | {"invoice_lines": data.rows("invoice_lines")})
