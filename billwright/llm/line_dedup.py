@@ -2,18 +2,27 @@
 
 Each line becomes an id. A line that occurs only once cannot be part of a repeat, so the sequences
 to index are the stretches between such lines. In their suffix array, all occurrences of a run form
-one interval whose common prefixes are at least as long as the run.
+one interval whose common prefixes are at least as long as the run, and these intervals nest. The
+innermost one in which a suffix is not the earliest gives the longest run that it repeats.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billwright.llm.rows import field, keyed, unpacked, with_last_marked
+from billwright.llm.rows import GROUPS_PER_PARTITION, field, keyed, unpacked
 from billwright.llm.suffix_array import suffix_array
 from billwright.llm.words import WHITE_SPACE
-from billwright.operators.joins import join_summary
+from billwright.operators.joins import join_summary, union_all
+from billwright.session import shuffle_partitions, task_row_limit
 from billwright.sources.scratch import materialize
 
+# A range of the suffix array leaves only a few rows open, so one task can take up this many ranges.
+_RANGES_PER_TASK = 4096
+
+_SUFFIX = "rank bigint, key bigint, position int, lcp int, is_open boolean"
+
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """Delete every run of lines that is long enough and also starts earlier in the corpus.
@@ -24,9 +33,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     lower id, or higher up in the same one. Of repeated rows, one is the earlier.
 
     Returns the documents with the remaining `text`, the input's `n_lines`, `n_removed_lines`, and
-    `removed_runs`: the maximal runs as half-open ranges of line numbers from 0, each with the place
-    of its first occurrence. A null or empty text has no lines and stays as it is. A document that
-    loses all its lines stays, with an empty text.
+    `removed_runs`: the maximal runs, which may overlap, as half-open ranges of line numbers from 0.
+    A null or empty text has no lines and stays as it is. A document that loses all its lines stays,
+    with an empty text.
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("a run needs at least one line and one character")
@@ -34,14 +43,13 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     stretches = materialize(_repeated_stretches(docs, min_lines, min_chars))
     in_document = Window.partitionBy("key").orderBy("start")
     reached = F.max("end").over(in_document.rowsBetween(Window.unboundedPreceding, -1))
-    run = F.struct("start", "end", "first_doc_id", "first_line")
     removals = (
         _later_copies(stretches)
         .withColumn("reached", F.greatest("start", reached))
         .where("end > reached")
         .groupBy("key")
         .agg(
-            F.sort_array(F.collect_list(run)).alias("runs"),
+            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"),
             F.flatten(F.collect_list(F.sequence("reached", F.col("end") - 1))).alias("gone"),
         )
     )
@@ -68,9 +76,8 @@ def _repeated_stretches(docs: DataFrame, min_lines: int, min_chars: int) -> Data
     `needs`, which is null if too few are left.
     """
     line = F.btrim("line", F.lit(WHITE_SPACE))
-    split = docs.select("key", field("doc_id"), F.posexplode(_lines(field("text"))))
     lines = materialize(
-        split.toDF("key", "doc_id", "position", "line")
+        docs.select("key", F.posexplode(_lines(field("text"))).alias("position", "line"))
         .withColumns({"symbol": F.unhex(F.md5(line)), "chars": F.length(line) + 1})
         .drop("line")
     )
@@ -88,39 +95,71 @@ def _repeated_stretches(docs: DataFrame, min_lines: int, min_chars: int) -> Data
         .withColumn("needs", F.when(long_enough, F.greatest(in_reach, F.lit(min_lines))))
         .withColumn("starts", F.count("needs").over(stretch))
         .where("starts > 0")
-        .select("key", "doc_id", "sequence", "position", "symbol", "left", "needs")
+        .select("key", "sequence", "position", "symbol", "left", "needs")
     )
 
 
 def _later_copies(stretches: DataFrame) -> DataFrame:
-    """For each LCP interval, the run that its suffixes share, at all but its first occurrence.
-
-    Suffixes that agree in the lines that one of them needs both need the same lines. So an interval
-    opens wherever the common prefix with the suffix before is shorter than that.
-    """
+    """For each line at which one starts, the longest run that is long enough and began earlier."""
     index = suffix_array(stretches)
     suffixes = materialize(
         stretches.where("needs IS NOT NULL")
         .join(index.ranks, ["key", "position"])
-        .select("rank", "left", "needs", F.struct("key", "position", "doc_id").alias("place"))
+        .select("rank", "left", "needs", F.struct("key", "position").alias("place"))
     )
-    distinct = suffixes.groupBy("rank", "left", "needs").agg(F.min("place").alias("first"))
-    distinct = materialize(distinct.join(index.lcp, "rank"))
-    opens = F.col("lcp") < F.col("needs")
-    distinct = with_last_marked(distinct, "rank", index.size, opens, "interval")
-    intervals = distinct.groupBy("interval").agg(
-        F.min("first").alias("first"),
-        F.min(F.when(opens, F.col("left")).otherwise(F.col("lcp"))).alias("length"),
+    distinct = (
+        suffixes.groupBy("rank")
+        .agg(F.min("place").alias("first"), F.min("needs").alias("needs"))
+        .join(index.lcp, "rank")
+        .selectExpr("rank", "first.*", "IF(lcp < needs, 0, lcp) AS lcp", "true AS is_open")
     )
-    runs = join_summary(distinct.select("rank", "interval"), intervals, "interval", "inner")
+    firsts = _longest_earlier_matches(distinct, index.size)
     return (
-        join_summary(suffixes, runs, "rank", "inner")
-        .where("place > first")
-        .selectExpr(
-            "place.key",
-            "place.position AS start",
-            "place.position + length AS end",
-            "first.doc_id AS first_doc_id",
-            "first.position AS first_line",
-        )
+        suffixes.join(firsts, "rank")
+        .withColumn("length", F.expr("IF(place = struct(key, position), lcp, left)"))
+        .where("length >= needs")
+        .selectExpr("place.key", "place.position AS start", "place.position + length AS end")
     )
+
+
+def _longest_earlier_matches(distinct: DataFrame, size: int) -> DataFrame:
+    """Replace each suffix's `lcp` by its longest common prefix with any that occurs earlier.
+
+    Ranges of ranks are settled side by side. What stays open at their edges meets in wider ranges,
+    so an interval may be of any size.
+    """
+    spark, settled = distinct.sparkSession, []
+    ranges = GROUPS_PER_PARTITION * shuffle_partitions(spark)
+    width = min(size // ranges + 1, task_row_limit(spark))
+    while width <= size:
+        passed = materialize(_settle_ranges(distinct, width, is_whole=False))
+        settled.append(passed.where("NOT is_open"))
+        distinct, width = passed.where("is_open"), width * _RANGES_PER_TASK
+    return union_all([*settled, _settle_ranges(distinct, width, is_whole=True)])
+
+
+def _settle_ranges(suffixes: DataFrame, width: int, is_whole: bool) -> DataFrame:
+    """Walk up the nested intervals of each range, keeping only the earliest suffix of each.
+
+    A suffix is settled, and drops out, once the neighbour that it shares most with is earlier.
+    """
+
+    def settle(rows: pa.Table) -> pa.Table:
+        rows = rows.drop_columns("range").sort_by("rank")
+        lcp = [*rows["lcp"].to_pylist(), 0]
+        place = [*zip(rows["key"].to_pylist(), rows["position"].to_pylist()), ()]
+        stack, beyond_the_ends = [], [-1] * is_whole
+        for after in [*beyond_the_ends, *range(len(rows)), *beyond_the_ends]:
+            while len(stack) > 1:
+                before, own = stack[-2:]
+                follows_before = lcp[own] >= lcp[after] and place[before] < place[own]
+                if not (follows_before or (lcp[after] >= lcp[own] and place[after] < place[own])):
+                    break
+                lcp[after], lcp[own] = sorted((lcp[after], lcp[stack.pop()]))
+            stack.append(after)
+        is_open = pc.is_in(pa.array(range(len(rows))), pa.array(stack))
+        columns = [*rows.columns[:3], pa.array(lcp[:-1], pa.int32()), is_open]
+        return pa.table(columns, rows.column_names)
+
+    ranged = suffixes.withColumn("range", F.expr(f"rank div {width}")).groupBy("range")
+    return ranged.applyInArrow(settle, _SUFFIX)
