@@ -64,6 +64,9 @@ def mark_contamination(
     Adds `n_words`, `n_hit`, `hit_spans` as half-open ranges of word positions, the sorted
     `item_ids` that matched, and `contaminated`: whether there are hits and they make up the rule's
     share.
+
+    Texts are read whole. A row with a null or repeated id is a document like any other. Other
+    columns pass through, unless a result has their name, and no rows give no rows.
     """
     docs = keyed(docs)
     cut = per_text(partial(_probes, rule.window), "array<string>", F.col("text"))

@@ -9,6 +9,9 @@
    distance of their sketches and then exactly. Pairs that are connected already are skipped, so the
    links found are few, and yet they connect whatever all links would.
 
+Step 4 is what keeps the join exact. Its work is quadratic, though evenly spread, in a group of sets
+that mostly just miss the threshold with their anchor.
+
 Shingles are compared by 64-bit hashes and whole sets by 128-bit digests.
 """
 
@@ -44,6 +47,9 @@ def group_near_duplicates(
 
     Adds `n_shingles`, `component_id` (the lowest `doc_id` of the component, null only if all are),
     `component_size`, and `is_first`, which holds for exactly one row of each component.
+
+    Texts are read whole. A row with a null or repeated id is a document like any other. Other
+    columns pass through, unless a result has their name, and no rows give no rows.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")

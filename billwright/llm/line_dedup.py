@@ -36,6 +36,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     `removed_runs`: the maximal runs, which may overlap, as half-open ranges of line numbers from 0.
     A null or empty text has no lines and stays as it is. A document that loses all its lines stays,
     with an empty text.
+
+    Texts are read whole. A row with a null or repeated id is a document like any other. Other
+    columns pass through, unless a result has their name, and no rows give no rows.
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("a run needs at least one line and one character")

@@ -42,6 +42,9 @@ def plan_mix(
 
     Adds the document's `size` in words, its source's `source_size` and `target`, and the words
     `taken`, repeats counted. Of a null or wordless text nothing is taken.
+
+    Texts are read whole. A row with a null or repeated id is a document like any other. Other
+    columns pass through, unless a result has their name, and no rows give no rows.
     """
     if budget < 0 or max_epochs <= 0:
         raise ValueError("the budget must not be negative, and the epoch limit must be positive")

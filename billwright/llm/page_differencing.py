@@ -42,6 +42,9 @@ def extract_main_text(pages: DataFrame, neighbours: int = 6) -> DataFrame:
     `text` is the lines joined by one space, and empty if there are none or the HTML is null. A page
     without a usable URL or without neighbours is extracted by its markup alone. `n_shared_lines`
     counts the lines that the comparison deleted.
+
+    Pages are read whole. A row with a null or repeated id is a page like any other. Other columns
+    pass through, unless a result has their name, and no rows give no rows.
     """
     if neighbours < 1:
         raise ValueError("a page needs at least one neighbour to be compared with")

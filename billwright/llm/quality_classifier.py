@@ -49,6 +49,9 @@ def score_quality(docs: DataFrame, model: SubwordModel, threshold: float = 0.5)
 
     The prediction is 1 from the threshold on. A null text scores like an empty one, and equal texts
     score equally. Tasks receive one number per hash value of the model, whatever the corpus.
+
+    Texts are read whole. A row with a null or repeated id is a document like any other. Other
+    columns pass through, unless a result has their name, and no rows give no rows.
     """
     folded = model.folded()
 

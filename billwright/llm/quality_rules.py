@@ -133,6 +133,9 @@ def apply_quality_rules(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lan
     Also adds `base_failed` (under 50 words, or over half of them repeated), the calibrated
     `failed_rules`, and `kept` if neither objects. A null text has all counts 0 and fails the base
     rules. In a stratum without cutoffs only the base rules apply.
+
+    Texts are read whole. A row with a null or repeated id is a document like any other. Other
+    columns pass through, unless a result has their name, and no rows give no rows.
     """
     cutoffs = cutoffs.select(F.struct("stratum").alias("group"), "cutoffs")
     judged = _measured(docs, stratum).join(cutoffs, "group", "left")

@@ -51,7 +51,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
       updated by the permitted ones of the capture.
 
     Adds `canonical_url`, `outcome`, `original_id` and `original_date`. Unresolved rows keep their
-    status and headers and have a null payload. Repeated revisits are each resolved.
+    status and headers and have a null payload. Repeated revisits are each resolved, also without a
+    record id, and payloads stay whole. Other columns pass through, unless a result has their name,
+    and no rows give no rows.
     """
     records = keyed(records, "record_id", as_integer=False)
     status, kind = field("status"), field("record_type")

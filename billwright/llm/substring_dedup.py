@@ -50,6 +50,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     Returns the documents with the cut `text`, the input's `n_words`, `n_removed`, and
     `removed_spans` as half-open ranges of word positions. Outside those spans the text is
     untouched. A null text stays null, and one with fewer words than a window stays whole.
+
+    Texts are read whole. A row with a null or repeated id is a document like any other. Other
+    columns pass through, unless a result has their name, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
