@@ -6,4 +6,4 @@ from billwright.sources.store import Store
 from billwright.sources.tables import Tables
 
 __all__ = ["Store", "Tables", "Tariff", "build_session"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
