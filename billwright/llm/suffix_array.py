@@ -1,7 +1,9 @@
 """A suffix array of many sequences by distributed prefix doubling, with its LCP array.
 
-Step n ranks every suffix by its first 2^n symbols, from the pair of ranks of its two halves. Only
-distinct pairs are sorted, and equal suffixes keep one rank, so copies add no work to any one task.
+Each step orders the suffixes by twice as many symbols, from the ranks of their front and back
+halves. As with Larsson and Sadakane, a rank counts the smaller suffixes. So splitting one group of
+equal ranks moves no other, and a sequence drops out once the steps have spanned it. Only distinct
+pairs of ranks are sorted, so copies add no work to any one task.
 """
 
 from dataclasses import dataclass
@@ -9,20 +11,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billwright.operators.joins import join_summary
+from billwright.operators.joins import union_all
 from billwright.operators.numbering import assign_ids
+from billwright.operators.slices import SLICE, Slices
+from billwright.session import min_slice_rows, shuffle_partitions
 from billwright.sources.scratch import materialize
 
 _PAST_THE_END = 0
 _PLACE = ["key", "sequence", "position"]
+_PAIR = ["front", "back"]
 
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """The suffixes in lexicographic order.
+    """The `size` suffixes in lexicographic order.
 
-    `ranks` has the `rank`, from 1 to `size`, of the suffix at each `key` and `position`. `lcp` has,
-    for each rank, the length `lcp` of the longest prefix in common with the rank before it.
+    `ranks` has the `rank` of the suffix at each `key` and `position`: one more than the number of
+    smaller suffixes. `lcp` has, for each rank, the length `lcp` of the longest prefix in common
+    with the next smaller suffix.
     """
 
     ranks: DataFrame
@@ -36,36 +42,92 @@ def suffix_array(symbols: DataFrame) -> SuffixArray:
     Positions are consecutive within a sequence and unique within a key. Doubling ends once it tells
     no more suffixes apart, at the latest when it spans the longest sequence.
     """
-    alphabet, size = assign_ids(symbols.select("symbol").distinct(), ["symbol"], "rank", 0)
-    ranks = join_summary(symbols, alphabet, "symbol", "inner")
-    along = Window.partitionBy("key", "sequence").orderBy("position")
-    levels: list[DataFrame] = []
+    alphabet, _ = assign_ids(symbols.groupBy("symbol").count(), ["symbol"], "back", _PAST_THE_END)
+    alphabet = _split_groups(alphabet.withColumn("front", F.lit(1).cast("bigint")))
+    ranks = symbols.join(alphabet, "symbol").select(*_PLACE, "rank")
+    levels, finished = [], []
     while True:
-        back = F.lead("rank", 1 << len(levels), _PAST_THE_END).over(along).alias("back")
-        halves = materialize(ranks.select(*_PLACE, F.col("rank").alias("front"), back))
-        pair = ["front", "back"]
-        names, distinct = assign_ids(halves.select(*pair).distinct(), pair, "rank", 0)
-        if distinct == size:
-            final = halves.selectExpr("key", "position", "front AS rank")
-            return SuffixArray(final, _common_prefixes(names.select("rank"), levels), size)
+        span = 1 << len(levels)
+        halves = materialize(_halves(ranks, span))
+        names = _split_groups(materialize(halves.where("is_open").groupBy(*_PAIR).count()))
+        unchanged = halves.withColumnRenamed("front", "rank")
+        if names.where("lower IS NOT NULL").count() == 0:
+            break
         levels.append(names)
-        ranks, size = join_summary(halves, names, pair, "inner"), distinct
+        finished.append(unchanged.where("is_spanned"))
+        waiting = unchanged.where("NOT is_open AND NOT is_spanned")
+        renamed = halves.where("is_open").join(names, _PAIR)
+        ranks = union_all(rows.select(*_PLACE, "rank") for rows in (renamed, waiting))
+    return SuffixArray(
+        ranks=union_all([*finished, unchanged]).select("key", "position", "rank"),
+        lcp=_common_prefixes(alphabet, levels),
+        size=symbols.count(),
+    )
 
 
-def _common_prefixes(ranks: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Follow two neighbouring ranks down through their halves to the first symbol that differs."""
-    pairs = ranks.selectExpr("rank", "rank - 1 AS lower", "rank AS upper", "0 AS lcp")
+def _halves(ranks: DataFrame, span: int) -> DataFrame:
+    """The ranks of each suffix's two halves. One that is shorter than a half is no longer open."""
+    sequence = Window.partitionBy("key", "sequence")
+    return ranks.select(
+        *_PLACE,
+        F.col("rank").alias("front"),
+        F.lead("rank", span, _PAST_THE_END).over(sequence.orderBy("position")).alias("back"),
+        (F.max("position").over(sequence) - F.col("position") + 1 >= span).alias("is_open"),
+        (F.count("*").over(sequence) < span).alias("is_spanned"),
+    )
+
+
+def _split_groups(pairs: DataFrame) -> DataFrame:
+    """Give each counted pair its new `rank`, and the next `lower` back that its front has.
+
+    The pairs are cut into even slices. A front that spans several starts each with a summary row of
+    its pairs in the slices before.
+    """
+    spark, size = pairs.sparkSession, pairs.count()
+    wanted = min(size // min_slice_rows(spark), shuffle_partitions(spark))
+    slices = Slices.sample(pairs, F.array(*_PAIR), size, wanted)
+    sliced = slices.assign(pairs)
+    so_far = F.sum(F.sum("count")).over(Window.partitionBy("front").orderBy(SLICE))
+    summaries = (
+        sliced.where(F.col("front").isin([front for front, _ in slices.cuts]))
+        .groupBy("front", SLICE)
+        .agg(so_far.alias("count"), F.max("back").alias("back"))
+        .withColumns({SLICE: F.col(SLICE) + 1, "is_summary": F.lit(True)})
+    )
+    group = Window.partitionBy(SLICE, "front").orderBy("back")
+    rank = F.col("front") + F.sum("count").over(group) - F.col("count")
+    return materialize(
+        slices.spread(sliced.unionByName(summaries, allowMissingColumns=True))
+        .withColumns({"rank": rank, "lower": F.lag("back").over(group)})
+        .where("is_summary IS NULL")
+        .drop(SLICE, "is_summary", "count")
+    )
+
+
+def _common_prefixes(alphabet: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The `lcp` at each rank: 0 where the first symbol changes, more where a step split a group.
+
+    Neighbours that a step told apart share its span. Their backs are then followed down through
+    the earlier steps' halves to the first symbol that differs.
+    """
+    pairs = alphabet.limit(0).selectExpr("rank", "lower", "back AS upper", "0 AS lcp")
     for level, names in reversed(list(enumerate(levels))):
-        for side in ("lower", "upper"):
-            halves = names.selectExpr(f"rank AS {side}", f"struct(front, back) AS {side}_halves")
-            pairs = join_summary(pairs, halves, side)
-        agree = "lower_halves.front = upper_halves.front"
-        # A suffix that has ended gets a number that matches nothing and is no hot join key.
-        lower = f"nullif(IF({agree}, lower_halves.back, lower_halves.front), {_PAST_THE_END})"
-        pairs = pairs.selectExpr(
-            "rank",
-            f"coalesce({lower}, -rank) AS lower",
-            f"IF({agree}, upper_halves.back, upper_halves.front) AS upper",
-            f"lcp + IF({agree}, {1 << level}, 0) AS lcp",
-        )
-    return pairs.select("rank", "lcp")
+        split = names.where("lower IS NOT NULL").select("rank", "lower", "back", F.lit(1 << level))
+        pairs = _descend(pairs, names, 1 << level).union(split)
+    return pairs.select("rank", "lcp").union(alphabet.selectExpr("rank", "0"))
+
+
+def _descend(pairs: DataFrame, names: DataFrame, span: int) -> DataFrame:
+    """Go on to the backs of two ranks if their fronts agree, and otherwise to the fronts."""
+    # A suffix that has ended gets a number that matches nothing and is no hot join key.
+    pairs = pairs.withColumn("lower", F.expr(f"IF(lower = {_PAST_THE_END}, -rank, lower)"))
+    for side in ("lower", "upper"):
+        halves = names.selectExpr(f"rank AS {side}", f"struct(front, back) AS {side}_halves")
+        pairs = pairs.join(halves, side, "left")
+    agree = "lower_halves.front = upper_halves.front"
+    return pairs.selectExpr(
+        "rank",
+        f"IF({agree}, lower_halves.back, coalesce(lower_halves.front, lower)) AS lower",
+        f"IF({agree}, upper_halves.back, coalesce(upper_halves.front, upper)) AS upper",
+        f"lcp + IF({agree}, {span}, 0) AS lcp",
+    )

@@ -7,6 +7,7 @@ from billwright.llm import queries
 from billwright.llm.line_dedup import remove_repeated_lines
 from billwright.llm.suffix_array import suffix_array
 from tests.llm.corpora import by_id, collected, documents, with_clashing_columns
+from tests.support import records
 
 
 def trimmed_lines(text):
@@ -14,58 +15,60 @@ def trimmed_lines(text):
 
 
 def brute_force(texts, min_lines, min_chars):
-    """By id, the text without every long enough run that started earlier too."""
-    seen, remaining = set(), {}
+    """By id, the text without each long enough run that started earlier, and the maximal ones."""
+    seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
-        lines, gone = trimmed_lines(text), set()
+        lines, runs = trimmed_lines(text), []
         for start in range(len(lines)):
-            for end in range(start + min_lines, len(lines) + 1):
+            for end in reversed(range(start + min_lines, len(lines) + 1)):
                 run = tuple(lines[start:end])
-                if run in seen and sum(len(line) + 1 for line in run) >= min_chars:
-                    gone.update(range(start, end))
+                is_maximal = not runs or end > runs[-1][1]
+                if is_maximal and run in seen and sum(len(line) + 1 for line in run) >= min_chars:
+                    runs.append((start, end))
                 seen.add(run)
+        gone = {number for run in runs for number in range(*run)}
         kept = [line for n, line in enumerate((text or "").split("\n")) if n not in gone]
-        remaining[doc_id] = "\n".join(kept) if gone else text
-    return remaining
+        results[doc_id] = "\n".join(kept) if gone else text, len(gone), runs
+    return results
 
 
-def test_the_job_equals_brute_force(spark, shop, texts):
-    result = by_id(queries.line_dedup(spark, shop.dir))
+def results_of(cut):
+    return {
+        doc_id: (row["text"], row["n_removed_lines"], records(row["removed_runs"]))
+        for doc_id, row in by_id(cut).items()
+    }
 
-    assert {n: row["text"] for n, row in result.items()} == brute_force(texts, 1, 50)
 
+def test_the_job_equals_brute_force(spark, shop, texts):
+    assert results_of(queries.line_dedup(spark, shop.dir)) == brute_force(texts, 1, 50)
 
-def test_the_suffix_array_sorts_all_suffixes_and_knows_their_common_prefixes(spark, prose):
+
+def test_the_suffix_array_sorts_all_suffixes_with_their_common_prefixes(spark, prose, small_tasks):
     sequences = ["banana", "bandana", "banana", "a" * 19, "ab" * 9, "z"]
     sequences += ["".join(prose.random.choices("ab", k=30)) for _ in range(5)]
     rows = [(key, 0, n, letter) for key, s in enumerate(sequences) for n, letter in enumerate(s)]
-    in_order = sorted({sequences[key][n:] for key, _, n, _ in rows})
+    in_order = sorted(sequences[key][n:] for key, _, n, _ in rows)
 
     index = suffix_array(spark.createDataFrame(rows, ["key", "sequence", "position", "symbol"]))
 
     assert sorted(index.ranks.collect()) == [
         (key, n, in_order.index(sequences[key][n:]) + 1) for key, _, n, _ in rows
     ]
-    shared = [len(commonprefix(pair)) for pair in zip(["", *in_order], in_order)]
-    assert sorted(index.lcp.collect()) == list(enumerate(shared, start=1))
+    neighbours = enumerate(zip(["", *in_order], in_order), start=1)
+    assert sorted(index.lcp.collect()) == [
+        (rank, len(commonprefix(pair))) for rank, pair in neighbours if pair[0] != pair[1]
+    ]
 
 
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(4, 1), (1, 16)])
 def test_chance_runs_of_a_few_distinct_lines(spark, prose, min_lines, min_chars):
     lines = ["", "}", " } ", "else", "a longer line", "a line that is long enough\r"]
-    texts = ["\n".join(prose.random.choices([*lines, str(n)], k=n % 14)) for n in range(120)]
+    texts = ["\n".join(prose.random.choices([*lines, str(n)], k=n % 14)) for n in range(400)]
+    texts += ["else\n" * 9, "}\nelse\n" * 6]
 
-    cut = by_id(remove_repeated_lines(documents(spark, texts), min_lines, min_chars))
+    cut = remove_repeated_lines(documents(spark, texts), min_lines, min_chars)
 
-    expected = brute_force(dict(enumerate(texts)), min_lines, min_chars)
-    assert {doc_id: row["text"] for doc_id, row in cut.items()} == expected
-    for doc_id, row in cut.items():
-        runs = [tuple(run.values()) for run in row["removed_runs"]]
-        assert row["n_removed_lines"] == len({n for run in runs for n in range(*run[:2])})
-        for start, end, first_id, first_line in runs:
-            original = trimmed_lines(texts[first_id])[first_line:][: end - start]
-            assert (first_id, first_line) < (doc_id, start)
-            assert original == trimmed_lines(texts[doc_id])[start:end]
+    assert results_of(cut) == brute_force(dict(enumerate(texts)), min_lines, min_chars)
 
 
 def test_a_very_long_document_loses_just_its_repeats(spark):
@@ -76,7 +79,7 @@ def test_a_very_long_document_loses_just_its_repeats(spark):
     cut = by_id(remove_repeated_lines(docs, min_lines=2, min_chars=1))
 
     assert [cut[0]["text"], cut[1]["text"]] == ["\n".join(lines), "new\nend"]
-    assert cut[1]["removed_runs"] == [{"start": 1, "end": 5, "first_doc_id": 0, "first_line": 100}]
+    assert cut[1]["removed_runs"] == [{"start": 1, "end": 5}]
 
 
 def test_odd_rows(spark):
