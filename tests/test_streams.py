@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -148,7 +149,7 @@ def test_a_running_job_compacts_its_table(spark, awkward, tmp_path, out, monkeyp
     query.stop()
 
     assert store.counter("customer_spend_batch") == 2
-    assert len(store.release.tables["customer_totals"].parts) == 2
+    assert len(store.release.tables["customer_totals"].parts) == 1
     expected = awkward.sql(equivalent_sql()["stream_customer_spend"])
     assert_same_rows(store["customer_totals"], expected)
 
@@ -157,8 +158,7 @@ def test_a_job_refuses_to_resume_on_tables_that_were_reset(spark, awkward, tmp_p
     land(awkward, tmp_path, ["invoice_requests"], 0)
     streams.stream_request_monitor(spark, awkward.dir, out, landing_dir=str(tmp_path))
     store = Store(spark, awkward.dir, out)
-    store.start_over()
-    store.publish({})
+    store.commit(replace(store.stage({}), tables={}, counters={}))
     land(awkward, tmp_path, ["invoice_requests"], 1)
 
     with pytest.raises(StreamingQueryException, match="would lose or repeat rows"):
