@@ -13,14 +13,20 @@ from billwright.functions.json_values import ANY_OBJECT, ANY_VALUE, canonical_js
 
 _ANY_ARRAY = "array<variant>"
 
-# The JSON type that each first character of a value stands for; any other begins a number.
-_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The JSON type for the beginning of the name of each VARIANT type; all others are numbers.
+_KINDS = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
+
+
+def parsed_schema(text: Column) -> Column:
+    """A schema's `rules` as a variant, and a bound on its `depth`."""
+    depth = F.regexp_count(text, F.lit(r"\{"))
+    return F.struct(F.try_parse_json(text).alias("rules"), depth.alias("depth"))
 
 
 def schema_violations(value: Column, schema: Column) -> Column:
-    """The sorted violations, such as `$.city: required`, of a variant against a variant schema.
+    """The sorted violations, such as `$.city: required`, of a variant against a parsed schema.
 
-    The value is walked one level at a time, for as many levels as the schema can have.
+    The value is walked one level at a time.
     """
 
     def descend(state: Column, _: Column) -> Column:
@@ -28,15 +34,15 @@ def schema_violations(value: Column, schema: Column) -> Column:
         found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _violations)))
         return F.struct(nodes.alias("nodes"), found.alias("found"))
 
-    root = F.array(_node(F.lit("$"), value, schema))
+    root = F.array(_node(F.lit("$"), value, schema["rules"]))
     start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
+    levels = F.sequence(F.lit(0), schema["depth"])
     return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["found"]))
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
     kinds = F.create_map(*(F.lit(part) for pair in _KINDS.items() for part in pair))
-    kind = F.coalesce(kinds[F.substring(F.to_json(value), 1, 1)], F.lit("number"))
+    kind = F.coalesce(kinds[F.substring(F.schema_of_variant(value), 1, 3)], F.lit("number"))
     parts = {"path": path, "value": value, "kind": kind, "schema": schema}
     return F.struct(*(part.alias(name) for name, part in parts.items()))
 

@@ -7,7 +7,8 @@ A message has `conv_id`, `turn`, `role` and `text`, and may have these two colum
 - `tool_call_id`: the id of the call that a message answers. Such a message, and any with the role
   `tool`, is a result.
 
-Everything here runs in Spark's own functions.
+Everything here runs in Spark's own functions. Messages are linked and ordered by their digests, and
+their texts are joined in only at the end.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from billwright.functions.arrays import ordered_list
 from billwright.functions.conditions import any_of, names_of_true
-from billwright.functions.json_values import ANY_VALUE, canonical_json, unpack, with_parsed_json
-from billwright.llm.json_schema import schema_violations
+from billwright.functions.json_values import canonical_json, with_parsed_json
+from billwright.llm.json_schema import parsed_schema, schema_violations
 from billwright.operators.joins import join_summary
 from billwright.operators.numbering import assign_ids
 from billwright.sources.scratch import materialize
@@ -51,10 +52,12 @@ def format_chats(messages: DataFrame, tools: DataFrame, messages_per_part: int =
     """
     if messages_per_part < 1:
         raise ValueError("a part needs at least one message")
-    messages = _placed(messages)
+    logged = _identified(messages)
+    messages = _placed(logged.drop("text").distinct())
     calls = materialize(_checked_arguments(_ordered_calls(messages), tools))
     links = materialize(_links(calls, messages.where("is_result")))
-    entries = _entries(messages, _calls_per_message(calls, links), links)
+    texts = logged.select("digest", "text").dropDuplicates(["digest"])
+    entries = _entries(messages, texts, _calls_per_message(calls, links), links)
 
     beginnings = messages.groupBy("chat").agg(F.min("place").alias("beginning"))
     part = F.expr(f"(slot.place - beginning) div {messages_per_part}").alias("part")
@@ -81,29 +84,29 @@ def format_chats(messages: DataFrame, tools: DataFrame, messages_per_part: int =
     )
 
 
-def _placed(messages: DataFrame) -> DataFrame:
-    """The distinct messages, each with its `place` in one order of all conversations."""
+def _identified(messages: DataFrame) -> DataFrame:
+    """The messages with all optional columns and fields, and a `digest` of everything."""
     calls, answered = F.lit(None).cast(CALLS_TYPE), F.lit(None).cast("string")
     if "tool_call_id" in messages.columns:
         answered = F.col("tool_call_id").cast("string")
     if "tool_calls" in messages.columns:
         given = F.to_json(F.struct("tool_calls"))
         calls = F.from_json(given, f"tool_calls {CALLS_TYPE}")["tool_calls"]
-    distinct = messages.select(
+    complete = messages.select(
         F.struct("conv_id").alias("chat"),
         "turn",
         F.col("role").cast("string"),
         F.col("text").cast("string"),
         F.array_compact(calls).alias("calls"),
         answered.alias("id"),
-    ).distinct()
-    marked = distinct.withColumns(
-        {
-            "unnumbered": F.isnull("turn"),
-            "digest": F.md5(F.to_json(F.struct("role", "text", "calls", "id"))),
-            "is_result": any_of([F.col("role") == "tool", F.isnotnull("id")]),
-        }
     )
+    return complete.withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("*")))))
+
+
+def _placed(messages: DataFrame) -> DataFrame:
+    """Give each message its `place` in one order of all conversations."""
+    is_result = any_of([F.col("role") == "tool", F.isnotnull("id")])
+    marked = messages.withColumns({"unnumbered": F.isnull("turn"), "is_result": is_result})
     return assign_ids(marked, ["chat", "unnumbered", "turn", "digest"], "place", 0)[0]
 
 
@@ -142,13 +145,13 @@ def _checked_arguments(calls: DataFrame, tools: DataFrame) -> DataFrame:
         with_parsed_json(tools.select("name", "parameters"), "parameters", "parsed")
         .where("parsed IS NOT NULL")
         .groupBy("name")
-        .agg(F.min("parameters").alias("parameters"))
+        .agg(parsed_schema(F.min("parameters")).alias("schema"))
     )
     calls = calls.join(materialize(schemas), "name", "left")
     parsed = with_parsed_json(calls, "arguments", "parsed")
-    is_json = unpack("parsed", ANY_VALUE).isNotNull()
-    violations = schema_violations(F.try_parse_json("arguments"), F.try_parse_json("parameters"))
-    faults = {"unknown_tool": F.isnull("parameters"), "malformed_arguments": ~is_json}
+    is_json = F.isnotnull("parsed")
+    violations = schema_violations(F.try_parse_json("arguments"), F.col("schema"))
+    faults = {"unknown_tool": F.isnull("schema"), "malformed_arguments": ~is_json}
     arguments = F.col("arguments")
     needs = F.sort_array(F.array_distinct(F.array_compact("depends_on")))
     json = _json_object(
@@ -197,7 +200,9 @@ def _calls_per_message(calls: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _entries(messages: DataFrame, calls_per_message: DataFrame, links: DataFrame) -> DataFrame:
+def _entries(
+    messages: DataFrame, texts: DataFrame, calls_per_message: DataFrame, links: DataFrame
+) -> DataFrame:
     """Each message's `json` and `problems`, and the `slot` by which it sorts."""
     answers = messages.where("is_result").join(links, _LINK).select("place", "call", "result")
     is_linked = F.col("result").eqNullSafe(F.col("place"))
@@ -216,6 +221,7 @@ def _entries(messages: DataFrame, calls_per_message: DataFrame, links: DataFrame
     return (
         messages.join(calls_per_message, "place", "left")
         .join(answers, "place", "left")
+        .join(texts, "digest")
         .select(
             "chat",
             F.when(is_linked, F.col("call")).otherwise(own_slot).alias("slot"),

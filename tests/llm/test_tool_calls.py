@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from billwright.llm.json_schema import schema_violations
+from billwright.llm.json_schema import parsed_schema, schema_violations
 from billwright.llm.queries import read_table
 from billwright.llm.tool_calls import CALLS_TYPE, format_chats
 from tests.llm.corpora import by_id, collected, with_clashing_columns
@@ -147,7 +147,7 @@ def test_schema_keywords(spark):
     }
     values = spark.createDataFrame([(text,) for text in cases], "text string")
 
-    found = schema_violations(F.parse_json("text"), F.parse_json(F.lit(json.dumps(TRIP))))
+    found = schema_violations(F.parse_json("text"), parsed_schema(F.lit(json.dumps(TRIP))))
 
     assert dict(values.select("text", found).collect()) == cases
 
