@@ -23,7 +23,7 @@ _END_MARK, _REPEAT_MARK = 0, 1
 _MARK_WEIGHT = 16
 
 # Where AdaGrad's sums start, and the share of the learning rate that the output layer gets.
-_LEAST_SQUARES = 1e-5
+_LEAST_SQUARES = 0.01
 _OUTPUT_RATE = 0.1
 
 
@@ -35,7 +35,7 @@ class Training:
     dimensions: int = 8
     epochs: int = 3
     min_steps: int = 5_000
-    learning_rate: float = 3.0
+    learning_rate: float = 8.0
     seed: int = 0
 
 
@@ -64,6 +64,8 @@ class SubwordModel:
         epochs = max(training.epochs, math.ceil(training.min_steps / max(len(bags), 1)))
         schedule = [n for _ in range(epochs) for n in random.permutation(len(bags))]
         squares = np.full(shape[0], _LEAST_SQUARES, np.float32)
+        # numpy scatters whole vectors several times faster as opaque items than as rows.
+        as_item = np.dtype((np.void, embeddings[0].nbytes))
         for step, example in enumerate(schedule):
             features, shares = bags[example]
             vectors = embeddings.take(features, axis=0)
@@ -72,8 +74,10 @@ class SubwordModel:
             error[labels[example]] += 1
             descent = error @ output
             rate = training.learning_rate * (1 - step / len(schedule))
-            squares[features] = seen = squares.take(features) + shares**2 * (descent @ descent)
-            embeddings[features] = vectors + np.outer(rate * shares / np.sqrt(seen), descent)
+            seen = squares.take(features) + shares**2 * (descent @ descent)
+            vectors += np.dot((shares / np.sqrt(seen))[:, None], rate * descent[None])
+            squares.put(features, seen)
+            embeddings.view(as_item).put(features, vectors.view(as_item))
             output += _OUTPUT_RATE * rate * np.outer(error, average)
             bias += _OUTPUT_RATE * rate * error
         return cls(embeddings, output, bias)
