@@ -76,7 +76,8 @@ def update_documents(collection: Table, stored: DataFrame, calls: DataFrame) ->
     """Apply a log of updates. As no document comes or goes, it saves a pass over a mixed log."""
     calls = with_match_flag(_read_calls(collection, calls), stored, collection.id, "exists")
     placed = materialize(calls.withColumns({"life": F.lit(0), "status": _status(collection)}))
-    return _apply(collection, stored, placed, Timeline.fit(placed, collection.id, ["request_id"]))
+    timeline = Timeline.fit(placed, collection.id, ["request_id"])
+    return MaintainedDocuments(*_apply(collection, stored, placed, timeline), _refused(placed))
 
 
 def maintain_documents(
@@ -95,11 +96,14 @@ def maintain_documents(
     is_create, is_delete = F.col("action") == "create", F.col("action") == "delete"
     exists_after = F.when(is_create & F.col("is_valid"), True).when(is_delete, False)
     history = timeline.with_preceding(
-        calls, sums={"life": is_delete.cast("int")}, latest={"exists": exists_after}
+        calls.drop("call_name", "doc_json"),
+        sums={"life": is_delete.cast("int")},
+        latest={"exists": exists_after},
     )
     history = history.withColumn("exists", F.coalesce("exists", "is_stored"))
     placed = materialize(history.withColumn("status", _status(collection)))
-    return _apply(collection, stored, placed, timeline)
+    refused = _refused(placed).select("request_id", "status").join(calls, "request_id")
+    return MaintainedDocuments(*_apply(collection, stored, placed, timeline), refused)
 
 
 def _settable_fields(collection: Table) -> list[Field]:
@@ -169,7 +173,8 @@ def _status(collection: Table) -> Column:
 
 def _apply(
     collection: Table, stored: DataFrame, placed: DataFrame, timeline: Timeline
-) -> MaintainedDocuments:
+) -> tuple[DataFrame, DataFrame]:
+    """The documents afterwards, and each call's final status."""
     modifying = materialize(_modifying_calls(collection, stored, placed, timeline))
     status = (
         F.when(F.col("status") != "APPLIED", F.col("status"))
@@ -178,12 +183,12 @@ def _apply(
     )
     decided = with_match_flag(placed, modifying, "request_id", "modifies")
     decided = decided.withColumn("status", status)
-    brings_text = F.col("action").isin("create", "update")
-    return MaintainedDocuments(
-        documents=_with_changes(collection, stored, _final_settings(collection, decided)),
-        outcomes=decided.select("request_id", "status", collection.id),
-        refused=placed.where(brings_text & ~F.col("status").isin("INSERTED", "APPLIED")),
-    )
+    changed = _with_changes(collection, stored, _final_settings(collection, decided))
+    return changed, decided.select("request_id", "status", collection.id)
+
+
+def _refused(placed: DataFrame) -> DataFrame:
+    return placed.where("action IN ('create', 'update') AND status NOT IN ('INSERTED', 'APPLIED')")
 
 
 def _modifying_calls(

@@ -151,6 +151,7 @@ def create_invoices(
     """Decide the requests and number the created invoices consecutively after `last_invoice_id`."""
     is_created = F.col("status") == "CREATED"
     decided = decide_requests(requests, customers, products, tariff)
+    decided = decided.withColumn("lines", F.when(is_created, F.col("lines")))
     numbered, last_invoice_id = assign_ids(
         decided, ["request_id"], "invoice_id", last_invoice_id, eligible=is_created
     )

@@ -146,7 +146,8 @@ def without_deleted(rows: DataFrame, deleted_ids: DataFrame) -> DataFrame:
 
 def maintain_products(products: DataFrame, calls: DataFrame, last_id: int) -> Maintained:
     """Apply a mixed log of create and update calls."""
-    calls, every_product, last_id = _apply_creates(PRODUCTS, products, calls, last_id)
+    calls = materialize(as_actions(PRODUCTS, calls))
+    every_product, last_id = _apply_creates(PRODUCTS, products, calls, last_id)
     never_deleted = every_product.withColumn("deleted_by", F.lit(None).cast(ID))
     return Maintained(*_apply_within_lifetimes(PRODUCTS, never_deleted, calls), last_id)
 
@@ -159,8 +160,8 @@ def maintain_customers(
     Ids are never reused, so a row exists for one interval of the log. Creates fix its start,
     deletes its end, and the updates in between fold into one aggregate. No call is replayed.
     """
-    key = CUSTOMERS.id
-    calls, everyone, last_id = _apply_creates(CUSTOMERS, customers, calls, last_id)
+    key, calls = CUSTOMERS.id, materialize(as_actions(CUSTOMERS, calls))
+    everyone, last_id = _apply_creates(CUSTOMERS, customers, calls, last_id)
     deletes = calls.where("action = 'delete'").join(everyone.select(key, "created_by"), key)
     attempts = first_calls(forget_partitioning(deletes), key, eligible=_is_after_creation())
     deleted = _check_attempts(CUSTOMERS, attempts, invoices).select(key, "deleted_by").dropna()
@@ -170,17 +171,13 @@ def maintain_customers(
 
 def _apply_creates(
     table: Table, rows: DataFrame, calls: DataFrame, last_id: int
-) -> tuple[DataFrame, DataFrame, int]:
-    """The calls with the `new_id` they issue, all rows with their `created_by`, and the last id."""
-    creates_row = (F.col("action") == "create") & (_create_status(table) == "CREATED")
-    calls = as_actions(table, calls)
-    calls, last_id = assign_ids(calls, ["request_id"], "new_id", last_id, creates_row)
-    created = (
-        calls.where(F.isnotnull("new_id"))
-        .withColumns({table.id: F.col("new_id"), **_new_values(table)})
-        .select(*table.columns, F.col("request_id").alias("created_by"))
-    )
-    return calls, rows.unionByName(created, allowMissingColumns=True), last_id
+) -> tuple[DataFrame, int]:
+    """All rows, the new ones with the call that they were `created_by`, and the last id issued."""
+    accepted = calls.where((F.col("action") == "create") & (_create_status(table) == "CREATED"))
+    values = [value.alias(name) for name, value in _new_values(table).items()]
+    new_rows = accepted.select(F.col("request_id").alias("created_by"), *values)
+    created, last_id = assign_ids(new_rows, ["created_by"], table.id, last_id)
+    return rows.unionByName(created, allowMissingColumns=True), last_id
 
 
 def _apply_within_lifetimes(
@@ -191,12 +188,16 @@ def _apply_within_lifetimes(
     is_before_deletion = F.isnull("deleted_by") | (F.col("request_id") < F.col("deleted_by"))
     exists = F.isnotnull("is_known") & _is_after_creation() & is_before_deletion
     status = _mixed_status(table, exists).alias("status")
-    decided = materialize(join_summary(calls, lifetimes, table.id).select(*calls.columns, status))
+    is_create = F.col("action") == "create"
+    decided = join_summary(calls.where(~is_create), lifetimes, table.id)
+    decided = forget_partitioning(decided.select(*calls.columns, status))
 
     latest = latest_values(table, decided.where("status IN ('UPDATED', 'DEACTIVATED')"))
     final = overwrite_values(table, rows.where(F.isnull("deleted_by")), latest)
-    target = F.when(F.col("action") == "create", F.col("new_id")).otherwise(F.col(table.id))
-    outcomes = decided.select("request_id", "status", target.alias(table.id))
+    new_ids = rows.select(F.col("created_by").alias("request_id"), table.id).dropna()
+    creates = calls.where(is_create).select("request_id", _create_status(table).alias("status"))
+    creates = creates.join(new_ids, "request_id", "left")
+    outcomes = creates.unionByName(decided.select(*creates.columns))
     return final.drop("last_request_id"), outcomes
 
 
@@ -231,7 +232,6 @@ def _check_attempts(table: Table, attempts: DataFrame, blockers: DataFrame) -> D
 def _mixed_status(table: Table, exists: Column) -> Column:
     deletion = F.when(F.col("request_id") == F.col("deleted_by"), "DELETED")
     by_action = {
-        "create": _create_status(table),
         "update": update_status(table, exists),
         "deactivate": F.when(exists, "DEACTIVATED").otherwise("NOT_FOUND"),
         "delete": deletion.when(exists, "HAS_INVOICES").otherwise("NOT_FOUND"),
