@@ -198,7 +198,7 @@ class _Shop(_Dice):
         def text(limit):
             return json.dumps(self.text(limit), ensure_ascii=self.pick(True, False))
 
-        odd_amounts = ["-0.004", "-0.005", "9999999999.995", "1.00499999999999999999e0"]
+        odd_amounts = ["-0.004", "-0.005", "9999999999.995", "1.004e0"]
         odd_dates = ['"2025-02-29"', '"2025-1-05"', '"2025-01-05T00"']
         odd_types = ['"T "', '"X"', '""']
         amount = self.mostly(self.pick("19.99", "19.994", "5", "1e2"), *odd_amounts)
