@@ -105,6 +105,22 @@ def best_sellers(bought: DataFrame, products: DataFrame, customer_count: int) ->
     return with_row_numbers(materialize(sold), ["order", "product_id"], "place").drop("order")
 
 
+def unowned_best_sellers(
+    customers: DataFrame, bought: DataFrame, lines: DataFrame, top: int
+) -> DataFrame:
+    """For each customer, the `top` products with the most lines that they have not `bought`."""
+    sold = materialize(lines.groupBy("product_id").agg((-F.count("*")).alias("order")))
+    ranking = with_row_numbers(sold, ["order", "product_id"], "place")
+    best_first = Window.partitionBy("customer_id").orderBy("place")
+    return (
+        _places_worth_offering(customers, bought, top)
+        .join(ranking, "place")
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .select("customer_id", F.row_number().over(best_first).alias("rank_no"), "product_id")
+        .where(F.col("rank_no") <= top)
+    )
+
+
 def _places_worth_offering(customers: DataFrame, bought: DataFrame, top: int) -> DataFrame:
     """For each customer, enough places of the ranking to hold `top` products they do not own."""
     start, last_place = F.col("start"), F.col("owned") + top

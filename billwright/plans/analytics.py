@@ -6,7 +6,10 @@ from billwright.functions.money import STANDARD_TARIFF, Tariff
 from billwright.operators import (
     affinity,
     audits,
+    backtesting,
+    cohorts,
     forecasting,
+    inventory,
     linking,
     recommendation,
     reconciliation,
@@ -134,3 +137,28 @@ def recommend_products(
     return recommendation.recommend_products(
         tables["invoices"], tables["invoice_lines"], tables["products"], top, model
     )
+
+
+def evaluate_recommendations(
+    spark: SparkSession, input_dir: str, *, months: int = 3, top: int = 10
+) -> DataFrame:
+    """Measure how often `recommend_products` hits in the latest months, against best sellers."""
+    tables = Tables(spark, input_dir)
+    return backtesting.evaluate_recommendations(
+        tables["invoices"], tables["invoice_lines"], tables["products"], months, top
+    )
+
+
+def review_inventory(
+    spark: SparkSession, input_dir: str, *, a_share: float = 0.8, b_share: float = 0.95
+) -> DataFrame:
+    """Value the stock, show how long it lasts and what lies idle, and class products by revenue."""
+    tables = Tables(spark, input_dir)
+    return inventory.review_inventory(
+        tables["products"], tables["invoices"], tables["invoice_lines"], a_share, b_share
+    )
+
+
+def customer_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Follow each month's first-time buyers: how many buy again, and what revenue they bring."""
+    return cohorts.customer_cohorts(Tables(spark, input_dir)["invoices"])

@@ -6,13 +6,15 @@ the table `<job>_results`, so it returns the same after a rerun.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.operators import doc_maintenance, documents, nesting
+from billwright.operators import doc_maintenance, doc_paths, documents, nesting
 from billwright.operators.doc_maintenance import MaintainedDocuments
 from billwright.schemas import CUSTOMER_DOCS, INVOICE_DOCS, PRODUCT_DOCS, Table
+from billwright.session import run_together
 from billwright.sources.ledgers import DOC_OUTCOMES, ledger_entries, pending_calls, results_table
 from billwright.sources.store import Append, Change, Replace, Store
 
@@ -67,6 +69,35 @@ def doc_update_products(
     return _publish(store, "doc_update_products", *merged)
 
 
+def doc_set_nested_fields(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply customer and product patches whose keys are paths, such as `phones.0.phone_type`."""
+    store = Store(spark, input_dir, output_dir)
+    store.require("doc_requests", "customer_docs", "product_docs")
+
+    def patch(collection: Table, call_name: str) -> tuple[DataFrame, DataFrame]:
+        calls = pending_calls(store, "doc_requests", call_name)
+        patched, own = doc_paths.set_paths(collection, store[collection.name], calls)
+        own = own.withColumnRenamed(collection.id, "target_id")
+        return patched, own.select("*", "document.*").drop("document")
+
+    kinds = {CUSTOMER_DOCS: "update_customer", PRODUCT_DOCS: "update_product"}
+    (customers, of_customers), (products, of_products) = run_together(
+        spark, [partial(patch, *kind) for kind in kinds.items()]
+    )
+    outcomes = of_customers.unionByName(of_products, allowMissingColumns=True)
+    refused = outcomes.where("status NOT IN ('UNCHANGED', 'MODIFIED')")
+    changes = {
+        "customer_docs": Replace(customers),
+        "product_docs": Replace(products),
+        DOC_OUTCOMES: ledger_entries(outcomes, "target_id"),
+        DOC_QUARANTINE: _quarantine_entries(refused),
+    }
+    results = outcomes.select("request_id", "call_name", "target_id", "status", "phones", "extras")
+    return _publish(store, "doc_set_nested_fields", changes, results)
+
+
 def doc_deactivate_customers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs about access to the data: lookups, SQL views, exports and file layout."""
 
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from billwright.operators.joins import union_all
 from billwright.plans import doc_reports, reports
 from billwright.plans.report_runs import BRAND
 from billwright.session import run_together
+from billwright.sources import search_index
 from billwright.sources.layout import (
     MONTH,
     clustered,
@@ -164,6 +166,36 @@ def lookup_by_brand(
     return invoices_by_brand(read_months(store, "invoice_docs", [day for (day,) in months]), brand)
 
 
+def search_invoices(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_day: str = "2025-02-15",
+    last_day: str = "2025-05-14",
+    customer_id: int = 2,
+    brand: str = BRAND,
+) -> DataFrame:
+    """Search both stores by period, by customer, by brand, and by brand within the period.
+
+    The searches read a layout in the output, which is written anew only if a source has changed.
+    """
+    period = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    store = Store(spark, input_dir, output_dir)
+    search_index.refresh(store)
+    find = partial(search_index.find_invoices, store)
+    searches = {
+        "PERIOD": find(period),
+        "CUSTOMER": find(customer_id=customer_id),
+        "BRAND": find(brand=brand),
+        "BRAND_IN_PERIOD": find(period, brand=brand),
+    }
+    return union_all(
+        found.select("store_name", F.lit(name).alias("search_name"), *found.columns[1:])
+        for name, found in searches.items()
+    )
+
+
 def _publish_index(store: Store) -> None:
     store.require("invoice_docs")
     entries = item_brands(store["invoice_docs"])
