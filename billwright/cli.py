@@ -22,6 +22,7 @@ from billwright.plans import (
     maintenance,
     quality,
     reports,
+    shop,
     storage,
     streams,
 )
@@ -37,6 +38,7 @@ JOB_MODULES = (
     reports,
     doc_reports,
     maintenance,
+    shop,
     doc_maintenance,
     quality,
     storage,

@@ -1,35 +1,40 @@
 """Applying every kind of maintenance call in one order, as if they were made one by one.
 
 Only the ids make calls of different kinds depend on each other. So the log is first replayed as
-moves between ids, which tells each call the row that it meets. Rows are then created, updated and
-deleted under the id they first had, and renumbered at the end.
+moves between ids, which tells each call the row that it meets. Invoices go first, because deleting
+a customer's last one frees that customer. Rows are then created, updated and deleted under the id
+they first had, and renumbered at the end.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions.conditions import choose
 from billwright.operators import maintenance, rekeying
-from billwright.operators.joins import union_all
-from billwright.schemas import CUSTOMERS, INVOICE_LINES, INVOICES, PHONES, PRODUCTS, Table
+from billwright.operators.joins import count_children, join_summary, union_all, union_padded
+from billwright.operators.timeline import Timeline
+from billwright.schemas import CHILDREN, CUSTOMERS, INVOICE_LINES, INVOICES, PHONES, PRODUCTS, Table
+from billwright.session import run_together
+from billwright.sources.scratch import materialize
 
 CALLS = {
-    CUSTOMERS: ("create_customer", "update_customer", "deactivate_customer", "delete_customer"),
-    PRODUCTS: ("create_product", "update_product", "delete_product"),
-    INVOICES: ("delete_invoice",),
+    CUSTOMERS: (*maintenance.CUSTOMER_CALLS, "rekey_customer"),
+    PRODUCTS: (*maintenance.PRODUCT_CALLS, "delete_product", "rekey_product"),
+    INVOICES: ("delete_invoice", "rekey_invoice"),
 }
-CALL_NAMES = (*(name for names in CALLS.values() for name in names), *rekeying.REKEY_CALLS)
 
-_BLOCKERS = {CUSTOMERS: INVOICES, PRODUCTS: INVOICE_LINES, INVOICES: INVOICE_LINES}
 _ID_SPACES = {table: call for call, table in rekeying.REKEY_CALLS.items()}
+_SETTABLE = {CUSTOMERS: CUSTOMERS.attributes, PRODUCTS: PRODUCTS.attributes, INVOICES: []}
+_OUTCOME = ("request_id", "call_name", "status")
 
 
 @dataclass(frozen=True)
 class AppliedLog:
-    """The five tables, each call's `status` and `target_id`, the rekeys and the last ids."""
+    """The five tables, each call's outcome, the rekeys and each table's highest id so far."""
 
     tables: dict[Table, DataFrame]
     outcomes: DataFrame
@@ -40,84 +45,142 @@ class AppliedLog:
 def apply_change_log(
     stored: Mapping[Table, DataFrame], calls: DataFrame, last_ids: Mapping[Table, int]
 ) -> AppliedLog:
-    """Apply calls of the `CALL_NAMES`, given the `last_ids` of customers and products.
+    """Apply the calls, given the highest id that each table of `CALLS` has held so far.
 
-    Each kind has the statuses of its own job. In addition, a create is refused as KEY_IN_USE if a
-    rekey has moved a row onto the id that it draws. That id is used up all the same.
+    Each kind has the statuses of its own job, and any other name is an UNKNOWN_CALL. A create takes
+    the id above the highest so far, those given by rekeys included; if no 64-bit id is left, it is
+    refused as KEY_IN_USE. The outcome of an accepted call shows its row right after it, or just
+    before its deletion, with its `entity_id` and the number of its `child_rows`.
     """
-    creates, issued = {}, {}
-    for table, last_id in last_ids.items():
-        own = calls.where(F.col("call_name") == CALLS[table][0])
-        creates[table], issued[table] = maintenance.create_rows(table, own, last_id)
-    decided = rekeying.decide_moves(
-        union_all(_moves(table, calls, creates.get(table)) for table in CALLS),
-        stored_ids=union_all(_ids(table, stored[table]) for table in CALLS),
-        pinned=union_all(_ids(table, stored[_BLOCKERS[table]]).distinct() for table in CALLS),
-    )
-
-    tables, outcomes = dict(stored), [_move_outcomes(decided)]
-    for table, created in creates.items():
-        tables[table], own = _create_and_update(table, stored[table], calls, created, decided)
-        outcomes.append(own)
+    spark = calls.sparkSession
+
+    def decide(table: Table, blockers: DataFrame) -> DataFrame:
+        space = F.lit(_ID_SPACES[table]).alias("call_name")
+        key = F.col(table.id).alias("id")
+        pinned = blockers.groupBy(space, key).agg(F.max("until").alias("until"))
+        stored_ids = stored[table].select(space, key)
+        return rekeying.decide_moves(_moves(table, calls), stored_ids, pinned, last_ids[table])
+
+    forever = F.lit(rekeying.MAX_ID)
+    lines = stored[INVOICE_LINES].withColumn("until", forever)
+    first = (PRODUCTS, INVOICES)
+    decided = dict(zip(first, run_together(spark, [partial(decide, t, lines) for t in first])))
+    invoices = stored[INVOICES].join(_deleted(INVOICES, decided[INVOICES]), "invoice_id", "left")
+    until = F.coalesce("request_id", forever)
+    decided[CUSTOMERS] = decide(CUSTOMERS, invoices.withColumn("until", until))
+    lost_invoices = invoices.selectExpr("customer_id AS stored_id", "request_id").dropna()
+
+    def report(table: Table) -> tuple[DataFrame, int]:
+        own = _with_statuses(table, calls, decided[table])
+        lost = lost_invoices if table is CUSTOMERS else lost_invoices.limit(0)
+        rows = _rows_after(table, stored, own.where("stored_id IS NOT NULL"), lost)
+        (highest,) = rows.agg(F.greatest(F.max("entity_id"), F.lit(last_ids[table]))).first()
+        return union_padded([rows, own.where("stored_id IS NULL").select(*_OUTCOME)]), highest
+
+    reports = dict(zip(CALLS, run_together(spark, [partial(report, table) for table in CALLS])))
+    tables = dict(stored)
+    for table in (CUSTOMERS, PRODUCTS):
+        tables[table] = _with_last_values(table, stored[table], reports[table][0])
     for table, parent in (*zip(CALLS, CALLS), (PHONES, CUSTOMERS)):
-        deleted = decided.where("action = 'delete' AND stored_id IS NOT NULL")
-        deleted = deleted.where(F.col("call_name") == _ID_SPACES[parent]).select("stored_id")
-        tables[table] = maintenance.without_deleted(tables[table], deleted.toDF(parent.id))
-    rekeys = decided.where("action = 'rekey'")
-    return AppliedLog(rekeying.renumber(tables, rekeys), union_all(outcomes), rekeys, issued)
+        deleted = _deleted(parent, decided[parent])
+        tables[table] = maintenance.without_deleted(tables[table], deleted)
 
+    is_known = F.col("call_name").isin([name for names in CALLS.values() for name in names])
+    unknown = calls.where(~is_known).withColumn("status", F.lit("UNKNOWN_CALL")).select(*_OUTCOME)
+    outcomes = union_padded([*(own for own, _ in reports.values()), unknown]).drop("stored_id")
+    rekeys = union_all(decided.values()).where("action = 'rekey'")
+    highest_ids = {table: highest for table, (_, highest) in reports.items()}
+    return AppliedLog(rekeying.renumber(tables, rekeys), outcomes, rekeys, highest_ids)
 
-def _ids(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(_ID_SPACES[table]).alias("call_name"), F.col(table.id).alias("id"))
 
+def _action() -> Column:
+    return F.substring_index("call_name", "_", 1)
 
-def _moves(table: Table, calls: DataFrame, creates: DataFrame | None) -> DataFrame:
+
+def _moves(table: Table, calls: DataFrame) -> DataFrame:
     """A table's calls as moves. An update finds its row by moving it to where it is."""
-    action, key = F.substring_index("call_name", "_", 1), F.col(table.id)
-    new_id = F.when(action == "rekey", F.col(f"new_{table.id}")).when(action != "delete", key)
-    own = F.col("call_name").isin(*CALLS[table], _ID_SPACES[table]) & (action != "create")
-    moves = calls.where(own).select("request_id", action, key, new_id)
-    if creates is not None:
-        accepted = creates.where("status = 'CREATED'")
-        moves = moves.union(accepted.select("request_id", F.lit("create"), F.lit(None), key))
-    moves = moves.toDF("request_id", "action", "old_id", "new_id")
-    return moves.withColumn("call_name", F.lit(_ID_SPACES[table]))
-
-
-def _move_outcomes(decided: DataFrame) -> DataFrame:
-    is_customer = F.col("call_name") == _ID_SPACES[CUSTOMERS]
-    blocked = F.when(is_customer, "HAS_INVOICES").otherwise("REFERENCED")
-    of_delete = choose("status", {"REKEYED": "DELETED", "MISSING_VALUE": blocked})
-    status = F.coalesce(F.when(F.col("action") == "delete", of_delete), "status")
-    return decided.where("action IN ('delete', 'rekey')").select(
-        "request_id", status.alias("status"), F.col("old_id").alias("target_id")
+    action, key = _action(), F.col(table.id)
+    is_create = action == "create"
+    stays = action.isin("update", "deactivate")
+    own = calls.where(F.col("call_name").isin(*CALLS[table]))
+    if _SETTABLE[table]:
+        own = own.where(~is_create | (maintenance.create_status(table) == "CREATED"))
+    return own.select(
+        "request_id",
+        F.lit(_ID_SPACES[table]).alias("call_name"),
+        action.alias("action"),
+        F.when(~is_create, key).alias("old_id"),
+        F.when(action == "rekey", F.col(f"new_{table.id}")).when(stays, key).alias("new_id"),
     )
 
 
-def _create_and_update(
-    table: Table, rows: DataFrame, calls: DataFrame, creates: DataFrame, decided: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """All rows that ever existed, with their last values, and the outcomes of those calls."""
-    met, exists = decided.select("request_id", "stored_id"), F.isnotnull("stored_id")
-    is_taken = (F.col("status") == "CREATED") & ~exists
-    creates = creates.join(met, "request_id", "left").withColumns(
-        {
-            "status": F.when(is_taken, "KEY_IN_USE").otherwise(F.col("status")),
-            table.id: F.col("stored_id"),
-        }
+def _deleted(table: Table, decided: DataFrame) -> DataFrame:
+    """The first id of each deleted row, and the `request_id` that deleted it."""
+    deletes = decided.where("action = 'delete' AND stored_id IS NOT NULL")
+    return deletes.select(F.col("stored_id").alias(table.id), "request_id")
+
+
+def _with_statuses(table: Table, calls: DataFrame, decided: DataFrame) -> DataFrame:
+    """A table's calls with the values they set. Only the accepted ones have a `stored_id`."""
+    exists = F.col("move") != "NOT_FOUND"
+    blocked = "HAS_INVOICES" if table is CUSTOMERS else "REFERENCED"
+    has_moved = F.col("move") == "REKEYED"
+    by_action = {
+        "rekey": F.col("move"),
+        "deactivate": F.when(exists, "DEACTIVATED").otherwise("NOT_FOUND"),
+        "delete": F.when(has_moved, "DELETED").when(exists, blocked).otherwise("NOT_FOUND"),
+    }
+    values = {}
+    if _SETTABLE[table]:
+        out_of_ids = F.when(~has_moved, "KEY_IN_USE")
+        by_action["create"] = out_of_ids.otherwise(maintenance.create_status(table))
+        by_action["update"] = maintenance.update_status(table, exists)
+        values = maintenance.values_set(table, F.col("action"))
+    moves = decided.selectExpr(
+        "request_id", "status AS move", "stored_id", "coalesce(new_id, old_id) AS entity_id"
     )
-    status = F.when((F.col("action") == "deactivate") & exists, "DEACTIVATED")
-    updates = (
-        maintenance.as_actions(table, calls.where(F.col("call_name").isin(*CALLS[table])))
-        .where("action IN ('update', 'deactivate')")
-        .join(met, "request_id")
-        .withColumn("status", status.otherwise(maintenance.update_status(table, exists)))
+    is_accepted = F.col("status").isin(*maintenance.ACCEPTED)
+    return materialize(
+        calls.where(F.col("call_name").isin(*CALLS[table]))
+        .join(moves, "request_id", "left")
+        .withColumn("action", _action())
+        .withColumn("status", choose("action", by_action))
+        .withColumns({"stored_id": F.when(is_accepted, F.col("stored_id")), **values})
+        .select(*_OUTCOME, "stored_id", "entity_id", *values)
     )
 
-    latest = maintenance.latest_values(table, updates.withColumn(table.id, F.col("stored_id")))
-    rows = rows.unionByName(creates.where(exists).select(*table.columns))
-    outcome = ["request_id", "status", F.col(table.id).alias("target_id")]
-    return (
-        maintenance.overwrite_values(table, rows, latest).select(*table.columns),
-        union_all(own.select(*outcome) for own in (creates, updates)),
+
+def _rows_after(
+    table: Table, stored: Mapping[Table, DataFrame], accepted: DataFrame, lost_children: DataFrame
+) -> DataFrame:
+    """The accepted calls with their row's values and children as they stood then."""
+    names = [field.name for field in _SETTABLE[table]]
+    events = union_padded([accepted, lost_children])
+    history = Timeline.fit(events, "stored_id", ["request_id"]).with_preceding(
+        events,
+        sums={"lost": F.isnull("status").cast("int")},
+        latest={f"earlier_{name}": F.col(name) for name in names},
     )
+    key = F.col(table.id).alias("stored_id")
+    children = union_all(stored[child].select(key) for child in CHILDREN[table])
+    opening = (
+        stored[table]
+        .select(key, *(F.col(name).alias(f"stored_{name}") for name in names))
+        .join(count_children(children, accepted, "stored_id", "children"), "stored_id", "full")
+    )
+    child_rows = F.coalesce("children", F.lit(0)) - F.col("lost")
+    values = [F.coalesce(name, f"earlier_{name}", f"stored_{name}").alias(name) for name in names]
+    return materialize(
+        join_summary(history.where("status IS NOT NULL"), opening, "stored_id").select(
+            *_OUTCOME, "stored_id", "entity_id", child_rows.alias("child_rows"), *values
+        )
+    )
+
+
+def _with_last_values(table: Table, rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """All rows that ever existed, under their first id and as their last call left them."""
+    row = F.struct(*table.columns)
+    accepted = outcomes.where("stored_id IS NOT NULL").withColumnRenamed("stored_id", table.id)
+    last = accepted.groupBy(table.id).agg(F.max_by(row, "request_id").alias("last"))
+    merged = rows.join(last, table.id, "full").select(F.coalesce("last", row).alias("row"))
+    return merged.select("row.*")

@@ -15,6 +15,7 @@ the first of these that applies, and only CREATED changes anything:
 - CREATED
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -59,12 +60,18 @@ def quote_requests(
     """
     items = baskets.consolidate_items(baskets.shred_baskets(flag_barred(requests, customers)))
     catalogue = products.select("product_id", F.col("price").alias("unit_price"), "stock")
-    lines = pricing.with_line_amounts(items.join(catalogue, "product_id", "left"), tariff)
+    return quote_items(items.join(catalogue, "product_id", "left"), tariff)
 
+
+def quote_items(items: DataFrame, tariff: Tariff, carried: Sequence[str] = ()) -> DataFrame:
+    """The quotes for consolidated items that have their `stock` and, if known, `unit_price`.
+
+    The `carried` columns of an item become further fields of its line.
+    """
+    lines = pricing.with_line_amounts(items, tariff)
     subtotal = F.col("subtotal")
-    line = F.struct(
-        *_STOCK_FIELDS, "unit_price", "discount_pct", subtotal.try_cast(AMOUNT).alias("subtotal")
-    )
+    amounts = ["unit_price", "discount_pct", subtotal.try_cast(AMOUNT).alias("subtotal")]
+    line = F.struct(*_STOCK_FIELDS, *amounts, *carried)
     is_invalid = F.col("missing_field") | F.isnull("product_id") | F.isnull("quantity")
     request_columns = ["request_id", "requested_at", "customer_id", "is_barred", "basket_fault"]
     summed = lines.groupBy(*request_columns).agg(
@@ -125,9 +132,15 @@ def decide_requests(
     requests: DataFrame, customers: DataFrame, products: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """The quotes with their final status."""
+    return decide_quotes(materialize(quote_requests(requests, customers, products, tariff)))
+
+
+def decide_quotes(quotes: DataFrame, stock_key: str = "product_id") -> DataFrame:
+    """Give the VALID quotes their final status. Lines with one `stock_key` draw on one stock."""
     is_valid, too_large = F.col("status") == "VALID", F.col("too_large")
-    quotes = materialize(quote_requests(requests, customers, products, tariff))
-    lines = unnest(quotes.where(is_valid), "lines", _STOCK_FIELDS, ["request_id", "too_large"])
+    fields = [stock_key, "quantity", "stock"]
+    lines = unnest(quotes.where(is_valid), "lines", fields, ["request_id", "too_large"])
+    lines = lines.withColumnRenamed(stock_key, "product_id")
     status = (
         F.when(~is_valid, F.col("status"))
         .when(F.isnotnull("short_product_id"), "INSUFFICIENT_STOCK")
@@ -149,8 +162,13 @@ def create_invoices(
     tariff: Tariff = STANDARD_TARIFF,
 ) -> InvoicingRun:
     """Decide the requests and number the created invoices consecutively after `last_invoice_id`."""
-    is_created = F.col("status") == "CREATED"
     decided = decide_requests(requests, customers, products, tariff)
+    return issue_invoices(decided, products, last_invoice_id)
+
+
+def issue_invoices(decided: DataFrame, products: DataFrame, last_invoice_id: int) -> InvoicingRun:
+    """Turn the CREATED ones of the decided quotes into numbered invoices and their lines."""
+    is_created = F.col("status") == "CREATED"
     decided = decided.withColumn("lines", F.when(is_created, F.col("lines")))
     numbered, last_invoice_id = assign_ids(
         decided, ["request_id"], "invoice_id", last_invoice_id, eligible=is_created

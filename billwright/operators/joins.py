@@ -70,3 +70,8 @@ def first_calls(calls: DataFrame, key: str, eligible: Column | None = None) -> D
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def union_padded(frames: Iterable[DataFrame]) -> DataFrame:
+    """Like `union_all`, with nulls in the columns that some of the frames lack."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

@@ -22,6 +22,10 @@ from billwright.operators.timeline import Timeline
 from billwright.schemas import CUSTOMERS, ID, PRODUCTS, Table
 from billwright.sources.scratch import materialize
 
+CUSTOMER_CALLS = ("create_customer", "update_customer", "deactivate_customer", "delete_customer")
+PRODUCT_CALLS = ("create_product", "update_product")
+ACCEPTED = ("CREATED", "UPDATED", "DEACTIVATED", "DELETED", "REKEYED")
+
 
 @dataclass(frozen=True)
 class Maintained:
@@ -39,7 +43,7 @@ def create_rows(table: Table, calls: DataFrame, last_id: int) -> tuple[DataFrame
     """
     is_created = F.col("status") == "CREATED"
     values = [F.when(is_created, value).alias(name) for name, value in _new_values(table).items()]
-    screened = calls.withColumn("status", _create_status(table))
+    screened = calls.withColumn("status", create_status(table))
     screened = screened.select("request_id", "status", *values)
     numbered, last_id = assign_ids(screened, ["request_id"], table.id, last_id, is_created)
     return numbered.select("request_id", "status", *table.columns), last_id
@@ -173,7 +177,7 @@ def _apply_creates(
     table: Table, rows: DataFrame, calls: DataFrame, last_id: int
 ) -> tuple[DataFrame, int]:
     """All rows, the new ones with the call that they were `created_by`, and the last id issued."""
-    accepted = calls.where((F.col("action") == "create") & (_create_status(table) == "CREATED"))
+    accepted = calls.where((F.col("action") == "create") & (create_status(table) == "CREATED"))
     values = [value.alias(name) for name, value in _new_values(table).items()]
     new_rows = accepted.select(F.col("request_id").alias("created_by"), *values)
     created, last_id = assign_ids(new_rows, ["created_by"], table.id, last_id)
@@ -195,7 +199,7 @@ def _apply_within_lifetimes(
     latest = latest_values(table, decided.where("status IN ('UPDATED', 'DEACTIVATED')"))
     final = overwrite_values(table, rows.where(F.isnull("deleted_by")), latest)
     new_ids = rows.select(F.col("created_by").alias("request_id"), table.id).dropna()
-    creates = calls.where(is_create).select("request_id", _create_status(table).alias("status"))
+    creates = calls.where(is_create).select("request_id", create_status(table).alias("status"))
     creates = creates.join(new_ids, "request_id", "left")
     outcomes = creates.unionByName(decided.select(*creates.columns))
     return final.drop("last_request_id"), outcomes
@@ -217,6 +221,17 @@ def as_actions(table: Table, calls: DataFrame) -> DataFrame:
     return calls.select("request_id", action.alias("action"), table.id, *arguments)
 
 
+def values_set(table: Table, action: Column) -> dict[str, Column]:
+    """The value that an accepted call of any action gives each field; null if it gives none."""
+    of_create = _new_values(table)
+    return {
+        f.name: F.when(action == "create", of_create[f.name])
+        .when(action == "update", F.col(f.name).cast(f.type))
+        .when(action == "deactivate", False if f.name == "active" else None)
+        for f in table.attributes
+    }
+
+
 def _new_values(table: Table) -> dict[str, Column]:
     return {f.name: F.coalesce(f.name, F.lit(f.default)).cast(f.type) for f in table.attributes}
 
@@ -239,7 +254,8 @@ def _mixed_status(table: Table, exists: Column) -> Column:
     return choose("action", by_action)
 
 
-def _create_status(table: Table) -> Column:
+def create_status(table: Table) -> Column:
+    """The status of a create call, which depends on its arguments alone."""
     required = [f.name for f in table.attributes if not f.nullable and f.default is None]
     return (
         F.when(_too_long(table), "TOO_LONG")

@@ -14,6 +14,7 @@ spread over all of them.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from itertools import repeat
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.functions.conditions import choose
-from billwright.operators.joins import count_children, join_summary, union_all
+from billwright.operators.joins import count_children, join_summary, union_all, union_padded
 from billwright.operators.slices import SLICE, Slices
 from billwright.schemas import CHILDREN, CUSTOMERS, INVOICES, PRODUCTS, Table
 from billwright.sources.scratch import materialize
@@ -30,6 +31,7 @@ from billwright.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 REKEY_CALLS = {"rekey_customer": CUSTOMERS, "rekey_product": PRODUCTS, "rekey_invoice": INVOICES}
+MAX_ID = 2**63 - 1
 
 
 def decide_rekeys(tables: Mapping[Table, DataFrame], calls: DataFrame) -> DataFrame:
@@ -45,19 +47,20 @@ def decide_rekeys(tables: Mapping[Table, DataFrame], calls: DataFrame) -> DataFr
 
 
 def decide_moves(
-    moves: DataFrame, stored_ids: DataFrame, pinned: DataFrame | None = None
+    moves: DataFrame, stored_ids: DataFrame, pinned: DataFrame | None = None, last_id: int = 0
 ) -> DataFrame:
     """Add a `status` to moves from `old_id` to `new_id`. Each `call_name` has ids of its own.
 
     The status is NOT_FOUND, MISSING_VALUE, KEY_IN_USE or REKEYED. For REKEYED, `stored_id` is the
     id that the moved row had before all calls.
 
-    Moves may have an `action`. A "create" brings in a row whose `stored_id` is its `new_id`. A
-    "delete" has no `new_id` and moves its row out, unless that is among the `pinned` stored ids.
+    Moves may have an `action`. A "create" brings in a row, whose `new_id` and `stored_id` are one
+    above the highest of `last_id` and all ids given since. A "delete" has no `new_id` and moves its
+    row out, unless that is among the stored ids that are `pinned` `until` this request or beyond.
     """
     moves = materialize(moves)
     slices = Slices.of_requests(moves)
-    moves = slices.assign(moves)
+    moves = slices.assign(moves).withColumn("highest", F.lit(last_id).cast("bigint"))
     named = moves.select("call_name", F.explode(F.array("old_id", "new_id")).alias("id"), SLICE)
     assumed = stored_ids.join(named.distinct(), ["id", "call_name"]).withColumns(
         {"stored_occupant": F.col("id"), "occupant": F.col("id")}
@@ -65,14 +68,20 @@ def decide_moves(
     replayed = materialize(_replay_side_by_side(moves, assumed, slices, pinned))
     for pass_no in range(2, slices.count + 1):
         assumed = materialize(_correct_assumptions(assumed, replayed))
-        misled = assumed.where("was_wrong").select(SLICE).distinct()
+        misled, corrected = assumed.where("was_wrong").select(SLICE), moves
+        if "action" in moves.columns:
+            counters = materialize(_correct_counters(replayed, last_id))
+            misled = misled.union(counters.where("was_wrong").select(SLICE))
+            corrected = moves.drop("highest").join(counters, ["call_name", SLICE])
+            corrected = corrected.select(*moves.columns)
+        misled = misled.distinct()
         if not (misled_count := misled.count()):
             break
         logger.info("Rekeying: pass %d replays %d slices", pass_no, misled_count)
-        again = (rows.join(misled, SLICE, "left_semi") for rows in (moves, assumed))
+        again = (rows.join(misled, SLICE, "left_semi") for rows in (corrected, assumed))
         sound = replayed.join(misled, SLICE, "left_anti")
         replayed = materialize(sound.unionByName(_replay_side_by_side(*again, slices, pinned)))
-    return replayed.drop(SLICE, "carried")
+    return replayed.drop(SLICE, "carried", "highest", "created")
 
 
 def renumber(tables: Mapping[Table, DataFrame], decided: DataFrame) -> dict[Table, DataFrame]:
@@ -118,23 +127,30 @@ def _replay_side_by_side(
 
     A call with a free new id has `carried` whatever its old id held, be it nothing. That was at the
     id `origin` when the slice began, or was `born` since; if neither, the slice had emptied the id.
+    Creates count on from the assumed `highest` id, and `created` is how many the slice has had.
     """
 
     def replay(calls: pa.Table, opening: pa.Table) -> pa.Table:
         def ids(table: pa.Table, column: str) -> Iterator[tuple[str, int | None]]:
             return zip(table["call_name"].to_numpy(), table[column].to_pylist())
 
-        occupants = dict(zip(ids(opening, "id"), opening["occupant"].to_pylist()))
-        undeletable = set(ids(opening.filter(opening["is_pinned"]), "occupant"))
+        held, pins = (opening.filter(opening[name].is_valid()) for name in ("id", "until"))
+        occupants = dict(zip(ids(held, "id"), held["occupant"].to_pylist()))
+        pinned_until = dict(zip(ids(pins, "occupant"), pins["until"].to_pylist()))
+        highest, creates, created = dict(ids(calls, "highest")), Counter(), []
         calls = calls.sort_by("request_id")
         actions = calls["action"].to_numpy() if "action" in calls.column_names else repeat(None)
         statuses, moved_rows, carried, origins, outside = [], [], [], {}, ("", 0)
-        for action, old, new in zip(actions, ids(calls, "old_id"), ids(calls, "new_id")):
+        steps = zip(ids(calls, "request_id"), actions, ids(calls, "old_id"), ids(calls, "new_id"))
+        for (space, request_id), action, old, new in steps:
             if action == "create":
+                creates[space] += 1
+                new = (space, highest[space] + 1 if highest[space] < MAX_ID else None)
                 old, occupants[outside], origins[outside] = outside, new[1], {"born": new[1]}
             elif action == "delete" and old in occupants:
                 occupants.pop(outside, None)
-                new = new if (old[0], occupants[old]) in undeletable else outside
+                until = pinned_until.get((space, occupants[old]))
+                new = outside if until is None or request_id > until else new
             if None in old + new or new == old or new in occupants:
                 carried.append(None)
             else:
@@ -150,23 +166,54 @@ def _replay_side_by_side(
             else:
                 statuses.append("REKEYED")
                 moved = occupants[new] = occupants.pop(old)
+                if new != outside:
+                    highest[space] = max(highest[space], new[1])
             moved_rows.append(moved)
+            created.append(creates[space])
         source = pa.struct({"origin": pa.int64(), "born": pa.int64()})
         return (
             calls.append_column("status", pa.array(statuses, pa.string()))
             .append_column("stored_id", pa.array(moved_rows, pa.int64()))
             .append_column("carried", pa.array(carried, source))
+            .append_column("created", pa.array(created, pa.int64()))
         )
 
     occupied = assumed.where(F.isnotnull("occupant")).select(SLICE, "call_name", "id", "occupant")
     if pinned is None:
-        occupied = occupied.withColumn("is_pinned", F.lit(False))
+        occupied = occupied.withColumn("until", F.lit(None).cast("bigint"))
     else:
-        pinned = pinned.selectExpr("call_name", "id AS occupant", "true AS is_pinned")
-        occupied = occupied.join(pinned, ["occupant", "call_name"], "left")
+        pinned = pinned.selectExpr("call_name", "id AS occupant", "until")
+        # A row that the slice itself creates is pinned too, if stored children already name its id.
+        unborn = moves.where("old_id > highest").select(SLICE, "call_name", "old_id").distinct()
+        occupied = union_padded([occupied, unborn.withColumnRenamed("old_id", "occupant")])
+        occupied = join_summary(occupied, pinned, ["occupant", "call_name"])
     added = "status string, stored_id bigint, carried struct<origin: bigint, born: bigint>"
     paired = slices.group(moves).cogroup(slices.group(occupied))
-    return paired.applyInArrow(replay, f"{moves.schema.toDDL()}, {added}")
+    replayed = paired.applyInArrow(replay, f"{moves.schema.toDDL()}, {added}, created bigint")
+    drawn_id = F.when(F.isnull("old_id"), F.col("stored_id"))
+    return replayed.withColumn("new_id", F.coalesce("new_id", drawn_id))
+
+
+def _correct_counters(replayed: DataFrame, last_id: int) -> DataFrame:
+    """For each slice, the `highest` id that the earlier slices leave.
+
+    Every create raises it by one. So it is the number of creates so far, plus the greatest lead
+    that `last_id` or a rekey ever had over that number.
+    """
+    is_rekey = (F.col("action") == "rekey") & (F.col("status") == "REKEYED")
+    lead = F.when(is_rekey, F.col("new_id").cast("decimal(20,0)") - F.col("created"))
+    earlier = Window.partitionBy("call_name").orderBy(SLICE)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("created_before")
+    best_lead = F.greatest(F.max(F.col("lead") - before).over(earlier), F.lit(last_id))
+    highest = F.least(before + best_lead, F.lit(MAX_ID)).cast("bigint")
+    was_wrong = (F.col("created") > 0) & (highest != F.col("highest"))
+    return (
+        replayed.groupBy("call_name", SLICE)
+        .agg(F.max(lead).alias("lead"), *(F.max(n).alias(n) for n in ("created", "highest")))
+        .withColumn("created_before", F.coalesce(F.sum("created").over(earlier), F.lit(0)))
+        .select("call_name", SLICE, highest.alias("highest"), was_wrong.alias("was_wrong"))
+    )
 
 
 def _correct_assumptions(assumed: DataFrame, replayed: DataFrame) -> DataFrame:

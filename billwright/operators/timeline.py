@@ -56,23 +56,25 @@ class Timeline:
         *,
         sums: Mapping[str, Column] | None = None,
         latest: Mapping[str, Column] | None = None,
+        highest: Mapping[str, Column] | None = None,
         within: Sequence[str] = (),
     ) -> DataFrame:
         """Add columns that describe the earlier rows of each row's key, the row itself excluded.
 
-        `sums` add a value up, giving 0 for no rows. `latest` take its last non-null value, if any.
-        `within` names further columns that divide a key's rows into separate sequences. Rows with
-        a null key are kept, but their added values mean nothing.
+        `sums` add a value up, giving 0 for no rows. `latest` take its last non-null value, if any,
+        and `highest` its greatest. `within` names further columns that divide a key's rows into
+        separate sequences. Rows with a null key are kept, but their added values mean nothing.
         """
-        sums, latest = sums or {}, latest or {}
+        sums, latest, highest = sums or {}, latest or {}, highest or {}
         group = [self.key, *within]
 
         def looking_back(window: WindowSpec) -> dict[str, Column]:
             earlier = window.rowsBetween(Window.unboundedPreceding, -1)
             totals = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
-            return totals | {name: F.last(name, ignorenulls=True).over(earlier) for name in latest}
+            lasts = {name: F.last(name, ignorenulls=True).over(earlier) for name in latest}
+            return totals | lasts | {name: F.max(name).over(earlier) for name in highest}
 
-        values = rows.withColumns({**sums, **latest})
+        values = rows.withColumns({**sums, **latest, **highest})
         if not self.slices.cuts:
             return values.withColumns(looking_back(Window.partitionBy(*group).orderBy(*self.order)))
 
@@ -86,11 +88,13 @@ class Timeline:
             .agg(
                 *(F.sum(name).alias(name) for name in sums),
                 *(F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in latest),
+                *(F.max(name).alias(name) for name in highest),
             )
             .withColumns(looking_back(Window.partitionBy(*group).orderBy(SLICE)))
-            .select(*group, SLICE, F.struct(*sums, *latest).alias("_carried"))
+            .select(*group, SLICE, F.struct(*sums, *latest, *highest).alias("_carried"))
         )
         completed = {name: F.coalesce(name, f"_carried.{name}") for name in latest}
+        completed |= {name: F.greatest(name, f"_carried.{name}") for name in highest}
         for name in sums:
             total = F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))
             completed[name] = total.cast(local.schema[name].dataType)

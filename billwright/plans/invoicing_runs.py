@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions.money import Tariff
-from billwright.operators.invoicing import create_invoices
+from billwright.operators.invoicing import InvoicingRun, create_invoices
 from billwright.operators.joins import forget_partitioning
 from billwright.schemas import INVOICES, PRODUCTS
 from billwright.sources.ledgers import INVOICE_OUTCOMES, STOCK_HOLDS, last_id_counter
@@ -41,9 +41,16 @@ def bill(
 
     Small, frequent runs pass `rewrite_catalogue=False` to write only the products that sold.
     """
-    run_no = (store.counter(RUN_COUNTER) or 0) + 1
     products = released_products(store)
     run = create_invoices(requests, store["customers"], products, last_invoice_id, tariff)
+    return changes_of_run(store, requests, run, rewrite_catalogue)
+
+
+def changes_of_run(
+    store: Store, requests: DataFrame, run: InvoicingRun, rewrite_catalogue: bool = True
+) -> tuple[dict[str, Change], dict[str, int]]:
+    """The changes and counters that record a run over the `released_products`."""
+    run_no = (store.counter(RUN_COUNTER) or 0) + 1
     if rewrite_catalogue or store.counter(HOLD_COUNTER):
         stock = Replace(run.products.select(*PRODUCTS.columns))
     else:

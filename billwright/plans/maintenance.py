@@ -130,8 +130,7 @@ def maintain_customers(
     """Apply a mixed log of customer calls and return the customers that exist afterwards."""
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", "customers", "phones", "invoices")
-    call_names = ("create_customer", "update_customer", "deactivate_customer", "delete_customer")
-    calls = pending_calls(store, "change_requests", *call_names)
+    calls = pending_calls(store, "change_requests", *maintenance.CUSTOMER_CALLS)
     result, deleted = maintenance.maintain_customers(
         store["customers"], store["invoices"], calls, last_id(store, CUSTOMERS)
     )
@@ -150,7 +149,7 @@ def maintain_products(
     """Apply a mixed log of product calls and return the catalogue; past invoices do not change."""
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", "products")
-    calls = pending_calls(store, "change_requests", "create_product", "update_product")
+    calls = pending_calls(store, "change_requests", *maintenance.PRODUCT_CALLS)
     result = maintenance.maintain_products(store["products"], calls, last_id(store, PRODUCTS))
     changes = {"products": Replace(result.rows)}
     last_ids = {last_id_counter(PRODUCTS): result.last_id}
@@ -162,17 +161,16 @@ def maintain_products(
 def apply_change_log(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply all kinds of calls to the five tables in one order, and return each call's outcome."""
+    """Apply all kinds of calls to the five tables in one order; return each outcome and row."""
     store = Store(spark, input_dir, output_dir)
     store.require("change_requests", *(table.name for table in RELATIONAL_TABLES))
     stored = {table: store[table.name] for table in RELATIONAL_TABLES}
-    calls = materialize(pending_calls(store, "change_requests", *change_log.CALL_NAMES))
-    last_ids = _last_ids(store, CUSTOMERS, PRODUCTS, INVOICES)
-    issued = {table: last_ids[last_id_counter(table)] for table in (CUSTOMERS, PRODUCTS)}
-    log = change_log.apply_change_log(stored, calls, issued)
-    last_ids |= {last_id_counter(table): last for table, last in log.last_ids.items()}
+    calls = materialize(pending_calls(store, "change_requests"))
+    highest = dict(zip(change_log.CALLS, _last_ids(store, *change_log.CALLS).values()))
+    log = change_log.apply_change_log(stored, calls, highest)
+    last_ids = {last_id_counter(table): last for table, last in log.last_ids.items()}
     changes = _renumbered(store, log.tables, log.rekeys)
-    return _publish(store, "apply_change_log", log.outcomes, "target_id", changes, last_ids)
+    return _publish(store, "apply_change_log", log.outcomes, "entity_id", changes, last_ids)
 
 
 def _renumbered(

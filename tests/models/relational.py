@@ -17,6 +17,11 @@ FIELDS = {
     "product": ["brand", "product_name", "description", "price", "stock"],
     "invoice": [],
 }
+ACTIONS = {
+    "customer": ["create", "update", "deactivate", "delete", "rekey"],
+    "product": ["create", "update", "delete", "rekey"],
+    "invoice": ["delete", "rekey"],
+}
 OPTIONAL = {"address", "active", "description"}
 
 
@@ -43,6 +48,22 @@ class Database:
         succeeded = status in ("CREATED", "UPDATED", "DEACTIVATED", "REKEYED")
         return status, key, dict(self.rows[entity][place]) if succeeded else {}
 
+    def report(self, call):
+        """Apply a call of any name, and give its outcome with the row that it leaves or deletes."""
+        head, values = (call["request_id"], call["call_name"]), sum(FIELDS.values(), [])
+        action, _, entity = call["call_name"].partition("_")
+        if action not in ACTIONS.get(entity, ()):
+            return (*head, "UNKNOWN_CALL", *[None] * (2 + len(values)))
+        before = self.rows[entity].get(call[f"{entity}_id"])
+        status, key, row = self.apply(call)
+        row = before if status == "DELETED" else row
+        if not row:
+            return (*head, status, *[None] * (2 + len(values)))
+        first_id = row[f"{entity}_id"]
+        phones = self.phones[first_id] if entity == "customer" else 0
+        key = call[f"new_{entity}_id"] if action == "rekey" else key
+        return (*head, status, key, self.blockers[entity][first_id] + phones, *map(row.get, values))
+
     def _create(self, entity, _, call):
         given = self._given(entity, call)
         if self._too_long(given):
@@ -52,8 +73,6 @@ class Database:
         if self._bad_value(given):
             return "BAD_VALUE"
         key = self.last_id[entity] = self.last_id[entity] + 1
-        if key in self.rows[entity]:
-            return "KEY_IN_USE"
         blank = {name: True if name == "active" else None for name in FIELDS[entity]}
         self.rows[entity][key] = {f"{entity}_id": key} | blank | given
         return "CREATED"
@@ -81,7 +100,9 @@ class Database:
             return "NOT_FOUND"
         if self.blockers[entity][self.rows[entity][key][f"{entity}_id"]]:
             return "HAS_INVOICES" if entity == "customer" else "REFERENCED"
-        del self.rows[entity][key]
+        row = self.rows[entity].pop(key)
+        if entity == "invoice":
+            self.blockers["customer"][row["customer_id"]] -= 1
         return "DELETED"
 
     def _rekey(self, entity, key, call):
@@ -94,6 +115,7 @@ class Database:
         if new_key != key and new_key in rows:
             return "KEY_IN_USE"
         rows[new_key] = rows.pop(key)
+        self.last_id[entity] = max(self.last_id[entity], new_key)
         return "REKEYED"
 
     @staticmethod

@@ -2,7 +2,16 @@
 
 import pytest
 
-from billwright.plans import analytics, invoicing, maintenance, reports, storage, streams
+from billwright.plans import (
+    analytics,
+    doc_maintenance,
+    invoicing,
+    maintenance,
+    reports,
+    shop,
+    storage,
+    streams,
+)
 from tests.support import Dataset, records
 
 
@@ -13,7 +22,14 @@ from tests.support import Dataset, records
         reports.invoices_by_date,
         maintenance.maintain_customers,
         maintenance.cascade_key_updates,
+        maintenance.apply_change_log,
+        shop.replay_shop_calls,
+        doc_maintenance.doc_set_nested_fields,
         storage.write_clustered,
+        storage.search_invoices,
+        analytics.review_inventory,
+        analytics.customer_cohorts,
+        analytics.evaluate_recommendations,
         analytics.link_customers_by_phone,
         analytics.forecast_product_demand,
         analytics.segment_customers,

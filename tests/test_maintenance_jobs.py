@@ -135,13 +135,13 @@ def test_a_rerun_returns_the_same_and_the_output_keeps_each_calls_result(spark,
 
 
 def test_apply_change_log(run, data):
-    others = ["create_product", "update_product", "delete_product", "delete_invoice"]
-    database, results = replay(data, *CUSTOMER_CALLS, *others, *(f"rekey_{e}" for e in FIELDS))
+    database = Database(data)
+    outcomes = [database.report(call) for call in data.calls("change_requests")]
 
     job = run(maintenance.apply_change_log)
 
-    outcomes = [(call["request_id"], status, key) for call, status, key, _ in results]
     assert_same_rows(job.result, outcomes)
+    assert {e: job.published.counter(f"last_{e}_id") for e in FIELDS} == database.last_id
     tables = {f"{entity}s": rows.values() for entity, rows in database.rows.items()}
     owners = {row["customer_id"] for row in tables["customers"]}
     tables["phones"] = [phone for phone in data.rows("phones") if phone["customer_id"] in owners]

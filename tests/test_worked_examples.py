@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from billwright.plans import analytics, invoicing, storage
+from billwright.sources.tables import Tables
 from tests.support import Dataset, assert_same_rows, records, settings
 
 JAN_1, JAN_5, JAN_31 = (date(2025, 1, day) for day in (1, 5, 31))
@@ -280,3 +281,78 @@ def test_a_price_that_returns_starts_a_new_spell(result_of):
             (7, 3, 5, 6, FEB_1, FEB_1, 1),
         ],
     )
+
+
+def test_review_inventory_closes_a_class_exactly_at_its_share(result_of):
+    review = result_of(
+        analytics.review_inventory,
+        products=[product(key) for key in range(1, 6)],
+        invoices=[invoice(1, JAN_1), invoice(2, JAN_5)],
+        invoice_lines=[
+            line(1, 1, product=1, quantity=10, subtotal=80),
+            line(2, 1, product=3, subtotal=5),
+            line(2, 2, product=2, subtotal=10),
+            line(2, 3, product=4, subtotal=5),
+            line(9, 1, product=5, subtotal=1000),
+        ],
+    )
+
+    assert sorted(records(review)) == [
+        (1, 6, 10, 80, 4, 2.0, "A"),
+        (2, 6, 1, 10, 0, 4.0, "B"),
+        (3, 6, 1, 5, 0, 4.0, "B"),
+        (4, 6, 1, 5, 0, 4.0, "C"),
+        (5, 6, 0, 0, None, None, "C"),
+    ]
+
+
+def test_customer_cohorts_go_by_date_and_show_the_months_without_purchases(result_of):
+    march = date(2025, 3, 1)
+    invoices = [invoice(1, march, -2), invoice(2, JAN_31, 5), invoice(3, JAN_1, 1, customer=2)]
+
+    assert sorted(records(result_of(analytics.customer_cohorts, invoices=invoices))) == [
+        (JAN_1, 0, 2, 2, 1.0, 6, 6),
+        (JAN_1, 1, 2, 0, 0.0, 0, 6),
+        (JAN_1, 2, 2, 1, 0.5, -2, 4),
+    ]
+
+
+def test_search_invoices_writes_its_layout_again_only_after_a_change(spark, tmp_path, out):
+    def write(customer):
+        Dataset.write(
+            tmp_path / "in put",
+            products=[product(7, "ÓKTO "), product(8, "okto")],
+            invoices=[invoice(1, JAN_31, customer=customer), invoice(2, FEB_1)],
+            invoice_lines=[line(1, 1), line(1, 2, product=8), line(2, 1)],
+            invoice_docs=[
+                document(1, JAN_31, [item(1), item(2)]),
+                document(2, FEB_1, [item(1, brand="okto")], customer=None),
+            ],
+        )
+
+    def search():
+        period = {"first_day": "2025-01-05", "last_day": "2025-01-31"}
+        found = storage.search_invoices(spark, tmp_path / "in put", out, brand="Okto", **period)
+        return found.select("store_name", "search_name", "invoice_id")
+
+    searches = ("PERIOD", "BRAND", "BRAND_IN_PERIOD")
+    expected = [(store, name, 1) for store in ("TABLES", "DOCUMENTS") for name in searches]
+    expected.append(("TABLES", "BRAND", 2))
+    write(customer=1)
+    search()
+    assert_same_rows(search(), expected)
+    assert Tables(spark, out).release.number == 1
+
+    write(customer=2)
+    assert_same_rows(search(), [*expected, ("TABLES", "CUSTOMER", 1)])
+    assert all("/out/search_" in path for path in search().inputFiles())
+
+
+def test_a_search_prunes_months_and_pushes_down_its_brand(spark, shop, out, capsys):
+    found = storage.search_invoices(spark, shop.dir, out)
+
+    found.where("search_name = 'BRAND_IN_PERIOD'").explain("formatted")
+
+    plan = capsys.readouterr().out
+    assert "IN (2025-02-01,2025-03-01,2025-04-01,2025-05-01)]\nPushedFilters" in plan
+    assert "EqualTo(brand,Brivalto)" in plan
