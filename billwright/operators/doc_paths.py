@@ -11,10 +11,15 @@ and short arrays are padded with nulls. Each call gets the first status that app
 - MODIFIED, the only one that changes anything
 
 Whether a path can be set depends on which earlier patches were accepted. So Spark sorts the calls
-behind their document, and a task streams through them, holding one document at a time. The calls
-of one document pass through one task; those without a document are spread over all.
+behind their document, and a task streams through them, holding one document at a time.
+
+The calls of a hot document are cut into slices that are replayed side by side, each from a guess at
+the document that it starts with. The next guess follows only the first and last accepted patch of
+each path and slice. Only misled slices are replayed, and each pass settles at least one more. Once
+every slice starts with what the one before it left, the result is exactly the sequential one.
 """
 
+import logging
 import sys
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
@@ -28,10 +33,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billwright.functions import json_paths as P
-from billwright.operators.joins import having_match, with_match_flag
+from billwright.operators.joins import union_padded
+from billwright.operators.slices import SLICE
+from billwright.operators.timeline import Timeline
 from billwright.schemas import EXTRAS, Field, Table
 from billwright.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Executors need not have the library installed.
 cloudpickle.register_pickle_by_value(P)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,8 +53,29 @@ def set_paths(
     collection: Table, stored: DataFrame, calls: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The collection afterwards, and each call's `status` and, if MODIFIED, its `document`."""
-    key = collection.id
-    declared = _rules([field for field in collection.attributes if field is not EXTRAS])
+    key, document = collection.id, F.struct(*collection.columns)
+    calls = materialize(calls.select("request_id", "call_name", key, "doc_json"))
+    timeline = Timeline.fit(calls, key, ["request_id"])
+    calls = timeline.slices.assign(calls)
+    documents = stored.select(key, document.alias("document"))
+    openings = calls.select(key, SLICE).distinct().join(documents, key)
+    outcomes = materialize(_replay(collection, calls, openings))
+    if timeline.slices.cuts:
+        hot = (rows.where(timeline.is_hot) for rows in (calls, openings, outcomes))
+        outcomes = outcomes.where(~timeline.is_hot).unionByName(_settle(collection, *hot))
+    latest = _last_documents(outcomes, key)
+    merged = stored.join(latest, key, "left").select(F.coalesce("latest", document).alias("row"))
+    return merged.select("row.*"), outcomes.drop(SLICE)
+
+
+def _last_documents(outcomes: DataFrame, *group: str) -> DataFrame:
+    latest = F.max_by("document", "request_id").alias("latest")
+    return outcomes.where("status = 'MODIFIED'").groupBy(*group).agg(latest)
+
+
+def _replay(collection: Table, calls: DataFrame, openings: DataFrame) -> DataFrame:
+    """Decide the calls of each id and slice in order, starting from its opening `document`."""
+    key, declared = collection.id, _rules(collection.attributes)
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
@@ -56,35 +86,74 @@ def set_paths(
                     if row["request_id"] is None:
                         current = row["document"]
                         continue
-                    met = current if row["is_found"] else None
+                    met = current if current and current[key] == row[key] else None
                     status, changed = _decide(met, _settings(row["doc_json"], key), declared)
                     current = changed or current
                     answers.append(row | {"status": status, "document": changed})
                 yield pa.RecordBatch.from_pylist(answers, batch.schema)
 
-    document = F.struct(*collection.columns)
-    calls = materialize(calls.select("request_id", "call_name", key, "doc_json"))
-    openings = having_match(stored, calls, key).select(
-        key, F.lit(True).alias("is_found"), document.alias("document")
-    )
     queue = (
-        with_match_flag(calls, stored, key, "is_found")
-        .unionByName(openings, allowMissingColumns=True)
-        .repartition(key, F.when(~F.col("is_found"), F.col("request_id")))
-        .sortWithinPartitions(key, F.asc_nulls_first("request_id"))
+        union_padded([calls, openings.select(key, SLICE, "document")])
+        .repartition(key, SLICE)
+        .sortWithinPartitions(key, SLICE, F.asc_nulls_first("request_id"))
         .withColumn("status", F.lit(None).cast("string"))
     )
-    outcomes = materialize(queue.mapInArrow(replay, queue.schema))
-    latest = F.max_by("document", "request_id").alias("latest")
-    modified = outcomes.where("status = 'MODIFIED'").groupBy(key).agg(latest)
-    merged = stored.join(modified, key, "left").select(F.coalesce("latest", document).alias("row"))
-    return merged.select("row.*"), outcomes
+    return queue.mapInArrow(replay, queue.schema)
+
+
+def _settle(
+    collection: Table, calls: DataFrame, openings: DataFrame, outcomes: DataFrame
+) -> DataFrame:
+    """The outcomes once no slice has started from a wrong document."""
+    piece = [collection.id, SLICE]
+    while True:
+        openings = materialize(_correct_openings(collection, openings, outcomes))
+        misled = openings.where("was_wrong")
+        if not (misled_count := misled.count()):
+            return outcomes
+        logger.info("Path patches: replaying %d slices", misled_count)
+        again = _replay(collection, calls.join(misled, piece, "left_semi"), misled)
+        outcomes = materialize(outcomes.join(misled, piece, "left_anti").unionByName(again))
+
+
+def _correct_openings(collection: Table, openings: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """For each slice, the `document` that the summaries of the earlier slices lead to."""
+    key, declared = collection.id, _rules(collection.attributes)
+
+    def follow(summaries: pa.Table) -> pa.Table:
+        rows = sorted(summaries.to_pylist(), key=lambda row: row[SLICE])
+        current = rows[0]["document"]
+        for row in rows:
+            row.update(was_wrong=row["document"] != current, document=current)
+            if row["was_wrong"]:
+                for text in row["patches"] or []:
+                    current = _decide(current, _settings(text, key), declared)[1] or current
+            else:
+                current = row["latest"] or current
+        return pa.Table.from_pylist(rows, summaries.schema)
+
+    call = F.struct("request_id", "doc_json")
+    landmarks = (
+        outcomes.where("status = 'MODIFIED'")
+        .withColumn("path", F.explode(F.json_object_keys("doc_json")))
+        .groupBy(key, SLICE, "path")
+        .agg(F.array(F.min(call), F.max(call)).alias("ends"))
+        .withColumn("call", F.explode("ends"))
+        .groupBy(key, SLICE)
+        .agg(F.sort_array(F.collect_set("call"))["doc_json"].alias("patches"))
+    )
+    summaries = (
+        openings.withColumn("was_wrong", F.lit(None).cast("boolean"))
+        .join(_last_documents(outcomes, key, SLICE), [key, SLICE], "left")
+        .join(landmarks, [key, SLICE], "left")
+    )
+    return summaries.groupBy(key).applyInArrow(follow, summaries.schema).drop("latest", "patches")
 
 
 def _rules(fields: list[Field]) -> T.StructType:
-    """The fields as a type that also says where nulls are allowed."""
+    """The declared fields as a type that also says where nulls are allowed."""
     rules = T.StructType()
-    for field in fields:
+    for field in (field for field in fields if field is not EXTRAS):
         data_type = T.ArrayType(_rules(field.elements), False) if field.elements else field.type
         rules.add(field.name, data_type, field.nullable)
     return rules
