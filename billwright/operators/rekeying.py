@@ -88,6 +88,9 @@ def renumber(tables: Mapping[Table, DataFrame], decided: DataFrame) -> dict[Tabl
     """The five tables with the final ids in parents and children."""
     renumbered = dict(tables)
     for call, parent in REKEY_CALLS.items():
+        # Spark would drop the empty join only after its shuffle, and leave a hot key in one task.
+        if _moved_rows(decided, call).isEmpty():
+            continue
         for table in (parent, *CHILDREN[parent]):
             renumbered[table] = with_final_ids(renumbered[table], decided, call)
     return renumbered

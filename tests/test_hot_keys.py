@@ -5,8 +5,17 @@ number of partitions from which Spark averages their sizes, in the session's sta
 """
 
 import pytest
-
-from billwright.plans import analytics, doc_maintenance, invoicing, maintenance, quality, streams
+from pyspark.sql import functions as F
+
+from billwright.plans import (
+    analytics,
+    doc_maintenance,
+    invoicing,
+    maintenance,
+    quality,
+    shop,
+    streams,
+)
 from billwright.schemas import TABLES
 from billwright.session import MIN_SLICE_ROWS, TASK_ROW_LIMIT
 from billwright.sources.scratch import materialize
@@ -23,10 +32,12 @@ CALL = {"request_id": "id", "customer_id": HOT, "product_id": HOT}
 # How to compute each table's columns from a running `id`. All other columns are constant or null.
 COLUMNS = {
     "customers": {"customer_id": "id"},
+    "phones": {"customer_id": "id"},
     "products": {"product_id": "id", "brand": HOT, "stock": "IF(id = 1, 7990, 50)"},
     "invoices": {"invoice_id": "id", "customer_id": HOT, "invoice_date": "'2025-01-01'"},
     "invoice_lines": {"invoice_id": "id DIV 4", "line_no": "id % 4", "product_id": HOT},
     "invoice_docs": {"invoice_id": "-id", "customer": "NULL", "items": "NULL"},
+    "customer_docs": {"customer_id": "id", "phones": "array()", "extras": "array()"},
     "product_docs": {"product_id": "id", "extras": "array()"},
     "invoice_requests": CALL | {"items_json": BASKET},
     "change_requests": CALL | {"call_name": "IF(id % 2 = 0, 'update_customer', 'delete_customer')"},
@@ -72,6 +83,10 @@ def assert_balanced(events):
         invoicing.allocate_stock,
         maintenance.update_customers,
         doc_maintenance.doc_update_products,
+        doc_maintenance.doc_set_nested_fields,
+        maintenance.apply_change_log,
+        analytics.review_inventory,
+        shop.replay_shop_calls,
         quality.check_foreign_keys,
         analytics.customer_statements,
         analytics.price_history,
@@ -99,6 +114,19 @@ def test_a_hot_product_is_split_also_after_an_upsert(spark, skewed, events, out,
     assert_balanced(events)
 
 
+def test_the_children_of_a_hot_row_are_renumbered_in_many_tasks(spark, skewed, events, out):
+    store = Store(spark, skewed, out)
+    rekey = {"call_name": F.lit("rekey_product"), "new_product_id": F.lit(-1).cast("bigint")}
+    calls = store["change_requests"].where("request_id = 0").withColumns(rekey)
+    store.publish({"change_requests": Replace(calls)})
+
+    with settings(spark, AS_ON_A_CLUSTER):
+        outcome = maintenance.apply_change_log(spark, skewed, out).first()
+
+    assert outcome.child_rows >= ROWS / 3
+    assert_balanced(events)
+
+
 def test_the_copies_of_one_call_collapse_before_any_shuffle(spark, events):
     log = spark.range(ROWS).selectExpr("IF(id < 100, id, 1) AS request_id", "'[]' AS items_json")
 
