@@ -24,13 +24,14 @@ _RANGES_PER_TASK = 4096
 _SUFFIX = "rank bigint, key bigint, position int, lcp int, is_open boolean"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
-    """Delete every run of lines that is long enough and also starts earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
+    """Delete every line, and every run of lines, that also starts earlier in the corpus.
 
     Lines end at a line feed and are compared, by 128-bit digest, without their outer white space.
-    A run needs `min_lines` lines and `min_chars` characters, each line end counting as one. So a
-    short or blank line goes only as part of a longer repeat. Earlier means in a document with a
-    lower id, or higher up in the same one. Of repeated rows, one is the earlier.
+    A blank line goes only as part of a repeated run that has text. Any other line keeps just its
+    first copy, unless the caller asks for runs of `min_lines` lines and `min_chars` characters,
+    each line end counting as one. Earlier means in a document with a lower id, or higher up in the
+    same one. Of repeated rows, one is the earlier.
 
     Returns the documents with the remaining `text`, the input's `n_lines`, `n_removed_lines`, and
     `removed_runs`: the maximal runs, which may overlap, as half-open ranges of line numbers from 0.
@@ -76,7 +77,7 @@ def _repeated_stretches(docs: DataFrame, min_lines: int, min_chars: int) -> Data
     """The lines in stretches of repeated lines that are long enough to hold a run.
 
     Each has the number of lines `left` in its stretch, and the number that a run starting there
-    `needs`, which is null if too few are left.
+    `needs`, which is null if too few are left, or only blank ones.
     """
     line = F.btrim("line", F.lit(WHITE_SPACE))
     lines = materialize(
@@ -89,13 +90,16 @@ def _repeated_stretches(docs: DataFrame, min_lines: int, min_chars: int) -> Data
     stretch = Window.partitionBy("key", "sequence")
     in_reach = F.count("*").over(stretch.orderBy("offset").rangeBetween(0, min_chars - 1))
     chars_left = F.max(F.col("offset") + F.col("chars")).over(stretch) - F.col("offset")
-    long_enough = (chars_left >= min_chars) & (F.col("left") >= min_lines)
+    long_enough = (chars_left >= min_chars) & (F.col("left") >= min_lines) & F.isnotnull("to_text")
+    next_text = F.min(F.expr("IF(chars > 1, position, NULL)")).over(stretch.orderBy("left"))
+    needs = F.greatest(in_reach, F.lit(min_lines), "to_text")
     return (
         join_summary(lines, repeated, "symbol", "inner")
         .withColumn("sequence", F.col("position") - F.row_number().over(in_document))
         .withColumn("offset", F.sum("chars").over(in_document) - F.col("chars"))
         .withColumn("left", F.max("position").over(stretch) - F.col("position") + 1)
-        .withColumn("needs", F.when(long_enough, F.greatest(in_reach, F.lit(min_lines))))
+        .withColumn("to_text", next_text - F.col("position") + 1)
+        .withColumn("needs", F.when(long_enough, needs))
         .withColumn("starts", F.count("needs").over(stretch))
         .where("starts > 0")
         .select("key", "sequence", "position", "symbol", "left", "needs")

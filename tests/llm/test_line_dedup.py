@@ -25,7 +25,8 @@ def brute_force(texts, min_lines, min_chars):
                 is_maximal = not runs or end > runs[-1][1]
                 if is_maximal and run in seen and sum(len(line) + 1 for line in run) >= min_chars:
                     runs.append((start, end))
-                seen.add(run)
+                if any(run):
+                    seen.add(run)
         gone = {number for run in runs for number in range(*run)}
         kept = [line for n, line in enumerate((text or "").split("\n")) if n not in gone]
         results[doc_id] = "\n".join(kept) if gone else text, len(gone), runs
@@ -40,7 +41,25 @@ def results_of(cut):
 
 
 def test_the_job_equals_brute_force(spark, shop, texts):
-    assert results_of(queries.line_dedup(spark, shop.dir)) == brute_force(texts, 1, 50)
+    results = results_of(queries.line_dedup(spark, shop.dir))
+
+    assert results == brute_force(texts, 1, 1)
+    kept = Counter(line for text, *_ in results.values() for line in trimmed_lines(text) if line)
+    assert kept == {line: 1 for text in texts.values() for line in trimmed_lines(text) if line}
+
+
+def test_short_lines_between_unique_ones_go_and_blank_ones_stay(spark):
+    # The notice is made up for the test.
+    texts = [f"a{n}\nAll rights reserved.\nb{n}\n\n \nc{n}\n*\nd{n}" for n in range(3)]
+
+    cut = by_id(remove_repeated_lines(documents(spark, [*texts, "e\n\n\n*\nf"])))
+
+    assert [cut[n]["text"] for n in range(4)] == [
+        texts[0],
+        "a1\nb1\n\n \nc1\nd1",
+        "a2\nb2\n\n \nc2\nd2",
+        "e\n\n\nf",
+    ]
 
 
 def test_the_suffix_array_sorts_all_suffixes_with_their_common_prefixes(spark, prose, small_tasks):
