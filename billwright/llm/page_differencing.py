@@ -8,36 +8,46 @@ Only hashes of lines are shuffled to pair the pages, in blocks that cut across l
 """
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.llm.alignment import aligned_positions
 from billwright.llm.html_lines import ARTICLE, FURNITURE, UNMARKED, Line, text_lines
 from billwright.llm.rows import field, keyed, per_text, unpacked
 from billwright.llm.urls import url_host, url_path
+from billwright.operators.joins import join_summary, union_all, union_padded
 from billwright.operators.numbering import assign_ids
 from billwright.sources.scratch import materialize
 
-_PAGES_PER_BLOCK = 64
+# These size the tasks and passes. No result depends on them.
+_URLS_PER_BLOCK = 64
+_VERSIONS_PER_SHARD = 64
+_PARTNERS_PER_TILE = 256
+_REACH_GROWTH = 16
 
 # It takes this many neighbours, all agreeing, to delete a line that markup calls content.
 _CONTENT_QUORUM = 4
 
-_LINE_NUMBERS = pa.list_(pa.int32())
-_VERDICT = pa.schema({"key": pa.int64(), "common": _LINE_NUMBERS, "universal": _LINE_NUMBERS})
+_TILE = ["block", "shard", "start"]
+_ALIGNMENT = pa.schema(
+    {"version": pa.binary(), "remoteness": pa.list_(pa.int64()), "shared": pa.list_(pa.int32())}
+)
 
 
 def extract_main_text(pages: DataFrame, neighbours: int = 6) -> DataFrame:
     """Add to pages (`page_id`, `url`, `html`) the article's `lines`, its `text` and its `n_chars`.
 
     Each page is aligned with up to `neighbours` pages of its host: those with the longest common
-    URL prefix, other than its own URL and its own copies. Outside marked content, a line goes if
-    half of them share it. Articles may quote each other, so inside it all of them must.
+    URL prefix, passing over its own URL and pages that hold all its lines. Outside marked content,
+    a line goes if half of them share it. Articles may quote each other, so inside it all must.
+
+    Pages of a host with the same lines count as one, at the first of their URLs. Captures of a URL
+    that differ are each aligned on their own, and the one with most lines is a neighbour to others.
 
     `text` is the lines joined by one space, and empty if there are none or the HTML is null. A page
     without a usable URL or without neighbours is extracted by its markup alone. `n_shared_lines`
@@ -70,8 +80,7 @@ def extract_main_text(pages: DataFrame, neighbours: int = 6) -> DataFrame:
 def _shared_lines(pages: DataFrame, neighbours: int) -> DataFrame:
     """Per page, the numbers of the lines that half, and that all, of its neighbours share.
 
-    In URL order the nearest pages are adjacent. So each block of that order needs only a margin of
-    the blocks beside it, and the result does not depend on where the blocks are cut.
+    The pages of a host that have the same lines are one `version`, which is compared once.
     """
     outlines = pages.select(
         "key",
@@ -79,47 +88,123 @@ def _shared_lines(pages: DataFrame, neighbours: int) -> DataFrame:
         url_path(field("url")).alias("path"),
         per_text(_line_hashes, "array<bigint>", field("html")).alias("hashes"),
     )
-    outlines = materialize(outlines.where("host IS NOT NULL AND size(hashes) > 0"))
-    placed, _ = assign_ids(outlines, ["host", "path", "key"], "place", 0)
+    version = F.unhex(F.md5(F.to_json(F.struct("host", "hashes"))))
+    outlines = materialize(
+        outlines.where("host IS NOT NULL AND size(hashes) > 0").withColumn("version", version)
+    )
+    votes, voters = F.col("votes"), F.col("voters")
 
-    def block_at(distance: int) -> Column:
-        return F.floor((F.col("place") + distance) / _PAGES_PER_BLOCK)
+    def lines_with(quorum: Column) -> Column:
+        enough = F.filter(votes, lambda line, at: F.get(votes, at + quorum.cast("int") - 1) == line)
+        return F.array_distinct(enough)
 
-    in_reach = F.sequence(block_at(-neighbours), block_at(neighbours))
-    return (
-        placed.withColumn("block", F.explode(in_reach))
-        .withColumn("is_margin", F.col("block") != block_at(0))
-        .groupBy("block")
-        .applyInArrow(
-            lambda block: pa.Table.from_pylist(list(_compare_block(block, neighbours)), _VERDICT),
-            "key bigint, common array<int>, universal array<int>",
+    verdicts = _votes(_placed_versions(outlines), neighbours).select(
+        "version",
+        lines_with(F.greatest(F.ceil(voters / 2), F.least(voters, F.lit(2)))).alias("common"),
+        lines_with(F.greatest(voters, F.lit(_CONTENT_QUORUM))).alias("universal"),
+    )
+    copies, verdicts = outlines.select("key", "version"), verdicts.where("size(common) > 0")
+    return join_summary(copies, verdicts, "version", "inner").drop("version")
+
+
+def _placed_versions(outlines: DataFrame) -> DataFrame:
+    """Each version at the `place` of its first URL, where the longest one `is_partner` to others.
+
+    The versions of a URL that has many are dealt into shards.
+    """
+    url = ["host", "path"]
+    versions = materialize(
+        outlines.groupBy("host", "version").agg(
+            F.min("path").alias("path"), F.first("hashes").alias("hashes")
         )
     )
+    urls = versions.groupBy(*url).agg(
+        F.max(F.struct(F.size("hashes"), "version"))["version"].alias("longest"),
+        F.ceil(F.count("*") / _VERSIONS_PER_SHARD).alias("shards"),
+    )
+    urls, _ = assign_ids(urls, url, "place", 0)
+    return materialize(
+        join_summary(versions, urls, url, "inner")
+        .withColumn("is_partner", F.col("version") == F.col("longest"))
+        .withColumn("shard", F.pmod(F.xxhash64("version"), F.col("shards")))
+        .drop("longest", "shards")
+    )
 
 
-def _compare_block(block: pa.Table, neighbours: int) -> Iterator[dict]:
-    pages = block.sort_by("place").to_pylist()
-    for number, page in enumerate(pages):
-        if page["is_margin"]:
-            continue
-        around = pages[max(number - neighbours, 0) : number + neighbours + 1]
-        nearest = _by_nearness(page, around)[:neighbours]
-        alignments = [aligned_positions(page["hashes"], other["hashes"]) for other in nearest]
-        alignments = [shared for shared in alignments if len(shared) < len(page["hashes"])]
-        votes, voters = Counter(line for shared in alignments for line in shared), len(alignments)
-        common = [line for line, n in votes.items() if n >= max(voters / 2, min(voters, 2))]
-        if common:
-            universal = [line for line in common if votes[line] >= max(voters, _CONTENT_QUORUM)]
-            yield {"key": page["key"], "common": common, "universal": universal}
-
-
-def _by_nearness(page: dict, around: list[dict]) -> list[dict]:
-    def remoteness(other: dict) -> tuple[int, int]:
-        prefix = commonprefix([page["path"], other["path"]])
-        return -len(prefix), abs(page["place"] - other["place"])
+def _votes(versions: DataFrame, neighbours: int) -> DataFrame:
+    """Per version, its number of `voters`, and as sorted `votes` the lines that each one shares.
+
+    In URL order the nearest pages are adjacent. A version that passes over so many of them that it
+    comes to the end of its reach stays open and looks further, if need be through its whole host.
+    """
+    partners = versions.where("is_partner").drop("shard", "version")
+    by_nearness = Window.partitionBy("version").orderBy("remoteness")
+    settled, reach = [], 2 * neighbours
+    while True:
+        polled = materialize(
+            _alignments(versions, partners, neighbours, reach)
+            .withColumn("rank", F.row_number().over(by_nearness))
+            .where(F.col("rank") <= neighbours)
+            .groupBy("version")
+            .agg(
+                F.count("*").alias("voters"),
+                F.sort_array(F.flatten(F.collect_list("shared"))).alias("votes"),
+                F.bool_or(F.isnull("shared")).alias("is_open"),
+            )
+        )
+        settled.append(polled.where("NOT is_open"))
+        if polled.where("is_open").count() == 0:
+            return union_all(settled)
+        versions = versions.join(polled.where("is_open"), "version", "left_semi")
+        reach *= _REACH_GROWTH
+
+
+def _alignments(versions: DataFrame, partners: DataFrame, neighbours: int, reach: int) -> DataFrame:
+    """Align each block of versions with the partners in its reach, a tile of them at a time."""
+    first = F.col("block") * _URLS_PER_BLOCK - reach
+    last = first + _URLS_PER_BLOCK - 1 + 2 * reach
+    own = (
+        versions.withColumn("block", F.floor(F.col("place") / _URLS_PER_BLOCK))
+        .withColumn("start", F.explode(F.sequence(first, last, F.lit(_PARTNERS_PER_TILE))))
+        .withColumn("is_partner", F.lit(False))
+    )
+    places = F.sequence("start", F.least(F.col("start") + _PARTNERS_PER_TILE - 1, last))
+    wanted = own.select(*_TILE).distinct().withColumn("place", F.explode(places))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_compare_tile(tile, neighbours, reach)), _ALIGNMENT)
+
+    return (
+        union_padded([own, wanted.join(partners, "place")])
+        .groupBy(*_TILE)
+        .applyInArrow(compare, "version binary, remoteness array<bigint>, shared array<int>")
+    )
+
 
-    others = [o for o in around if o["host"] == page["host"] and o["path"] != page["path"]]
-    return sorted(others, key=remoteness)
+def _compare_tile(tile: pa.Table, neighbours: int, reach: int) -> Iterator[dict]:
+    pages = tile.to_pylist()
+    partners = [page for page in pages if page["is_partner"]]
+    for page in pages:
+        if not page["is_partner"]:
+            yield from islice(_by_nearness(page, partners, reach), neighbours)
+
+
+def _by_nearness(page: dict, partners: list[dict], reach: int) -> Iterator[dict]:
+    """The lines `shared` with each partner that lacks some of them; null where the reach ends."""
+
+    def distance(other: dict) -> int:
+        return abs(page["place"] - other["place"])
+
+    def remoteness(other: dict) -> list[int]:
+        prefix = commonprefix([page["path"], other["path"]])
+        return [-len(prefix), distance(other), other["place"] - page["place"]]
+
+    others = [o for o in partners if o["host"] == page["host"] and 0 < distance(o) <= reach]
+    for other in sorted(others, key=remoteness):
+        is_end = distance(other) == reach
+        shared = None if is_end else aligned_positions(page["hashes"], other["hashes"])
+        if is_end or len(shared) < len(page["hashes"]):
+            yield {"version": page["version"], "remoteness": remoteness(other), "shared": shared}
 
 
 def _line_hashes(pages: list[bytes]) -> Iterator[list[int]]:

@@ -81,6 +81,34 @@ def test_an_article_loses_only_what_all_neighbours_share_and_survives_its_copies
     ]
 
 
+def test_captures_and_copies_are_all_compared_with_different_pages(spark):
+    sites = {
+        "captures": [(f"5?utm_source={n}#top", ["Same"]) for n in range(20)],
+        "sessions": [(f"5?session={n}", ["Same"]) for n in range(150)],
+        "edits": [("5", ["Same", *[f"Edit {n}"] * (1 + n % 3)]) for n in range(150)],
+    }
+    rows, articles = [], {}
+    for site, pages in sites.items():
+        for path, lines in [*pages, *((n, [f"Story {n}"]) for n in (1, 4, 6, 9))]:
+            articles[len(rows)] = lines
+            url = f"http://{site}.example/{path}"
+            rows.append((len(rows), url, unmarked("Menu", *lines, "Footer")))
+
+    extracted = by_id(extract_main_text(pages_of(spark, rows)), "page_id")
+
+    assert {page_id: row["lines"] for page_id, row in extracted.items()} == articles
+
+
+def test_a_page_looks_past_any_number_of_pages_that_hold_all_its_lines(spark):
+    pages = {f"a?reply={n}": ["Story", f"Reply {n}"] for n in range(300)}
+    pages |= {"a": ["Story"], "b": ["Another"], "c": ["A third"]}
+    rows = [(0, f"http://a.example/{p}", unmarked("Menu", *pages[p], "Footer")) for p in pages]
+
+    extracted = by_id(extract_main_text(pages_of(spark, rows)), "url")
+
+    assert extracted["http://a.example/a"]["lines"] == ["Story"]
+
+
 def test_odd_rows(spark):
     long_lines = [f"line {n}" for n in range(50_000)]
     rows = [(1, None, FULL_PAGE), (2, "http://a.example/", None), (3, "no url", "")]
