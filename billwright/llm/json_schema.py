@@ -2,7 +2,7 @@
 
 The keywords are `type`, `enum`, `required`, `properties`, `additionalProperties`, `items`,
 `minimum`, `maximum`, `minLength`, `maxLength`, `minItems` and `maxItems`, at any depth. Others are
-ignored.
+not checked, and `has_unchecked_rules` tells whether a schema has any.
 """
 
 from pyspark.sql import Column
@@ -16,6 +16,17 @@ _ANY_ARRAY = "array<variant>"
 # The JSON type for the beginning of the name of each VARIANT type; all others are numbers.
 _KINDS = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
+_CHECKED = (
+    "type enum required properties additionalProperties items"
+    " minimum maximum minLength maxLength minItems maxItems"
+).split()
+
+# These restrict no value. Definitions take effect only through a reference, which is unchecked.
+_ANNOTATIONS = (
+    "title description default examples deprecated readOnly writeOnly"
+    " contentEncoding contentMediaType $schema $id $anchor $comment $defs definitions"
+).split()
+
 
 def parsed_schema(text: Column) -> Column:
     """A schema's `rules` as a variant, and a bound on its `depth`."""
@@ -40,6 +51,38 @@ def schema_violations(value: Column, schema: Column) -> Column:
     return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["found"]))
 
 
+def has_unchecked_rules(schema: Column) -> Column:
+    """Whether a parsed schema asks, at any depth, for more than `schema_violations` checks.
+
+    That is any further keyword but annotations and `x-` extensions, or a part that is neither an
+    object nor a boolean, such as a list of `items`.
+    """
+
+    def descend(state: Column, _: Column) -> Column:
+        parts = F.flatten(F.transform(state["parts"], _subschemas))
+        found = state["found"] | F.exists(state["parts"], _is_unchecked)
+        return F.struct(parts.alias("parts"), found.alias("found"))
+
+    start = F.struct(F.array(schema["rules"]).alias("parts"), F.lit(False).alias("found"))
+    levels = F.sequence(F.lit(0), schema["depth"])
+    return F.aggregate(levels, start, descend, lambda state: state["found"])
+
+
+def _subschemas(schema: Column) -> Column:
+    keywords = unpack_value(schema, ANY_OBJECT)
+    declared = F.coalesce(F.map_values(unpack_value(keywords["properties"], ANY_OBJECT)), F.array())
+    others = F.array(keywords["additionalProperties"], keywords["items"])
+    return F.filter(F.concat(declared, others), lambda part: part.isNotNull())
+
+
+def _is_unchecked(schema: Column) -> Column:
+    def is_unknown(keyword: Column) -> Column:
+        return ~(keyword.isin(_CHECKED + _ANNOTATIONS) | keyword.startswith("x-"))
+
+    keywords = F.map_keys(unpack_value(schema, ANY_OBJECT))
+    return F.coalesce(F.exists(keywords, is_unknown), F.schema_of_variant(schema) != "BOOLEAN")
+
+
 def _node(path: Column, value: Column, schema: Column) -> Column:
     kinds = F.create_map(*(F.lit(part) for pair in _KINDS.items() for part in pair))
     kind = F.coalesce(kinds[F.substring(F.schema_of_variant(value), 1, 3)], F.lit("number"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from billwright.functions.arrays import ordered_list
 from billwright.functions.conditions import any_of, names_of_true
 from billwright.functions.json_values import canonical_json, with_parsed_json
-from billwright.llm.json_schema import parsed_schema, schema_violations
+from billwright.llm.json_schema import has_unchecked_rules, parsed_schema, schema_violations
 from billwright.operators.joins import join_summary
 from billwright.operators.numbering import assign_ids
 from billwright.sources.scratch import materialize
@@ -42,8 +42,8 @@ def format_chats(messages: DataFrame, tools: DataFrame, messages_per_part: int =
 
     - Of a call: `missing_id`, `repeated_id` (the first call keeps the id), `no_result`,
       `unknown_tool` (or its schema is no JSON), `malformed_arguments` (kept as a string), a
-      violation of the schema, `dependency_cycle`, or `unmet_dependency` on an unknown or later
-      call.
+      violation of the schema, `unchecked_schema` (it has rules beyond those that `json_schema`
+      checks), `dependency_cycle`, or `unmet_dependency` on an unknown or later call.
     - Of a result: `orphan_result` or `repeated_result` (the first one counts). Both stay in place.
 
     Repeated rows are one message, and other columns are ignored. Null is a conversation like any
@@ -146,12 +146,17 @@ def _checked_arguments(calls: DataFrame, tools: DataFrame) -> DataFrame:
         .where("parsed IS NOT NULL")
         .groupBy("name")
         .agg(parsed_schema(F.min("parameters")).alias("schema"))
+        .withColumn("is_unchecked", has_unchecked_rules(F.col("schema")))
     )
     calls = calls.join(materialize(schemas), "name", "left")
     parsed = with_parsed_json(calls, "arguments", "parsed")
     is_json = F.isnotnull("parsed")
     violations = schema_violations(F.try_parse_json("arguments"), F.col("schema"))
-    faults = {"unknown_tool": F.isnull("schema"), "malformed_arguments": ~is_json}
+    faults = {
+        "unknown_tool": F.isnull("schema"),
+        "malformed_arguments": ~is_json,
+        "unchecked_schema": F.col("is_unchecked"),
+    }
     arguments = F.col("arguments")
     needs = F.sort_array(F.array_distinct(F.array_compact("depends_on")))
     json = _json_object(

@@ -152,6 +152,24 @@ def test_schema_keywords(spark):
     assert dict(values.select("text", found).collect()) == cases
 
 
+def test_a_schema_with_unchecked_rules_does_not_pass_as_valid(spark):
+    rules = [{"$ref": "#/$defs/a"}, {"const": 2}, {"pattern": "^a"}, {"exclusiveMinimum": 1}]
+    rules += [{name: [{"type": "string"}]} for name in ("anyOf", "oneOf", "allOf", "items")]
+    unchecked = [*rules, *({"properties": {"n": rule}} for rule in rules)]
+    unchecked += [{"additionalProperties": {"items": {"properties": {"n": {"const": 2}}}}}]
+    checked = [True, {"title": "A", "x-order": 1, "default": {"const": 2}, "items": False}]
+    checked += [{"properties": {"pattern": {"description": "B", "enum": [{"$ref": "a"}]}}}]
+    tools = [(f"tool{n}", json.dumps(schema)) for n, schema in enumerate(unchecked + checked)]
+    chats = [[asks(call("a", name=name, arguments='{"n": 1}')), result("a")] for name, _ in tools]
+    tools = spark.createDataFrame(tools, "name string, parameters string")
+
+    rows = by_id(format_chats(chats_of(spark, *chats), tools), "conv_id")
+
+    for n in range(len(chats)):
+        problems = [{"id": "a", "problem": "unchecked_schema"}] * (n < len(unchecked))
+        assert (rows[n]["problems"], rows[n]["valid"]) == (problems, not problems)
+
+
 def test_a_long_conversation_is_cut_into_parts_that_keep_results_with_their_calls(spark):
     ids = [f"c{n}" for n in range(500)]
     chat = [asks(call(call_id)) for call_id in ids] + [result(call_id) for call_id in ids]
