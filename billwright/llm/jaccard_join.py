@@ -5,7 +5,7 @@
    pigeonhole principle they then share a block, even after each leaves out its commonest ones.
 3. Each set that shares a block is compared with one central partner, its anchor. That settles most
    of a group of near copies, however large, in linear time.
-4. All other sets that share a block are compared in cells of bounded size, first by the Hamming
+4. All other sets that share a block are compared in tiles of bounded size, first by the Hamming
    distance of their sketches and then exactly. Pairs that are connected already are skipped, so the
    links found are few, and yet they connect whatever all links would.
 
@@ -18,6 +18,8 @@ Shingles are compared by 64-bit hashes and whole sets by 128-bit digests.
 import hashlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +31,11 @@ from billwright.llm.shared_tokens import shared_tokens
 from billwright.llm.sketches import Similarity, shingle_sets
 from billwright.operators.joins import join_summary
 from billwright.operators.linking import connected_components
-from billwright.session import task_row_limit
+from billwright.session import shuffle_partitions, task_row_limit
 from billwright.sources.scratch import materialize
 
-_SETS_PER_CELL = 256
+_SETS_PER_CELL = 1024
+_CELLS_PER_TASK = 32
 
 
 def group_near_duplicates(
@@ -97,8 +100,8 @@ def _spanning_links(
             "key bigint, anchor bigint, settled boolean, size bigint",
         )
     )
-    further = _cell_pairs(blocks, sets, tried).mapInArrow(
-        partial(_compare_cells, similarity), "a bigint, b bigint"
+    further = _tiles(_line_ups(blocks, tried), sets).mapInArrow(
+        partial(_compare_tiles, similarity), "a bigint, b bigint"
     )
     return tried.where("settled").select("anchor", "key").union(further)
 
@@ -134,47 +137,58 @@ def _anchors(blocks: DataFrame) -> DataFrame:
     return met.groupBy("key").agg(F.max("best")["key"].alias("anchor"))
 
 
-def _cell_pairs(blocks: DataFrame, sets: DataFrame, tried: DataFrame) -> DataFrame:
-    """The cells of sets that are still to be compared; `right` is null for a cell with itself.
+def _line_ups(blocks: DataFrame, tried: DataFrame) -> DataFrame:
+    """For each `team`, its members and the guests that they are still to be compared with.
 
-    An anchor's sets form two teams: those that it settled, and the loose rest. Teams are joined on
-    their blocks in place of their members. A settled team is not compared with itself.
+    An anchor's sets form two teams: those that it settled, and the loose rest. A set is the guest
+    of every larger team that holds one of its blocks. So a large team meets all its small rivals at
+    once, and a set that bridges two teams does not bring its own along. Sets with one `label` are
+    connected already.
     """
-    players = tried.select("key", "size", F.struct("anchor", "settled").alias("team"))
-    held = blocks.join(players, "key").select("token", "team").distinct()
-    meetings = materialize(
-        held.toDF("token", "team")
-        .join(held.toDF("token", "rival"), "token")
-        .where("team < rival OR team = rival AND NOT team.settled")
-        .select("team", "rival")
-        .distinct()
+    players = tried.selectExpr(
+        "key", "size", "struct(anchor, settled) AS team", "IF(settled, anchor, key) AS label"
     )
-    share = F.greatest(F.col("size") / task_row_limit(sets.sparkSession), F.lit(1 / _SETS_PER_CELL))
-    playing = meetings.select(F.explode(F.array("team", "rival")).alias("team")).distinct()
-    teams = players.groupBy("team").agg(F.ceil(F.sum(share)).alias("cells"))
-    teams = materialize(teams.join(playing, "team"))
-    cells = (
-        join_summary(players, teams, "team", "inner")
+    teams = players.groupBy("team").agg(F.count("*").alias("members"))
+    players = materialize(join_summary(players, teams, "team", "inner"))
+    held = blocks.join(players, "key").select("token", "key", F.struct("members", "team"))
+    held = held.toDF("token", "key", "own")
+    hosts = held.selectExpr("token", "own AS host").distinct()
+    visits = join_summary(held, hosts, "token", "inner").where("own < host")
+    guests = visits.select("key", "host.team").distinct().join(players.drop("team"), "key")
+    columns = ["team", "key", "size", "label"]
+    members = players.select(*columns, F.lit(False).alias("is_guest"))
+    return materialize(members.union(guests.select(*columns, F.lit(True))))
+
+
+def _tiles(line_ups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of each `tile` in a row, with the `is_right` ones to be compared with the others.
+
+    A team's members and guests are dealt into cells. A tile pairs a cell of members with one of
+    guests or, unless the team is settled, of members. A cell paired with itself has no right side.
+    """
+    spark, is_guest = sets.sparkSession, F.col("is_guest")
+    share = F.greatest(F.col("size") / task_row_limit(spark), F.lit(1 / _SETS_PER_CELL))
+    cells = (F.ceil(F.sum(F.when(side, share).otherwise(0))) for side in (~is_guest, is_guest))
+    teams = line_ups.groupBy("team").agg(*cells, F.count("*")).toDF("team", "home", "away", "sets")
+    teams = materialize(teams.where("away > 0 OR sets > 1 AND NOT team.settled"))
+    # The number of tasks is fixed, because the tiles of large teams far outweigh their sets.
+    large = teams.where("greatest(home, away) > 1")
+    (sent,) = large.selectExpr("sum(home * (2 * away + IF(team.settled, 0, home)))").first()
+    tasks = max(shuffle_partitions(spark), (sent or 0) // _CELLS_PER_TASK)
+
+    cell = "IF(is_guest, home + pmod(xxhash64(key), away), pmod(xxhash64(key), home))"
+    first = "IF(team.settled AND NOT is_guest, home, 0)"
+    last = "IF(is_guest, home, home + away) - 1"
+    tile = "struct(team, least(cell, other) AS low, greatest(cell, other) AS high) AS tile"
+    return (
+        join_summary(line_ups, teams, "team", "inner")
+        .repartition(tasks, "key")
         .join(sets, "key")
-        .groupBy("team", (F.pmod(F.xxhash64("key"), "cells") + 1).alias("cell"))
-        .agg(F.collect_list(F.struct("key", "shingles")))
-    )
-
-    def with_cells(pairs: DataFrame, team: str, side: str) -> DataFrame:
-        number = f"{side}_cell"
-        counted = join_summary(pairs, teams.toDF(team, "cells"), team, "inner")
-        return counted.withColumn(number, F.explode(F.sequence(F.lit(1), "cells"))).drop("cells")
-
-    pairs = with_cells(with_cells(meetings, "team", "left"), "rival", "right")
-    pairs = pairs.where("team != rival OR left_cell <= right_cell")
-    for team, side in (("team", "left"), ("rival", "right")):
-        place = [team, f"{side}_cell"]
-        pairs = join_summary(pairs, cells.toDF(*place, side), place, "inner")
-    return pairs.selectExpr(
-        "left",
-        "IF(team = rival AND left_cell = right_cell, NULL, right) AS right",
-        "team.settled AS left_settled",
-        "rival.settled AS right_settled",
+        .withColumn("cell", F.expr(cell))
+        .withColumn("other", F.expr(f"explode(sequence({first}, {last}))"))
+        .selectExpr(tile, "cell > other AS is_right", "key", "label", "shingles")
+        .repartition(tasks, "tile")
+        .sortWithinPartitions("tile")
     )
 
 
@@ -214,21 +228,23 @@ def _try_anchors(
         )
 
 
-def _compare_cells(
+def _compare_tiles(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        links = []
-        for row in zip(*batch.columns):
-            left, right, left_settled, right_settled = (value.as_py() for value in row)
-            members = left + (right or [])
-            labels = np.arange(len(members))
-            if left_settled:
-                labels[: len(left)] = 0
-            if right_settled:
-                labels[len(left) :] = len(left)
-            sets = [np.frombuffer(member["shingles"], np.uint64) for member in members]
-            for one, other in similarity.spanning_links(sets, len(left), labels):
-                links.append({"a": members[one]["key"], "b": members[other]["key"]})
-        if links:
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    links = []
+    for _, tile in groupby((row.as_py() for row in rows), itemgetter("tile")):
+        sides = [], []
+        for member in tile:
+            sides[member["is_right"]].append(member)
+        few, many = sorted(sides, key=len)
+        members = few + many
+        labels = np.array([member["label"] for member in members])
+        sets = [np.frombuffer(member["shingles"], np.uint64) for member in members]
+        for one, other in similarity.spanning_links(sets, len(few or many), labels):
+            links.append({"a": members[one]["key"], "b": members[other]["key"]})
+        if len(links) >= _SETS_PER_CELL:
             yield pa.RecordBatch.from_pylist(links)
+            links = []
+    if links:
+        yield pa.RecordBatch.from_pylist(links)

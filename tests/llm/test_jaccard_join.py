@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from billwright.llm import queries
+from billwright.llm import jaccard_join, queries
 from billwright.llm.jaccard_join import group_near_duplicates
 from billwright.llm.sketches import Similarity
 from tests.llm.corpora import (
@@ -69,6 +69,27 @@ def test_small_cells_and_very_long_documents_lose_no_link(spark, prose, small_ta
     assert components(grouped) == brute_force(dict(enumerate(texts)), 3, 80)
 
 
+def test_a_crowd_that_just_misses_the_threshold_is_not_read_once_per_rival(
+    spark, prose, monkeypatch
+):
+    sets_read = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def spanning_links(self, sets, left, labels):
+            sets_read.add(len(sets))
+            return super().spanning_links(sets, left, labels)
+
+    monkeypatch.setattr(jaccard_join, "Similarity", Counting)
+    lines = [prose.text(30) for _ in range(8)]
+    crowd = [prose.random.sample(lines, prose.random.randint(2, 8)) for _ in range(1500)]
+    texts = ["\n".join(prose.edited(line, 2) for line in own) for own in crowd]
+
+    grouped = group_near_duplicates(documents(spark, texts), 5, 0.8)
+
+    assert components(grouped) == brute_force(dict(enumerate(texts)), 5, 80)
+    assert sets_read.value < 20 * len(texts)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.integers(1, 400), st.floats(0, 1), st.sampled_from([0.3, 0.8, 0.9, 1]), st.integers(0))
 def test_barely_similar_sets_share_a_block_that_neither_can_spare(common, split, threshold, seed):
