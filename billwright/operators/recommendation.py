@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.operators.affinity import products_bought_together
-from billwright.operators.joins import having_match, with_match_count
+from billwright.operators.joins import having_match, join_summary, union_padded, with_match_count
 from billwright.operators.numbering import with_row_numbers
-from billwright.session import shuffle_partitions
+from billwright.session import shuffle_partitions, task_row_limit
 from billwright.sources.scratch import materialize
 
 # Weights are whole millionths, so that their sums do not depend on the order of the rows.
 _WEIGHT_SCALE = 1_000_000
 # A customer who has bought very much gets their best sellers from several tasks, this many each.
 _PLACES_PER_ROW = 10_000
+# A task has room for this many parts of dominant customers or products, so hashing evens them out.
+_PARTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -54,29 +56,23 @@ def recommend_products(
     if top < 1:
         raise ValueError("top must be at least 1")
     purchases = lines.join(invoices, "invoice_id").select("customer_id", "product_id")
-    # Ranges keep a customer's purchases together, so that their scores add up before the shuffle,
-    # yet split a dominant customer. Their number is fixed because each purchase meets many rules.
-    partitions = shuffle_partitions(lines.sparkSession)
-    bought = materialize(purchases.distinct().repartitionByRange(partitions, *purchases.columns))
+    bought = materialize(purchases.distinct())
     customers = invoices.select("customer_id").distinct()
     ranking = best_sellers(bought, products, customers.count())
-
     rules = materialize(companion_rules(lines, model).join(ranking.drop("place"), "product_id"))
-    by_rule = bought.withColumnRenamed("product_id", "bought_id").join(rules, "bought_id")
-    by_popularity = _places_worth_offering(customers, bought, top).join(ranking, "place")
 
     score = (F.max("popularity") + F.coalesce(F.sum("weight"), F.lit(0))) / _WEIGHT_SCALE
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        by_rule.unionByName(by_popularity, allowMissingColumns=True)
-        .unionByName(bought.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+    scored = (
+        _candidates(customers, bought, rules, ranking, top)
+        .groupBy("customer_id", "part", "product_id")
         .agg(score.alias("score"), F.count("owned").alias("owned"))
         .where("owned = 0")
-        .withColumn("rank_no", F.row_number().over(best_first))
-        .where(F.col("rank_no") <= top)
-        .select("customer_id", "rank_no", "product_id", "score")
     )
+    for group in (["customer_id", "part"], ["customer_id"]):
+        best_first = Window.partitionBy(*group).orderBy(F.desc("score"), "product_id")
+        scored = scored.withColumn("rank_no", F.row_number().over(best_first))
+        scored = scored.where(F.col("rank_no") <= top)
+    return scored.select("customer_id", "rank_no", "product_id", "score")
 
 
 def companion_rules(lines: DataFrame, model: RuleModel = RuleModel()) -> DataFrame:
@@ -121,6 +117,49 @@ def unowned_best_sellers(
     )
 
 
+def _candidates(
+    customers: DataFrame, bought: DataFrame, rules: DataFrame, ranking: DataFrame, top: int
+) -> DataFrame:
+    """A row for each reason to offer a product to a customer, and for each that they have `owned`.
+
+    These far outnumber the purchases, which adaptive execution cannot foresee. So they are counted
+    first, and are both made and delivered in as many tasks as keep each one small. A product with
+    too many is divided by its buyers, and such a customer into a `part` for some products each.
+    """
+    spark, limit = bought.sparkSession, task_row_limit(bought.sparkSession)
+    owners = bought.withColumnRenamed("product_id", "bought_id")
+    loads = join_summary(owners, rules.groupBy("bought_id").count(), "bought_id")
+    # Besides its rules, a purchase gives its own row and calls for one more best seller.
+    loads = materialize(loads.selectExpr(*owners.columns, "coalesce(count, 0) + 2 AS load"))
+    row_count = (loads.agg(F.sum("load")).first()[0] or 0) + top * customers.count()
+    tasks = max(shuffle_partitions(spark), row_count // (_PARTS_PER_TASK * limit) + 1)
+    parts = F.ceil(F.sum("load") / limit).alias("parts")
+    dominant = {
+        key: materialize(loads.groupBy(key).agg(parts).where("parts > 1")) for key in owners.columns
+    }
+
+    def with_parts(rows: DataFrame, key: str) -> DataFrame:
+        return join_summary(rows, dominant[key], key).fillna({"parts": 1})
+
+    def dealt(rows: DataFrame, key: str, part: Column) -> DataFrame:
+        return rows.withColumn("part", part).drop("parts").repartition(tasks, key, "part")
+
+    def part_of(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), "parts")
+
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    buyers = with_parts(owners, "customer_id").withColumnRenamed("parts", "own_parts")
+    by_rule = (
+        dealt(with_parts(buyers, "bought_id"), "bought_id", part_of("customer_id"))
+        .join(dealt(with_parts(rules, "bought_id"), "bought_id", every_part), ["bought_id", "part"])
+        .selectExpr("customer_id", "own_parts AS parts", "product_id", "popularity", "weight")
+    )
+    places = _places_worth_offering(with_parts(customers, "customer_id"), bought, top)
+    owned = with_parts(bought, "customer_id").withColumn("owned", F.lit(True))
+    candidates = union_padded([by_rule, places.join(ranking, "place").drop("place"), owned])
+    return dealt(candidates, "customer_id", part_of("product_id"))
+
+
 def _places_worth_offering(customers: DataFrame, bought: DataFrame, top: int) -> DataFrame:
     """For each customer, enough places of the ranking to hold `top` products they do not own."""
     start, last_place = F.col("start"), F.col("owned") + top
@@ -129,7 +168,7 @@ def _places_worth_offering(customers: DataFrame, bought: DataFrame, top: int) ->
         with_match_count(customers, bought, "customer_id", "owned")
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_place, F.lit(_PLACES_PER_ROW))))
         .repartition("customer_id", "start")
-        .select("customer_id", F.explode(F.sequence(start, end)).alias("place"))
+        .select(*customers.columns, F.explode(F.sequence(start, end)).alias("place"))
     )
 
 

@@ -37,11 +37,19 @@ class EventLog:
             stages[event["Stage ID"]].append(shuffle.get("Total Records Read", 0))
         return list(stages.values())
 
+    def most_rows_sent(self):
+        """The most rows that one task wrote for a shuffle."""
+        return max(task["Shuffle Records Written"] for task in self._shuffle_writes())
+
     def fetch_failures(self):
         """How many tasks found the shuffle output that they needed gone."""
         reasons = [event["Task End Reason"]["Reason"] for event in self._events("TaskEnd")]
         return reasons.count("FetchFailed")
 
+    def _shuffle_writes(self):
+        tasks = [event.get("Task Metrics") for event in self._events("TaskEnd")]
+        return [task["Shuffle Write Metrics"] for task in tasks if task]
+
     def _events(self, kind):
         self._catch_up()
         wanted = f'SparkListener{kind}"'.encode()
