@@ -2,6 +2,7 @@
 
 import pytest
 
+from billwright.operators.backtesting import evaluate_recommendations
 from billwright.operators.recommendation import recommend_products
 from billwright.session import TASK_ROW_LIMIT
 from tests.event_log import EventLog
@@ -46,3 +47,7 @@ def test_a_dominant_customer_gets_the_same_list_from_several_tasks(spark, histor
 
     with settings(spark, {TASK_ROW_LIMIT: 10}):
         assert_same_rows(recommend_products(invoices, lines, products, top=3), expected)
+
+
+def test_no_task_of_a_backtest_scores_a_fixed_share_of_the_candidates(spark, history):
+    assert_same_in_small_tasks(spark, lambda: evaluate_recommendations(*history, months=3, top=3))
