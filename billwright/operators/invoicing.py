@@ -132,15 +132,21 @@ def decide_requests(
     requests: DataFrame, customers: DataFrame, products: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
     """The quotes with their final status."""
-    return decide_quotes(materialize(quote_requests(requests, customers, products, tariff)))
+    quotes = materialize(quote_requests(requests, customers, products, tariff))
+    return decide_quotes(quotes, stock.serve_claims(stock_claims(quotes)))
 
 
-def decide_quotes(quotes: DataFrame, stock_key: str = "product_id") -> DataFrame:
-    """Give the VALID quotes their final status. Lines with one `stock_key` draw on one stock."""
-    is_valid, too_large = F.col("status") == "VALID", F.col("too_large")
+def stock_claims(quotes: DataFrame, stock_key: str = "product_id") -> DataFrame:
+    """The contested claims of the VALID quotes. Lines with one `stock_key` draw on one stock."""
     fields = [stock_key, "quantity", "stock"]
-    lines = unnest(quotes.where(is_valid), "lines", fields, ["request_id", "too_large"])
+    lines = unnest(quotes.where("status = 'VALID'"), "lines", fields, ["request_id", "too_large"])
     lines = lines.withColumnRenamed(stock_key, "product_id")
+    return stock.contested_claims(lines, takes_stock=~F.col("too_large"))
+
+
+def decide_quotes(quotes: DataFrame, shortages: DataFrame) -> DataFrame:
+    """Give the VALID quotes their final status, given the shortages that their claims met."""
+    is_valid, too_large = F.col("status") == "VALID", F.col("too_large")
     status = (
         F.when(~is_valid, F.col("status"))
         .when(F.isnotnull("short_product_id"), "INSUFFICIENT_STOCK")
@@ -148,7 +154,7 @@ def decide_quotes(quotes: DataFrame, stock_key: str = "product_id") -> DataFrame
         .otherwise("CREATED")
     )
     return (
-        quotes.join(stock.find_shortages(lines, takes_stock=~too_large), "request_id", "left")
+        quotes.join(shortages, "request_id", "left")
         .withColumn("status", status)
         .drop("short_product_id", "too_large")
     )

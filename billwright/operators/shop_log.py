@@ -7,7 +7,8 @@ allocated like separate products, by the same first come, first served rule as p
 Only deletes and sales depend on each other both ways. A customer without invoices goes with their
 first delete unless a sale came before it, and then stays for good. That is first assumed of all who
 made a valid request in time, and the stock is allocated again only if one of them was misjudged and
-has later requests. Each pass settles at least the earliest such customer.
+has later requests. Each pass settles at least the earliest such customer, and reads only the claims
+on lots that may run out.
 """
 
 from collections.abc import Mapping, Sequence
@@ -99,11 +100,12 @@ def replay_calls(
     deletes = first_calls(visits.where("NOT is_sale AND is_known"), "customer_id")
     deletes = lacking_match(deletes, stored[INVOICES], "customer_id")
     decided = _settle(_quote(sales, visits, versions, tariff), deletes)
-
-    created = decided.where("status = 'CREATED'")
-    invoiced = union_all(rows.select("customer_id") for rows in (stored[INVOICES], created))
     own_ids = calls.where("is_sale").select("call_no", "request_id")
     by_own_id = decided.withColumnRenamed("request_id", "call_no").join(own_ids, "call_no")
+    by_own_id = materialize(by_own_id.drop("call_no"))
+
+    created = by_own_id.where("status = 'CREATED'")
+    invoiced = union_all(rows.select("customer_id") for rows in (stored[INVOICES], created))
     maintain = partial(maintenance.maintain_customers, stored[CUSTOMERS], invoiced, customer_calls)
     run, (clientele, deleted) = run_together(
         spark,
@@ -180,26 +182,30 @@ def _quote(sales: DataFrame, visits: DataFrame, versions: DataFrame, tariff: Tar
 
 def _settle(quotes: DataFrame, deletes: DataFrame) -> DataFrame:
     """The quotes with their final status, given the first delete of each uninvoiced customer."""
-    is_late = F.col("request_id") > F.col("delete_no")
-    quotes = join_summary(quotes, deletes.toDF("customer_id", "delete_no"), "customer_id")
-    quotes = materialize(quotes.withColumn("is_late", is_late))
-    can_be_barred = F.col("is_late") & ~F.col("status").isin("MALFORMED_JSON", "EMPTY_BASKET")
-    late = quotes.where(can_be_barred).select("request_id", "customer_id")
-
-    def buyers_in_time(requests: DataFrame, status: str) -> DataFrame:
-        early = requests.where(~F.col("is_late") & (F.col("status") == status))
-        return materialize(early.select("customer_id").intersect(late.select("customer_id")))
-
-    saved = buyers_in_time(quotes.where("NOT too_large"), "VALID")
+    quotes = materialize(quotes)
+    claims = invoicing.stock_claims(quotes, stock_key="lot")
+    at_risk = join_summary(quotes, deletes.toDF("customer_id", "delete_no"), "customer_id", "inner")
+    is_late = (F.col("request_id") > F.col("delete_no")).alias("is_late")
+    at_risk = at_risk.select("request_id", "customer_id", "status", "too_large", is_late)
+    at_risk = materialize(at_risk)
+    late = at_risk.where("is_late AND status NOT IN ('MALFORMED_JSON', 'EMPTY_BASKET')")
+    early = at_risk.where("NOT is_late AND status = 'VALID' AND NOT too_large")
+
+    def buyers_in_time(sales: DataFrame) -> DataFrame:
+        return materialize(sales.select("customer_id").intersect(late.select("customer_id")))
+
+    saved = buyers_in_time(early)
     while True:
-        orphaned = late.join(saved, "customer_id", "left_anti")
-        status = F.when(F.col("is_orphaned"), "INVALID_CUSTOMER").otherwise(F.col("status"))
-        assumed = with_match_flag(quotes, orphaned, "request_id", "is_orphaned")
-        decided = invoicing.decide_quotes(assumed.withColumn("status", status), stock_key="lot")
-        decided = materialize(decided)
-        guessed, saved = saved, buyers_in_time(decided, "CREATED")
+        orphaned = materialize(late.join(saved, "customer_id", "left_anti").select("request_id"))
+        standing = materialize(claims.join(orphaned, "request_id", "left_anti"))
+        shortages = stock.serve_claims(standing)
+        guessed, saved = saved, buyers_in_time(early.join(shortages, "request_id", "left_anti"))
         if guessed.subtract(saved).union(saved.subtract(guessed)).isEmpty():
-            return decided
+            break
+    status = F.when(F.col("is_orphaned"), "INVALID_CUSTOMER").otherwise(F.col("status"))
+    quotes = with_match_flag(quotes, orphaned, "request_id", "is_orphaned")
+    quotes = quotes.withColumn("status", status).drop("is_orphaned")
+    return invoicing.decide_quotes(quotes, shortages)
 
 
 def _closing_stock(products: DataFrame, versions: DataFrame, created: DataFrame) -> DataFrame:

@@ -47,9 +47,21 @@ def find_shortages(lines: DataFrame, takes_stock: Column | None = None) -> DataF
     product's opening `stock`. A request for which `takes_stock` is false gets its answer but leaves
     the stock as it is.
     """
-    claims = _claims(lines, F.lit(True) if takes_stock is None else takes_stock)
-    claims = undecided = materialize(_contested(claims))
-    passes = []
+    return serve_claims(contested_claims(lines, takes_stock))
+
+
+def contested_claims(lines: DataFrame, takes_stock: Column | None = None) -> DataFrame:
+    """The first half of `find_shortages`: the claims that could fail.
+
+    No other claim can fail if requests are withdrawn, so these serve for any subset of them too.
+    """
+    takes_stock = F.lit(True) if takes_stock is None else takes_stock
+    return materialize(_contested(_claims(lines, takes_stock)))
+
+
+def serve_claims(claims: DataFrame) -> DataFrame:
+    """The second half of `find_shortages`: the requests that the contested claims refuse."""
+    undecided, passes = claims, []
     while True:
         slices = Slices.of_requests(undecided)
         served = materialize(_serve_side_by_side(claims, slices))

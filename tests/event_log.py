@@ -37,6 +37,10 @@ class EventLog:
             stages[event["Stage ID"]].append(shuffle.get("Total Records Read", 0))
         return list(stages.values())
 
+    def shuffled_bytes(self):
+        """How many bytes all tasks wrote for shuffles."""
+        return sum(task["Shuffle Bytes Written"] for task in self._shuffle_writes())
+
     def most_rows_sent(self):
         """The most rows that one task wrote for a shuffle."""
         return max(task["Shuffle Records Written"] for task in self._shuffle_writes())

@@ -9,6 +9,7 @@ import pytest
 from billwright.plans import invoicing, maintenance, shop
 from billwright.session import TASK_ROW_LIMIT
 from billwright.sources.tables import Tables
+from tests.event_log import EventLog
 from tests.models.shop import Shop
 from tests.support import Dataset, assert_same_rows, records, settings
 
@@ -79,6 +80,30 @@ def test_sales_and_deletes_decide_each_other_and_are_applied_once(spark, tmp_pat
     assert records(Tables(spark, out)["products"].select("price", "stock")) == [(20, 3)]
 
 
+def test_a_misjudged_delete_does_not_shuffle_the_other_sales_again(spark, tmp_path):
+    plentiful = range(100, 130)
+    baskets = (
+        json.dumps([{"product_id": key, "quantity": n * key % 97 + 1} for key in plentiful])
+        for n in range(3000)
+    )
+    others = [(10 + n, OPENING, 2, basket) for n, basket in enumerate(baskets)]
+
+    def shuffled_bytes(first_quantity):
+        data = Dataset.write(
+            tmp_path / str(first_quantity),
+            customers=customers(1, 2),
+            products=[(7, "Okto", "Part", None, D(10), 1)]
+            + [(key, "Okto", "Part", None, D(key), 10**9) for key in plentiful],
+            invoice_requests=[sale(1, 1, first_quantity), sale(3, 1), *others],
+            change_requests=[change(2, "delete_customer", customer_id=1)],
+        )
+        events = EventLog(spark)
+        assert_same_rows(shop.replay_shop_calls(spark, data.dir), Shop(data).outcomes)
+        return events.shuffled_bytes()
+
+    assert shuffled_bytes(first_quantity=2) < 1.05 * shuffled_bytes(first_quantity=1)
+
+
 @pytest.mark.parametrize("row_limit", [3, 1000])
 def test_creates_follow_rekeys_and_the_last_invoice_frees_its_customer(spark, tmp_path, row_limit):
     name = {"first_name": "Ida", "last_name": "Venn"}
