@@ -1,11 +1,14 @@
 """Rekeying in many slices equals making one move after the other."""
 
 import random
+import tracemalloc
 
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from billwright.operators.rekeying import decide_moves
-from tests.support import assert_same_rows
+from billwright.session import TASK_ROW_LIMIT
+from tests.support import assert_same_rows, settings
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
 
@@ -61,3 +64,29 @@ def test_an_id_in_every_call_takes_few_passes(spark, events):
     assert_decided_in_order(spark, range(1, 502), moves)
 
     assert passes(events) <= 4
+
+
+def test_a_slice_takes_few_python_objects_for_each_call(spark, monkeypatch):
+    calls, peak = 40_000, spark.sparkContext.accumulator(0)
+    apply_in_arrow = PandasCogroupedOps.applyInArrow
+
+    def apply_traced(groups, replay, schema):
+        def traced(moves, opening):
+            replay(moves[:1], opening[:1])
+            tracemalloc.start()
+            replayed = replay(moves, opening)
+            peak.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+            return replayed
+
+        return apply_in_arrow(groups, traced, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", apply_traced)
+    stored = spark.range(1, calls + 1).selectExpr(f"'{CALL}' AS call_name", "id")
+    moves = stored.selectExpr("id AS request_id", "call_name", "id AS old_id", "-id AS new_id")
+
+    with settings(spark, {TASK_ROW_LIMIT: calls}):
+        decided = decide_moves(moves, stored)
+
+    assert decided.where("status = 'REKEYED' AND stored_id = old_id").count() == calls
+    assert 0 < peak.value < 450 * calls
