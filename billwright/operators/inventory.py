@@ -59,7 +59,8 @@ def _with_classes(earners: DataFrame, a_share: float, b_share: float) -> DataFra
         "millions": F.expr("-(net_revenue div 1000000)"),
         "cents": F.expr("-bigint(net_revenue % 1000000 * 100)"),
     }
-    ranked = earners.withColumns({"ranking": F.lit(0), **order})
+    # Once written, the key is no constant that Spark could drop from a window's partitioning.
+    ranked = materialize(earners.withColumns({"ranking": F.lit(0), **order}))
     timeline = Timeline.fit(ranked, "ranking", [*order, "product_id"])
     ranked = timeline.with_preceding(ranked, sums={"revenue_before": F.col("net_revenue")})
 
