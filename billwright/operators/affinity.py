@@ -2,15 +2,17 @@
 
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billwright.operators.joins import forget_partitioning, join_summary, union_all
-from billwright.session import shuffle_partitions
+from billwright.session import shuffle_partitions, spread_if_large, task_row_limit
 from billwright.sources.scratch import materialize
 
 # Pairs are formed between tiles of about this many products, never over a whole large basket.
 TILE_SIZE = 512
+# Pairs are narrow and only summed, so a task has room for this many per row of its limit.
+_PAIRS_PER_ROW = 4
 
 
 def products_bought_together(
@@ -32,7 +34,8 @@ def products_bought_together(
     if min_together < 1:
         raise ValueError("min_together must be at least 1")
     weight = F.lit(1) if weight is None else weight
-    entries = materialize(lines.select("invoice_id", "product_id").distinct())
+    entries = lines.select("invoice_id", "product_id")
+    entries = materialize(spread_if_large(entries, entries.count(), *entries.columns).distinct())
     sizes = entries.groupBy("invoice_id").agg(F.count("*").alias("size"))
     is_large, work = F.col("size") > tile_size, F.pow("size", 2)
     basket_count, all_work, large_work = sizes.agg(
@@ -45,14 +48,15 @@ def products_bought_together(
         entries = materialize(join_summary(entries, sizes.where(is_large), "invoice_id"))
     entries = entries.fillna({"size": 0}).withColumn("weight", weight)
     totals = entries.groupBy("product_id").agg(F.sum("weight").alias("invoices"))
-    frequent = totals.where(F.col("invoices") >= min_together)
+    frequent = materialize(totals.where(F.col("invoices") >= min_together))
     entries = forget_partitioning(join_summary(entries, frequent, "product_id", "left_semi"))
+    formed, possible = int(all_work or 0) // 2, frequent.count() ** 2 // 2
     if large_work is None:
-        counts = _count_pairs(_pairs_within_tiles(_tiles(entries)))
+        counts = _count_pairs(_pairs_within_tiles(_tiles(entries, formed)), min(formed, possible))
     elif min_together > 1 and large_work > all_work / 2:
-        counts = _count_holding_back(materialize(entries), tile_size, min_together)
+        counts = _count_holding_back(materialize(entries), tile_size, min_together, possible)
     else:
-        counts = _count_tiled(materialize(entries), tile_size)
+        counts = _count_tiled(materialize(entries), tile_size, formed, possible)
 
     pairs = counts.where(F.col("together") >= min_together)
     for side in ("a", "b"):
@@ -64,7 +68,9 @@ def products_bought_together(
     )
 
 
-def _count_holding_back(entries: DataFrame, tile_size: int, min_together: int) -> DataFrame:
+def _count_holding_back(
+    entries: DataFrame, tile_size: int, min_together: int, possible: int
+) -> DataFrame:
     """Like `_count_tiled`, but only for pairs that meet outside their products' largest baskets.
 
     Baskets of one size are held or released together, so a hot product costs a row per size.
@@ -79,7 +85,9 @@ def _count_holding_back(entries: DataFrame, tile_size: int, min_together: int) -
     held = materialize(
         join_summary(large, held_sizes, ["product_id", "size"], "left_semi").drop("size", "weight")
     )
-    counts = materialize(_count_tiled(entries.join(held, held.columns, "left_anti"), tile_size))
+    released = materialize(entries.join(held, held.columns, "left_anti"))
+    (work,) = released.groupBy("invoice_id").count().agg(F.sum(F.pow("count", 2))).first()
+    counts = materialize(_count_tiled(released, tile_size, int(work or 0) // 2, possible))
 
     def shared_baskets(holder: str, other: str) -> DataFrame:
         """The baskets that one product of a pair held back and that contain the other."""
@@ -92,33 +100,38 @@ def _count_holding_back(entries: DataFrame, tile_size: int, min_together: int) -
 
     both_ways = permutations(["product_a", "product_b"])
     shared_held = union_all(shared_baskets(*sides) for sides in both_ways).distinct()
-    return (
-        counts.unionByName(_count_pairs(shared_held))
-        .groupBy("product_a", "product_b")
-        .agg(F.sum("together").alias("together"))
-    )
+    shares = [counts.withColumnRenamed("together", "weight"), shared_held.drop("invoice_id")]
+    return _count_pairs(union_all(shares), counts.count())
+
 
+def _count_tiled(entries: DataFrame, tile_size: int, formed: int, possible: int) -> DataFrame:
+    """Pair counts for entries that carry their basket's `size` if it is large, else 0.
 
-def _count_tiled(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Pair counts for entries that carry their basket's `size` if it is large, else 0."""
+    The tasks are sized for about `formed` pairs, of which at most `possible` differ.
+    """
     tile_count = F.greatest(F.ceil(F.col("size") / tile_size), F.lit(1))
     tiled = entries.withColumn("tile", F.pmod(F.xxhash64("product_id"), tile_count))
-    split = _tiles(tiled.where("size > 0"), "tile")
+    split = _tiles(tiled.where("size > 0"), formed, "tile")
     across = (
         split.where("tile > 0")
         .select("invoice_id", "products", F.explode(F.expr("sequence(0, tile - 1)")).alias("tile"))
         .join(split.withColumnRenamed("products", "others"), ["invoice_id", "tile"])
-        .repartition(shuffle_partitions(entries.sparkSession))
+        .repartition(_pairing_tasks(entries.sparkSession, formed))
         .select(F.explode("products").alias("one"), "others", "weight")
         .select("one", F.explode("others").alias("other"), "weight")
         .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b", "weight")
     )
-    return _count_pairs(_pairs_within_tiles(_tiles(tiled, "tile")).union(across))
+    within = _pairs_within_tiles(_tiles(tiled, formed, "tile"))
+    return _count_pairs(within.union(across), min(formed, possible))
+
+
+def _pairing_tasks(spark: SparkSession, formed: int) -> int:
+    return max(shuffle_partitions(spark), formed // (_PAIRS_PER_ROW * task_row_limit(spark)) + 1)
 
 
-def _tiles(entries: DataFrame, *tile: str) -> DataFrame:
-    """Sorted product arrays. The partition count is fixed because pairs far outweigh them."""
-    spread = entries.repartition(shuffle_partitions(entries.sparkSession), "invoice_id", *tile)
+def _tiles(entries: DataFrame, formed: int, *tile: str) -> DataFrame:
+    """Sorted product arrays, in enough partitions for the far more numerous pairs `formed`."""
+    spread = entries.repartition(_pairing_tasks(entries.sparkSession, formed), "invoice_id", *tile)
     products = F.sort_array(F.collect_list("product_id")).alias("products")
     return spread.groupBy("invoice_id", *tile, "weight").agg(products)
 
@@ -130,5 +143,7 @@ def _pairs_within_tiles(tiles: DataFrame) -> DataFrame:
     return anchored.select(earlier, "product_b", "weight")
 
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
+def _count_pairs(pairs: DataFrame, different: int) -> DataFrame:
+    """Sum the weights of at most so many `different` pairs. Few collapse before the shuffle."""
+    pairs = spread_if_large(pairs, different // _PAIRS_PER_ROW, "product_a", "product_b")
     return pairs.groupBy("product_a", "product_b").agg(F.sum("weight").alias("together"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from billwright.functions.arrays import ordered_list
 from billwright.functions.dates import month_of
-from billwright.operators.joins import having_match, join_summary
+from billwright.operators.joins import join_in_small_tasks, join_summary
 from billwright.operators.recommendation import RuleModel, recommend_products, unowned_best_sellers
 from billwright.schemas import DATE
+from billwright.session import spread_if_large
 from billwright.sources.scratch import materialize
 
 _PURCHASE = ["customer_id", "product_id"]
@@ -31,16 +32,22 @@ def evaluate_recommendations(
         raise ValueError("months must be at least 1")
     (split_day,) = invoices.agg(F.add_months(month_of(F.max("invoice_date")), 1 - months)).first()
     is_training = F.col("invoice_date") < F.lit(split_day).cast(DATE)
+    line_count = lines.count()
+    catalogued = lines.join(products, "product_id", "left_semi")
     sales = materialize(
-        lines.join(products, "product_id", "left_semi")
-        .join(invoices, "invoice_id")
+        join_in_small_tasks(catalogued, invoices, ["invoice_id"], line_count)
         .select("invoice_id", *_PURCHASE, is_training.alias("is_training"))
         .distinct()
     )
-    purchases = materialize(sales.groupBy(*_PURCHASE).agg(F.bool_or("is_training").alias("is_old")))
+    by_purchase = spread_if_large(sales, line_count, *_PURCHASE).groupBy(*_PURCHASE)
+    purchases = materialize(by_purchase.agg(F.bool_or("is_training").alias("is_old")))
     owned, new = (purchases.where(test).select(*_PURCHASE) for test in ("is_old", "NOT is_old"))
-    counted = new.groupBy("customer_id").agg(F.count("*").alias("new_products"))
-    scored = materialize(having_match(counted, owned, "customer_id"))
+    scored = materialize(
+        purchases.groupBy("customer_id")
+        .agg(F.count_if(~F.col("is_old")).alias("new_products"), F.bool_or("is_old").alias("known"))
+        .where("customer_id IS NOT NULL AND known AND new_products > 0")
+        .drop("known")
+    )
 
     training = sales.where("is_training").select("invoice_id", "product_id")
     lists = {

@@ -12,9 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwright.operators.affinity import products_bought_together
-from billwright.operators.joins import having_match, join_summary, union_padded, with_match_count
+from billwright.operators.joins import (
+    join_in_small_tasks,
+    join_summary,
+    union_padded,
+    with_match_count,
+)
 from billwright.operators.numbering import with_row_numbers
-from billwright.session import shuffle_partitions, task_row_limit
+from billwright.session import shuffle_partitions, spread_if_large, task_row_limit
 from billwright.sources.scratch import materialize
 
 # Weights are whole millionths, so that their sums do not depend on the order of the rows.
@@ -55,8 +60,10 @@ def recommend_products(
     """
     if top < 1:
         raise ValueError("top must be at least 1")
-    purchases = lines.join(invoices, "invoice_id").select("customer_id", "product_id")
-    bought = materialize(purchases.distinct())
+    line_count = lines.count()
+    sales = join_in_small_tasks(lines, invoices, ["invoice_id"], line_count)
+    purchases = sales.select("customer_id", "product_id")
+    bought = materialize(spread_if_large(purchases, line_count, *purchases.columns).distinct())
     customers = invoices.select("customer_id").distinct()
     ranking = best_sellers(bought, products, customers.count())
     rules = materialize(companion_rules(lines, model).join(ranking.drop("place"), "product_id"))
@@ -95,7 +102,9 @@ def companion_rules(lines: DataFrame, model: RuleModel = RuleModel()) -> DataFra
 
 def best_sellers(bought: DataFrame, products: DataFrame, customer_count: int) -> DataFrame:
     """Every sold catalogue product with its `popularity` and its `place` by that, from 1."""
-    buyers = having_match(bought.groupBy("product_id").count(), products, "product_id")
+    # Spark would move a semi join ahead of the count, and sort all purchases by product for it.
+    catalogue = products.select("product_id").distinct()
+    buyers = bought.groupBy("product_id").count().join(catalogue, "product_id")
     popularity = _weight(F.col("count") / max(customer_count, 1))
     sold = buyers.select("product_id", popularity.alias("popularity"), (-popularity).alias("order"))
     return with_row_numbers(materialize(sold), ["order", "product_id"], "place").drop("order")
@@ -108,10 +117,10 @@ def unowned_best_sellers(
     sold = materialize(lines.groupBy("product_id").agg((-F.count("*")).alias("order")))
     ranking = with_row_numbers(sold, ["order", "product_id"], "place")
     best_first = Window.partitionBy("customer_id").orderBy("place")
+    offers = _places_worth_offering(customers, bought, top).join(ranking, "place")
+    purchase, row_count = ["customer_id", "product_id"], bought.count() + top * customers.count()
     return (
-        _places_worth_offering(customers, bought, top)
-        .join(ranking, "place")
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        join_in_small_tasks(offers, bought, purchase, row_count, "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("rank_no"), "product_id")
         .where(F.col("rank_no") <= top)
     )

@@ -3,7 +3,7 @@
 import pytest
 
 from billwright.operators.backtesting import evaluate_recommendations
-from billwright.operators.recommendation import recommend_products
+from billwright.operators.recommendation import RuleModel, recommend_products
 from billwright.session import TASK_ROW_LIMIT
 from tests.event_log import EventLog
 from tests.support import assert_same_rows, settings
@@ -51,3 +51,23 @@ def test_a_dominant_customer_gets_the_same_list_from_several_tasks(spark, histor
 
 def test_no_task_of_a_backtest_scores_a_fixed_share_of_the_candidates(spark, history):
     assert_same_in_small_tasks(spark, lambda: evaluate_recommendations(*history, months=3, top=3))
+
+
+@pytest.mark.parametrize("basket_size", [64, 29])
+def test_no_task_of_a_backtest_holds_a_fixed_share_of_the_lines(spark, basket_size):
+    invoices = spark.range(600).selectExpr(
+        "id AS invoice_id",
+        "IF(id < 580, id % 20, id % 7) AS customer_id",
+        "IF(id < 580, DATE '2025-01-01', DATE '2025-12-01') AS invoice_date",
+    )
+    lines = spark.range(600 * 30).selectExpr("id DIV 30 AS invoice_id", "id % 600 AS product_id")
+    tables = invoices, lines, spark.range(600).toDF("product_id")
+    model = RuleModel(min_confidence=0.9, basket_size=basket_size)
+    expected = evaluate_recommendations(*tables, 3, 3, model).toArrow()
+    events = EventLog(spark)
+
+    with settings(spark, SMALL_TASKS):
+        assert_same_rows(evaluate_recommendations(*tables, 3, 3, model), expected)
+
+    assert len(expected) == 7
+    assert max(map(max, events.shuffled_rows())) < lines.count() / 2
